@@ -1,0 +1,2 @@
+-- uses: fact_orders_dated
+SELECT * FROM fact_orders_dated
