@@ -12,6 +12,7 @@ from ordergauge.operators.joins import skew_join
 from ordergauge.operators.ordered import OrderedRows
 from ordergauge.schemas import ORDER_CHANGES, ORDERS
 from ordergauge.sources import files
+from ordergauge.sources.feeds import read_whole_feed
 from ordergauge.sources.scratch import Keep, new_folder, workspace
 from ordergauge.sources.tables import Inputs
 
@@ -50,13 +51,14 @@ def publish_differences(old: DataFrame, new: DataFrame, feed: str) -> DataFrame:
     """
     spark, name = new.sparkSession, f"diff-{uuid.uuid4().hex}"
     folder = files.FileSystem(spark, feed)
-    reader = spark.read.schema(ORDER_CHANGES).option("recursiveFileLookup", "true")
-    last_id = folder.exists(feed) and reader.parquet(feed).agg(F.max("change_id")).first()[0]
+    last_id = 0
+    if folder.exists(feed):
+        last_id = read_whole_feed(spark, feed, ORDER_CHANGES).agg(F.max("change_id")).first()[0]
     hidden, visible = files.join(feed, f"_{name}"), files.join(feed, name)
     with workspace(spark) as keep:
         _as_changes(keep(counted_differences(old, new)), last_id or 0, keep).write.parquet(hidden)
     folder.move(hidden, visible)
-    return reader.parquet(visible)
+    return read_whole_feed(spark, visible, ORDER_CHANGES)
 
 
 def _as_changes(differences: DataFrame, last_id: int, keep: Keep) -> DataFrame:

@@ -73,6 +73,7 @@ def load_files(
         checked = {table: _check(records, table, options, keep) for table in options.tables}
         verdicts = draft.append(HISTORY_TABLE, _history_rows(checked, options, draft.version + 1))
         _write_rows(draft, checked, verdicts, options)
+    _warn_of_refusals(verdicts)
 
 
 def declare_tables(draft: Draft, tables: Sequence[str]) -> None:
@@ -157,16 +158,10 @@ def _history_rows(checked: dict[str, DataFrame], options: LoadOptions, load_no:
 def _write_rows(
     draft: Draft, checked: dict[str, DataFrame], verdicts: DataFrame, options: LoadOptions
 ) -> None:
-    per_table = verdicts.groupBy("tbl").agg(
-        total("rows_loaded").alias("rows"),
-        total("bad_records").alias("bad"),
-        F.count_if(F.col("status") == REFUSED).alias("refused"),
-    )
-    outcomes = per_table.collect()
+    sums = total("rows_loaded"), total("bad_records").alias("bad")
+    outcomes = verdicts.groupBy("tbl").agg(*sums).collect()
     writes = []
-    for table, rows, _, refused in outcomes:
-        if refused:
-            log.warning("%d %s files refused; %s has the reasons", refused, table, HISTORY_TABLE)
+    for table, rows, _ in outcomes:
         if options.quarantine:
             good, _ = validation.split_by_fault(checked[table])
         else:
@@ -181,6 +176,13 @@ def _write_rows(
     side_by_side(draft.spark, [partial(_append_counted, draft, *write) for write in writes])
 
 
+def _warn_of_refusals(verdicts: DataFrame) -> None:
+    refused = verdicts.where(F.col("status") == REFUSED)
+    fault = F.concat_ws(" of ", "reason", "bad_column")
+    for details in refused.select("file_path", fault, "first_bad_record").toLocalIterator():
+        log.warning("refused %s: wrong %s in record %d", *details)
+
+
 def _append_counted(draft: Draft, table: str, rows: DataFrame, expected: int) -> None:
     """Append, and make sure that every validated record has ended up in the written files."""
     written = draft.append(table, rows).count() if expected else 0

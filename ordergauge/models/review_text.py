@@ -3,17 +3,13 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, NGram, Normalizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, NGram, Normalizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergauge.functions.flags import is_satisfied
-from ordergauge.functions.rates import percent
 from ordergauge.functions.times import day_literal, midnight
 from ordergauge.models.classify import TRAINING_CUTOFF, with_probability
-from ordergauge.sources.scratch import materialize
 from ordergauge.sources.tables import Inputs
 
 _HASHED_TERMS = 2**16

@@ -45,10 +45,10 @@ def daily_mart(star: Star) -> DataFrame:
 MARTS = {WIDE_TABLE: wide_rows, MART_TABLE: daily_mart}
 
 
-def build_mart(spark: SparkSession, source_dir: str, target_dir: str, name: str) -> Store:
+def build_mart(spark: SparkSession, source_dir: str, target_dir: str, mart: str) -> Store:
     """Create or replace one of ``MARTS`` from raw tables or from a stored star schema."""
     with publishing(spark, target_dir) as draft:
-        draft.replace(name, MARTS[name](open_star(spark, source_dir)), by_month="order_date")
+        draft.replace(mart, MARTS[mart](open_star(spark, source_dir)), by_month="order_date")
     return Store(spark, target_dir)
 
 

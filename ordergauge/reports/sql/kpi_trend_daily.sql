@@ -6,7 +6,8 @@ WITH days AS (
            count(order_date) AS n_28d,
            count(*) FILTER (perfect_order_flag = 1) AS perfect_28d
     FROM dim_date
-    LEFT JOIN fact_rows ON order_date BETWEEN date_key - 27 AND date_key
+    LEFT JOIN (FROM fact_rows WHERE order_date IN (SELECT date_key FROM dim_date))
+        ON order_date BETWEEN date_key - 27 AND date_key
     GROUP BY ALL
 )
 SELECT date_key,

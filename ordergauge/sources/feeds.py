@@ -21,3 +21,8 @@ def read_feed(
 ) -> DataFrame:
     """Stream the Parquet files under ``path`` with a declared schema."""
     return spark.readStream.load(str(path), "parquet", schema, **stream_options(files_per_batch))
+
+
+def read_whole_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Everything that a feed holds so far, for batch jobs."""
+    return spark.read.load(str(path), "parquet", schema, recursiveFileLookup=True)

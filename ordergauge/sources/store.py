@@ -86,9 +86,9 @@ class Store:
             folders = [folder for folder in folders if _in_months(folder, months)]
         return self._read(table, folders)
 
-    def progress(self, stream: str) -> int:
-        """The last micro-batch of a stream that the tables reflect, or -1."""
-        return self._manifest["progress"].get(stream, -1)
+    def progress(self, stream: str) -> dict | None:
+        """The ``query_id`` and ``batch_id`` of a stream's last micro-batch in these tables."""
+        return self._manifest["progress"].get(stream)
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced tables and failed jobs, which no table uses any more."""
@@ -126,6 +126,11 @@ class Draft(Store):
         super().__init__(spark, location)
         self._published = copy.deepcopy(self._manifest)
 
+    @property
+    def changed(self) -> bool:
+        """Whether there is anything to publish."""
+        return self._manifest != self._published
+
     def refuse_existing(self, *tables: str) -> None:
         """Raise before any work is done if one of the tables is already there."""
         existing = [table for table in tables if table in self]
@@ -172,12 +177,12 @@ class Draft(Store):
         """Empty a table and keep its schema."""
         self._entry(table)["folders"] = []
 
-    def record_progress(self, stream: str, batch_id: int) -> None:
-        self._manifest["progress"][stream] = batch_id
+    def record_progress(self, stream: str, query_id: str, batch_id: int) -> None:
+        self._manifest["progress"][stream] = {"query_id": query_id, "batch_id": batch_id}
 
     def publish(self) -> None:
         """Make the writes visible. Fails if another job has published since the draft began."""
-        if self._manifest == self._published:
+        if not self.changed:
             return
         self._manifest["version"] += 1
         path = self._path(_MANIFESTS, f"{self.version:012d}.json")

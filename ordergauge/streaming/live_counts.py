@@ -61,6 +61,12 @@ def follow_seller_states(
     return drain(feed, target_dir, STATE_COUNTS, add)
 
 
+def seller_state_counts(live: Store) -> DataFrame:
+    """The current tallies, without the states whose rows have all been taken back."""
+    counts = live.read(STATE_COUNTS).where(F.col("fact_rows") != 0)
+    return counts.withColumnRenamed("fact_rows", "total_orders")
+
+
 def _state_tallies(
     orders: DataFrame, items: DataFrame, reviews: DataFrame, sellers: DataFrame, sign: Column
 ) -> DataFrame:
@@ -126,8 +132,7 @@ def stream_kpi_by_seller_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service counts per seller state once all pending changes have been added or taken back."""
     target_dir = new_folder(spark, "live")
     follow_seller_states(spark, table_path(data_dir, "order_changes"), data_dir, target_dir)
-    counts = Store(spark, target_dir).read(STATE_COUNTS)
-    return counts.where(F.col("fact_rows") != 0).withColumnRenamed("fact_rows", "total_orders")
+    return seller_state_counts(Store(spark, target_dir))
 
 
 def stream_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

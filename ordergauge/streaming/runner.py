@@ -19,7 +19,7 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 class LostCheckpointError(RuntimeError):
-    """The tables are further along than the stream's checkpoint, which must have been replaced."""
+    """The stream's checkpoint was replaced, so it would deliver rows that the tables have."""
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,11 @@ def drain(stream: DataFrame, location: str, name: str, apply: Callable[[Batch],
         with workspace(spark) as keep, publishing(spark, location) as draft:
             # Writing the batch runs the stream's state updates once, also for a repeated batch,
             # and gives it a measured size, so that joins leave the large tables unshuffled.
-            rows, done = keep(rows), draft.progress(name)
-            if batch_id < done:
-                raise LostCheckpointError(f"{name} offers batch {batch_id} after batch {done}")
-            if batch_id > done and not rows.isEmpty():
+            rows = keep(rows)
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            if not _is_repeat(draft.progress(name), query_id, batch_id) and not rows.isEmpty():
                 apply(Batch(rows, draft, keep))
-                draft.record_progress(name, batch_id)
+                draft.record_progress(name, query_id, batch_id)
                 applied.append(batch_id)
 
     writer = (
@@ -75,6 +74,12 @@ def drain(stream: DataFrame, location: str, name: str, apply: Callable[[Batch],
     return len(applied)
 
 
+def _is_repeat(done: dict | None, query_id: str, batch_id: int) -> bool:
+    if done and done["query_id"] != query_id:
+        raise LostCheckpointError(f"the tables follow query {done['query_id']}, not {query_id}")
+    return bool(done) and batch_id <= done["batch_id"]
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep keyed state in RocksDB instead of on the heap, unless the session makes a choice."""
