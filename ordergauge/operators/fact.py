@@ -44,10 +44,9 @@ def latest_scores(reviews: DataFrame) -> DataFrame:
 
 
 def _flagged_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    # Reviews go first: the items, by far the largest table, are then shuffled only once, and
-    # flags and dates are worked out per order instead of per item.
+    # Reviews go first, so that the items, by far the largest table, are shuffled only once.
     reviewed = skew_join(orders, reviews.select("order_id", "review_score"), "order_id", "left")
-    flagged = reviewed.withColumns(
+    return skew_join(items, reviewed, "order_id").withColumns(
         {
             "order_date": date_of("order_purchase_timestamp"),
             "delivered_date": date_of("order_delivered_customer_date"),
@@ -57,4 +56,3 @@ def _flagged_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> Da
             "perfect_order_flag": flag(is_on_time() & is_satisfied()),
         }
     )
-    return skew_join(items, flagged, "order_id")

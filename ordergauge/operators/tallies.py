@@ -9,15 +9,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordergauge.functions.flags import is_on_time, is_satisfied
+from ordergauge.functions.flags import flag, is_on_time, is_satisfied
 from ordergauge.functions.rates import percent, total
 from ordergauge.functions.times import date_of, month_of
-from ordergauge.operators.frames import named
+from ordergauge.operators.frames import named, union_all
 from ordergauge.operators.joins import skew_join
 
 COUNTS = ("fact_rows", "on_time_rows", "satisfied_rows", "perfect_rows")
 
 
+def amounts(table: DataFrame, *details: str, **counted: Column) -> DataFrame:
+    """Each row's ``order_id`` and ``details``, with what the row adds to the named sums."""
+    return table.select("order_id", *details, *named(counted))
+
+
+def sum_per_order(*tables: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """Add up the ``amounts`` of several tables per known order; a sum without rows is null.
+
+    The tables meet in one aggregation instead of in joins. That is a single shuffle, and an order
+    with a third of all rows is already summed up before it.
+    """
+    rows, keys = union_all(tables).where(F.col("order_id").isNotNull()), ["order_id", *details]
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+
+
 def tally_raw(
     orders: DataFrame,
     items: DataFrame,
@@ -25,30 +40,39 @@ def tally_raw(
     by: Sequence[str] = (),
     weight: Column | None = None,
 ) -> DataFrame:
-    """Count the fact rows per ``order_id`` and ``by`` without building them.
+    """Count the fact rows without building them, in tallies that have ``order_id`` and ``by``.
 
-    Each table is first reduced to counts per order, and the counts are multiplied. An order with
-    a million items, copies and reviews thus costs three rows instead of their product.
+    At least two of the three tables are reduced to counts per order, and the counts are
+    multiplied, so copies and reviews never multiply the work. Without ``by`` there is one tally
+    per order. The items, by far the largest table, are shuffled at most once.
 
-    ``by`` names columns of any of the three tables, or ``order_date`` or ``order_month``.
+    ``by`` names columns of the orders or the items, or ``order_date`` or ``order_month``.
     ``weight`` is what an order row counts for; -1 takes a row back.
     """
-    weight = F.lit(1) if weight is None else weight
-    bought = "order_purchase_timestamp"
+    one, bought = F.lit(1), "order_purchase_timestamp"
+    weight = one if weight is None else weight
     orders = orders.withColumns({"order_date": date_of(bought), "order_month": month_of(bought)})
-
-    per_order = _per_order(orders, by, _orders=total(weight), _on_time=total(weight, is_on_time()))
-    per_item = _per_order(items, by, _items=F.count("*"))
-    per_review = _per_order(reviews, by, _reviews=F.count("*"), _good=F.count_if(is_satisfied()))
-
-    # Reviews attach to a side with one row per order if there is one, whose shuffle they share.
-    first, second = (per_item, per_order) if _details(orders, by) else (per_order, per_item)
-    joined = _join_orders(second, _join_orders(first, per_review, by, "left"), by, "inner")
-
-    all_pairs = F.col("_items") * F.coalesce("_reviews", F.lit(1))
+    of_order, of_item = ([name for name in by if name in t.columns] for t in (orders, items))
+
+    versions = amounts(orders, *of_order, _orders=weight, _on_time=weight * flag(is_on_time()))
+    units = amounts(items, *of_item, _items=one)
+    scores = amounts(reviews, _reviews=one, _good=flag(is_satisfied()))
+    if of_order and of_item:
+        versions = sum_per_order(versions, details=of_order)
+        reviewed = skew_join(versions, sum_per_order(scores), "order_id", "left")
+        counted = skew_join(units, reviewed, "order_id")
+    elif of_item:
+        counted = skew_join(units, sum_per_order(versions, scores), "order_id")
+    elif of_order:
+        counted = skew_join(versions, sum_per_order(units, scores), "order_id")
+    else:
+        counted = sum_per_order(versions, units, scores)
+
+    all_pairs = F.col("_items") * F.coalesce("_reviews", one)
     good_pairs = F.col("_items") * F.coalesce("_good", F.lit(0))
-    return joined.select(
-        *dict.fromkeys(["order_id", *by]),
+    return counted.where(F.col("_orders").isNotNull() & F.col("_items").isNotNull()).select(
+        "order_id",
+        *by,
         (F.col("_orders") * all_pairs).alias("fact_rows"),
         (F.col("_on_time") * all_pairs).alias("on_time_rows"),
         (F.col("_orders") * good_pairs).alias("satisfied_rows"),
@@ -57,7 +81,7 @@ def tally_raw(
 
 
 def tally_fact(fact: DataFrame) -> DataFrame:
-    """Fact rows as tallies of one row each. All their columns stay, and ``order_month`` is added."""
+    """Fact rows as tallies of one row each. Their columns stay, and ``order_month`` is added."""
     return fact.withColumns(
         {
             "order_month": month_of("order_date"),
@@ -101,18 +125,3 @@ def service_pcts() -> list[Column]:
         percent("satisfied_rows", "fact_rows").alias("satisfaction_pct"),
         perfect_pct(),
     ]
-
-
-def _details(table: DataFrame, by: Sequence[str]) -> list[str]:
-    return [name for name in by if name != "order_id" and name in table.columns]
-
-
-def _per_order(table: DataFrame, by: Sequence[str], **counts: Column) -> DataFrame:
-    known = table.where(F.col("order_id").isNotNull())
-    return known.groupBy("order_id", *_details(table, by)).agg(*named(counts))
-
-
-def _join_orders(left: DataFrame, right: DataFrame, by: Sequence[str], how: str) -> DataFrame:
-    if _details(left, by) or _details(right, by):
-        return skew_join(left, right, "order_id", how)
-    return left.join(right, "order_id", how)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ordergauge.functions.flags import DELIVERED, is_delivered
 from ordergauge.functions.rates import money, money_total, total
-from ordergauge.operators.frames import union_all
 from ordergauge.operators.joins import skew_join
+from ordergauge.operators.tallies import amounts, sum_per_order
 from ordergauge.sources.tables import Inputs
 
 # The steps of an order, in the sequence in which they should happen.
@@ -50,29 +50,21 @@ def reconcile(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFr
 
     Items without an order are lost; a repeated order row or a second review adds rows.
     """
-    sources = union_all(
-        rows.select("order_id", F.lit(is_order).alias("is_order"))
-        for rows, is_order in ((orders, True), (reviews, False))
-    )
-    per_order = sources.groupBy("order_id").agg(
-        F.count_if("is_order").alias("copies"), F.count_if(~F.col("is_order")).alias("reviews")
-    )
-    sold = items.groupBy("order_id", "seller_id").agg(
-        F.count("*").alias("units"), F.sum(money("price")).alias("value")
-    )
-    units, copies = F.col("units"), F.coalesce("copies", F.lit(0))
-    factor = copies * F.greatest("reviews", F.lit(1))
+    per_order = sum_per_order(amounts(orders, copies=F.lit(1)), amounts(reviews, reviews=F.lit(1)))
+    copies = F.coalesce("copies", F.lit(0))
+    fact_rows = copies * F.coalesce("reviews", F.lit(1))
     return (
-        skew_join(sold, per_order, "order_id", "left")
+        skew_join(items, per_order, "order_id", "left")
+        .withColumn("value", money("price"))
         .groupBy("seller_id")
         .agg(
-            total(units).alias("item_rows"),
-            total(units, copies == 0).alias("lost_rows"),
-            total(units * (copies - 1), copies > 0).alias("order_extra_rows"),
-            total(units * (factor - copies)).alias("review_extra_rows"),
-            total(units * factor).alias("fact_rows"),
+            F.count("*").alias("item_rows"),
+            F.count_if(copies == 0).alias("lost_rows"),
+            total(copies - 1, copies > 0).alias("order_extra_rows"),
+            total(fact_rows - copies).alias("review_extra_rows"),
+            total(fact_rows).alias("fact_rows"),
             money_total(F.col("value")).alias("item_value"),
-            money_total(F.col("value") * factor).alias("fact_value"),
+            money_total(F.col("value") * fact_rows).alias("fact_value"),
         )
     )
 

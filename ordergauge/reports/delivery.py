@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordergauge.functions.flags import CALLED_OFF, DELIVERED, is_satisfied, kept_promise
+from ordergauge.functions.flags import CALLED_OFF, DELIVERED, flag, is_satisfied, kept_promise
 from ordergauge.functions.rates import money, money_total, total
 from ordergauge.functions.times import (
     SECONDS_PER_HOUR,
@@ -14,8 +14,9 @@ from ordergauge.functions.times import (
 )
 from ordergauge.operators.dimensions import CALENDAR, Calendar
 from ordergauge.operators.frames import fan_out, union_all
+from ordergauge.operators.joins import skew_join
 from ordergauge.operators.quantiles import exact_percentiles
-from ordergauge.operators.tallies import tally_raw
+from ordergauge.operators.tallies import amounts, sum_per_order
 from ordergauge.sources.tables import Inputs
 
 # The times at which each stage of an order starts and ends.
@@ -34,20 +35,34 @@ def failure_causes(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> D
         .when(kept_promise().isNull(), "missing_time")
         .when(~kept_promise(), "late")
     )
-    review_fault = F.when(is_satisfied().isNull(), "no_score").when(~is_satisfied(), "low_score")
-    tallies = tally_raw(
-        orders.withColumn("delivery_fault", delivery_fault),
-        items,
-        reviews,
-        by=["order_month", "delivery_fault", "price", "review_score"],
+    baskets = sum_per_order(
+        amounts(items, units=F.lit(1), value=money("price")),
+        amounts(reviews, reviews=F.lit(1), good=flag(is_satisfied()), low=flag(~is_satisfied())),
+    )
+    baskets = baskets.where(F.col("units").isNotNull()).fillna({"reviews": 1, "good": 0, "low": 0})
+    dated = orders.select(
+        "order_id",
+        month_of("order_purchase_timestamp").alias("order_month"),
+        delivery_fault.alias("fault"),
+    )
+    review_faults = {
+        None: F.col("good"),
+        "low_score": F.col("low"),
+        "no_score": F.col("reviews") - F.col("good") - F.col("low"),
+    }
+    causes = fan_out(
+        {"cause": F.coalesce("fault", F.lit(fault)), "times": times}
+        for fault, times in review_faults.items()
     )
     return (
-        tallies.groupBy("order_month", F.coalesce("delivery_fault", review_fault).alias("cause"))
+        skew_join(dated, baskets, "order_id")
+        .select("order_month", "units", "value", causes)
+        .where(F.col("cause").isNotNull() & (F.col("times") > 0))
+        .groupBy("order_month", "cause")
         .agg(
-            total("fact_rows").alias("fact_rows"),
-            money_total(money("price") * F.col("fact_rows")).alias("sales_value"),
+            total(F.col("units") * F.col("times")).alias("fact_rows"),
+            money_total(F.col("value") * F.col("times")).alias("sales_value"),
         )
-        .where(F.col("cause").isNotNull())
     )
 
 

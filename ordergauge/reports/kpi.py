@@ -5,7 +5,7 @@ The unit is the fact row. Undelivered and unreviewed rows count in every denomin
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergauge.functions.flags import flag, is_delivered, is_on_time
@@ -16,11 +16,12 @@ from ordergauge.operators.frames import fan_out, named
 from ordergauge.operators.joins import skew_join
 from ordergauge.operators.tallies import (
     COUNTS,
+    amounts,
     perfect_pct,
     roll_up,
     service_pcts,
+    sum_per_order,
     summed_counts,
-    tally_raw,
     total_orders,
 )
 from ordergauge.sources.star import open_star
@@ -112,22 +113,30 @@ def rule_sensitivity(
         "timestamp": is_on_time(),
         "date": is_delivered() & (date_of(arrival) <= date_of(promise)),
     }
-    tallies = tally_raw(orders.withColumns(rules), items, reviews, [*rules, "review_score"])
-    variants = []
-    for rule in rules:
-        for min_score in min_scores:
-            on_time, satisfied = F.col(rule), F.col("review_score") >= min_score
-            variants.append(
-                {
-                    "time_rule": F.lit(rule),
-                    "min_score": F.lit(min_score),
-                    "fact_rows": total("fact_rows"),
-                    "on_time_rows": total("fact_rows", on_time),
-                    "satisfied_rows": total("fact_rows", satisfied),
-                    "perfect_rows": total("fact_rows", on_time & satisfied),
-                }
-            )
-    return tallies.agg(fan_out(variants)).select("time_rule", "min_score", *service_pcts())
+    thresholds = {f"from_{score}": score for score in min_scores}
+    reaching = {name: flag(F.col("review_score") >= score) for name, score in thresholds.items()}
+    per_order = sum_per_order(
+        amounts(orders, copies=F.lit(1), **{rule: flag(met) for rule, met in rules.items()}),
+        amounts(items, units=F.lit(1)),
+        amounts(reviews, reviews=F.lit(1), **reaching),
+    ).fillna(1, "reviews")
+
+    def rows(order_rows: str, review_rows: str) -> Column:
+        return total(F.col(order_rows) * F.col("units") * F.col(review_rows))
+
+    variants = fan_out(
+        {
+            "time_rule": F.lit(rule),
+            "min_score": F.lit(score),
+            "fact_rows": rows("copies", "reviews"),
+            "on_time_rows": rows(rule, "reviews"),
+            "satisfied_rows": rows("copies", satisfied),
+            "perfect_rows": rows(rule, satisfied),
+        }
+        for rule in rules
+        for satisfied, score in thresholds.items()
+    )
+    return per_order.agg(variants).select("time_rule", "min_score", *service_pcts())
 
 
 def kpi_headline(spark: SparkSession, data_dir: str) -> DataFrame:

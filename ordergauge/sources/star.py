@@ -39,7 +39,7 @@ class StoredStar:
         return self._store.read(FACT_TABLE)
 
     def tallies(self, *by: str) -> DataFrame:
-        return tally_fact(self.fact()).select(*dict.fromkeys(["order_id", *by]), *COUNTS)
+        return tally_fact(self.fact()).select("order_id", *by, *COUNTS)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._store.read(dimension.name)
