@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from ordergauge.functions.flags import is_delete
 from ordergauge.functions.times import month_of
-from ordergauge.ingest.validation import check_by_position, file_verdicts, records_of_clean_files
+from ordergauge.ingest import validation
 from ordergauge.operators.dimensions import SELLER
 from ordergauge.operators.joins import having_key, lacking_key
 from ordergauge.plans.star import build_dimension
-from ordergauge.schemas import ORDER_CHANGES, ORDERS, SELLERS
+from ordergauge.schemas import ORDER_CHANGES, ORDERS
 from ordergauge.sources.landing import in_folders, landing_of, open_landing
 from ordergauge.sources.scratch import new_folder, workspace
 from ordergauge.sources.store import Draft, Months, Store, publishing
@@ -67,12 +67,14 @@ def merge_order_changes(spark: SparkSession, raw_dir: str, changes: DataFrame) -
 
 def refresh_sellers(spark: SparkSession, landing: str, analytics_dir: str) -> Store:
     """Give each seller in the faultless seller files the one dimension row that landed last."""
+    tables, arrival = ["sellers"], ("landed_at", "file_path", "record_no")
     with workspace(spark) as keep, publishing(spark, analytics_dir) as draft:
         zone = open_landing(spark, landing)
-        records = zone.records(lambda found: found.where(in_folders(["sellers"])), keep)
-        checked = check_by_position(records, SELLERS)
-        landed = records_of_clean_files(checked, keep(file_verdicts(checked)))
-        last = F.max_by(F.struct(*SELLER.columns), F.struct("landed_at", "file_path", "record_no"))
+        records = zone.records(lambda found: found.where(in_folders(tables)), keep)
+        checked = validation.with_faults(validation.bind_by_position(records, tables), tables)
+        good = validation.records_of_clean_files(checked, keep(validation.file_verdicts(checked)))
+        landed = validation.typed_rows(good, "sellers", *arrival)
+        last = F.max_by(F.struct(*SELLER.columns), F.struct(*arrival))
         per_seller = landed.dropna(subset=SELLER.key).groupBy(SELLER.key).agg(last.alias("last"))
         current = keep(per_seller.select("last.*"))
         upsert(draft, SELLER.name, SELLER.key, current, current)

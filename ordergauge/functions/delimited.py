@@ -1,4 +1,4 @@
-"""Strict reading and writing of one delimited record.
+"""Strict reading of one delimited record.
 
 The format: commas between fields; optional double quotes around a field, with inner quotes
 doubled; an empty field and ``NULL`` mean null, quoted or not.
@@ -28,16 +28,35 @@ _SPELLINGS = {
     schemas.TIME: r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
 
+# Spellings that are sure to fit. They leave out 29 February and numbers near the type's limit.
+_MONTH_AND_DAY = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+)
+_SAFE_SPELLINGS = {
+    schemas.INT: r"-?\d{1,9}+",
+    schemas.LONG: r"-?\d{1,18}+",
+    schemas.DOUBLE: _SPELLINGS[schemas.DOUBLE],
+    schemas.TIME: rf"[1-9]\d{{3}}-(?:{_MONTH_AND_DAY}) (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d",
+}
+
+
+def surely_fits(record: Column, schema: T.StructType) -> Column:
+    """A single match that clears nearly every good record, and never a bad one."""
+    values = {kind: f"(?:{spelling}|NULL)?" for kind, spelling in _SAFE_SPELLINGS.items()}
+    patterns = {kind: f'(?:{value}|"{value}")' for kind, value in values.items()}
+    fields = ",".join(patterns.get(field.dataType, FIELD) for field in schema)
+    return record.rlike(rf"\A{fields}\z")
+
+
+def split_sound_record(record: Column) -> Column:
+    """The fields, with their quotes still on, of a record whose quoting is known to be sound."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
 
 def split_fields(record: Column) -> Column:
-    """The record's fields with their quotes still on; null if its quoting is broken."""
-    return (
-        F.when(record.rlike(r'\A[^"\r\n]*+\z'), F.split(record, ","))
-        .when(
-            record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"),
-            F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1),
-        )
-    )
+    """The fields of any record, with their quotes still on; null if its quoting is broken."""
+    return F.when(record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), split_sound_record(record))
 
 
 def field_text(field: Column) -> Column:

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from ordergauge.functions.delimited import split_fields
 from ordergauge.operators.joins import skew_join
 from ordergauge.schemas import RAW_SCHEMAS
-from ordergauge.sources.landing import folder_name, in_folders, is_header, landing_of, open_landing
+from ordergauge.sources.landing import (
+    declared_columns,
+    folder_name,
+    in_folders,
+    is_header,
+    landing_of,
+    open_landing,
+)
 
 # Words that look like a missing value but load as text, compared in lower case and trimmed.
 NULL_LOOKALIKES = ("", "null", "none", "n/a", "nan", "\\n")
@@ -95,11 +102,8 @@ def null_spellings(records: DataFrame) -> DataFrame:
 
 
 def _with_declared_columns(records: DataFrame) -> DataFrame:
-    declared = F.coalesce(
-        *[F.when(in_folders([table]), F.lit(schema.names)) for table, schema in RAW_SCHEMAS.items()]
-    )
     known = records.where(in_folders(RAW_SCHEMAS))
-    return known.withColumns({"tbl": folder_name(), "declared": declared})
+    return known.withColumns({"tbl": folder_name(), "declared": declared_columns(RAW_SCHEMAS)})
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:

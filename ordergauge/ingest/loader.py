@@ -70,7 +70,7 @@ def load_files(
     declare_tables(draft, options.tables)
     with workspace(draft.spark) as keep:
         records = zone.records(partial(_pending, draft, options.tables, only), keep)
-        checked = {table: _check(records, table, options, keep) for table in options.tables}
+        checked = _check(records, options, keep)
         verdicts = draft.append(HISTORY_TABLE, _history_rows(checked, options, draft.version + 1))
         _write_rows(draft, checked, verdicts, options)
     _warn_of_refusals(verdicts)
@@ -132,19 +132,19 @@ def _pending(
     return lacking_key(pending, loaded, "file_path")
 
 
-def _check(records: DataFrame, table: str, options: LoadOptions, keep: Keep) -> DataFrame:
-    own = records.where(in_folders([table]))
+def _check(records: DataFrame, options: LoadOptions, keep: Keep) -> DataFrame:
     if options.by_header:
-        return validation.check_by_header(own, RAW_SCHEMAS[table], keep)
-    return validation.check_by_position(own, RAW_SCHEMAS[table])
+        bound = validation.bind_by_header(records, options.tables, keep)
+    else:
+        bound = validation.bind_by_position(records, options.tables)
+    return validation.with_faults(bound, options.tables)
 
 
-def _history_rows(checked: dict[str, DataFrame], options: LoadOptions, load_no: int) -> DataFrame:
-    faults = union_all(records.select(*QUARANTINE.names) for records in checked.values())
+def _history_rows(checked: DataFrame, options: LoadOptions, load_no: int) -> DataFrame:
     flawed = PARTLY_LOADED if options.quarantine else REFUSED
     status = F.when(F.col("bad_records") == 0, LOADED).otherwise(flawed)
     good_records = F.col("data_records") - F.col("bad_records")
-    return validation.file_verdicts(faults).withColumns(
+    return validation.file_verdicts(checked).withColumns(
         {
             "tbl": folder_name(),
             "status": status,
@@ -156,23 +156,17 @@ def _history_rows(checked: dict[str, DataFrame], options: LoadOptions, load_no:
 
 
 def _write_rows(
-    draft: Draft, checked: dict[str, DataFrame], verdicts: DataFrame, options: LoadOptions
+    draft: Draft, checked: DataFrame, verdicts: DataFrame, options: LoadOptions
 ) -> None:
-    sums = total("rows_loaded"), total("bad_records").alias("bad")
+    sums = total("rows_loaded").alias("good"), total("bad_records").alias("bad")
+    # At most one row per raw table is collected.
     outcomes = verdicts.groupBy("tbl").agg(*sums).collect()
-    writes = []
-    for table, rows, _ in outcomes:
-        if options.quarantine:
-            good, _ = validation.split_by_fault(checked[table])
-        else:
-            good = validation.records_of_clean_files(checked[table], verdicts)
-        writes.append((raw_name(table), good.select(*RAW_SCHEMAS[table].names), rows))
     if options.quarantine:
-        bad = union_all(
-            validation.split_by_fault(records)[1].select(*QUARANTINE.names)
-            for records in checked.values()
-        )
-        writes.append((QUARANTINE_TABLE, bad, sum(outcome.bad for outcome in outcomes)))
+        good, bad = validation.split_by_fault(checked)
+        writes = [(QUARANTINE_TABLE, bad.select(*QUARANTINE.names), sum(o.bad for o in outcomes))]
+    else:
+        good, writes = validation.records_of_clean_files(checked, verdicts), []
+    writes += [(raw_name(o.tbl), validation.typed_rows(good, o.tbl), o.good) for o in outcomes]
     side_by_side(draft.spark, [partial(_append_counted, draft, *write) for write in writes])
 
 

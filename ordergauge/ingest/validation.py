@@ -1,45 +1,74 @@
-"""Check landed records against a declared schema and give them their types."""
+"""Check landed records against the declared schemas, and give the good ones their types.
 
+Which column a field belongs to is data, not code: each record carries a ``layout`` that names its
+fields in order. One expression can therefore check the records of all tables in a single scan.
+"""
+
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ordergauge.functions.delimited import field_text, misfits, split_fields, typed_value
+from ordergauge.functions.delimited import (
+    field_text,
+    misfits,
+    split_fields,
+    split_sound_record,
+    surely_fits,
+)
 from ordergauge.functions.rates import total
 from ordergauge.operators.joins import lacking_key, skew_join
-from ordergauge.schemas import LANDING_RECORDS, TEXT
-from ordergauge.sources.landing import is_header
+from ordergauge.schemas import RAW_SCHEMAS, TEXT
+from ordergauge.sources.landing import declared_columns, in_folders, is_header, per_table
 from ordergauge.sources.scratch import Keep
 
 
-def check_by_position(records: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add the schema's columns to each record, taking its fields in order.
-
-    Also adds ``reason``, which is null for a good record or a header, ``shape`` for broken quoting
-    or a wrong number of fields, and ``type`` for a field that does not fit ``bad_column``.
-    """
-    positions = [F.lit(number) for number, _ in enumerate(schema, start=1)]
-    return _check(records, schema, F.lit(len(schema)), positions)
+def bind_by_position(records: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Add a ``layout`` that takes the fields in their declared order, whatever the header says."""
+    return records.withColumns({"layout": declared_columns(tables), "as_declared": F.lit(True)})
 
 
-def check_by_header(records: DataFrame, schema: T.StructType, keep: Keep) -> DataFrame:
-    """Like ``check_by_position``, but each file's own header says where its columns are.
+def bind_by_header(records: DataFrame, tables: Sequence[str], keep: Keep) -> DataFrame:
+    """Add the ``layout`` that each file's own header gives; it is null without a sound header.
 
-    Names match whatever their case, and the first match wins. A column that the header lacks is
-    null, and fields that the schema lacks are ignored.
+    Names match whatever their case, and the first match wins. A column that the header lacks
+    loads as null, and a field that the schema lacks is ignored.
     """
+
+    def bound(name: Column, index: Column) -> Column:
+        is_first = F.array_position("names", name) == index + 1
+        return F.when(is_first & F.array_contains("declared", name), name)
+
     names = F.transform(split_fields(F.col("record_text")), lambda f: F.lower(field_text(f)))
-    found = [F.array_position("names", name).cast("int") for name in schema.names]
-    layouts = keep(
+    layouts = (
         records.where(is_header())
-        .select("file_path", names.alias("names"))
-        .select("file_path", F.array_size("names").alias("width"), F.array(*found).alias("found"))
+        .withColumns({"names": names, "declared": declared_columns(tables)})
+        .withColumn("layout", F.transform("names", bound))
+        .select("file_path", "layout", (F.col("layout") == F.col("declared")).alias("as_declared"))
+    )
+    return skew_join(records, keep(layouts), "file_path", "left")
+
+
+def with_faults(bound: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Add ``reason`` and ``bad_column``, which are null for a good record or a header.
+
+    The reason is ``shape`` for broken quoting or a wrong number of fields, and ``type`` for a field
+    that does not fit its column; ``bad_column`` then names the first such column.
+    """
+    record = F.col("record_text")
+    fits = per_table({table: surely_fits(record, RAW_SCHEMAS[table]) for table in tables})
+    # Only the few records that this one match does not clear are split and cast.
+    doubtful = ~is_header() & ~F.coalesce(F.col("as_declared") & fits, F.lit(False))
+    well_shaped = F.array_size("fields") == F.array_size("layout")
+    wrong_type = F.when(F.col("bad_column").isNotNull(), "type")
+    return (
+        bound.withColumn("doubtful", doubtful)
+        .withColumn("fields", F.when(F.col("doubtful"), split_fields(record)))
+        .withColumn("bad_column", F.when(well_shaped, _first_misfit(tables)))
+        .withColumn("reason", F.when(well_shaped, wrong_type).when(F.col("doubtful"), "shape"))
+        .drop("doubtful", "fields")
     )
-    positions = [F.nullif(F.col("found")[index], F.lit(0)) for index in range(len(schema))]
-    laid_out = skew_join(records, layouts, "file_path", "left")
-    return _check(laid_out, schema, F.col("width"), positions)
 
 
 def file_verdicts(checked: DataFrame) -> DataFrame:
@@ -70,40 +99,36 @@ def records_of_clean_files(checked: DataFrame, verdicts: DataFrame) -> DataFrame
 def split_by_fault(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The good data records and the bad ones."""
     # A filter cannot be pushed below a generator. Without one in between, the optimizer would
-    # copy the whole parse into the filter, once for every field that is checked.
+    # copy the whole check into the filter several times over.
     data = checked.where(~is_header()).withColumn("reason", F.explode(F.array("reason")))
     return data.where(F.col("reason").isNull()), data.where(F.col("reason").isNotNull())
 
 
-def _check(
-    records: DataFrame, schema: T.StructType, width: Column, positions: Sequence[Column]
-) -> DataFrame:
-    split = records.withColumn("fields", split_fields(F.col("record_text")))
-    texts = split.select(
-        *LANDING_RECORDS.names,
-        F.coalesce(F.array_size("fields") == width, F.lit(False)).alias("well_shaped"),
-        *[
-            field_text(F.try_element_at("fields", position)).alias(name)
-            for name, position in zip(schema.names, positions, strict=True)
-        ],
+def typed_rows(good: DataFrame, table: str, *also: str) -> DataFrame:
+    """The rows of one table, from records that are known to be good, plus the columns ``also``."""
+    schema = RAW_SCHEMAS[table]
+    split = good.where(in_folders([table])).withColumn(
+        "fields", split_sound_record(F.col("record_text"))
     )
-    misfit_names = [
-        F.when(misfits(F.col(field.name), field.dataType), field.name)
-        for field in schema
-        if field.dataType != TEXT
+    named_fields = [
+        f"get(fields, if(as_declared, {index}, int(array_position(layout, '{name}')) - 1)) {name}"
+        for index, name in enumerate(schema.names)
     ]
-    first_misfit = F.coalesce(*misfit_names, F.lit(None).cast(TEXT))
-    judged = texts.withColumn(
-        "bad_column", F.when(F.col("well_shaped") & ~is_header(), first_misfit)
-    )
-    reason = (
-        F.when(is_header(), None)
-        .when(~F.col("well_shaped"), "shape")
-        .when(F.col("bad_column").isNotNull(), "type")
-    )
-    return judged.select(
-        *LANDING_RECORDS.names,
-        reason.alias("reason"),
-        "bad_column",
-        *[typed_value(F.col(field.name), field.dataType).alias(field.name) for field in schema],
-    )
+    values = [field_text(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema]
+    return split.selectExpr(*named_fields, *also).select(*values, *also)
+
+
+def _first_misfit(tables: Sequence[str]) -> Column:
+    typed_columns = defaultdict(list)
+    for table in tables:
+        for declared in RAW_SCHEMAS[table]:
+            if declared.dataType != TEXT:
+                typed_columns[declared.dataType].append(declared.name)
+
+    def is_misfit(field: Column, name: Column) -> Column:
+        text = field_text(field)
+        checks = [F.when(name.isin(own), misfits(text, of)) for of, own in typed_columns.items()]
+        return F.coalesce(*checks, F.lit(False))
+
+    position = F.array_position(F.zip_with("fields", "layout", is_misfit), True)
+    return F.get("layout", position.cast("int") - 1)

@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system, so that any URI Spark can read works."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal_glob(path: str) -> str:
+    """A pattern that matches just this path. Spark takes every path that it reads as a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class FileSystem:
     """The file system that holds ``location``."""
 

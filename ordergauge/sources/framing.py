@@ -1,9 +1,10 @@
-"""Find the records in delimited files that were read in parallel blocks.
+"""Find the records in delimited files.
 
 A quoted field may hold line breaks, so a line is not always a record, and a task that starts in
 the middle of a file cannot know whether it is inside quotes. Spark's ``multiLine`` reader avoids
-the question by giving each file to one task. Here each block is worked out for both answers, and
-a pass over one summary row per block picks the true one, so a huge file still uses the cluster.
+the question by giving each file to one task. Here only small files are treated so. Each block of a
+large one is worked out for both answers, and a pass over one summary row per block picks the true
+one, so a huge file still uses the whole cluster.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -23,6 +24,21 @@ _BLOCK = ["file_path", "block"]
 _RECORD = ["file_path", "record_no"]
 
 
+def frame_whole_files(texts: DataFrame) -> DataFrame:
+    """Turn small files into numbered records. ``texts`` has file_path, landed_at and value."""
+    # A record runs through its sound fields, then through an open quote, then to a line's end.
+    record = rf'\n((?:{FIELD},)*+(?:"{QUOTED_TEXT})?+[^\n]*+)'
+    # The last line break moves to the front, in the place of any byte order mark.
+    text = F.regexp_replace(_without_last(F.col("value"), "\n"), r"\A\uFEFF?", "\n")
+    records = F.when(F.col("value") != "", F.regexp_extract_all(text, F.lit(record), 1))
+    return texts.select("*", F.posexplode(records).alias("index", "record")).select(
+        "file_path",
+        (F.col("index").cast("long") + 1).alias("record_no"),
+        "landed_at",
+        _without_last(F.col("record"), "\r").alias("record_text"),
+    )
+
+
 def frame_records(lines: DataFrame, keep: Keep, runaway_bytes: int = RUNAWAY_BYTES) -> DataFrame:
     """Turn lines into numbered records.
 
@@ -56,9 +72,15 @@ def frame_records(lines: DataFrame, keep: Keep, runaway_bytes: int = RUNAWAY_BYT
     tangled = skew_join(lines, blocks.where("multi_line"), _BLOCK, "left_semi")
     numbered = keep(_number_lines(tangled, keep))
     glued = keep(_glue(numbered.where(~F.col("whole")), runaway_bytes))
-    records = union_all([plain, numbered.where("whole"), glued])
-    without_cr = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return records.withColumn("record_text", without_cr).select(*LANDING_RECORDS.names)
+    return (
+        union_all([plain, numbered.where("whole"), glued])
+        .withColumn("record_text", _without_last(line, "\r"))
+        .select(*LANDING_RECORDS.names)
+    )
+
+
+def _without_last(text: Column, character: str) -> Column:
+    return F.when(text.endswith(character), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def _number_lines(lines: DataFrame, keep: Keep) -> DataFrame:

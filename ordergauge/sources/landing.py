@@ -5,25 +5,27 @@ archive of them as a Parquet table with one row per record. Both yield ``LANDING
 in which record 1 is the header and ``file_path`` is relative to the zone.
 """
 
-import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergauge.operators.frames import empty_frame
-from ordergauge.schemas import LANDING_RECORDS
+from ordergauge.operators.frames import empty_frame, union_all
+from ordergauge.schemas import LANDING_RECORDS, RAW_SCHEMAS
 from ordergauge.sources import files
 from ordergauge.sources.feeds import read_feed, stream_options
-from ordergauge.sources.framing import frame_records
+from ordergauge.sources.framing import frame_records, frame_whole_files
 from ordergauge.sources.scratch import Keep, materialize
 from ordergauge.sources.tables import table_path
 
 # Narrows any frame that has a file_path column down to the files wanted.
 FileChoice = Callable[[DataFrame], DataFrame]
 
+# A plain file up to this size is split into records by one task, a larger one by many.
+WHOLE_FILE_BYTES = 16 * 1024 * 1024
+
 _LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -38,6 +40,16 @@ def in_folders(tables: Iterable[str]) -> Column:
     return reduce(or_, [F.col("file_path").startswith(f"{table}/") for table in tables])
 
 
+def per_table(values: Mapping[str, Column]) -> Column:
+    """The value given for the table that the file belongs to; null for other files."""
+    return F.coalesce(*[F.when(in_folders([table]), value) for table, value in values.items()])
+
+
+def declared_columns(tables: Iterable[str]) -> Column:
+    """The names of the columns of the file's table, in order."""
+    return per_table({table: F.lit(RAW_SCHEMAS[table].names) for table in tables})
+
+
 def is_header() -> Column:
     """The record is the first of its file."""
     return F.col("record_no") == 1
@@ -54,27 +66,33 @@ class LandingFolder:
     modification time in UTC.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self._spark = spark
-        self._root = files.FileSystem(spark, folder).absolute(folder)
+        self._root = files.FileSystem(spark, str(folder)).absolute(str(folder))
+        self._whole_file_bytes = whole_file_bytes
 
     def records(self, choose: FileChoice = _every_file, keep: Keep = materialize) -> DataFrame:
         """The records of the chosen files; the others are never opened."""
         listing = self._spark.read.format("binaryFile").load(self._root, **_LISTING_OPTIONS)
+        is_small = F.col("path").endswith(".csv") & (F.col("length") <= self._whole_file_bytes)
+        chosen = choose(listing.select(self._relative_path(), is_small.alias("small")))
+        small, large, framed = [], [], []
         # Only names are collected. Spark keeps the same list itself in order to plan the scan.
-        chosen = choose(listing.select(self._relative_path())).collect()
-        if not chosen:
-            return empty_frame(self._spark, LANDING_RECORDS)
-        paths = [_literal_glob(files.join(self._root, row.file_path)) for row in chosen]
-        modified = F.make_dt_interval(secs=F.unix_millis("_metadata.file_modification_time") / 1000)
-        lines = self._spark.read.text(paths, lineSep="\n").select(
-            self._relative_path(),
-            (F.lit("1970-01-01").cast("timestamp_ntz") + modified).alias("landed_at"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
-        return frame_records(lines, keep)
+        for file in chosen.collect():
+            path = files.literal_glob(files.join(self._root, file.file_path))
+            (small if file.small else large).append(path)
+        if small:
+            texts = self._spark.read.text(small, wholetext=True)
+            framed.append(frame_whole_files(texts.select(*self._origin(), "value")))
+        if large:
+            lines = self._spark.read.text(large, lineSep="\n").select(
+                *self._origin(),
+                F.col("_metadata.file_block_start").alias("block"),
+                F.monotonically_increasing_id().alias("position"),
+                F.col("value").alias("line"),
+            )
+            framed.append(frame_records(lines, keep))
+        return union_all(framed) if framed else empty_frame(self._spark, LANDING_RECORDS)
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the paths of new files."""
@@ -82,6 +100,11 @@ class LandingFolder:
         listing = self._spark.readStream.load(self._root, "binaryFile", _LISTING_SCHEMA, **options)
         return listing.select(self._relative_path())
 
+    def _origin(self) -> tuple[Column, Column]:
+        modified = F.make_dt_interval(secs=F.unix_millis("_metadata.file_modification_time") / 1000)
+        landed_at = F.lit("1970-01-01").cast("timestamp_ntz") + modified
+        return self._relative_path(), landed_at.alias("landed_at")
+
     def _relative_path(self) -> Column:
         uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         return F.substr(uri, F.lit(len(self._root.rstrip("/")) + 2)).alias("file_path")
@@ -120,7 +143,3 @@ def landing_of(spark: SparkSession, data_dir: str) -> str:
     if files.FileSystem(spark, folder).exists(folder):
         return folder
     return table_path(data_dir, "landing_records")
-
-
-def _literal_glob(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -8,11 +8,13 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ordergauge import schemas
-from ordergauge.functions.delimited import field_text, split_fields, typed_value
+from ordergauge.functions.delimited import field_text, split_fields, surely_fits, typed_value
 from ordergauge.functions.rates import money, money_total, percent
 from ordergauge.functions.times import midnight, month_of, seconds_between
+from tests.support.compare import rows_of
 from tests.support.tables import at
 
 
@@ -101,3 +103,26 @@ def test_types_are_strict(spark, settings, ansi, data_type, fitting, misfits):
     texts = [(text,) for text in [*fitting, *misfits]]
     values = evaluate(spark, typed_value(F.col("text"), data_type), "text string", texts)
     assert values == [*fitting.values(), *[None] * len(misfits)]
+
+
+@pytest.mark.parametrize(
+    ("data_type", "left_in_doubt"),
+    [
+        (schemas.TIME, {"2016-02-29 23:59:59"}),
+        (schemas.INT, {"2147483647"}),
+        (schemas.LONG, {"9223372036854775807"}),
+        (schemas.DOUBLE, set()),
+    ],
+)
+def test_the_quick_match_clears_only_values_that_fit(spark, data_type, left_in_doubt):
+    days = [f"{y}-{m:02d}-{d:02d}" for y in (2016, 2017) for m in range(14) for d in range(33)]
+    texts = [f"{day} 23:59:59" for day in days]
+    texts += [f"2017-01-01 {clock}" for clock in ("00:00:00", "24:00:00", "00:60:00", "00:00:60")]
+    texts += [str(2**bits + step) for bits in (31, 63) for step in (-1, 0)]
+    texts += ["-" + "9" * digits for digits in range(21)] + ["1.5", "1.", "null"]
+    text = F.col("text")
+    cleared = surely_fits(text, T.StructType().add("value", data_type))
+    disagreeing = spark.createDataFrame([(each,) for each in texts], "text string").where(
+        cleared != typed_value(text, data_type).isNotNull()
+    )
+    assert dict(rows_of(disagreeing.select(text, cleared))) == dict.fromkeys(left_in_doubt, False)

@@ -1,4 +1,4 @@
-"""Reading records from real files, in blocks. The corrupted files are made up for the tests."""
+"""Reading records from real files. The corrupted files are made up for the tests."""
 
 import gzip
 import os
@@ -7,25 +7,29 @@ import random
 import pytest
 
 from ordergauge.sources.framing import frame_records
-from ordergauge.sources.landing import open_landing
+from ordergauge.sources.landing import WHOLE_FILE_BYTES, LandingFolder
 from ordergauge.sources.scratch import materialize
 from tests.support.compare import assert_same_rows
 from tests.support.tables import archived_files, at, land, read_rows
 
 COLUMNS = ("file_path", "record_no", "record_text")
 
+whole_and_in_blocks = pytest.mark.parametrize("whole_bytes", [WHOLE_FILE_BYTES, 0])
 
-def records(spark, landing):
-    return open_landing(spark, landing).records().select(*COLUMNS)
+
+def records(spark, landing, whole_bytes):
+    return LandingFolder(spark, landing, whole_bytes).records().select(*COLUMNS)
 
 
 def numbered(path, texts):
     return [(path, number, text) for number, text in enumerate(texts, start=1)]
 
 
-def test_a_folder_gives_the_records_of_its_archive(spark, sample_dir, tmp_path):
+@whole_and_in_blocks
+def test_a_folder_gives_the_records_of_its_archive(spark, sample_dir, tmp_path, whole_bytes):
     expected = [tuple(map(row.get, COLUMNS)) for row in read_rows(sample_dir, "landing_records")]
-    assert_same_rows(records(spark, land(tmp_path, archived_files(sample_dir))), expected)
+    land(tmp_path, archived_files(sample_dir))
+    assert_same_rows(records(spark, tmp_path, whole_bytes), expected)
 
 
 @pytest.mark.parametrize("block_bytes", [97, 1024])
@@ -44,24 +48,34 @@ def test_records_are_found_wherever_the_blocks_are_cut(spark, settings, tmp_path
 
     settings({"spark.sql.files.maxPartitionBytes": str(block_bytes)})
     expected = [row for path, texts in files.items() for row in numbered(path, texts)]
-    assert_same_rows(records(spark, tmp_path), expected)
+    assert_same_rows(records(spark, tmp_path, whole_bytes=0), expected)
+
+
+def test_any_text_is_framed_alike_whole_and_in_blocks(spark, tmp_path):
+    draw = random.Random(4)
+    pieces = ['"', '"', '""', ",", ",", "\n", "\n", "\r", "a"]
+    texts = ["".join(draw.choices(pieces, k=size)) for size in range(1, 120, 4)] + ["\n", "\n\n"]
+    land(tmp_path, {f"t/{number}.csv": text for number, text in enumerate(texts)})
+    assert_same_rows(records(spark, tmp_path, WHOLE_FILE_BYTES), records(spark, tmp_path, 0))
 
 
-def test_a_stray_quote_spoils_one_record_and_a_cut_off_one_ends_with_its_file(spark, tmp_path):
+@whole_and_in_blocks
+def test_a_stray_or_unclosed_quote_spoils_one_record_of_one_file(spark, tmp_path, whole_bytes):
     texts = ["h", 'tela de 7",a', "b,c", '"d\ne",f', '"cut\noff']
     land(tmp_path, {"t/a.csv": "\n".join(texts) + "\n", "t/b.csv": "h\nx\n"})
     expected = numbered("t/a.csv", texts) + numbered("t/b.csv", ["h", "x"])
-    assert_same_rows(records(spark, tmp_path), expected)
+    assert_same_rows(records(spark, tmp_path, whole_bytes), expected)
 
 
-def test_line_ends_compression_and_odd_names(spark, tmp_path):
+@whole_and_in_blocks
+def test_line_ends_compression_and_odd_names(spark, tmp_path, whole_bytes):
     odd_name = "t/a b+c%20[1]{é}.csv"
     landing = tmp_path / "my landing"
     land(landing, {odd_name: '﻿h\r\n"a\r\nb"\r\nlast', "t/notes.txt": "x", "t/empty.csv": ""})
     (landing / "t/packed.csv.gz").write_bytes(gzip.compress(b"h\nz\n"))
     os.utime(landing / odd_name, (0, 86_400.5))
 
-    found = open_landing(spark, landing).records()
+    found = LandingFolder(spark, landing, whole_bytes).records()
     expected = numbered(odd_name, ["h", '"a\r\nb"', "last"]) + numbered("t/packed.csv.gz", "hz")
     assert_same_rows(found.select(*COLUMNS), expected)
     assert found.agg({"landed_at": "min"}).first()[0] == at("1970-01-02 00:00:00.5")
