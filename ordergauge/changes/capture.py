@@ -1,4 +1,4 @@
-"""Work out what changed: between two exports of the orders, or over a stretch of their feed."""
+"""Work out what changed in the orders: between exports, in the stored table, or along a feed."""
 
 import uuid
 
@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 
 from ordergauge.functions.flags import is_delete
 from ordergauge.operators.copies import repeat_rows
-from ordergauge.operators.frames import fan_out
+from ordergauge.operators.frames import empty_frame, fan_out
 from ordergauge.operators.joins import skew_join
 from ordergauge.operators.ordered import OrderedRows
-from ordergauge.schemas import ORDER_CHANGES, ORDERS
+from ordergauge.schemas import ORDER_CHANGES, ORDERS, ORDERS_TABLE
 from ordergauge.sources import files
 from ordergauge.sources.feeds import read_whole_feed
 from ordergauge.sources.scratch import Keep, new_folder, workspace
+from ordergauge.sources.store import Store
 from ordergauge.sources.tables import Inputs
 
+_CAPTURED = "version-"
+
 
 def change_type(removes: Column, is_update: Column) -> Column:
     """``insert``, ``delete``, ``update_before`` or ``update_after``."""
@@ -33,7 +36,8 @@ def counted_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """
     signed = old.withColumn("surplus", F.lit(-1)).unionByName(new.withColumn("surplus", F.lit(1)))
     surplus = F.col("surplus")
-    differing = signed.groupBy(*ORDERS.names).agg(F.sum(surplus).alias("surplus")).where(surplus != 0)
+    balances = signed.groupBy(*ORDERS.names).agg(F.sum(surplus).alias("surplus"))
+    differing = balances.where(surplus != 0)
     both_ways = (F.min(surplus) < 0) & (F.max(surplus) > 0)
     updates = differing.groupBy("order_id").agg(both_ways.alias("is_update"))
     return skew_join(differing, updates, "order_id", "left").select(
@@ -44,23 +48,49 @@ def counted_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def publish_differences(old: DataFrame, new: DataFrame, feed: str) -> DataFrame:
+def publish_differences(
+    old: DataFrame, new: DataFrame, feed: str, name: str | None = None
+) -> DataFrame:
     """Add the changes between two exports to a change feed, and return them as written.
 
-    They are numbered on from the feed's last change, removals first, and appear all at once.
+    They are numbered on from the feed's last change, removals first, and appear all at once in a
+    new subfolder called ``name``.
     """
-    spark, name = new.sparkSession, f"diff-{uuid.uuid4().hex}"
+    spark, attempt = new.sparkSession, f"diff-{uuid.uuid4().hex}"
     folder = files.FileSystem(spark, feed)
     last_id = 0
-    if folder.exists(feed):
+    if folder.last_match(feed, "[^_.]*"):
         last_id = read_whole_feed(spark, feed, ORDER_CHANGES).agg(F.max("change_id")).first()[0]
-    hidden, visible = files.join(feed, f"_{name}"), files.join(feed, name)
+    # Readers pass over names that start with an underscore.
+    hidden, visible = files.join(feed, f"_{attempt}"), files.join(feed, name or attempt)
     with workspace(spark) as keep:
         _as_changes(keep(counted_differences(old, new)), last_id or 0, keep).write.parquet(hidden)
     folder.move(hidden, visible)
     return read_whole_feed(spark, visible, ORDER_CHANGES)
 
 
+def capture_orders(
+    spark: SparkSession, raw_dir: str, changes_feed: str, since_version: int = 0
+) -> DataFrame:
+    """Add to a feed what loads, merges and truncations have done to the stored orders.
+
+    The feed's last subfolder names the version that it has reached, so nothing is captured twice.
+    Only what was written or dropped since then is read, not the whole table. ``since_version``
+    leaves out the earlier history, which a full build has already covered.
+    """
+    folder = files.FileSystem(spark, changes_feed)
+    folder.make_folder(str(changes_feed))
+    reached = folder.last_match(changes_feed, f"{_CAPTURED}*") or f"{_CAPTURED}0"
+    now = Store(spark, raw_dir)
+    then = Store(spark, raw_dir, max(since_version, int(reached.removeprefix(_CAPTURED))))
+    if not now.differs(ORDERS_TABLE, then):
+        return empty_frame(spark, ORDER_CHANGES)
+    old, new = empty_frame(spark, ORDERS), now.read_unshared(ORDERS_TABLE, then)
+    if ORDERS_TABLE in then:
+        old = then.read_unshared(ORDERS_TABLE, now)
+    return publish_differences(old, new, changes_feed, f"{_CAPTURED}{now.version:012d}")
+
+
 def _as_changes(differences: DataFrame, last_id: int, keep: Keep) -> DataFrame:
     ordered = OrderedRows.of(differences, [], ["change_action", *ORDERS.names], keep)
     rows = repeat_rows(ordered.with_running_totals(reached=F.col("copies")).frame, "copies")

@@ -9,14 +9,12 @@ from ordergauge.ingest import validation
 from ordergauge.operators.dimensions import SELLER
 from ordergauge.operators.joins import having_key, lacking_key
 from ordergauge.plans.star import build_dimension
-from ordergauge.schemas import ORDER_CHANGES, ORDERS
+from ordergauge.schemas import ORDER_CHANGES, ORDERS, ORDERS_TABLE
 from ordergauge.sources.landing import in_folders, landing_of, open_landing
 from ordergauge.sources.scratch import new_folder, workspace
 from ordergauge.sources.store import Draft, Months, Store, publishing
 from ordergauge.sources.tables import Inputs
 
-ORDERS_TABLE = "raw_orders"
-
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The change with the highest id of each known order. It alone decides the order's row."""

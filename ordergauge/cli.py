@@ -22,10 +22,12 @@ from ordergauge.schemas import (
 )
 from ordergauge.session import build_session
 from ordergauge.sources.feeds import read_whole_feed
-from ordergauge.sources.store import Store
+from ordergauge.sources.store import Store, publishing
+from ordergauge.sources.views import register_views
 from ordergauge.streaming import (
     auto_load,
     daily_refresh,
+    daily_run,
     fact_append,
     fact_upsert,
     live_counts,
@@ -39,16 +41,32 @@ def _query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
     return named_queries()[query](spark, data_dir)
 
 
+def _sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
+    """Run Spark SQL on a warehouse, whose tables are in the databases raw and analytics."""
+    paths = batch_run.Warehouse.at(warehouse_dir)
+    register_views(spark, paths.raw, "raw")
+    register_views(spark, paths.analytics, "analytics")
+    return spark.sql(statement)
+
+
 def _show(spark: SparkSession, location: str, stored_table: str) -> DataFrame:
     """Show a stored table."""
     return Store(spark, location).read(stored_table)
 
 
-def _folders(spark: SparkSession, location: str, unused: bool = False) -> None:
-    """Print the Parquet folders that make up the stored tables, or those no longer used."""
+def _folders(spark: SparkSession, location: str, unused: bool = False) -> list[str]:
+    """List the Parquet folders that make up the stored tables, or those no longer used."""
     store = Store(spark, location)
-    in_use = [folder for table in store.tables for folder in store.folders(table)]
-    print(*(store.unused_folders() if unused else in_use), sep="\n")
+    if unused:
+        return store.unused_folders()
+    return [folder for table in store.tables for folder in store.folders(table)]
+
+
+def _compact(spark: SparkSession, location: str, stored_table: str) -> Store:
+    """Merge the small files that appends have left in a stored table."""
+    with publishing(spark, location) as draft:
+        draft.compact(stored_table)
+    return Store(spark, location)
 
 
 def _load(
@@ -59,6 +77,11 @@ def _load(
     return loader.load_summary(raw, options.tables)
 
 
+def _refused(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Show the files that could not be loaded, and why."""
+    return loader.refused_files(Store(spark, raw_dir))
+
+
 def _runs(spark: SparkSession, analytics_dir: str) -> DataFrame:
     """Show the ten latest runs of the daily refresh."""
     return daily_refresh.recent_runs(Store(spark, analytics_dir))
@@ -93,10 +116,16 @@ def _backfill(
 
 COMMANDS: dict[str, Callable] = {
     "query": _query,
+    "sql": _sql,
     "show": _show,
+    "register": register_views,
     "folders": _folders,
+    "compact": _compact,
     "run": batch_run.run_batch,
+    "adopt": daily_run.adopt_tables,
+    "daily": daily_run.run_daily,
     "load": _load,
+    "refused": _refused,
     "watch": auto_load.watch_landing,
     "truncate": loader.truncate_table,
     "build": star.build_star,
@@ -108,6 +137,7 @@ COMMANDS: dict[str, Callable] = {
     "runs": _runs,
     "upsert": fact_upsert.upsert_fact,
     "backfill": _backfill,
+    "capture": capture.capture_orders,
     "diff": _diff,
     "merge": _merge,
     "refresh-sellers": merge.refresh_sellers,
@@ -139,6 +169,8 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
             parser.add_argument(flag, type=int, help="bound micro-batches by files, not bytes")
         case "scheduled_time":
             parser.add_argument(flag, type=datetime.fromisoformat, help="the run being made")
+        case "since_version":
+            parser.add_argument(flag, type=int, default=0, help="leave out the history before it")
         case "query":
             parser.add_argument("query", choices=named_queries(), metavar="query")
         case "table":
@@ -196,5 +228,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             rows.show(given.rows, truncate=60)
         case Store() as store:
             print(f"{store.location} is at version {store.version}: {', '.join(store.tables)}")
+        case list() as names:
+            print(*names, sep="\n")
         case int() as batches:
             print(f"micro-batches applied: {batches}")

@@ -1,7 +1,7 @@
 """Plain SQL definitions of the queries, in DuckDB's dialect.
 
 Each package keeps them in its ``sql`` folder, one file per query or shared step. They say what a
-query means without any concern for scale, and the tests hold the Spark jobs to them. A first line
+query means without any concern for scale, and the tests hold the Spark jobs to them. A line
 such as ``-- uses: fact_rows, dim_seller`` names the other definitions that a file reads from.
 """
 
@@ -9,6 +9,8 @@ import re
 from functools import cache
 from pathlib import Path
 
+_USES = re.compile(r"^-- uses: (.+)\n", re.MULTILINE)
+
 
 @cache
 def _files() -> dict[str, Path]:
@@ -32,8 +34,8 @@ def definition(name: str) -> str:
 
 def _steps(name: str) -> dict[str, str]:
     text = _files()[name].read_text(encoding="utf-8")
-    uses = re.match(r"-- uses: (.+)\n", text)
     steps = {}
-    for used in uses[1].split(", ") if uses else ():
-        steps |= _steps(used)
-    return steps | {name: text[uses.end() :] if uses else text}
+    for line in _USES.findall(text):
+        for used in line.split(", "):
+            steps |= _steps(used)
+    return steps | {name: _USES.sub("", text)}

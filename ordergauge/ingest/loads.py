@@ -12,7 +12,7 @@ from ordergauge.ingest.loader import (
     truncate_table,
 )
 from ordergauge.quality.counts import row_counts
-from ordergauge.schemas import raw_name
+from ordergauge.schemas import ORDERS_TABLE, raw_name
 from ordergauge.sources.landing import landing_of
 from ordergauge.sources.scratch import new_folder
 from ordergauge.sources.store import Store, publishing
@@ -77,7 +77,7 @@ def reload_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, raw_dir = landing_of(spark, data_dir), new_folder(spark, "raw")
     options = LoadOptions(tables=["orders"])
     with publishing(spark, raw_dir) as draft:
-        draft.create("raw_orders", Inputs(spark, data_dir).orders)
+        draft.create(ORDERS_TABLE, Inputs(spark, data_dir).orders)
     states = {
         "start": Store(spark, raw_dir),
         "load": load_landing(spark, landing, raw_dir, options),
@@ -85,7 +85,7 @@ def reload_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "truncate": truncate_table(spark, raw_dir, "orders"),
         "reload": load_landing(spark, landing, raw_dir, options),
     }
-    tables = {stage: state.read("raw_orders") for stage, state in states.items()}
+    tables = {stage: state.read(ORDERS_TABLE) for stage, state in states.items()}
     return row_counts(tables, label="stage")
 
 

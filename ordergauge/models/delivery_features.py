@@ -27,6 +27,9 @@ FEATURES = (
 
 BOUGHT = "order_purchase_timestamp"
 
+# Columns that no later step reads, and that are therefore left out of the joins and writes.
+_SPENT = ("customer_id", "order_approved_at", "order_delivered_carrier_date", "log_handover")
+
 
 def bought_before(cutoff: date) -> Column:
     """The order belongs to the past that a model may learn from."""
@@ -64,12 +67,13 @@ def order_features(
     baskets = _baskets(orders, items, sellers, products, usual_handover, keep)
     homes = _one_per_id(customers, "customer_id", "customer_state")
     rows = skew_join(orders, homes, "customer_id", "left")
-    rows = keep(skew_join(rows, baskets, "order_id", "left"))
+    rows = keep(skew_join(rows, baskets, "order_id", "left").drop(*_SPENT))
 
     excess = F.col("log_days") - usual_days
-    rows = _with_record(rows, "destination_record", ["customer_state"], excess, prior=3)
+    rows = _with_record(rows, "destination_record", ["customer_state"], excess, keep, prior=3)
     unexplained = excess - F.col("destination_record")
-    rows = _with_record(rows, "lane_record", ["seller_state", "customer_state"], unexplained, 20)
+    lane = ["seller_state", "customer_state"]
+    rows = _with_record(rows, "lane_record", lane, unexplained, keep, prior=20)
     derived = {
         "same_state": flag(F.col("seller_state") == F.col("customer_state")),
         "unknown_weight": flag(F.col("log_weight").isNull()),
@@ -100,7 +104,7 @@ def _baskets(
     parcels = keep(skew_join(parcels, origins, "seller_id", "left"))
     excess = F.col("log_handover") - usual_handover
     return (
-        _with_record(parcels, "record", ["seller_id"], excess, prior=3)
+        _with_record(parcels, "record", ["seller_id"], excess, keep, prior=3)
         .groupBy("order_id")
         .agg(
             F.expm1(F.max("record")).alias("slowest_seller"),
@@ -117,7 +121,7 @@ def _one_per_id(table: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def _with_record(
-    rows: DataFrame, name: str, keys: Sequence[str], outcome: Column, prior: int
+    rows: DataFrame, name: str, keys: Sequence[str], outcome: Column, keep: Keep, prior: int
 ) -> DataFrame:
     """Add the mean outcome of the other rows of each row's group, shrunk towards zero.
 
@@ -125,7 +129,9 @@ def _with_record(
     number of imagined average rows that a short record is diluted with.
     """
     grouped = rows.withColumns({"_group": F.struct(*keys), "_own": outcome})
-    records = grouped.groupBy("_group").agg(F.sum("_own").alias("_sum"), F.count("_own").alias("_n"))
+    sums = F.sum("_own").alias("_sum"), F.count("_own").alias("_n")
+    # Written records have a measured size, so that few of them leave the rows unshuffled.
+    records = keep(grouped.groupBy("_group").agg(*sums))
     others = F.col("_sum") - F.coalesce("_own", F.lit(0.0))
     weight = F.col("_n") - flag(F.col("_own").isNotNull()) + prior
     return (

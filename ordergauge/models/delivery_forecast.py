@@ -61,7 +61,7 @@ def promise_days(
 
 
 def lateness_risk(forecasts: DataFrame, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
-    """The chance of a late delivery, from how little slack the estimate leaves over the forecast."""
+    """The chance of a late delivery, from the slack that the estimate leaves over the forecast."""
     allowed = days_between(BOUGHT, "order_estimated_delivery_date")
     slack = F.log1p(F.when(allowed < 0, 0.0).otherwise(allowed)) - F.col("forecast")
     features = F.array(F.coalesce(slack, F.lit(0.0)), flag(slack.isNull()))

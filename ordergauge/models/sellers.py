@@ -87,7 +87,9 @@ def service_segments(
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*profiles.columns[1:])))
-    fits = [partial(KMeans(k=segments, maxIter=60, seed=s).fit, points) for s in range(starts)]
+    # The default solver fails if there are fewer distinct points than segments.
+    k_means = partial(KMeans, k=segments, maxIter=60, solver="row")
+    fits = [partial(k_means(seed=seed).fit, points) for seed in range(starts)]
     best = min(side_by_side(points.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
     centres = best.clusterCenters()
     by_punctuality = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][0])

@@ -50,3 +50,13 @@ def lacking_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each non-null value of a column, once."""
     return rows.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that a far larger table lacks; nulls equal each other.
+
+    The table is first cut down to the batch's rows, so a small batch leaves it unshuffled.
+    """
+    row = F.struct(*batch.columns).alias("row")
+    batch, stored = batch.select(row).distinct(), stored.select(row)
+    return lacking_key(batch, having_key(stored, batch, "row"), "row").select("row.*")

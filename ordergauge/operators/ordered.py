@@ -47,7 +47,7 @@ class OrderedRows:
         return replace(self, rows=self.rows.where(condition))
 
     def with_running_totals(self, **amounts: Column) -> "OrderedRows":
-        """Add the sum of each non-null amount over the group's rows up to and including this one."""
+        """Add the sum of each non-null amount over the group's rows so far, this one included."""
         earlier_slices = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         summaries = self.rows.groupBy(_SLICE, *self.keys).agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordergauge.operators.frames import fan_out
 from ordergauge.operators.joins import skew_join
+from ordergauge.operators.ordered import OrderedRows
 from ordergauge.sources.scratch import materialize
 
 
@@ -18,7 +19,7 @@ def exact_percentiles(
 
     Spark's own exact percentile gathers a group's values in one task. Here a histogram first
     finds the bin in which each rank falls, and only the distinct values of that bin are put in
-    order. No task sees more than a group's bins or one bin's distinct values.
+    order, across as many tasks as a crowded bin needs.
     """
     binned = rows.where(F.col(value).isNotNull()).select(
         F.struct(*keys).alias("group"),
@@ -31,10 +32,10 @@ def exact_percentiles(
         .groupBy("group", "count", "mean", "name", "rank_in_bin", "value")
         .agg(F.count("*").alias("copies"))
     )
-    reached = F.sum("copies").over(Window.partitionBy("group", "name").orderBy("value"))
+    in_order = OrderedRows.of(candidates, ["group", "name"], ["value"])
     return (
-        candidates.withColumn("reached", reached)
-        .where(F.col("reached") >= F.col("rank_in_bin"))
+        in_order.with_running_totals(reached=F.col("copies"))
+        .frame.where(F.col("reached") >= F.col("rank_in_bin"))
         .groupBy("group", "count", "mean")
         .agg(*[F.min(F.when(F.col("name") == p, F.col("value"))).alias(p) for p in percents])
         .select("group.*", "count", "mean", *percents)

@@ -1,5 +1,7 @@
 """The whole batch run: landed files, raw tables, star schema, headline."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordergauge.ingest.loader import STRICT_LOAD, LoadOptions, load_landing
@@ -12,22 +14,34 @@ from ordergauge.sources.scratch import new_folder
 from ordergauge.sources.star import StoredStar
 
 
+class Warehouse(NamedTuple):
+    """Where the batch run and the daily run keep their tables and their change feed."""
+
+    raw: str
+    analytics: str
+    changes: str
+
+    @classmethod
+    def at(cls, warehouse_dir: str) -> "Warehouse":
+        return cls(*[files.join(warehouse_dir, name) for name in cls._fields])
+
+
 def run_batch(
     spark: SparkSession,
     landing: str,
-    output_dir: str,
+    warehouse_dir: str,
     options: LoadOptions = STRICT_LOAD,
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """Load into ``output_dir/raw``, build ``output_dir/analytics`` and return its headline.
+    """Load the landed files, build the star schema from them and return its headline.
 
     The run may be stopped anywhere and started again: the load checks its counts and skips the
     files it has, and the star schema is rebuilt whole from whatever the raw tables then hold.
     """
-    raw_dir, analytics_dir = files.join(output_dir, "raw"), files.join(output_dir, "analytics")
-    load_landing(spark, landing, raw_dir, options)
+    paths = Warehouse.at(warehouse_dir)
+    load_landing(spark, landing, paths.raw, options)
     analytics = build_star(
-        spark, raw_dir, analytics_dir, overwrite_dimensions=True, calendar=calendar
+        spark, paths.raw, paths.analytics, overwrite_dimensions=True, calendar=calendar
     )
     return roll_up(StoredStar(analytics).tallies()).select("fact_rows", *service_pcts())
 

@@ -19,6 +19,7 @@ from ordergauge.operators.dimensions import (
 )
 from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, STATUS_VIEW, item_grain_rows
 from ordergauge.operators.frames import union_all
+from ordergauge.operators.joins import new_rows
 from ordergauge.operators.tallies import roll_up
 from ordergauge.quality.counts import row_counts
 from ordergauge.sources.scratch import new_folder
@@ -31,6 +32,9 @@ DIMENSION_TABLES: Sequence[str] = (*(dimension.name for dimension in DIMENSIONS)
 # Trends read a range of purchase months and refreshes rewrite a few, so the fact is cut by them.
 FACT_MONTH = "order_date"
 
+# The star notes which version of the raw tables it was built from, and its dimensions have reached.
+BUILT_FROM, DIMENSIONS_FROM = "full_build", "dimensions"
+
 
 def build_star(
     spark: SparkSession,
@@ -45,10 +49,32 @@ def build_star(
     The fact table is always replaced. Dimensions may hold upserts that the raw tables lack, so
     existing ones stop the job unless ``overwrite_dimensions`` is set.
     """
+    raw = Inputs(spark, raw_dir)
     with publishing(spark, analytics_dir) as draft:
         if not overwrite_dimensions:
             draft.refuse_existing(*DIMENSION_TABLES)
-        write_star(draft, DerivedStar(Inputs(spark, raw_dir), calendar))
+        write_star(draft, DerivedStar(raw, calendar))
+        for part in (BUILT_FROM, DIMENSIONS_FROM):
+            draft.record_progress(part, raw_version=raw.store.version)
+    return Store(spark, analytics_dir)
+
+
+def extend_dimensions(spark: SparkSession, raw_dir: str, analytics_dir: str) -> Store:
+    """Add the customers, sellers and products that were loaded since the dimensions last grew.
+
+    Without them, every report that joins a dimension would drop the newly appended fact rows.
+    """
+    now = Store(spark, raw_dir)
+    with publishing(spark, analytics_dir) as draft:
+        then = Store(spark, raw_dir, draft.progress(DIMENSIONS_FROM)["raw_version"])
+
+        def extend(dimension: Dimension) -> None:
+            loaded = now.read_unshared(dimension.source, then).select(*dimension.columns)
+            draft.append(dimension.name, new_rows(loaded, draft.read(dimension.name)))
+
+        grown = [each for each in DIMENSIONS if now.differs(each.source, then)]
+        side_by_side(spark, [partial(extend, dimension) for dimension in grown])
+        draft.record_progress(DIMENSIONS_FROM, raw_version=now.version)
     return Store(spark, analytics_dir)
 
 

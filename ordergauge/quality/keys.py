@@ -42,7 +42,7 @@ LINKS = (
 
 def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each fully known key that several rows share. One version means that they are copies."""
-    found = union_all(_repeats(table, rows, *INTENDED_KEYS[table]) for table, rows in tables.items())
+    found = union_all(_repeats(name, rows, *INTENDED_KEYS[name]) for name, rows in tables.items())
     return found.select("tbl", "key_value", "order_item_id", "row_count", "versions")
 
 

@@ -1,4 +1,5 @@
-SELECT unnest(['orders', 'order_items', 'customers', 'sellers', 'products', 'order_reviews']) AS tbl,
+SELECT unnest(['orders', 'order_items', 'customers',
+               'sellers', 'products', 'order_reviews']) AS tbl,
        unnest([(SELECT count(*) FROM raw_orders),
                (SELECT count(*) FROM raw_order_items),
                (SELECT count(*) FROM raw_customers),

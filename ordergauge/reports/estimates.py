@@ -1,11 +1,14 @@
 """Answers from sketches and samples, where a known small error buys a much cheaper job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergauge.functions.flags import has_timed_delivery
 from ordergauge.functions.times import days_between
 from ordergauge.operators.dimensions import CUSTOMER
+from ordergauge.operators.frames import named, union_all
 from ordergauge.operators.joins import skew_join
 from ordergauge.operators.tallies import imperfect_rows, tally_raw
 from ordergauge.reports.buyers import BUYER, with_buyers
@@ -16,43 +19,51 @@ from ordergauge.sources.tables import Inputs
 # 0.55% beyond. Its estimate does not depend on the order or repetition of rows.
 _LOG_SKETCH_ENTRIES = 15
 
-# The rank of an estimated quantile is off by at most one in this many rows.
-_QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size misses the rank of a quantile by less than 0.04% of the rows.
+_QUANTILE_SKETCH_SIZE = 8_192
 
+_TASKS_PER_MERGE = 256
 _SAMPLE_SLOTS = 1_000_000
 
 
+def _sketched(rows: DataFrame, keys: Sequence[str], **sketches: Column) -> DataFrame:
+    """Sketches per group and per few hundred tasks, for the caller to merge.
+
+    Merged in one step, a sketch from each of a hundred thousand tasks would meet in a single task.
+    """
+    merges = rows.withColumn("merge", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+    return merges.groupBy(*keys, "merge").agg(*named(sketches))
+
+
 def affected_buyers(tallies: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct buyers, and those with an imperfect row, per month; a null month means overall."""
-    rows = with_buyers(tallies.dropna(subset="order_month"), customers)
+    rows = with_buyers(tallies.where(F.col("order_month").isNotNull()), customers)
     buyer = F.xxhash64(BUYER)
     groups = {"buyers": buyer, "affected_buyers": F.when(imperfect_rows() > 0, buyer)}
-    monthly = rows.groupBy("order_month").agg(
-        *[F.theta_sketch_agg(who, _LOG_SKETCH_ENTRIES).alias(name) for name, who in groups.items()]
-    )
+    sketches = {name: F.theta_sketch_agg(who, _LOG_SKETCH_ENTRIES) for name, who in groups.items()}
+    merged = named({name: F.theta_union_agg(name, _LOG_SKETCH_ENTRIES) for name in groups})
+    monthly = _sketched(rows, ["order_month"], **sketches).groupBy("order_month").agg(*merged)
     # The overall row merges the monthly sketches instead of reading the buyers a second time.
-    estimates = [
-        F.theta_sketch_estimate(F.theta_union_agg(name, _LOG_SKETCH_ENTRIES)).alias(name)
-        for name in groups
-    ]
-    per_month = monthly.select("order_month", *[F.theta_sketch_estimate(n).alias(n) for n in groups])
-    return per_month.unionByName(monthly.agg(*estimates), allowMissingColumns=True)
+    estimates = named({name: F.theta_sketch_estimate(name) for name in groups})
+    return union_all([monthly, monthly.agg(*merged)]).select("order_month", *estimates)
 
 
 def delay_quantiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of days past the promise, per customer state."""
     delay = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
     delays = orders.where(has_timed_delivery()).select("customer_id", delay.alias("delay"))
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("delay", [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    return (
-        skew_join(delays, customers, "customer_id")
-        .groupBy("customer_state")
-        .agg(
-            F.count("*").alias("deliveries"),
-            *[quantiles[index].alias(f"p{p}_days") for index, p in enumerate(percents)],
-        )
+    parts = _sketched(
+        skew_join(delays, customers, "customer_id"),
+        ["customer_state"],
+        sketch=F.kll_sketch_agg_double("delay", _QUANTILE_SKETCH_SIZE),
     )
+    merged = F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE)
+    quantiles = {
+        f"p{share}_days": F.kll_sketch_get_quantile_double(merged, F.lit(share / 100))
+        for share in (50, 90, 99)
+    }
+    deliveries = F.kll_sketch_get_n_double(merged).alias("deliveries")
+    return parts.groupBy("customer_state").agg(deliveries, *named(quantiles))
 
 
 def failing_products(fact: DataFrame, min_share: float = 0.002) -> DataFrame:
@@ -62,10 +73,14 @@ def failing_products(fact: DataFrame, min_share: float = 0.002) -> DataFrame:
     products to keep each count within a quarter of ``min_share`` of all imperfect rows.
     """
     failures = fact.where((F.col("perfect_order_flag") == 0) & F.col("product_id").isNotNull())
-    candidates, tracked = int(2 / min_share), int(20 / min_share)
-    sketch = F.call_function("approx_top_k", F.col("product_id"), F.lit(candidates), F.lit(tracked))
+    candidates, tracked = F.lit(int(2 / min_share)), F.lit(int(20 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, candidates)
     return (
-        failures.agg(F.count("*").alias("failures"), sketch.alias("frequent"))
+        _sketched(failures, [], sketch=sketch, failures=F.count("*"))
+        .groupBy(F.lit("all"))
+        .agg(F.sum("failures").alias("failures"), frequent.alias("frequent"))
         .select("failures", F.inline("frequent").alias("product_id", "imperfect_rows"))
         .where(F.col("imperfect_rows") >= 0.75 * min_share * F.col("failures"))
         .drop("failures")

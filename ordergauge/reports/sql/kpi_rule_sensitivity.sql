@@ -1,6 +1,7 @@
 -- uses: fact_rows
 WITH rules(time_rule, min_score) AS (
-    VALUES ('timestamp', 3), ('timestamp', 4), ('timestamp', 5), ('date', 3), ('date', 4), ('date', 5)
+    VALUES ('timestamp', 3), ('timestamp', 4), ('timestamp', 5),
+           ('date', 3), ('date', 4), ('date', 5)
 ), judged AS (
     SELECT time_rule, min_score, order_id,
            if(time_rule = 'date',

@@ -106,6 +106,8 @@ def raw_name(table: str) -> str:
     return f"raw_{table}"
 
 
+ORDERS_TABLE = raw_name("orders")
+
 # Every input, by the name it has in a data folder.
 INPUT_SCHEMAS = {
     **{raw_name(table): schema for table, schema in RAW_SCHEMAS.items()},

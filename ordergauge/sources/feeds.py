@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ordergauge.sources.files import literal_glob
+
 # A long backlog is worked off in micro-batches of this size, so a failure repeats only one.
 BYTES_PER_BATCH = 256 * 1024**3
 
@@ -20,9 +22,10 @@ def read_feed(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files under ``path`` with a declared schema."""
-    return spark.readStream.load(str(path), "parquet", schema, **stream_options(files_per_batch))
+    options = stream_options(files_per_batch)
+    return spark.readStream.load(literal_glob(path), "parquet", schema, **options)
 
 
 def read_whole_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Everything that a feed holds so far, for batch jobs."""
-    return spark.read.load(str(path), "parquet", schema, recursiveFileLookup=True)
+    return spark.read.load(literal_glob(path), "parquet", schema, recursiveFileLookup=True)

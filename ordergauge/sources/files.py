@@ -2,8 +2,11 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def join(folder: str, *names: str) -> str:
@@ -13,15 +16,21 @@ def join(folder: str, *names: str) -> str:
 
 def literal_glob(path: str) -> str:
     """A pattern that matches just this path. Spark takes every path that it reads as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
+
+
+def read_parquet(spark: SparkSession, schema: T.StructType, *paths: str) -> DataFrame:
+    """Read just these paths. With a declared schema no file is opened until rows are needed."""
+    return spark.read.schema(schema).parquet(*map(literal_glob, paths))
 
 
 class FileSystem:
     """The file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._location = str(location)
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path(self._location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -35,9 +44,9 @@ class FileSystem:
         listing = self._fs.listStatus(self._path(folder))
         return sorted(listing[index].getPath().getName() for index in range(len(listing)))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name among those that a glob pattern matches."""
-        matches = self._fs.globStatus(self._path(pattern))
+    def last_match(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder among those that a glob pattern matches."""
+        matches = self._fs.globStatus(self._path(join(literal_glob(folder), pattern)))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self, path: str) -> str:
@@ -66,5 +75,12 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise FileExistsError(target)
 
-    def remove(self, path: str) -> None:
-        self._fs.delete(self._path(path), True)
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a folder with a new name in the location, and remove it when the block ends."""
+        made = join(self._location, f"work-{uuid.uuid4().hex}")
+        self.make_folder(made)
+        try:
+            yield made
+        finally:
+            self._fs.delete(self._path(made), True)

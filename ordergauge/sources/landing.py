@@ -68,12 +68,13 @@ class LandingFolder:
 
     def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
         self._spark = spark
-        self._root = files.FileSystem(spark, str(folder)).absolute(str(folder))
+        self._root = files.FileSystem(spark, folder).absolute(str(folder))
+        self._glob = files.literal_glob(self._root)
         self._whole_file_bytes = whole_file_bytes
 
     def records(self, choose: FileChoice = _every_file, keep: Keep = materialize) -> DataFrame:
         """The records of the chosen files; the others are never opened."""
-        listing = self._spark.read.format("binaryFile").load(self._root, **_LISTING_OPTIONS)
+        listing = self._spark.read.format("binaryFile").load(self._glob, **_LISTING_OPTIONS)
         is_small = F.col("path").endswith(".csv") & (F.col("length") <= self._whole_file_bytes)
         chosen = choose(listing.select(self._relative_path(), is_small.alias("small")))
         small, large, framed = [], [], []
@@ -97,7 +98,7 @@ class LandingFolder:
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the paths of new files."""
         options = {**_LISTING_OPTIONS, **stream_options(files_per_batch)}
-        listing = self._spark.readStream.load(self._root, "binaryFile", _LISTING_SCHEMA, **options)
+        listing = self._spark.readStream.load(self._glob, "binaryFile", _LISTING_SCHEMA, **options)
         return listing.select(self._relative_path())
 
     def _origin(self) -> tuple[Column, Column]:
@@ -119,7 +120,7 @@ class LandingArchive:
 
     def records(self, choose: FileChoice = _every_file, keep: Keep = materialize) -> DataFrame:
         """The records of the chosen files. They are stored as such, so ``keep`` is not needed."""
-        return choose(self._spark.read.schema(LANDING_RECORDS).parquet(self._path))
+        return choose(files.read_parquet(self._spark, LANDING_RECORDS, self._path))
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of the paths of new files, each once per record."""

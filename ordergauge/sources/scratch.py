@@ -43,13 +43,10 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Keep]:
     """Yield a function like ``materialize`` whose tables are removed when the block ends."""
-    folder = new_folder(spark, "work")
-    try:
+    with files.FileSystem(spark, shared_folder(spark)).temporary_folder() as folder:
         yield lambda frame: _write_and_read(frame, files.join(folder, uuid.uuid4().hex), spark)
-    finally:
-        files.FileSystem(spark, folder).remove(folder)
 
 
 def _write_and_read(frame: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     frame.write.parquet(path)
-    return (reader or frame.sparkSession).read.schema(frame.schema).parquet(path)
+    return files.read_parquet(reader or frame.sparkSession, frame.schema, path)

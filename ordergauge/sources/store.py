@@ -13,6 +13,7 @@ lists what a retention rule may clear away. A location takes one writer at a tim
 import copy
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -39,21 +40,24 @@ class TableNotFoundError(FileNotFoundError):
     """No table of that name has been published at the location."""
 
 
-def _in_months(folder: str, months: Months) -> bool:
-    return folder.endswith(tuple(f"/{_MONTH}={month or _NULL_PARTITION}" for month in months))
+def _month_of(folder: str) -> date | None:
+    value = folder.rpartition(f"/{_MONTH}=")[2]
+    return None if value == _NULL_PARTITION else date.fromisoformat(value)
 
 
 class Store:
-    """The tables at a location, as they were published when this object was made."""
+    """The tables at a location: as last published when this object is made, or at ``version``."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None):
         self.spark = spark
         self.location = str(location)
         self._files = files.FileSystem(spark, self.location)
+        if version is None:
+            latest = self._files.last_match(self._path(_MANIFESTS), "[0-9]*.json")
+            version = int(latest.removesuffix(".json")) if latest else 0
         self._manifest = {"version": 0, "tables": {}, "progress": {}}
-        latest = self._files.last_match(self._path(_MANIFESTS, "[0-9]*.json"))
-        if latest:
-            self._manifest = json.loads(self._files.read_text(self._path(_MANIFESTS, latest)))
+        if version:
+            self._manifest = json.loads(self._files.read_text(self._manifest_path(version)))
 
     def __contains__(self, table: str) -> bool:
         return table in self._manifest["tables"]
@@ -83,12 +87,24 @@ class Store:
         folders = self._entry(table)["folders"]
         if months is not None:
             self._require_months(table)
-            folders = [folder for folder in folders if _in_months(folder, months)]
+            folders = [folder for folder in folders if _month_of(folder) in months]
         return self._read(table, folders)
 
-    def progress(self, stream: str) -> dict | None:
-        """The ``query_id`` and ``batch_id`` of a stream's last micro-batch in these tables."""
-        return self._manifest["progress"].get(stream)
+    def differs(self, table: str, other: "Store") -> bool:
+        """Whether the table was written to between this version and another one."""
+        return self._manifest["tables"].get(table) != other._manifest["tables"].get(table)
+
+    def read_unshared(self, table: str, other: "Store") -> DataFrame:
+        """The rows in those folders of the table that another version of it does not have.
+
+        Written folders never change, so all differences between two versions lie in these rows.
+        """
+        shared = set(other._entry(table)["folders"]) if table in other else set()
+        return self._read(table, [f for f in self._entry(table)["folders"] if f not in shared])
+
+    def progress(self, source: str) -> dict | None:
+        """How far these tables have followed a source, as noted by ``record_progress``."""
+        return self._manifest["progress"].get(source)
 
     def unused_folders(self) -> list[str]:
         """Folders left by replaced tables and failed jobs, which no table uses any more."""
@@ -109,12 +125,15 @@ class Store:
         if not folders:
             return empty_frame(self.spark, self.schema(table))
         paths = [self._path(table, folder) for folder in folders]
-        return self.spark.read.schema(self.schema(table)).parquet(*paths)
+        return files.read_parquet(self.spark, self.schema(table), *paths)
 
     def _require_months(self, table: str) -> None:
         if not self.month_column(table):
             raise ValueError(f"{table} is not partitioned by month")
 
+    def _manifest_path(self, version: int) -> str:
+        return self._path(_MANIFESTS, f"{version:012d}.json")
+
     def _path(self, *names: str) -> str:
         return files.join(self.location, *names)
 
@@ -169,7 +188,7 @@ class Draft(Store):
         """Put ``rows`` in the place of whole months. A month that gets no rows ends up empty."""
         self._require_months(table)
         entry = self._entry(table)
-        entry["folders"] = [name for name in entry["folders"] if not _in_months(name, months)]
+        entry["folders"] = [name for name in entry["folders"] if _month_of(name) not in months]
         if months:
             self.append(table, rows)
 
@@ -177,16 +196,25 @@ class Draft(Store):
         """Empty a table and keep its schema."""
         self._entry(table)["folders"] = []
 
-    def record_progress(self, stream: str, query_id: str, batch_id: int) -> None:
-        self._manifest["progress"][stream] = {"query_id": query_id, "batch_id": batch_id}
+    def compact(self, table: str) -> None:
+        """Rewrite each month that appends have spread over several folders, or the whole table."""
+        folders = self._entry(table)["folders"]
+        if self.month_column(table):
+            spread = [month for month, n in Counter(map(_month_of, folders)).items() if n > 1]
+            self.replace_months(table, self.read(table, spread), spread)
+        elif len(folders) > 1:
+            self.replace(table, self.read(table).hint("rebalance"))
+
+    def record_progress(self, source: str, **position: str | int) -> None:
+        """Note how far a source has been followed. It is published together with the writes."""
+        self._manifest["progress"][source] = position
 
     def publish(self) -> None:
         """Make the writes visible. Fails if another job has published since the draft began."""
         if not self.changed:
             return
         self._manifest["version"] += 1
-        path = self._path(_MANIFESTS, f"{self.version:012d}.json")
-        self._files.write_text(path, json.dumps(self._manifest))
+        self._files.write_text(self._manifest_path(self.version), json.dumps(self._manifest))
         self._published = copy.deepcopy(self._manifest)
 
     def _by_name(self, table: str, rows: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ class Inputs:
         if name in self.store:
             return self.store.read(name)
         path = table_path(self.store.location, name)
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+        return files.read_parquet(self.spark, INPUT_SCHEMAS[name], path)
 
     def raw_tables(self) -> dict[str, DataFrame]:
         """All six raw tables, by their short names."""

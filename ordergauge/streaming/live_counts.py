@@ -9,7 +9,7 @@ from ordergauge.functions.rates import total
 from ordergauge.functions.times import date_of, midnight
 from ordergauge.operators.dimensions import SELLER
 from ordergauge.operators.frames import union_all
-from ordergauge.operators.joins import lacking_key
+from ordergauge.operators.joins import new_rows
 from ordergauge.operators.tallies import roll_up, tally_raw
 from ordergauge.reports.kpi import by_attribute
 from ordergauge.schemas import ORDER_CHANGES
@@ -83,8 +83,8 @@ def follow_deliveries(
     in a table by month instead of in streaming state, and a batch opens only its own months.
     """
     feed = read_feed(spark, changes_feed, ORDER_CHANGES, files_per_batch)
-    identity = F.struct("order_id", _ARRIVAL, "order_estimated_delivery_date")
-    reports = reported_deliveries(feed).select(identity.alias("delivery"), _ARRIVAL)
+    identity = "order_id", _ARRIVAL, "order_estimated_delivery_date"
+    reports = reported_deliveries(feed).select(*identity)
     with publishing(spark, target_dir) as draft:
         draft.declare(SEEN_DELIVERIES, reports.schema, by_month=_ARRIVAL)
         draft.declare(DAILY_DELIVERIES, _per_day(reports).schema)
@@ -92,7 +92,7 @@ def follow_deliveries(
     def add(batch: Batch) -> None:
         draft = batch.draft
         seen = draft.read(SEEN_DELIVERIES, months_in(batch.rows, _ARRIVAL))
-        new = draft.append(SEEN_DELIVERIES, lacking_key(batch.rows.distinct(), seen, "delivery"))
+        new = draft.append(SEEN_DELIVERIES, new_rows(batch.rows, seen))
         days = union_all([draft.read(DAILY_DELIVERIES), _per_day(new)]).groupBy("delivery_date")
         sums = [total(count).alias(count) for count in ("deliveries", "on_time_deliveries")]
         draft.replace(DAILY_DELIVERIES, days.agg(*sums))
@@ -101,7 +101,7 @@ def follow_deliveries(
 
 
 def _per_day(reports: DataFrame) -> DataFrame:
-    days = reports.select("delivery.*").groupBy(date_of(_ARRIVAL).alias("delivery_date"))
+    days = reports.groupBy(date_of(_ARRIVAL).alias("delivery_date"))
     on_time = F.count_if(kept_promise())
     return days.agg(F.count("*").alias("deliveries"), on_time.alias("on_time_deliveries"))
 

@@ -105,7 +105,7 @@ def current_reviews(reviews: DataFrame) -> DataFrame:
 def follow_current_reviews(
     spark: SparkSession, reviews_feed: str, target_dir: str, files_per_batch: int | None = None
 ) -> int:
-    """Keep each order's current review; a repeat or an older review that comes late changes none."""
+    """Keep each order's current review, which no repeat and no older latecomer replaces."""
     versions = (
         read_feed(spark, reviews_feed, LATE_ORDER_REVIEWS, files_per_batch)
         .select("order_id", "review_id", *_PRECEDENCE)

@@ -56,7 +56,7 @@ def drain(stream: DataFrame, location: str, name: str, apply: Callable[[Batch],
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             if not _is_repeat(draft.progress(name), query_id, batch_id) and not rows.isEmpty():
                 apply(Batch(rows, draft, keep))
-                draft.record_progress(name, query_id, batch_id)
+                draft.record_progress(name, query_id=query_id, batch_id=batch_id)
                 applied.append(batch_id)
 
     writer = (

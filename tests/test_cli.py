@@ -37,3 +37,8 @@ def test_a_batch_run_followed_by_a_refresh(spark, tmp_path, capsys):
 
     main(["--save", saved, "query", "kpi_trend_month", analytics_dir])
     assert rows_of(spark.read.parquet(saved)) == [(2018, 1, 2, 100.0, 50.0, 50.0)]
+
+    main(["compact", analytics_dir, "fact_orders"])
+    unknown = "SELECT order_id FROM analytics.fact_orders ANTI JOIN raw.orders USING (order_id)"
+    main(["sql", str(tmp_path), unknown])
+    assert "|       b|" in capsys.readouterr().out

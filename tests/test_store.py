@@ -69,6 +69,20 @@ def test_replacing_months_empties_those_without_rows_and_spares_the_rest(spark,
     assert Store(spark, location).read("sales", [FEBRUARY]).inputFiles() == february
 
 
+def test_compaction_rewrites_only_months_with_several_folders(spark, location):
+    with publishing(spark, location) as draft:
+        draft.append("sales", frame(spark, ROWS[::2]))
+    spread = Store(spark, location)
+    for _ in range(2):
+        with publishing(spark, location) as draft:
+            draft.compact("sales")
+    compact = Store(spark, location)
+    assert (compact.version, len(compact.folders("sales"))) == (spread.version + 1, 3)
+    assert_same_rows(compact.read("sales"), ROWS + ROWS[::2])
+    assert_same_rows(compact.read_unshared("sales", spread), ROWS[::2] * 2)
+    assert_same_rows(Store(spark, location, version=1).read("sales"), ROWS)
+
+
 def test_the_slower_of_two_writers_fails(spark, location):
     slow = Draft(spark, location)
     slow.truncate("sales")

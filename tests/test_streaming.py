@@ -42,7 +42,7 @@ def refresh_built_fact(spark, feed, raw_dir, target):
 
 
 JOBS = {
-    "fact_stream_restart": Job(append_new_orders, dated_fact, ("raw_orders",), True),
+    "fact_orders_dated": Job(append_new_orders, dated_fact, ("raw_orders",), True),
     "fact_incremental_append": Job(refresh_built_fact, dated_fact, reads_raw_tables=True),
     "refresh_history": Job(refresh_fact, recent_runs, reads_raw_tables=True),
     "fact_incremental_upsert": Job(
