@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergauge.changes.merge import inserted_rows, latest_changes
+from ordergauge.functions.flags import is_delete
 from ordergauge.functions.rates import total
 from ordergauge.operators.frames import union_all
 from ordergauge.operators.joins import having_key
+from ordergauge.operators.ordered import OrderedRows
 from ordergauge.operators.tallies import tally_raw
+from ordergauge.schemas import ORDERS
 from ordergauge.sources.scratch import materialize
 from ordergauge.sources.tables import Inputs
 
@@ -36,6 +39,39 @@ def append_drift(
     )
 
 
+def feed_faults(changes: DataFrame) -> DataFrame:
+    """The changes that do not follow from the one before them for the same order.
+
+    ``unpaired_update`` is half an update without its other half beside it. ``repeated_insert``
+    adds a row on top of one that was just inserted. ``stale_delete`` removes another row than the
+    one just inserted. ``clock_reversal`` was committed before an earlier change.
+    """
+    updates, row = F.col("is_update"), F.struct(*ORDERS.names)
+    step = F.struct(is_delete().alias("deletes"), updates, "changed_at", row.alias("row"))
+    neighbours = (
+        OrderedRows.of(changes.where(F.col("order_id").isNotNull()), ["order_id"], ["change_id"])
+        .with_previous("before", step)
+        .with_next("completed", updates & ~is_delete())
+    )
+    before = F.col("before")
+    begun = before["deletes"] & before["is_update"]
+    paired = F.when(is_delete(), F.col("completed")).otherwise(begun).eqNullSafe(True)
+    faults = {
+        "unpaired_update": updates & ~paired,
+        "repeated_insert": ~is_delete() & ~before["deletes"],
+        "stale_delete": is_delete() & ~before["deletes"] & (before["row"] != row),
+        "clock_reversal": F.col("changed_at") < before["changed_at"],
+    }
+    found = F.explode(F.array(*[F.when(applies, fault) for fault, applies in faults.items()]))
+    listed = neighbours.frame.select("change_id", "order_id", found.alias("fault"))
+    return listed.where(F.col("fault").isNotNull())
+
+
+def change_feed_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes that break the feed's rules, after which live counts and a merge may disagree."""
+    return feed_faults(Inputs(spark, data_dir).changes)
+
+
 def fact_append_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the append-only refresh would count wrongly, and by how much."""
     raw = Inputs(spark, data_dir)

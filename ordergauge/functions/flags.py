@@ -18,6 +18,11 @@ def is_delivered() -> Column:
     return F.col("order_status") == DELIVERED
 
 
+def means_delivered() -> Column:
+    """The status is ``delivered`` apart from case and outer spaces. Only checks accept that."""
+    return F.col("order_status").rlike(rf"(?i)\A *{DELIVERED} *\z")
+
+
 def kept_promise() -> Column:
     """Arrival was no later than the estimate. Times are compared, so noon misses midnight."""
     return F.col("order_delivered_customer_date") <= F.col("order_estimated_delivery_date")

@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergauge.functions.flags import DELIVERED, is_delivered
+from ordergauge.functions.flags import DELIVERED, is_delivered, means_delivered
 from ordergauge.functions.rates import money, money_total, total
 from ordergauge.operators.joins import skew_join
 from ordergauge.operators.tallies import amounts, sum_per_order
@@ -26,7 +26,7 @@ def _faults() -> dict[str, Column]:
     status, arrival = F.col("order_status"), F.col("order_delivered_customer_date")
     reversed_steps = [F.col(later) < F.col(first) for first, later in combinations(STEP_TIMES, 2)]
     return {
-        "status_spelling": ~is_delivered() & (F.lower(F.trim(status)) == DELIVERED),
+        "status_spelling": ~is_delivered() & means_delivered(),
         "delivered_without_time": is_delivered() & arrival.isNull(),
         "time_without_delivered": arrival.isNotNull() & ~status.eqNullSafe(DELIVERED),
         "missing_estimate": F.col("order_estimated_delivery_date").isNull(),

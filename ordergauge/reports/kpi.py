@@ -34,6 +34,9 @@ SLICERS = {
     "order_month": "all_months",
 }
 
+# The prices at which the bands start.
+PRICE_EDGES = (0, 10, 25, 50, 100, 250, 500, 1000)
+
 
 def by_attribute(tallies: DataFrame, dimension: DataFrame, key: str, *attributes: str) -> DataFrame:
     """One tally per value of a dimension's attributes. Ids that it lacks drop out.
@@ -91,6 +94,13 @@ def service_by_lane(tallies: DataFrame, sellers: DataFrame, customers: DataFrame
     return lanes.select(*lane, total_orders(), *service_pcts())
 
 
+def service_by_price(tallies: DataFrame, edges: Sequence[float] = PRICE_EDGES) -> DataFrame:
+    """The percentages per band of item price. Null and negative prices form the null band."""
+    reached = [F.when(F.col("price") >= edge, float(edge)) for edge in sorted(edges, reverse=True)]
+    bands = roll_up(tallies, F.coalesce(*reached).alias("price_from"))
+    return bands.select("price_from", total_orders(), *service_pcts())
+
+
 def service_cube(tallies: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """The percentages under every subset of ``SLICERS``. Unknown ids count under null."""
     rows = roll_up(tallies, "seller_id", "product_id", "order_month")
@@ -180,6 +190,11 @@ def kpi_by_lane(spark: SparkSession, data_dir: str) -> DataFrame:
     return service_by_lane(tallies, star.dimension(SELLER), star.dimension(CUSTOMER))
 
 
+def kpi_by_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether expensive items are served better or worse than cheap ones."""
+    return service_by_price(open_star(spark, data_dir).tallies("price"))
+
+
 def kpi_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service quality for any choice of seller state, category and month, subtotals included."""
     star = open_star(spark, data_dir)
