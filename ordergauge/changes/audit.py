@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ordergauge.changes.merge import inserted_rows, latest_changes
 from ordergauge.functions.flags import is_delete
 from ordergauge.functions.rates import total
+from ordergauge.operators.fact import rows_of_orders
 from ordergauge.operators.frames import union_all
-from ordergauge.operators.joins import having_key
 from ordergauge.operators.ordered import OrderedRows
 from ordergauge.operators.tallies import tally_raw
 from ordergauge.schemas import ORDERS
@@ -23,7 +23,7 @@ def append_drift(
     Only changed orders can differ, so all tables are cut down to those before anything is counted.
     """
     latest = materialize(latest_changes(changes))
-    orders, items, reviews = (having_key(t, latest, "order_id") for t in (orders, items, reviews))
+    orders, items, reviews = (rows_of_orders(latest, table) for table in (orders, items, reviews))
     versions = {"appended": union_all([orders, changes]), "rebuilt": inserted_rows(latest)}
     both = union_all(rows.withColumn("version", F.lit(name)) for name, rows in versions.items())
     counts = [

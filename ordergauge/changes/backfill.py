@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergauge.changes.merge import months_in
+from ordergauge.changes.merge import months_in, upsert
 from ordergauge.functions.rates import total
-from ordergauge.functions.times import day_literal, month_of
-from ordergauge.operators.fact import FACT_TABLE, fact_rows
+from ordergauge.functions.times import day_literal
+from ordergauge.operators.fact import FACT_TABLE, fact_rows, rows_of_orders
 from ordergauge.operators.frames import single_row, union_all
-from ordergauge.operators.joins import distinct_keys, having_key
+from ordergauge.operators.joins import distinct_keys
 from ordergauge.operators.tallies import tally_fact
 from ordergauge.plans.star import ensure_fact
-from ordergauge.sources.scratch import new_folder
+from ordergauge.sources.scratch import new_folder, workspace
 from ordergauge.sources.store import Months, Store, publishing
 from ordergauge.sources.tables import Inputs
 
-_BOUGHT = "order_purchase_timestamp"
-
 
 def backfill_months(
     spark: SparkSession,
@@ -25,20 +23,22 @@ def backfill_months(
     late_items: DataFrame,
     late_reviews: DataFrame,
 ) -> DataFrame:
-    """Rebuild each month that has an order with late rows, and report its counts before and after.
+    """Rewrite each month that has an order with late rows, and report its counts before and after.
 
-    The months are rebuilt from the raw tables plus all late rows so far, not patched, so running
-    the backfill again changes nothing. The files of other months are neither read nor written.
+    Those orders are built afresh from the raw tables plus all late rows so far, not patched, so
+    running the backfill again changes nothing. Other months' files are neither read nor written.
     """
     raw, before = Inputs(spark, raw_dir), ensure_fact(spark, raw_dir, analytics_dir)
-    late_orders = distinct_keys(union_all([late_items, late_reviews]), "order_id")
-    months = months_in(having_key(raw.orders, late_orders, "order_id"), _BOUGHT)
-
-    dated = month_of(_BOUGHT).isin([day_literal(month) for month in months if month])
-    orders = raw.orders.where(dated | F.col(_BOUGHT).isNull() if None in months else dated)
-    items, reviews = union_all([raw.items, late_items]), union_all([raw.reviews, late_reviews])
-    with publishing(spark, analytics_dir) as draft:
-        draft.replace_months(FACT_TABLE, fact_rows(orders, items, reviews), months)
+    with workspace(spark) as keep, publishing(spark, analytics_dir) as draft:
+        late = keep(distinct_keys(union_all([late_items, late_reviews]), "order_id"))
+        orders = keep(rows_of_orders(late, raw.orders))
+        restated = fact_rows(
+            orders,
+            rows_of_orders(late, raw.items, late_items),
+            rows_of_orders(late, raw.reviews, late_reviews),
+        )
+        months = months_in(orders, "order_purchase_timestamp")
+        upsert(draft, FACT_TABLE, "order_id", late, restated, months)
     return restatement(before, Store(spark, analytics_dir), months)
 
 

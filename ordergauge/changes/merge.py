@@ -39,18 +39,26 @@ def months_in(rows: DataFrame, time: str) -> Months:
     return [row[0] for row in rows.select(month_of(time)).distinct().collect()]
 
 
-def upsert(draft: Draft, table: str, key: str, keys: DataFrame, rows: DataFrame) -> None:
+def upsert(
+    draft: Draft,
+    table: str,
+    key: str,
+    keys: DataFrame,
+    rows: DataFrame,
+    months: Months | None = None,
+) -> None:
     """Put ``rows`` in the place of all stored rows with one of the ``keys``.
 
-    In a table partitioned by month, only the months that lose or gain a row are rewritten. Both
-    frames are read twice, so they should come from written tables.
+    In a table partitioned by month, only the months that lose or gain a row are rewritten. Unless
+    the caller knows those ``months``, both frames are read twice and should be written tables.
     """
     time = draft.month_column(table)
     if time is None:
         draft.replace(table, rows.unionByName(lacking_key(draft.read(table), keys, key)))
         return
-    leaving = having_key(draft.read(table), keys, key)
-    months = months_in(leaving.select(time).union(rows.select(time)), time)
+    if months is None:
+        leaving = having_key(draft.read(table), keys, key)
+        months = months_in(leaving.select(time).union(rows.select(time)), time)
     staying = lacking_key(draft.read(table, months), keys, key)
     draft.replace_months(table, rows.unionByName(staying), months)
 

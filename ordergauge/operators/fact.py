@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ordergauge.functions.flags import flag, is_on_time, is_satisfied
 from ordergauge.functions.times import date_of
-from ordergauge.operators.joins import skew_join
+from ordergauge.operators.frames import union_all
+from ordergauge.operators.joins import having_key, padded_join, skew_join
 
 FACT_TABLE = "fact_orders"
 
@@ -28,13 +29,19 @@ def fact_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame, *also: st
     order. Orders without items and items without an order give no rows. ``also`` names further
     order or item columns to carry along.
     """
-    return _flagged_rows(orders, items, reviews).select(*FACT_COLUMNS, *also)
+    reviewed = padded_join(orders, reviews.select("order_id", "review_score"), "order_id")
+    return _flagged_rows(reviewed, items).select(*FACT_COLUMNS, *also)
 
 
 def item_grain_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Fact rows that use only each order's latest review, so reviews never multiply items."""
-    rows = _flagged_rows(orders, items, latest_scores(reviews))
-    return rows.select("order_id", "order_item_id", *STATUS_VIEW[1:])
+    reviewed = skew_join(orders, latest_scores(reviews), "order_id", "left")
+    return _flagged_rows(reviewed, items).select("order_id", "order_item_id", *STATUS_VIEW[1:])
+
+
+def rows_of_orders(order_ids: DataFrame, *tables: DataFrame) -> DataFrame:
+    """The rows that some orders have in the tables. Few orders are cut out right at the scan."""
+    return having_key(union_all(tables), order_ids, "order_id")
 
 
 def latest_scores(reviews: DataFrame) -> DataFrame:
@@ -43,9 +50,8 @@ def latest_scores(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(newest["review_score"].alias("review_score"))
 
 
-def _flagged_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    # Reviews go first, so that the items, by far the largest table, are shuffled only once.
-    reviewed = skew_join(orders, reviews.select("order_id", "review_score"), "order_id", "left")
+def _flagged_rows(reviewed: DataFrame, items: DataFrame) -> DataFrame:
+    # The items, by far the largest table, join last and so are shuffled only once.
     return skew_join(items, reviewed, "order_id").withColumns(
         {
             "order_date": date_of("order_purchase_timestamp"),

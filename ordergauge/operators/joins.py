@@ -2,20 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordergauge.operators.frames import union_all
+
 _KEY_HASH = "_key_hash"
 
 
 def skew_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    where: Column | None = None,
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on equal keys, planned so that a hot key is split across tasks.
+    """A join on equal keys, planned so that a hot key is split across tasks.
 
     Adaptive execution splits an oversized partition only if both sides come straight out of a
     shuffle and nothing later relies on the join's partitioning. A side that was just grouped or
@@ -23,18 +21,24 @@ def skew_join(
     and the hot key then silently lands in one task. Joining on a hash of the key as well, and
     dropping it afterwards, meets both conditions without changing the result.
 
-    ``where`` is a further condition for a match. Nothing is broadcast by hint; Spark still does
-    so by itself when it has measured a side to be small.
+    An inner join may be hot on either side, any other only on the left: its right side should have
+    few rows per key. Nothing is broadcast by hint; Spark still does so by itself when it has
+    measured a side to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)
     left, right = (side.withColumn(_KEY_HASH, F.hash(*keys)) for side in (left, right))
-    keys.append(_KEY_HASH)
-    if where is None:
-        return left.join(right, keys, how).drop(_KEY_HASH)
-    twins = {key: f"_right_{key}" for key in keys}
-    same_keys = [F.col(key) == F.col(twin) for key, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), [*same_keys, where], how)
-    return joined.drop(_KEY_HASH, *twins.values())
+    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
+
+
+def padded_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A left join, of the rows with a non-null key, that may be hot on the right side too.
+
+    Each key that the right side lacks gets a row of nulls there, which makes the join an inner one.
+    """
+    sides = union_all([left.select(key), right.select(key, F.lit(True).alias("_found"))])
+    found = sides.groupBy(key).agg(F.max("_found").alias("_found"))
+    padding = found.where(F.col("_found").isNull()).select(key)
+    return skew_join(left, union_all([right, padding]), key)
 
 
 def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

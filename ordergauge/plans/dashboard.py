@@ -7,8 +7,7 @@ from ordergauge.functions.rates import percent, total
 from ordergauge.operators.dimensions import DATE_TABLE, DIMENSIONS, PRODUCT, SELLER
 from ordergauge.operators.fact import FACT_TABLE
 from ordergauge.operators.frames import fan_out, union_all
-from ordergauge.operators.tallies import roll_up, total_orders
-from ordergauge.plans.marts import daily_mart
+from ordergauge.operators.tallies import roll_up, summed_counts, total_orders
 from ordergauge.plans.star import write_star, write_tables
 from ordergauge.reports.kpi import by_attribute
 from ordergauge.reports.trends import by_calendar
@@ -55,20 +54,27 @@ def refresh_visuals(spark: SparkSession, source_dir: str, output_dir: str) -> St
     appear at the same moment, so the cards and the charts can never disagree."""
     star = open_star(spark, source_dir)
     with workspace(spark) as keep, publishing(spark, output_dir) as draft:
-        write_tables(draft, visual_datasets(keep(daily_mart(star)), star))
+        write_tables(draft, visual_datasets(keep(margins(star)), star))
     return Store(spark, output_dir)
 
 
-def visual_datasets(mart: DataFrame, star: Star) -> dict[str, DataFrame]:
-    """The label, volume and percentage of every card, bar and point."""
+def margins(star: Star) -> DataFrame:
+    """Tallies per seller, per product and ``per_day``; in each, the two other keys are null."""
+    keys = ("seller_id", "product_id", "order_date")
+    by_each = star.tallies(*keys).groupingSets([[key] for key in keys], *keys)
+    return by_each.agg((F.grouping("order_date") == 0).alias("per_day"), *summed_counts())
+
+
+def visual_datasets(sums: DataFrame, star: Star) -> dict[str, DataFrame]:
+    """The label, volume and percentage of every card, bar and point, from the ``margins``."""
     cards = fan_out(
         {"test": F.lit(test), "passing": F.col(f"{test}_rows")}
         for test in ("on_time", "satisfied", "perfect")
     )
-    overall = roll_up(mart).where(F.col("fact_rows") > 0).select("fact_rows", cards)
-    states = by_attribute(mart, star.dimension(SELLER), "seller_id", "seller_state")
-    categories = by_attribute(mart, star.dimension(PRODUCT), "product_id", "product_category_name")
-    months = by_calendar(mart, star.dates(), "year", "month")
+    overall = roll_up(sums.where("per_day")).where("fact_rows > 0").select("fact_rows", cards)
+    states = by_attribute(sums, star.dimension(SELLER), "seller_id", "seller_state")
+    categories = by_attribute(sums, star.dimension(PRODUCT), "product_id", "product_category_name")
+    months = by_calendar(sums, star.dates(), "year", "month")
     return {
         "card": _series(overall, F.col("test"), "passing"),
         "seller_state": _series(states, F.col("seller_state"), "perfect_rows"),

@@ -33,10 +33,16 @@ def maturity(
     of_order = ["bought", "punctual_after"]
     versions = amounts(dated.where(bought.isNotNull()), *of_order, copies=one)
     written = reviews.withColumn("written", date_of("review_creation_date"))
-    scores = amounts(written, "written", good=flag(is_satisfied()))
-    reviewed = skew_join(sum_per_order(versions, details=of_order), scores, "order_id", "left")
+    scores = amounts(written, "written", reviews=one, good=flag(is_satisfied()))
+    reviewed = skew_join(
+        sum_per_order(versions, details=of_order),
+        sum_per_order(scores, details=["written"]),
+        "order_id",
+        "left",
+    )
 
-    rows = F.col("copies") * F.col("units")
+    sold = F.col("copies") * F.col("units")
+    rows, good_rows = sold * F.coalesce("reviews", one), sold * F.col("good")
     known = []
     for age in ages:
         on_time = F.col("punctual_after") <= age
@@ -46,8 +52,8 @@ def maturity(
                 "age_days": F.lit(age),
                 "fact_rows": total(rows),
                 "on_time_rows": total(rows, on_time),
-                "satisfied_rows": total(rows * F.col("good"), scored),
-                "perfect_rows": total(rows * F.col("good"), on_time & scored),
+                "satisfied_rows": total(good_rows, scored),
+                "perfect_rows": total(good_rows, on_time & scored),
             }
         )
     return (

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Skew is judged by compressed size, and the rows of one key compress unusually well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Skip the sorts of a join if every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of each expression slows down the building of plans.

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordergauge.operators.fact import FACT_TABLE, fact_rows
-from ordergauge.operators.joins import distinct_keys, having_key
+from ordergauge.operators.fact import FACT_TABLE, fact_rows, rows_of_orders
+from ordergauge.operators.joins import distinct_keys
 from ordergauge.plans.star import declare_fact
 from ordergauge.schemas import ORDERS
 from ordergauge.sources.feeds import read_feed
@@ -14,7 +14,7 @@ from ordergauge.streaming.runner import Batch, drain
 def items_and_reviews(orders: DataFrame, raw: Inputs) -> tuple[DataFrame, DataFrame]:
     """The raw items and reviews of a batch of orders, cut out at the scan."""
     ids = distinct_keys(orders, "order_id")
-    return having_key(raw.items, ids, "order_id"), having_key(raw.reviews, ids, "order_id")
+    return rows_of_orders(ids, raw.items), rows_of_orders(ids, raw.reviews)
 
 
 def append_new_orders(

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordergauge.changes.merge import apply_changes, latest_changes, upsert
 from ordergauge.concurrency import side_by_side
-from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows
-from ordergauge.operators.frames import union_all
-from ordergauge.operators.joins import distinct_keys, having_key
+from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows, rows_of_orders
+from ordergauge.operators.joins import distinct_keys
 from ordergauge.plans.star import ensure_fact
 from ordergauge.schemas import INPUT_SCHEMAS
 from ordergauge.sources.feeds import read_feed
@@ -45,7 +44,7 @@ def upsert_fact(
     def restate(batch: Batch) -> None:
         _remember(batch)
         affected = batch.keep(distinct_keys(batch.rows, "order_id"))
-        rows = batch.keep(_current_rows(affected, Inputs(spark, raw_dir), batch.draft))
+        rows = batch.keep(_current_rows(batch, affected, Inputs(spark, raw_dir)))
         upsert(batch.draft, FACT_TABLE, "order_id", affected, rows)
 
     return drain(combine_feeds(feeds), analytics_dir, "fact_upsert", restate)
@@ -63,14 +62,13 @@ def _remember(batch: Batch) -> None:
     side_by_side(batch.draft.spark, writes)
 
 
-def _current_rows(affected: DataFrame, raw: Inputs, analytics: Store) -> DataFrame:
-    def theirs(*tables: DataFrame) -> DataFrame:
-        return having_key(union_all(tables), affected, "order_id")
-
+def _current_rows(batch: Batch, affected: DataFrame, raw: Inputs) -> DataFrame:
+    changes, items, reviews = (batch.draft.read(_applied(feed)) for feed in FEEDS)
+    orders = apply_changes(rows_of_orders(affected, raw.orders), rows_of_orders(affected, changes))
     return fact_rows(
-        apply_changes(theirs(raw.orders), theirs(analytics.read(_applied(CHANGES)))),
-        theirs(raw.items, analytics.read(_applied(ITEMS))),
-        theirs(raw.reviews, analytics.read(_applied(REVIEWS))),
+        batch.keep(orders),
+        rows_of_orders(affected, raw.items, items),
+        rows_of_orders(affected, raw.reviews, reviews),
     )
 
 

@@ -13,10 +13,10 @@ from ordergauge.changes.merge import upsert
 from ordergauge.functions.flags import flag, is_satisfied
 from ordergauge.functions.times import date_of, midnight
 from ordergauge.operators.frames import union_all
-from ordergauge.operators.joins import distinct_keys, having_key, skew_join
+from ordergauge.operators.joins import distinct_keys, having_key, lacking_key, skew_join
 from ordergauge.schemas import LATE_ORDER_REVIEWS, ORDER_CHANGES, ORDER_REVIEWS
 from ordergauge.sources.feeds import read_feed
-from ordergauge.sources.scratch import new_folder
+from ordergauge.sources.scratch import Keep, materialize, new_folder
 from ordergauge.sources.store import Store, publishing
 from ordergauge.sources.tables import table_path
 from ordergauge.streaming.live_counts import reported_deliveries
@@ -33,7 +33,9 @@ _WRITTEN = "review_creation_date"
 _PRECEDENCE = (_WRITTEN, "loaded_at", "review_score")
 
 
-def match_reviews(deliveries: DataFrame, reviews: DataFrame, days: int = MATCH_DAYS) -> DataFrame:
+def match_reviews(
+    deliveries: DataFrame, reviews: DataFrame, days: int = MATCH_DAYS, keep: Keep = materialize
+) -> DataFrame:
     """Each delivery with its order's reviews from the day of arrival until ``days`` after it.
 
     Reviews are mostly dated at midnight, which is why that whole first day counts. Time is cut
@@ -45,14 +47,15 @@ def match_reviews(deliveries: DataFrame, reviews: DataFrame, days: int = MATCH_D
 
     reach = F.sequence(stretch(_WRITTEN, days), stretch(_WRITTEN))
     closes = F.col("delivered_at") + F.expr(f"INTERVAL {days * 24} HOURS")
-    matched = skew_join(
+    near = skew_join(
         deliveries.withColumn("stretch", stretch("delivered_at")),
         reviews.withColumn("stretch", F.explode(reach)),
         ["order_id", "stretch"],
-        "left",
-        where=F.col(_WRITTEN).between(midnight("delivered_at"), closes),
     )
-    return matched.select(*dict.fromkeys(deliveries.columns + reviews.columns))
+    in_time = F.col(_WRITTEN).between(midnight("delivered_at"), closes)
+    matched = keep(near.where(in_time).drop("stretch"))
+    unreviewed = lacking_key(deliveries, distinct_keys(matched, "change_id"), "change_id")
+    return union_all([unreviewed, matched])
 
 
 def follow_delivery_reviews(
@@ -79,9 +82,10 @@ def follow_delivery_reviews(
         draft, affected = batch.draft, batch.keep(distinct_keys(batch.rows, "order_id"))
         draft.append(SEEN_REVIEWS, batch.feed("reviews", reviews.schema))
         earlier = having_key(draft.read(MATCHES), affected, "order_id").select(*deliveries.columns)
-        known = batch.feed("deliveries", deliveries.schema).unionByName(earlier.distinct())
+        arrived = batch.feed("deliveries", deliveries.schema)
+        known = batch.keep(arrived.unionByName(earlier.distinct()))
         seen = having_key(draft.read(SEEN_REVIEWS), affected, "order_id")
-        upsert(draft, MATCHES, "order_id", affected, batch.keep(match_reviews(known, seen)))
+        upsert(draft, MATCHES, "order_id", affected, match_reviews(known, seen, keep=batch.keep))
 
     arrivals = combine_feeds({"deliveries": deliveries, "reviews": reviews})
     return drain(arrivals, target_dir, MATCHES, rematch)

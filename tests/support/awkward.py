@@ -34,7 +34,8 @@ TIMES = [
         "2019-04-15 00:00:00",
     )
 ]
-STATUSES = ["delivered"] * 9 + ["Delivered", " delivered ", "shipped", "canceled", "unavailable", ""]
+NOT_DELIVERED = ["Delivered", " delivered ", "shipped", "canceled", "unavailable", ""]
+STATUSES = ["delivered"] * 9 + NOT_DELIVERED
 PLACES = ["NA", "na", "VL", "VL ", "São", ""]
 POOLS = {
     "order_id": [f"o{n}" for n in range(70)] + ["o0"] * 4 + ["", "O1"],
@@ -85,7 +86,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     tables = {name: _rows(draw, name, size) for name, size in sizes.items()}
     for row in tables["late_order_items"] + tables["late_order_reviews"]:
         row["loaded_at"] = draw.choice(TIMES[-2:])
-    tables["prior_orders"] = draw.choices(tables["raw_orders"], k=90) + _rows(draw, "raw_orders", 20)
+    unchanged = draw.choices(tables["raw_orders"], k=90)
+    tables["prior_orders"] = unchanged + _rows(draw, "raw_orders", 20)
     tables["order_changes"] = _changes(draw, tables["prior_orders"][50:])
     tables["landing_records"] = _landing_records(draw)
     return tables
@@ -115,7 +117,11 @@ def _changes(draw: random.Random, orders: list[dict]) -> list[dict]:
 
 
 def _landing_records(draw: random.Random) -> list[dict]:
-    files = {"loose.csv": ["a", "b"], "order_payments/p.csv": ["x", '"'], "Orders/o.csv": ["x", "y"]}
+    files = {
+        "loose.csv": ["a", "b"],
+        "order_payments/p.csv": ["x", '"'],
+        "Orders/o.csv": ["x", "y"],
+    }
     for table, schema in schemas.RAW_SCHEMAS.items():
         files |= {f"{table}/{name}.csv": text for name, text in _files(draw, table, schema).items()}
     records = [

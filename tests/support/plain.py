@@ -27,6 +27,7 @@ def lowest_connected(pairs) -> dict:
 def roc_area(labelled_scores) -> float:
     """The chance that a positive outscores a negative, over the pairs that have a label."""
     positive, negative = (
-        np.array([score for label, score in labelled_scores if label == wanted]) for wanted in (1, 0)
+        np.array([score for label, score in labelled_scores if label == wanted])
+        for wanted in (1, 0)
     )
     return float((np.sign(positive[:, None] - negative[None, :]).mean() + 1) / 2)

@@ -35,7 +35,9 @@ def test_affected_buyers(spark, data_dir):
 
 
 def test_buyer_estimates_beyond_the_exact_range_ignore_repeats(spark):
-    people = spark.range(300_000).selectExpr("string(id) customer_id", "string(id) customer_unique_id")
+    people = spark.range(300_000).selectExpr(
+        "string(id) customer_id", "string(id) customer_unique_id"
+    )
     tallies = people.select(
         "customer_id",
         F.lit("2018-01-01").cast("date").alias("order_month"),
@@ -90,7 +92,8 @@ def test_the_sampled_headline_is_repeatable_and_within_five_standard_errors(spar
     [sampled] = rows_of(estimates.approx_kpi_from_sample(spark, large_dir))
     assert rows_of(estimates.approx_kpi_from_sample(spark, large_dir)) == [sampled]
 
-    orders = sql_rows(large_dir, f"SELECT count(*), sum(COLUMNS('_flag')) FROM {FACT} GROUP BY order_id")
+    per_order = f"SELECT count(*), sum(COLUMNS('_flag')) FROM {FACT} GROUP BY order_id"
+    orders = sql_rows(large_dir, per_order)
     assert abs(sampled[0] - 0.1 * len(orders)) <= 1.5 * math.sqrt(len(orders))
     rows = sum(counts[0] for counts in orders)
     for test in (1, 2, 3):

@@ -49,7 +49,8 @@ def test_a_refused_file_is_reported_and_loads_once_repaired(spark, landing, raw_
     raw = load_landing(spark, landing, raw_dir, PRODUCTS)
     assert product_ids(raw) == ["p1", "p1"]
     assert_same_rows(
-        refused_files(raw), [("products/flawed.csv", "products", 3, 2, 3, "type", "product_weight_g")]
+        refused_files(raw),
+        [("products/flawed.csv", "products", 3, 2, 3, "type", "product_weight_g")],
     )
     assert "refused products/flawed.csv: wrong type of product_weight_g in record 3" in caplog.text
 

@@ -55,7 +55,8 @@ def test_adjusted_rates_equal_a_dense_ridge_solution(spark, data_dir):
     for n, row in enumerate(observations):
         design[n, [levels[row[1]], levels[row[2:4]]]] = 1
     y = np.array([row[4] for row in observations])
-    effects = np.linalg.solve(design.T @ design + 10 * np.eye(len(levels)), design.T @ (y - y.mean()))
+    penalised = design.T @ design + 10 * np.eye(len(levels))
+    effects = np.linalg.solve(penalised, design.T @ (y - y.mean()))
 
     found = sorted(rows_of(sellers.seller_adjusted_on_time(spark, data_dir)))
     assert [row[0] for row in found] == seller_ids
@@ -67,7 +68,8 @@ def test_adjusted_rates_equal_a_dense_ridge_solution(spark, data_dir):
 
 def test_peer_groups_equal_a_graph_search(spark, data_dir):
     fact = sql_rows(
-        data_dir, f"SELECT seller_id, product_id, perfect_order_flag FROM {FACT} WHERE seller_id NOT NULL"
+        data_dir,
+        f"SELECT seller_id, product_id, perfect_order_flag FROM {FACT} WHERE seller_id NOT NULL",
     )
     group_of = lowest_connected(row[:2] for row in fact)
     sizes = Counter(group_of.values())
@@ -84,7 +86,8 @@ def test_peer_groups_equal_a_graph_search(spark, data_dir):
 
 
 def test_segments_are_settled_and_tighter_than_quartiles(spark, sample_dir):
-    found = rows_of(sellers.seller_segments(spark, sample_dir).orderBy("on_time_share", "seller_id"))
+    segmented = sellers.seller_segments(spark, sample_dir)
+    found = rows_of(segmented.orderBy("on_time_share", "seller_id"))
     profiles = f"""SELECT seller_id, avg(on_time_flag), avg(satisfied_flag),
                           count(*) FILTER (order_delivered_carrier_date > shipping_limit_date)
                           / count(*)
@@ -151,7 +154,10 @@ def test_forecasts_cannot_see_what_became_of_recent_orders(spark, sample_dir, tm
             row.update(dict.fromkeys(hindsight))
     write_tables(tmp_path, **tables)
     for query in (delivery_forecast.late_delivery_risk, delivery_forecast.delivery_promise_days):
-        seeing, blind = (sorted(r[2] for r in query(spark, d).collect()) for d in (sample_dir, tmp_path))
+        seeing, blind = (
+            sorted(row[2] for row in query(spark, folder).collect())
+            for folder in (sample_dir, tmp_path)
+        )
         assert blind == pytest.approx(seeing)
 
 
@@ -173,7 +179,8 @@ def test_text_is_read_to_its_end_and_without_regard_to_case(spark):
     past = [review("old", s, review_comment_message=t) for s, t in [(5, "ótimo"), (1, "péssimo")]]
     texts = {"lower": "péssimo", "upper": "PÉSSIMO", "blank": " ", "long": "x " * 50_000 + "ótimo"}
     recent = [review(k, 3, "2018-07-01", review_comment_message=text) for k, text in texts.items()]
-    scored = review_text.satisfaction_from_text(spark.createDataFrame(past * 9 + recent, ORDER_REVIEWS))
+    reviews = spark.createDataFrame(past * 9 + recent, ORDER_REVIEWS)
+    scored = review_text.satisfaction_from_text(reviews)
     chance = dict(rows_of(scored.select("order_id", "satisfied_probability")))
     assert 0 < chance["upper"] == chance["lower"] < chance["blank"] < chance["long"] < 1
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordergauge.operators.components import linked_groups
 from ordergauge.operators.copies import repeat_rows
-from ordergauge.operators.joins import skew_join
+from ordergauge.operators.joins import new_rows, padded_join, skew_join
 from ordergauge.operators.ordered import OrderedRows
 from ordergauge.operators.quantiles import exact_percentiles
 from tests.support.compare import assert_same_rows, rows_of
@@ -31,10 +31,22 @@ def lopsided(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_skew_join_is_an_ordinary_join(spark, lopsided, how):
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), (None, 3), ("z", 4)], "key string, n int")
+    entries = [("hot", 1), ("hot", 2), (None, 3), ("z", 4)]
+    lookup = spark.createDataFrame(entries, "key string, n int")
     assert_same_rows(skew_join(lopsided, lookup, "key", how), lopsided.join(lookup, "key", how))
 
 
+def test_padded_join_is_a_left_join_of_the_known_keys(spark, lopsided):
+    entries = [("hot", 1), ("hot", 2), (None, 3), ("z", 4), ("z", 4)]
+    few = spark.createDataFrame(entries, "key string, n int")
+    assert_same_rows(padded_join(few, lopsided, "key"), few.dropna().join(lopsided, "key", "left"))
+
+
+def test_new_rows_is_a_set_difference(lopsided):
+    batch, stored = (lopsided.where(c).select("key", "label") for c in ("amount > 0", "amount = 0"))
+    assert_same_rows(new_rows(batch, stored), batch.subtract(stored))
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ordered_rows_equal_a_window_across_many_slices(lopsided, settings, keys):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -61,10 +73,10 @@ def test_percentiles_are_exact_for_any_bin_width(lopsided, bin_width):
     groups = defaultdict(list)
     for key, amount in rows_of(lopsided.select("key", "amount").orderBy("amount")):
         groups[key].append(amount)
-    expected = [
-        (key, len(v), sum(v) / len(v), *[v[math.ceil(len(v) * p / 100) - 1] for p in percents.values()])
-        for key, v in groups.items()
-    ]
+    expected = []
+    for key, values in groups.items():
+        picked = [values[math.ceil(len(values) * share / 100) - 1] for share in percents.values()]
+        expected.append((key, len(values), sum(values) / len(values), *picked))
     assert_same_rows(exact_percentiles(lopsided, ["key"], "amount", percents, bin_width), expected)
 
 
@@ -86,6 +98,7 @@ def test_linked_groups_follow_long_chains_and_big_hubs(spark):
     scattered = [(draw.choice(members[600:]), draw.randrange(2000, 2250)) for _ in range(300)]
     pairs = chain + hub + scattered + [(members[0], None), (members[400], None), (None, 0)]
 
-    found = linked_groups(spark.createDataFrame(pairs, "member int, shared int"), "member", "shared")
+    memberships = spark.createDataFrame(pairs, "member int, shared int")
+    found = linked_groups(memberships, "member", "shared")
     expected = [(member, low) for member, low in lowest_connected(pairs).items() if member != low]
     assert_same_rows(found, expected)

@@ -103,7 +103,8 @@ def test_existing_tables_are_replaced_only_on_request(spark, raw_dir, tmp_path):
     for again in (build_star, build_fact, lambda *paths: build_dimension(*paths, SELLER)):
         with pytest.raises(TableExistsError):
             again(spark, raw_dir, target)
-    assert build_star(spark, raw_dir, target, overwrite_dimensions=True).version == built.version + 1
+    rebuilt = build_star(spark, raw_dir, target, overwrite_dimensions=True)
+    assert rebuilt.version == built.version + 1
 
 
 def test_a_failed_rebuild_leaves_the_old_fact_table(spark, raw_dir, tmp_path):

@@ -17,7 +17,16 @@ from ordergauge.streaming.fact_upsert import upsert_fact
 from ordergauge.streaming.overdue import follow_open_orders, overdue_orders
 from tests.support.compare import assert_as_defined, assert_same_rows
 from tests.support.faults import stopped_at_publication
-from tests.support.tables import add_to_feed, at, change, item, order, read_rows, review, write_tables
+from tests.support.tables import (
+    add_to_feed,
+    at,
+    change,
+    item,
+    order,
+    read_rows,
+    review,
+    write_tables,
+)
 
 
 @dataclass(frozen=True)
@@ -99,7 +108,8 @@ def test_appending_sees_current_items_and_writes_nothing_when_idle(spark, tmp_pa
     raw_dir, feed, target = tmp_path / "raw", tmp_path / "feed", tmp_path / "target"
     for order_id in "ab":
         write_tables(raw_dir, raw_order_items=[item(order_id)])
-        append_new_orders(spark, add_to_feed(feed, "raw_orders", [order(order_id)]), raw_dir, target)
+        add_to_feed(feed, "raw_orders", [order(order_id)])
+        append_new_orders(spark, feed, raw_dir, target)
     assert_same_rows(Store(spark, target).read(FACT_TABLE).select("order_id"), [("a",), ("b",)])
 
     before = sorted(target.rglob("*"))
@@ -151,7 +161,11 @@ def test_the_log_has_failed_retried_and_skipped_runs(spark, tmp_path):
 def test_an_upsert_leaves_nothing_of_a_moved_or_deleted_order(spark, tmp_path):
     raw_dir = write_tables(
         tmp_path / "raw",
-        raw_orders=[order("moved"), order("gone", bought=None), order("still", bought="2018-05-05")],
+        raw_orders=[
+            order("moved"),
+            order("gone", bought=None),
+            order("still", bought="2018-05-05"),
+        ],
         raw_order_items=[item("moved"), item("gone"), item("still")],
     )
     feed, target = tmp_path / "feed", tmp_path / "target"
@@ -159,7 +173,8 @@ def test_an_upsert_leaves_nothing_of_a_moved_or_deleted_order(spark, tmp_path):
     untouched = ensure_fact(spark, raw_dir, target).read(FACT_TABLE, may).inputFiles()
     moved = order("moved", bought="2018-03-03")
     add_to_feed(feed, "order_changes", [change(9, "DELETE", order("gone"))])
-    add_to_feed(feed, "order_changes", [change(1, "INSERT", order("gone")), change(2, "INSERT", moved)])
+    stragglers = [change(1, "INSERT", order("gone")), change(2, "INSERT", moved)]
+    add_to_feed(feed, "order_changes", stragglers)
 
     late = [f"{raw_dir}/late_order_{kind}.parquet" for kind in ("items", "reviews")]
     assert upsert_fact(spark, feed, *late, raw_dir, target, files_per_batch=1) == 2
@@ -186,7 +201,8 @@ def test_the_clock_alone_makes_an_order_overdue_until_it_arrives(spark, tmp_path
 
 
 def test_a_review_matches_from_the_midnight_before_to_a_week_after(spark, tmp_path):
-    times = ["2018-01-14 23:59:59", "2018-01-15", "2018-01-22 12:00:00", "2018-01-22 12:00:01", None]
+    around_start = ["2018-01-14 23:59:59", "2018-01-15"]
+    times = [*around_start, "2018-01-22 12:00:00", "2018-01-22 12:00:01", None]
     write_tables(
         tmp_path,
         order_changes=[change(1, "INSERT", order("a")), change(2, "INSERT", order("unreviewed"))],
