@@ -1,11 +1,13 @@
 """Work out what changed in the orders: between exports, in the stored table, or along a feed."""
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergauge.functions.flags import is_delete
+from ordergauge.functions.times import time_literal
 from ordergauge.operators.copies import repeat_rows
 from ordergauge.operators.frames import empty_frame, fan_out
 from ordergauge.operators.joins import skew_join
@@ -13,7 +15,7 @@ from ordergauge.operators.ordered import OrderedRows
 from ordergauge.schemas import ORDER_CHANGES, ORDERS, ORDERS_TABLE
 from ordergauge.sources import files
 from ordergauge.sources.feeds import read_whole_feed
-from ordergauge.sources.scratch import Keep, new_folder, workspace
+from ordergauge.sources.scratch import Keep, materialize, new_folder, workspace
 from ordergauge.sources.store import Store
 from ordergauge.sources.tables import Inputs
 
@@ -29,7 +31,7 @@ def change_type(removes: Column, is_update: Column) -> Column:
     )
 
 
-def counted_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+def counted_differences(old: DataFrame, new: DataFrame, keep: Keep = materialize) -> DataFrame:
     """Each distinct row that one export holds more often than the other, and by how many copies.
 
     An order that both loses and gains rows was updated. Rows without an id never are.
@@ -37,7 +39,7 @@ def counted_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     signed = old.withColumn("surplus", F.lit(-1)).unionByName(new.withColumn("surplus", F.lit(1)))
     surplus = F.col("surplus")
     balances = signed.groupBy(*ORDERS.names).agg(F.sum(surplus).alias("surplus"))
-    differing = balances.where(surplus != 0)
+    differing = keep(balances.where(surplus != 0))
     both_ways = (F.min(surplus) < 0) & (F.max(surplus) > 0)
     updates = differing.groupBy("order_id").agg(both_ways.alias("is_update"))
     return skew_join(differing, updates, "order_id", "left").select(
@@ -49,12 +51,16 @@ def counted_differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def publish_differences(
-    old: DataFrame, new: DataFrame, feed: str, name: str | None = None
+    old: DataFrame,
+    new: DataFrame,
+    feed: str,
+    name: str | None = None,
+    changed_at: datetime | None = None,
 ) -> DataFrame:
     """Add the changes between two exports to a change feed, and return them as written.
 
     They are numbered on from the feed's last change, removals first, and appear all at once in a
-    new subfolder called ``name``.
+    new subfolder called ``name``. They count as committed at ``changed_at``, or else now.
     """
     spark, attempt = new.sparkSession, f"diff-{uuid.uuid4().hex}"
     folder = files.FileSystem(spark, feed)
@@ -64,19 +70,27 @@ def publish_differences(
     # Readers pass over names that start with an underscore.
     hidden, visible = files.join(feed, f"_{attempt}"), files.join(feed, name or attempt)
     with workspace(spark) as keep:
-        _as_changes(keep(counted_differences(old, new)), last_id or 0, keep).write.parquet(hidden)
+        changes = _numbered(counted_differences(old, new, keep), last_id or 0, keep)
+        committed = F.coalesce(time_literal(changed_at), F.localtimestamp())
+        stamped = changes.withColumn("changed_at", committed)
+        stamped.select(*ORDER_CHANGES.names).write.parquet(hidden)
     folder.move(hidden, visible)
     return read_whole_feed(spark, visible, ORDER_CHANGES)
 
 
 def capture_orders(
-    spark: SparkSession, raw_dir: str, changes_feed: str, since_version: int = 0
+    spark: SparkSession,
+    raw_dir: str,
+    changes_feed: str,
+    since_version: int = 0,
+    scheduled_time: datetime | None = None,
 ) -> DataFrame:
     """Add to a feed what loads, merges and truncations have done to the stored orders.
 
     The feed's last subfolder names the version that it has reached, so nothing is captured twice.
     Only what was written or dropped since then is read, not the whole table. ``since_version``
-    leaves out the earlier history, which a full build has already covered.
+    leaves out the earlier history, which a full build has already covered. The changes are dated
+    ``scheduled_time`` if that is given, so that they belong to the run that is being made.
     """
     folder = files.FileSystem(spark, changes_feed)
     folder.make_folder(str(changes_feed))
@@ -88,15 +102,15 @@ def capture_orders(
     old, new = empty_frame(spark, ORDERS), now.read_unshared(ORDERS_TABLE, then)
     if ORDERS_TABLE in then:
         old = then.read_unshared(ORDERS_TABLE, now)
-    return publish_differences(old, new, changes_feed, f"{_CAPTURED}{now.version:012d}")
+    name = f"{_CAPTURED}{now.version:012d}"
+    return publish_differences(old, new, changes_feed, name, scheduled_time)
 
 
-def _as_changes(differences: DataFrame, last_id: int, keep: Keep) -> DataFrame:
+def _numbered(differences: DataFrame, last_id: int, keep: Keep) -> DataFrame:
     ordered = OrderedRows.of(differences, [], ["change_action", *ORDERS.names], keep)
     rows = repeat_rows(ordered.with_running_totals(reached=F.col("copies")).frame, "copies")
     change_id = last_id + F.col("reached") - F.col("copies") + F.col("copy_no")
-    stamped = rows.withColumns({"change_id": change_id, "changed_at": F.localtimestamp()})
-    return stamped.select(*ORDER_CHANGES.names)
+    return rows.withColumn("change_id", change_id)
 
 
 def net_effect(changes: DataFrame) -> DataFrame:

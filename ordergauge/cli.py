@@ -108,7 +108,7 @@ def _status_history(spark: SparkSession, changes_feed: str, analytics_dir: str)
 def _backfill(
     spark: SparkSession, items_feed: str, reviews_feed: str, raw_dir: str, analytics_dir: str
 ) -> DataFrame:
-    """Rebuild the months of the fact table to which late items and reviews belong."""
+    """Rewrite the months of the fact table to which late items and reviews belong."""
     items = read_whole_feed(spark, items_feed, LATE_ORDER_ITEMS)
     late_reviews = read_whole_feed(spark, reviews_feed, LATE_ORDER_REVIEWS)
     return backfill.backfill_months(spark, raw_dir, analytics_dir, items, late_reviews)
@@ -202,6 +202,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="for instance local[8]; leave it out under spark-submit")
     parser.add_argument("--rows", type=int, default=40, help="how many result rows to print")
     parser.add_argument("--save", help="write the whole result to this new Parquet folder instead")
+    parser.add_argument("--log-level", default="ERROR", help="for Spark's own messages")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.")
     for name, function in COMMANDS.items():
@@ -221,7 +222,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     function = COMMANDS[given.command]
     arguments = {each.name: _argument(given, each.name) for each in _parameters(function)}
-    match function(build_session(given.master), **arguments):
+    spark = build_session(given.master)
+    spark.sparkContext.setLogLevel(given.log_level)
+    match function(spark, **arguments):
         case DataFrame() as rows if given.save:
             rows.write.parquet(given.save)
         case DataFrame() as rows:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from ordergauge import schemas
 
-NULL_TOKENS = ("", '""', "NULL", '"NULL"')
+NULL_TOKENS = ("", "NULL")
 
 # Quantifiers are possessive, which keeps matching linear and free of recursion on long texts.
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
@@ -49,24 +49,20 @@ def surely_fits(record: Column, schema: T.StructType) -> Column:
 
 
 def split_sound_record(record: Column) -> Column:
-    """The fields, with their quotes still on, of a record whose quoting is known to be sound."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    """The fields, without their outer quotes, of a record whose quoting is known to be sound."""
+    inner = rf'"?+((?<="){QUOTED_TEXT}|[^,]*+)"?+,'
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(inner), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of any record, with their quotes still on; null if its quoting is broken."""
+    """The fields of any record, without their outer quotes; null if its quoting is broken."""
     return F.when(record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), split_sound_record(record))
 
 
 def field_text(field: Column) -> Column:
     """The text that a field stands for, or null for a null token."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin(*NULL_TOKENS), None)
-        .when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    return F.when(~field.isin(*NULL_TOKENS), F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def typed_value(text: Column, data_type: T.DataType) -> Column:

@@ -4,7 +4,7 @@
 time zone, where daylight saving shifts it. These expressions never do.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ def day_literal(day: date | None) -> Column:
     return F.lit(day and day.isoformat()).cast("date")
 
 
+def time_literal(time: datetime | None) -> Column:
+    """A wall-clock constant that is the same in every time zone."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
 def midnight(day: Column | str) -> Column:
     """The time at which the day of a date or a time starts."""
     return date_of(day).cast("timestamp_ntz")

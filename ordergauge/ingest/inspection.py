@@ -14,6 +14,7 @@ from ordergauge.sources.landing import (
     landing_of,
     open_landing,
 )
+from ordergauge.sources.scratch import materialize
 
 # Words that look like a missing value but load as text, compared in lower case and trimmed.
 NULL_LOOKALIKES = ("", "null", "none", "n/a", "nan", "\\n")
@@ -56,7 +57,7 @@ def resent_files(records: DataFrame) -> DataFrame:
     """
     digest = F.sha2(F.concat_ws(":", "record_no", "record_text"), 256)
     halves = [F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in (1, 16)]
-    files = (
+    files = materialize(
         records.where(~is_header())
         .withColumn("digest", digest)
         .groupBy("file_path")
@@ -90,9 +91,8 @@ def null_spellings(records: DataFrame) -> DataFrame:
         "tbl", F.inline(F.arrays_zip("declared", "fields")).alias("column_name", "field")
     )
     field = F.col("field")
-    empty, worded = field.isin("", '""'), field.isin("NULL", '"NULL"')
-    unquoted = F.regexp_replace(field, r'\A"|"\z', "")
-    lookalike = ~empty & ~worded & F.lower(F.trim(unquoted)).isin(*NULL_LOOKALIKES)
+    empty, worded = field == "", field == "NULL"
+    lookalike = ~empty & ~worded & F.lower(F.trim(field)).isin(*NULL_LOOKALIKES)
     return cells.groupBy("tbl", "column_name").agg(
         F.count("*").alias("fields"),
         F.count_if(empty).alias("empty_fields"),

@@ -15,7 +15,7 @@ from ordergauge.sources.star import StoredStar
 
 
 class Warehouse(NamedTuple):
-    """Where the batch run and the daily run keep their tables and their change feed."""
+    """Where the batch run and the daily run keep their tables and their change feeds."""
 
     raw: str
     analytics: str

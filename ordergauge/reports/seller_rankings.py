@@ -47,7 +47,8 @@ def weakest_per_category(
     """Each category's weakest sellers, beside the rate of the category as a whole."""
     offers = skew_join(roll_up(tallies, "seller_id", "product_id"), products, "product_id")
     # Inside a struct the null category joins like any other.
-    cells = roll_up(offers, F.struct("product_category_name").alias("category"), "seller_id")
+    category = F.struct("product_category_name").alias("category")
+    cells = materialize(roll_up(offers, category, "seller_id"))
     norms = roll_up(cells, "category").select(
         "category", percent("perfect_rows", "fact_rows").alias("category_perfect_pct")
     )

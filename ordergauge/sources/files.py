@@ -14,6 +14,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def last_name(path: str) -> str:
+    """The last segment of a URI."""
+    return str(path).rstrip("/").rpartition("/")[2]
+
+
 def literal_glob(path: str) -> str:
     """A pattern that matches just this path. Spark takes every path that it reads as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

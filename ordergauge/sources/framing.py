@@ -46,13 +46,9 @@ def frame_records(lines: DataFrame, keep: Keep, runaway_bytes: int = RUNAWAY_BYT
     by one within a block). Files without a multi-line record are numbered without a shuffle.
     """
     line = F.col("line")
-    lines = keep(
-        lines.select(
-            "*",
-            (line.contains('"') & line.rlike(rf"\A{_OPENS_QUOTE}\z")).alias("opens"),
-            line.rlike(rf'\A{QUOTED_TEXT}(?:",{_OPENS_QUOTE})?\z').alias("stays"),
-        )
-    )
+    opens = line.contains('"') & line.rlike(rf"\A{_OPENS_QUOTE}\z")
+    stays = ~line.contains('"') | line.rlike(rf'\A{QUOTED_TEXT}(?:",{_OPENS_QUOTE})?\z')
+    lines = keep(lines.withColumns({"opens": opens, "stays": stays}))
     blocks = keep(
         lines.groupBy(*_BLOCK)
         .agg(

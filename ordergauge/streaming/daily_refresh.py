@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from ordergauge.concurrency import side_by_side
 from ordergauge.functions.rates import total
-from ordergauge.functions.times import date_of, midnight
+from ordergauge.functions.times import date_of, midnight, time_literal
 from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows
 from ordergauge.operators.frames import single_row, union_all
 from ordergauge.plans.star import build_fact, declare_fact
-from ordergauge.schemas import ORDER_CHANGES, TEXT, TIME
+from ordergauge.schemas import ORDER_CHANGES, TEXT
+from ordergauge.sources import files
 from ordergauge.sources.feeds import read_feed
 from ordergauge.sources.scratch import new_folder
 from ordergauge.sources.store import Draft, Store, publishing
@@ -59,9 +60,9 @@ def refresh_fact(
             raise
 
     feed = read_feed(spark, changes_feed, ORDER_CHANGES, files_per_batch)
-    batches = drain(feed, analytics_dir, "daily_refresh", append)
+    batches = drain(feed, analytics_dir, f"refresh-{files.last_name(changes_feed)}", append)
     if not batches:
-        slot = F.lit(scheduled_time and scheduled_time.isoformat()).cast(TIME)
+        slot = time_literal(scheduled_time)
         with publishing(spark, analytics_dir) as draft:
             _log_idle(draft, single_row(spark, scheduled_time=slot), SKIPPED)
     return batches
@@ -73,6 +74,12 @@ def run_taking(changed_at: Column) -> Column:
     return F.when(changed_at <= same_day, same_day).otherwise(same_day + F.expr("INTERVAL 1 DAY"))
 
 
+def latest_run(spark: SparkSession) -> datetime:
+    """The scheduled time that has passed most recently on the session's wall clock."""
+    run = _run_on(date_of(F.localtimestamp() - F.expr(f"INTERVAL {RUN_HOUR} HOURS")))
+    return single_row(spark, run=run).first().run
+
+
 def recent_runs(analytics: Store, newest: int = 10) -> DataFrame:
     """The latest runs in the log. Retries and stragglers count towards the run they belong to."""
     state = F.max_by("state", F.struct(F.col("state") != SKIPPED, "entry_no"))

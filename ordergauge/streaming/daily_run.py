@@ -15,11 +15,12 @@ from ordergauge.plans.star import (
     write_tables,
 )
 from ordergauge.schemas import raw_name
+from ordergauge.sources import files
 from ordergauge.sources.landing import landing_of
 from ordergauge.sources.scratch import new_folder
 from ordergauge.sources.store import Store, TableNotFoundError, publishing
 from ordergauge.sources.tables import Inputs
-from ordergauge.streaming.daily_refresh import refresh_fact
+from ordergauge.streaming.daily_refresh import latest_run, refresh_fact
 
 
 def adopt_tables(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Store:
@@ -48,10 +49,14 @@ def run_daily(
     built = Store(spark, paths.analytics).progress(BUILT_FROM)
     if not built:
         raise TableNotFoundError(f"{paths.analytics} holds no star schema; do a batch run first")
+    # Each full build starts a feed of its own, and so leaves behind the changes that it covers.
+    since, run = built["raw_version"], scheduled_time or latest_run(spark)
+    feed = files.join(paths.changes, f"since-{since}")
+
     load_landing(spark, landing, paths.raw, options)
     extend_dimensions(spark, paths.raw, paths.analytics)
-    capture_orders(spark, paths.raw, paths.changes, since_version=built["raw_version"])
-    refresh_fact(spark, paths.changes, paths.raw, paths.analytics, scheduled_time=scheduled_time)
+    capture_orders(spark, paths.raw, feed, since_version=since, scheduled_time=run)
+    refresh_fact(spark, feed, paths.raw, paths.analytics, scheduled_time=run)
     return Store(spark, paths.analytics)
 
 

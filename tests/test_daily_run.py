@@ -1,24 +1,40 @@
 """The daily run, table change capture and SQL views, on files that are made up for the tests."""
 
+from datetime import time
+from unittest import mock
+
 import pytest
 
 from ordergauge.changes.capture import capture_orders
 from ordergauge.changes.merge import merge_order_changes
 from ordergauge.ingest.loader import truncate_table
-from ordergauge.plans.batch_run import Warehouse
+from ordergauge.operators.fact import FACT_TABLE
+from ordergauge.plans.batch_run import Warehouse, run_batch
 from ordergauge.schemas import ORDER_CHANGES, ORDERS, ORDERS_TABLE
 from ordergauge.sources.store import TableExistsError, TableNotFoundError, publishing
 from ordergauge.sources.views import register_views
+from ordergauge.streaming.daily_refresh import recent_runs
 from ordergauge.streaming.daily_run import adopt_tables, run_daily
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import stopped_at_publication
-from tests.support.tables import change, item, land, order, review, write_tables
+from tests.support.tables import at, change, item, land, order, review, write_tables
 
 BY_STATE = """SELECT seller_state, count(*), sum(perfect_order_flag)
               FROM daily.fact_orders JOIN daily.dim_seller USING (seller_id) GROUP BY ALL"""
 
 
-def test_a_stopped_daily_run_adds_each_order_and_seller_once(spark, tmp_path):
+@pytest.fixture
+def landing(tmp_path):
+    times = "2018-01-10 12:00:00,,,2018-01-15 12:00:00,2018-01-20 00:00:00"
+    files = {
+        "orders/1.csv": f"header\nb,c1,delivered,{times}\n",
+        "sellers/1.csv": "header\ns1,01000,,NA\ns2,02000,,VL\ns2,03000,,VL\n",
+    }
+    return land(tmp_path / "landing", files)
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
     exports = write_tables(
         tmp_path / "exports",
         raw_orders=[order("a")],
@@ -26,27 +42,38 @@ def test_a_stopped_daily_run_adds_each_order_and_seller_once(spark, tmp_path):
         raw_order_reviews=[review("b")],
         raw_sellers=[{"seller_id": "s1", "seller_state": "NA"}],
     )
-    times = "2018-01-10 12:00:00,,,2018-01-15 12:00:00,2018-01-20 00:00:00"
-    files = {
-        "orders/1.csv": f"header\nb,c1,delivered,{times}\n",
-        "sellers/1.csv": "header\ns1,01000,,NA\ns2,02000,,VL\ns2,03000,,VL\n",
-    }
-    landing, warehouse = land(tmp_path / "landing", files), tmp_path / "ware [house]"
-    adopt_tables(spark, exports, warehouse)
+    adopt_tables(spark, exports, tmp_path / "ware [house]")
+    return tmp_path / "ware [house]"
+
+
+def test_a_stopped_daily_run_adds_each_order_and_seller_once(spark, landing, warehouse, empty_dir):
     with pytest.raises(TableExistsError):
-        adopt_tables(spark, exports, warehouse)
+        adopt_tables(spark, empty_dir, warehouse)
     register_views(spark, Warehouse.at(warehouse).analytics, "daily")
 
+    morning = at("2018-10-16 06:00")
     for _ in range(3):
         with stopped_at_publication(after=True):
-            run_daily(spark, landing, warehouse)
-    analytics = run_daily(spark, landing, warehouse)
+            run_daily(spark, landing, warehouse, scheduled_time=morning)
+    analytics = run_daily(spark, landing, warehouse, scheduled_time=morning)
+    assert_same_rows(recent_runs(analytics), [(morning, "SUCCEEDED", 1, 2)])
 
     assert_same_rows(spark.sql(BY_STATE), [("NA", 1, 0)])
     register_views(spark, analytics.location, "daily")
     assert_same_rows(spark.sql(BY_STATE), [("NA", 2, 1), ("VL", 1, 1)])
 
 
+def test_changes_that_a_rebuild_has_covered_are_not_appended(spark, landing, warehouse):
+    with mock.patch("ordergauge.streaming.daily_run.refresh_fact"):
+        run_daily(spark, landing, warehouse)
+    assert run_batch(spark, landing, warehouse).first().fact_rows == 3
+
+    analytics = run_daily(spark, landing, warehouse)
+    assert analytics.read(FACT_TABLE).count() == 3
+    [run] = recent_runs(analytics).collect()
+    assert (run.scheduled_time.time(), run.state) == (time(6), "SKIPPED")
+
+
 def test_a_daily_run_needs_a_star_schema(spark, tmp_path):
     with pytest.raises(TableNotFoundError, match="batch run first"):
         run_daily(spark, tmp_path, tmp_path)
