@@ -125,6 +125,7 @@ COMMANDS: dict[str, Callable] = {
     "adopt": daily_run.adopt_tables,
     "daily": daily_run.run_daily,
     "load": _load,
+    "load-file": loader.load_file,
     "refused": _refused,
     "watch": auto_load.watch_landing,
     "truncate": loader.truncate_table,

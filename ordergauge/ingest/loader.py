@@ -19,7 +19,13 @@ from ordergauge.operators.frames import union_all
 from ordergauge.operators.joins import having_key, lacking_key
 from ordergauge.quality.counts import row_counts
 from ordergauge.schemas import LOAD_HISTORY, QUARANTINE, RAW_SCHEMAS, raw_name
-from ordergauge.sources.landing import LandingZone, folder_name, in_folders, open_landing
+from ordergauge.sources.landing import (
+    LandedFile,
+    LandingZone,
+    folder_name,
+    in_folders,
+    open_landing,
+)
 from ordergauge.sources.scratch import Keep, workspace
 from ordergauge.sources.store import Draft, Store, publishing
 
@@ -59,11 +65,26 @@ def load_landing(
     A refused file is tried again by every later load, since its sender may have repaired it.
     """
     with publishing(spark, raw_dir) as draft:
-        load_files(draft, open_landing(spark, landing), options)
+        load_pending(draft, open_landing(spark, landing), options)
     return Store(spark, raw_dir)
 
 
-def load_files(
+def load_file(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    raw_dir: str,
+    by_header: bool = False,
+    quarantine: bool = False,
+) -> Store:
+    """Load one file from any place into a raw table, unless a file of its name is loaded there."""
+    options = LoadOptions([table], by_header, quarantine)
+    with publishing(spark, raw_dir) as draft:
+        load_pending(draft, LandedFile(spark, path, table), options)
+    return Store(spark, raw_dir)
+
+
+def load_pending(
     draft: Draft, zone: LandingZone, options: LoadOptions, only: DataFrame | None = None
 ) -> None:
     """Load a zone's pending files into a draft; with ``only``, just those it lists."""

@@ -55,6 +55,14 @@ def is_header() -> Column:
     return F.col("record_no") == 1
 
 
+def _full_path() -> Column:
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def _path_below(folder: str) -> Column:
+    return F.substr(_full_path(), F.lit(len(folder.rstrip("/")) + 2))
+
+
 def _every_file(frame: DataFrame) -> DataFrame:
     return frame
 
@@ -74,14 +82,14 @@ class LandingFolder:
 
     def records(self, choose: FileChoice = _every_file, keep: Keep = materialize) -> DataFrame:
         """The records of the chosen files; the others are never opened."""
-        listing = self._spark.read.format("binaryFile").load(self._glob, **_LISTING_OPTIONS)
         is_small = F.col("path").endswith(".csv") & (F.col("length") <= self._whole_file_bytes)
-        chosen = choose(listing.select(self._relative_path(), is_small.alias("small")))
+        listing = self._spark.read.load(self._glob, "binaryFile", **_LISTING_OPTIONS).select(
+            self._relative_path(), _full_path().alias("full_path"), is_small.alias("small")
+        )
         small, large, framed = [], [], []
         # Only names are collected. Spark keeps the same list itself in order to plan the scan.
-        for file in chosen.collect():
-            path = files.literal_glob(files.join(self._root, file.file_path))
-            (small if file.small else large).append(path)
+        for file in choose(listing).collect():
+            (small if file.small else large).append(files.literal_glob(file.full_path))
         if small:
             texts = self._spark.read.text(small, wholetext=True)
             framed.append(frame_whole_files(texts.select(*self._origin(), "value")))
@@ -107,8 +115,19 @@ class LandingFolder:
         return self._relative_path(), landed_at.alias("landed_at")
 
     def _relative_path(self) -> Column:
-        uri = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        return F.substr(uri, F.lit(len(self._root.rstrip("/")) + 2)).alias("file_path")
+        return _path_below(self._root).alias("file_path")
+
+
+class LandedFile(LandingFolder):
+    """A file, or a folder of files, that lies anywhere and is taken as landed for one table."""
+
+    def __init__(self, spark: SparkSession, path: str, table: str):
+        super().__init__(spark, path)
+        self._table = table
+
+    def _relative_path(self) -> Column:
+        parent = self._root.rpartition("/")[0]
+        return F.concat(F.lit(f"{self._table}/"), _path_below(parent)).alias("file_path")
 
 
 class LandingArchive:

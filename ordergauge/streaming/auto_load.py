@@ -6,8 +6,8 @@ from ordergauge.ingest.loader import (
     STRICT_LOAD,
     LoadOptions,
     declare_tables,
-    load_files,
     load_history,
+    load_pending,
 )
 from ordergauge.sources.landing import in_folders, landing_of, open_landing
 from ordergauge.sources.scratch import new_folder
@@ -32,7 +32,7 @@ def watch_landing(
         declare_tables(draft, options.tables)
 
     def load(batch: Batch) -> None:
-        load_files(batch.draft, zone, options, only=batch.keep(batch.rows.distinct()))
+        load_pending(batch.draft, zone, options, only=batch.keep(batch.rows.distinct()))
 
     arrivals = zone.arrivals(files_per_batch).where(in_folders(options.tables))
     return drain(arrivals, raw_dir, f"landing-{'-'.join(sorted(options.tables))}", load)

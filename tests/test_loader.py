@@ -7,6 +7,7 @@ from ordergauge.ingest.loader import (
     QUARANTINE_TABLE,
     CountMismatchError,
     LoadOptions,
+    load_file,
     load_history,
     load_landing,
     load_summary,
@@ -60,6 +61,15 @@ def test_a_refused_file_is_reported_and_loads_once_repaired(spark, landing, raw_
     assert_same_rows(load_summary(raw, ["products"]), [("products", 2, 0, 3)])
 
 
+def test_a_file_from_a_flat_folder_loads_once_and_without_its_neighbours(spark, tmp_path, raw_dir):
+    wider = '"product_id",photos,PRODUCT_WEIGHT_G\np9,3,250\n'
+    land(tmp_path / "flat", {"catalogue.csv": wider, "other.csv": GOOD})
+    for _ in range(2):
+        raw = load_file(spark, tmp_path / "flat/catalogue.csv", "products", raw_dir, by_header=True)
+    assert_same_rows(raw.read("raw_products"), [("p9", None, 250.0, None, None, None)])
+    assert load_history(raw).first().file_path == "products/catalogue.csv"
+
+
 @pytest.mark.parametrize("after", [False, True])
 def test_a_stopped_load_neither_loses_nor_repeats_a_file(spark, landing, raw_dir, after):
     with stopped_at_publication(after=after):
