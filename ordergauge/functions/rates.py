@@ -1,10 +1,15 @@
 """Percentages and money, computed exactly so that partitioning cannot change a result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ordergauge.functions.times import as_column
 
+# Up to this many rows, 64-bit integers can do the rounding, which is much faster than decimals.
+_LONG_ENOUGH = 10**14
+
 
 def wide(count: Column | str) -> Column:
     """A count as a decimal, so that products of counts cannot overflow."""
@@ -12,9 +17,13 @@ def wide(count: Column | str) -> Column:
 
 
 def basis_points(part: Column | str, whole: Column | str) -> Column:
-    """``part / whole`` in hundredths of a percent, half up; null if ``whole`` is 0 or null."""
-    halves = F.nullif(wide(whole), F.lit(0)) * 2
-    return F.call_function("div", wide(part) * 20_000 + wide(whole), halves)
+    """A share of two bigint counts in hundredths of a percent, half up; null without a whole."""
+
+    def rounded(widen: Callable[[Column | str], Column]) -> Column:
+        return F.call_function("div", widen(part) * 20_000 + widen(whole), widen(whole) * 2)
+
+    size = as_column(whole)
+    return F.when(size > _LONG_ENOUGH, rounded(wide)).when(size != 0, rounded(as_column))
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

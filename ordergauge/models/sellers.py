@@ -110,5 +110,4 @@ def seller_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four kinds of seller, which tell a shipping problem from a product problem."""
-    raw = Inputs(spark, data_dir)
-    return service_segments(handover_tallies(raw.orders, raw.items, raw.reviews))
+    return service_segments(handover_tallies(Inputs(spark, data_dir)))

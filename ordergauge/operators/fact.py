@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ordergauge.functions.flags import flag, is_on_time, is_satisfied
 from ordergauge.functions.times import date_of
 from ordergauge.operators.frames import union_all
+from ordergauge.operators.hot_keys import ANY_ORDER, HotKeys
 from ordergauge.operators.joins import having_key, padded_join, skew_join
 
 FACT_TABLE = "fact_orders"
@@ -22,21 +23,30 @@ STATUS_VIEW = (*_KEYS, *_STATUS, *_MEASURES, *FLAGS)
 DATED_VIEW = (*_KEYS, *_DATES, *_MEASURES, *FLAGS)
 
 
-def fact_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame, *also: str) -> DataFrame:
+def fact_rows(
+    orders: DataFrame, items: DataFrame, reviews: DataFrame, *also: str, hot: HotKeys = ANY_ORDER
+) -> DataFrame:
     """Join each order row to its items and, where it has any, to its reviews.
 
     Nothing is deduplicated: two reviews double an order's rows, and so does a second copy of the
     order. Orders without items and items without an order give no rows. ``also`` names further
-    order or item columns to carry along.
+    order or item columns to carry along. Knowing the ``hot`` orders makes the others cheaper.
     """
-    reviewed = padded_join(orders, reviews.select("order_id", "review_score"), "order_id")
-    return _flagged_rows(reviewed, items).select(*FACT_COLUMNS, *also)
+    scores = reviews.select("order_id", "review_score")
+    joined = hot.apart(join_plainly, _join_carefully, orders, items, scores)
+    return _flagged(joined).select(*FACT_COLUMNS, *also)
 
 
 def item_grain_rows(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
     """Fact rows that use only each order's latest review, so reviews never multiply items."""
     reviewed = skew_join(orders, latest_scores(reviews), "order_id", "left")
-    return _flagged_rows(reviewed, items).select("order_id", "order_item_id", *STATUS_VIEW[1:])
+    joined = skew_join(items, reviewed, "order_id")
+    return _flagged(joined).select("order_id", "order_item_id", *STATUS_VIEW[1:])
+
+
+def join_plainly(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Both joins on one partitioning: each table is shuffled once, and no order is ever split."""
+    return items.join(orders.join(reviews, "order_id", "left"), "order_id")
 
 
 def rows_of_orders(order_ids: DataFrame, *tables: DataFrame) -> DataFrame:
@@ -50,9 +60,12 @@ def latest_scores(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(newest["review_score"].alias("review_score"))
 
 
-def _flagged_rows(reviewed: DataFrame, items: DataFrame) -> DataFrame:
-    # The items, by far the largest table, join last and so are shuffled only once.
-    return skew_join(items, reviewed, "order_id").withColumns(
+def _join_carefully(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    return skew_join(items, padded_join(orders, reviews, "order_id"), "order_id")
+
+
+def _flagged(joined: DataFrame) -> DataFrame:
+    return joined.withColumns(
         {
             "order_date": date_of("order_purchase_timestamp"),
             "delivered_date": date_of("order_delivered_customer_date"),

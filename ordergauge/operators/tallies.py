@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from ordergauge.functions.flags import flag, is_on_time, is_satisfied
 from ordergauge.functions.rates import percent, total
 from ordergauge.functions.times import date_of, month_of
+from ordergauge.operators.fact import join_plainly
 from ordergauge.operators.frames import named, union_all
+from ordergauge.operators.hot_keys import ANY_ORDER, HotKeys
 from ordergauge.operators.joins import skew_join
 
 COUNTS = ("fact_rows", "on_time_rows", "satisfied_rows", "perfect_rows")
@@ -39,12 +41,13 @@ def tally_raw(
     reviews: DataFrame,
     by: Sequence[str] = (),
     weight: Column | None = None,
+    hot: HotKeys = ANY_ORDER,
 ) -> DataFrame:
-    """Count the fact rows without building them, in tallies that have ``order_id`` and ``by``.
+    """Count the fact rows in tallies that have ``order_id`` and ``by``.
 
-    At least two of the three tables are reduced to counts per order, and the counts are
-    multiplied, so copies and reviews never multiply the work. Without ``by`` there is one tally
-    per order. The items, by far the largest table, are shuffled at most once.
+    The rows of a ``hot`` order are counted in each table and the counts are multiplied, so a
+    million items, copies and reviews cost three rows instead of their product. Without ``by``
+    that leaves one tally per hot order.
 
     ``by`` names columns of the orders or the items, or ``order_date`` or ``order_month``.
     ``weight`` is what an order row counts for; -1 takes a row back.
@@ -57,17 +60,17 @@ def tally_raw(
     versions = amounts(orders, *of_order, _orders=weight, _on_time=weight * flag(is_on_time()))
     units = amounts(items, *of_item, _items=one)
     scores = amounts(reviews, _reviews=one, _good=flag(is_satisfied()))
-    if of_order and of_item:
-        versions = sum_per_order(versions, details=of_order)
-        reviewed = skew_join(versions, sum_per_order(scores), "order_id", "left")
-        counted = skew_join(units, reviewed, "order_id")
-    elif of_item:
-        counted = skew_join(units, sum_per_order(versions, scores), "order_id")
-    elif of_order:
-        counted = skew_join(versions, sum_per_order(units, scores), "order_id")
-    else:
-        counted = sum_per_order(versions, units, scores)
 
+    def count_first(*tables: DataFrame) -> DataFrame:
+        if not by:
+            return sum_per_order(*tables)
+        per_order, per_item, per_review = (
+            sum_per_order(table, details=details)
+            for table, details in zip(tables, (of_order, of_item, ()), strict=True)
+        )
+        return skew_join(per_item, skew_join(per_order, per_review, "order_id", "left"), "order_id")
+
+    counted = hot.apart(join_plainly, count_first, versions, units, scores)
     all_pairs = F.col("_items") * F.coalesce("_reviews", one)
     good_pairs = F.col("_items") * F.coalesce("_good", F.lit(0))
     return counted.where(F.col("_orders").isNotNull() & F.col("_items").isNotNull()).select(

@@ -17,7 +17,13 @@ from ordergauge.operators.dimensions import (
     Calendar,
     Dimension,
 )
-from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, STATUS_VIEW, item_grain_rows
+from ordergauge.operators.fact import (
+    DATED_VIEW,
+    FACT_TABLE,
+    STATUS_VIEW,
+    fact_rows,
+    item_grain_rows,
+)
 from ordergauge.operators.frames import union_all
 from ordergauge.operators.joins import new_rows
 from ordergauge.operators.tallies import roll_up
@@ -97,9 +103,10 @@ def build_fact(
     spark: SparkSession, raw_dir: str, analytics_dir: str, *, overwrite: bool = False
 ) -> Store:
     """Build the fact table alone. The old one stays readable until the new one is complete."""
-    rows = DerivedStar(Inputs(spark, raw_dir)).fact()
     with publishing(spark, analytics_dir) as draft:
-        draft.create(FACT_TABLE, rows, overwrite=overwrite, by_month=FACT_MONTH)
+        if not overwrite:
+            draft.refuse_existing(FACT_TABLE)
+        draft.replace(FACT_TABLE, DerivedStar(Inputs(spark, raw_dir)).fact(), by_month=FACT_MONTH)
     return Store(spark, analytics_dir)
 
 
@@ -113,7 +120,8 @@ def declare_fact(spark: SparkSession, raw_dir: str, analytics_dir: str) -> None:
     """Create the fact table without rows, unless it exists."""
     with publishing(spark, analytics_dir) as draft:
         if FACT_TABLE not in draft:
-            schema = DerivedStar(Inputs(spark, raw_dir)).fact().schema
+            raw = Inputs(spark, raw_dir)
+            schema = fact_rows(raw.orders, raw.items, raw.reviews).schema
             draft.declare(FACT_TABLE, schema, by_month=FACT_MONTH)
 
 

@@ -7,7 +7,7 @@ from ordergauge.functions.flags import has_timed_delivery, is_satisfied
 from ordergauge.functions.rates import percent, total
 from ordergauge.functions.times import SECONDS_PER_DAY, date_of, month_of, seconds_between
 from ordergauge.operators.joins import skew_join
-from ordergauge.operators.tallies import tally_raw
+from ordergauge.sources.star import DerivedStar
 from ordergauge.sources.tables import Inputs
 
 BUYER = "customer_unique_id"
@@ -84,5 +84,5 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_by_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a perfect first order brings buyers back within half a year."""
     raw = Inputs(spark, data_dir)
-    by = ["customer_id", "order_purchase_timestamp"]
-    return repeat_purchases(tally_raw(raw.orders, raw.items, raw.reviews, by), raw.customers)
+    tallies = DerivedStar(raw).tallies("customer_id", "order_purchase_timestamp")
+    return repeat_purchases(tallies, raw.customers)

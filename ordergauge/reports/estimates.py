@@ -12,7 +12,7 @@ from ordergauge.operators.frames import named, union_all
 from ordergauge.operators.joins import skew_join
 from ordergauge.operators.tallies import imperfect_rows, tally_raw
 from ordergauge.reports.buyers import BUYER, with_buyers
-from ordergauge.sources.star import open_star
+from ordergauge.sources.star import DerivedStar, open_star
 from ordergauge.sources.tables import Inputs
 
 # A theta sketch of 2^15 entries is exact up to that many buyers, and has a standard error of
@@ -111,8 +111,7 @@ def headline_from_sample(
 def approx_affected_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many people were let down, month by month and in all."""
     raw = Inputs(spark, data_dir)
-    tallies = tally_raw(raw.orders, raw.items, raw.reviews, ["customer_id", "order_month"])
-    return affected_buyers(tallies, raw.customers)
+    return affected_buyers(DerivedStar(raw).tallies("customer_id", "order_month"), raw.customers)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,11 +18,13 @@ def rolling_service(tallies: DataFrame, days: int = 90) -> DataFrame:
     """On each day that a seller sold, its percentages over the ``days`` that end with that one."""
     keys = ["seller_id", "order_date"]
     # After this roll-up even the largest seller brings only one row per day into the window.
-    daily = roll_up(tallies.dropna(subset=keys), *keys)
-    trailing = (
-        Window.partitionBy("seller_id").orderBy(F.unix_date("order_date")).rangeBetween(1 - days, 0)
+    daily = roll_up(tallies.dropna(subset=keys), *keys).withColumn("day", F.unix_date("order_date"))
+    by_day = Window.partitionBy("seller_id").orderBy("day")
+    expired = by_day.rangeBetween(Window.unboundedPreceding, -days)
+    # Spark adds a sliding frame up afresh for each row, but a growing one only once.
+    pooled = daily.withColumns(
+        {c: F.sum(c).over(by_day) - F.coalesce(F.sum(c).over(expired), F.lit(0)) for c in COUNTS}
     )
-    pooled = daily.withColumns({count: F.sum(count).over(trailing) for count in COUNTS})
     return pooled.select(*keys, total_orders(), *service_pcts())
 
 

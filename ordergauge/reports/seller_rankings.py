@@ -14,12 +14,11 @@ from ordergauge.operators.tallies import (
     roll_up,
     service_pcts,
     summed_counts,
-    tally_raw,
     total_orders,
 )
 from ordergauge.reports.kpi import by_attribute
 from ordergauge.sources.scratch import materialize
-from ordergauge.sources.star import open_star
+from ordergauge.sources.star import DerivedStar, open_star
 from ordergauge.sources.tables import Inputs
 
 
@@ -70,10 +69,10 @@ def weakest_per_category(
     )
 
 
-def handover_tallies(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+def handover_tallies(raw: Inputs) -> DataFrame:
     """Tallies by known seller that also count ``late_handover_rows``."""
     by = ["seller_id", "order_delivered_carrier_date", "shipping_limit_date"]
-    tallies = tally_raw(orders, items.where(F.col("seller_id").isNotNull()), reviews, by)
+    tallies = DerivedStar(raw).tallies(*by).where(F.col("seller_id").isNotNull())
     late = F.when(is_late_handover(), F.col("fact_rows")).otherwise(0)
     return tallies.withColumn("late_handover_rows", late)
 
@@ -136,8 +135,7 @@ def worst_sellers_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ranked line per seller: the service percentages and missed shipping deadlines."""
-    raw = Inputs(spark, data_dir)
-    return scorecard(handover_tallies(raw.orders, raw.items, raw.reviews))
+    return scorecard(handover_tallies(Inputs(spark, data_dir)))
 
 
 def seller_failure_pareto(spark: SparkSession, data_dir: str) -> DataFrame:

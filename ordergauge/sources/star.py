@@ -1,9 +1,12 @@
 """The star schema as reports see it: read from where it is stored, or derived on the fly."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordergauge.operators.dimensions import CALENDAR, DATE_TABLE, Calendar, Dimension
 from ordergauge.operators.fact import FACT_TABLE, fact_rows
+from ordergauge.operators.hot_keys import ANY_ORDER, HotKeys
 from ordergauge.operators.tallies import COUNTS, tally_fact, tally_raw
 from ordergauge.sources.store import Store
 from ordergauge.sources.tables import Inputs
@@ -17,10 +20,11 @@ class DerivedStar:
         self._calendar = calendar
 
     def fact(self) -> DataFrame:
-        return fact_rows(self._raw.orders, self._raw.items, self._raw.reviews)
+        return fact_rows(*self._joined, hot=self._hot_orders)
 
     def tallies(self, *by: str) -> DataFrame:
-        return tally_raw(self._raw.orders, self._raw.items, self._raw.reviews, by)
+        # Counting by order alone is one shuffle whatever the skew, so it needs no sample.
+        return tally_raw(*self._joined, by, hot=self._hot_orders if by else ANY_ORDER)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
         return dimension.rows(self._raw.table(dimension.source))
@@ -28,6 +32,14 @@ class DerivedStar:
     def dates(self) -> DataFrame:
         return self._calendar.rows(self._raw.spark)
 
+    @property
+    def _joined(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        return self._raw.orders, self._raw.items, self._raw.reviews
+
+    @cached_property
+    def _hot_orders(self) -> HotKeys:
+        return HotKeys.sampled("order_id", *self._joined)
+
 
 class StoredStar:
     """One published state of the analytics tables. Tallies are a scan, without any join."""

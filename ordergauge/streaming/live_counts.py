@@ -1,6 +1,6 @@
 """Counts that follow the change feed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergauge.changes.merge import months_in, upsert
@@ -15,6 +15,7 @@ from ordergauge.reports.kpi import by_attribute
 from ordergauge.schemas import ORDER_CHANGES
 from ordergauge.sources.feeds import read_feed
 from ordergauge.sources.scratch import new_folder
+from ordergauge.sources.star import DerivedStar
 from ordergauge.sources.store import Store, publishing
 from ordergauge.sources.tables import Inputs, table_path
 from ordergauge.streaming.fact_append import items_and_reviews
@@ -48,13 +49,12 @@ def follow_seller_states(
     with publishing(spark, target_dir) as draft:
         if STATE_COUNTS not in draft:
             raw = Inputs(spark, raw_dir)
-            opening = _state_tallies(raw.orders, raw.items, raw.reviews, raw.sellers, F.lit(1))
-            draft.create(STATE_COUNTS, opening)
+            draft.create(STATE_COUNTS, _per_state(DerivedStar(raw).tallies("seller_id"), raw))
 
     def add(batch: Batch) -> None:
         raw, sign = Inputs(spark, raw_dir), F.when(is_delete(), -1).otherwise(1)
-        change = _state_tallies(batch.rows, *items_and_reviews(batch.rows, raw), raw.sellers, sign)
-        counts = union_all([batch.draft.read(STATE_COUNTS), change])
+        change = tally_raw(batch.rows, *items_and_reviews(batch.rows, raw), ["seller_id"], sign)
+        counts = union_all([batch.draft.read(STATE_COUNTS), _per_state(change, raw)])
         batch.draft.replace(STATE_COUNTS, roll_up(counts, "seller_state"))
 
     feed = read_feed(spark, changes_feed, ORDER_CHANGES, files_per_batch)
@@ -67,11 +67,8 @@ def seller_state_counts(live: Store) -> DataFrame:
     return counts.withColumnRenamed("fact_rows", "total_orders")
 
 
-def _state_tallies(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame, sellers: DataFrame, sign: Column
-) -> DataFrame:
-    tallies = tally_raw(orders, items, reviews, by=["seller_id"], weight=sign)
-    return by_attribute(tallies, SELLER.rows(sellers), "seller_id", "seller_state")
+def _per_state(tallies: DataFrame, raw: Inputs) -> DataFrame:
+    return by_attribute(tallies, SELLER.rows(raw.sellers), "seller_id", "seller_state")
 
 
 def follow_deliveries(

@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordergauge.catalog import named_queries
-from ordergauge.operators.fact import fact_rows
+from ordergauge.operators.fact import STATUS_VIEW, fact_rows
+from ordergauge.operators.hot_keys import HotKeys
 from ordergauge.operators.tallies import roll_up, tally_raw
+from ordergauge.plans.marts import MART_KEYS
 from ordergauge.schemas import ORDER_ITEMS, ORDER_REVIEWS, ORDERS
 from ordergauge.sources.scratch import materialize
+from ordergauge.sources.star import open_star
 from ordergauge.sources.tables import Inputs
 from ordergauge.streaming.fact_append import items_and_reviews
-from tests.support.compare import rows_of
+from tests.support.compare import assert_as_defined, rows_of
 from tests.support.tables import item, order, review
 
 DETAILS = [(), ("seller_id",), ("customer_id",), ("seller_id", "customer_id")]
@@ -52,7 +55,10 @@ def test_no_task_gets_all_rows_of_a_hot_order(spark, settings, hot):
     settings(AS_IF_HUGE)
     schemas = {"orders": ORDERS, "items": ORDER_ITEMS, "reviews": ORDER_REVIEWS}
     tables = [generated(spark, schema, 60_000, name == hot) for name, schema in schemas.items()]
-    for rows in (fact_rows(*tables), tally_raw(*tables, by=DETAILS[-1])):
+    found = HotKeys.sampled("order_id", *tables)
+    assert found.values == ["0"]
+    results = fact_rows(*tables), fact_rows(*tables, hot=found), tally_raw(*tables, DETAILS[-1])
+    for rows in results:
         tasks = rows.select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
         counted = tasks.groupBy("task").agg(F.count("*"), F.max("content"))
         sizes = [size for _, size, _ in rows_of(counted)]
@@ -64,10 +70,32 @@ def test_copies_and_reviews_do_not_multiply_the_work_of_counting(spark, by):
     orders = spark.createDataFrame([order("a"), order("a", "canceled")] * 5_000, ORDERS)
     items = spark.createDataFrame([item("a")] * 10_000, ORDER_ITEMS)
     reviews = spark.createDataFrame([review("a", 1), review("a", 5)] * 5_000, ORDER_REVIEWS)
-    counts = rows_of(roll_up(tally_raw(orders, items, reviews, by)))
+    hot = HotKeys.sampled("order_id", orders, items, reviews)
+    counts = rows_of(roll_up(tally_raw(orders, items, reviews, by, hot=hot)))
     assert counts == [(10**12, 10**12 // 2, 10**12 // 2, 10**12 // 4)]
 
 
+def test_no_key_is_hot_in_even_tables_and_too_many_are_not_listed(spark):
+    even, lumpy = (spark.range(100_000).selectExpr(f"id % {n} AS key") for n in (1_000, 5))
+    assert HotKeys.sampled("key", even, even.distinct()).values == []
+    assert HotKeys.sampled("key", lumpy, most=5).values == [0, 1, 2, 3, 4]
+    assert HotKeys.sampled("key", lumpy, most=4).values is None
+
+
+@pytest.mark.parametrize("values", [None, ["o0", "o1", "o2", "", "unknown"]])
+def test_results_do_not_depend_on_which_orders_count_as_hot(spark, awkward_dir, values):
+    raw, hot = Inputs(spark, awkward_dir), HotKeys("order_id", values)
+    tables = raw.orders, raw.items, raw.reviews
+    assert_as_defined(fact_rows(*tables, hot=hot).select(*STATUS_VIEW), "fact_orders", awkward_dir)
+    mart = roll_up(tally_raw(*tables, MART_KEYS, hot=hot), *MART_KEYS)
+    assert_as_defined(mart, "kpi_mart_daily", awkward_dir)
+
+
+def test_ordinary_orders_shuffle_each_table_once(spark, settings, sample_dir):
+    settings(AS_IF_HUGE)
+    assert plan_of(open_star(spark, sample_dir).fact()).count("Exchange") == 3
+
+
 def test_the_headline_is_one_shuffle_by_order_and_no_join(spark, sample_dir):
     plan = plan_of(named_queries()["kpi_headline"](spark, sample_dir))
     assert plan.count("Exchange hashpartitioning") == 1
