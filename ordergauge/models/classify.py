@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordergauge.functions.rates import total
+from ordergauge.sources.scratch import workspace
 
 # By default, models learn from the rows before this day and are applied to the rest.
 TRAINING_CUTOFF = date(2018, 6, 1)
@@ -21,9 +22,11 @@ def with_probability(
     A past that lacks one of the two labels cannot be fitted; all rows then get its smoothed rate.
     """
     label = model.getLabelCol()
-    labelled = past.dropna(subset=label)
-    examples, positives = labelled.agg(F.count("*"), total(label)).first()
-    if positives in (0, examples):
-        return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
-    scored = model.fit(labelled).transform(rows)
+    # Fitting reads its rows more than once, so their features are worked out beforehand.
+    with workspace(past.sparkSession) as keep:
+        labelled = keep(past.select(label, model.getFeaturesCol()).dropna(subset=label))
+        examples, positives = labelled.agg(F.count("*"), total(label)).first()
+        if positives in (0, examples):
+            return rows.withColumn(name, F.lit((positives + 1) / (examples + 2)))
+        scored = model.fit(labelled).transform(rows)
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))

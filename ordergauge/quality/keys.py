@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergauge.operators.frames import fan_out, union_all
+from ordergauge.operators.joins import having_key
+from ordergauge.sources.scratch import materialize
 from ordergauge.sources.tables import Inputs
 
 # The columns that should identify a row of each raw table. A second review doubles fact rows,
@@ -20,6 +22,8 @@ INTENDED_KEYS = {
     "products": ("product_id",),
 }
 
+_KEY = ("tbl", "key_value", "order_item_id")
+
 
 class Link(NamedTuple):
     """Every value of ``column`` in ``source`` should also be in ``target``."""
@@ -41,21 +45,35 @@ LINKS = (
 
 
 def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each fully known key that several rows share. One version means that they are copies."""
-    found = union_all(_repeats(name, rows, *INTENDED_KEYS[name]) for name, rows in tables.items())
-    return found.select("tbl", "key_value", "order_item_id", "row_count", "versions")
-
-
-def _repeats(table: str, rows: DataFrame, id_column: str, *more: str) -> DataFrame:
-    versions = rows.dropna(subset=[id_column, *more]).groupBy(*rows.columns).count()
-    return (
-        versions.groupBy(F.col(id_column).alias("key_value"), *more)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
-        .where(F.col("row_count") > 1)
-        .withColumn("tbl", F.lit(table))
+    """Each fully known key that several rows share. One version means that they are copies.
+
+    Keys are counted first, so whole rows are compared only for the few keys that repeat.
+    """
+    keyed = {name: _keyed(name, rows) for name, rows in tables.items()}
+    keys = union_all(rows.select(*_KEY) for rows in keyed.values())
+    repeated = materialize(keys.groupBy(*_KEY).count().where(F.col("count") > 1))
+    versions = union_all(
+        _versions(rows, repeated.where(F.col("tbl") == name)) for name, rows in keyed.items()
+    )
+    return versions.groupBy(*_KEY).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("versions")
     )
 
 
+def _keyed(table: str, rows: DataFrame) -> DataFrame:
+    id_column, *numbers = INTENDED_KEYS[table]
+    number = F.col(numbers[0]) if numbers else F.lit(None).cast("long")
+    known = rows.dropna(subset=INTENDED_KEYS[table])
+    return known.withColumns(dict(zip(_KEY, (F.lit(table), F.col(id_column), number), strict=True)))
+
+
+def _versions(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The number of copies of each distinct row that has one of the repeated keys."""
+    key = F.struct("key_value", "order_item_id")
+    theirs = having_key(rows.withColumn("key", key), repeated.withColumn("key", key), "key")
+    return theirs.groupBy(*rows.columns).count().select(*_KEY, "count")
+
+
 def unmatched_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each id that a link's target lacks, with the rows that carry it. Null ids never match.
 

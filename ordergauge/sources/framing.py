@@ -62,14 +62,15 @@ def frame_records(lines: DataFrame, keep: Keep, runaway_bytes: int = RUNAWAY_BYT
             F.bool_or("opens").over(Window.partitionBy("file_path")).alias("multi_line"),
         )
     )
-    plain = skew_join(lines, blocks.where(~F.col("multi_line")), _BLOCK).withColumn(
-        "record_no", F.col("position") + F.col("shift")
-    )
-    tangled = skew_join(lines, blocks.where("multi_line"), _BLOCK, "left_semi")
-    numbered = keep(_number_lines(tangled, keep))
-    glued = keep(_glue(numbered.where(~F.col("whole")), runaway_bytes))
+    plain = skew_join(lines, blocks.where(~F.col("multi_line")), _BLOCK)
+    records = [plain.withColumn("record_no", F.col("position") + F.col("shift"))]
+    if not blocks.where("multi_line").isEmpty():
+        tangled = skew_join(lines, blocks.where("multi_line"), _BLOCK, "left_semi")
+        numbered = keep(_number_lines(tangled, keep))
+        glued = keep(_glue(numbered.where(~F.col("whole")), runaway_bytes))
+        records += [numbered.where("whole"), glued]
     return (
-        union_all([plain, numbered.where("whole"), glued])
+        union_all(records)
         .withColumn("record_text", _without_last(line, "\r"))
         .select(*LANDING_RECORDS.names)
     )
