@@ -36,6 +36,9 @@ QUARANTINE_TABLE = "quarantine"
 
 LOADED, PARTLY_LOADED, REFUSED = "LOADED", "PARTLY_LOADED", "REFUSED"
 
+# The history table reports every refused file. Only this many per load are also logged.
+_LOGGED_REFUSALS = 100
+
 
 class CountMismatchError(RuntimeError):
     """A load wrote another number of rows than it had validated. Nothing was published."""
@@ -194,8 +197,12 @@ def _write_rows(
 def _warn_of_refusals(verdicts: DataFrame) -> None:
     refused = verdicts.where(F.col("status") == REFUSED)
     fault = F.concat_ws(" of ", "reason", "bad_column")
-    for details in refused.select("file_path", fault, "first_bad_record").toLocalIterator():
+    faults = refused.select("file_path", fault, "first_bad_record").orderBy("file_path")
+    first = faults.take(_LOGGED_REFUSALS + 1)
+    for details in first[:_LOGGED_REFUSALS]:
         log.warning("refused %s: wrong %s in record %d", *details)
+    if len(first) > _LOGGED_REFUSALS:
+        log.warning("more files were refused; %s lists every one", HISTORY_TABLE)
 
 
 def _append_counted(draft: Draft, table: str, rows: DataFrame, expected: int) -> None:

@@ -12,11 +12,16 @@ from ordergauge.sources.tables import Inputs
 
 BUYER = "customer_unique_id"
 
+_BOUGHT = "order_purchase_timestamp"
 
-def with_buyers(tallies: DataFrame, customers: DataFrame) -> DataFrame:
-    """Attach the person behind each customer id, which is new for every order."""
+
+def with_buyers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Attach the person behind each customer id, which is new for every order.
+
+    An id may be listed with any number of people, so ``rows`` should hold only a few for each id.
+    """
     buyers = customers.select("customer_id", BUYER).dropna().distinct()
-    return skew_join(tallies, buyers, "customer_id")
+    return skew_join(rows, buyers, "customer_id")
 
 
 def score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -50,19 +55,12 @@ def score_by_delay(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def repeat_purchases(tallies: DataFrame, customers: DataFrame, within_days: int = 180) -> DataFrame:
     """Buyers by the month and the quality of their first purchase, and how many bought again."""
-    bought = F.col("order_purchase_timestamp")
-    purchases = (
-        with_buyers(tallies.where(bought.isNotNull()), customers)
-        .groupBy(BUYER, bought)
-        .agg(F.bool_or(F.col("perfect_rows") > 0).alias("perfect"))
-    )
-    # Only the first two purchases decide. Spark applies that limit before the shuffle too, so a
-    # reseller's long history never meets in one task.
-    nth = F.row_number().over(Window.partitionBy(BUYER).orderBy(bought))
+    bought = F.col(_BOUGHT)
+    purchases = tallies.where(bought.isNotNull()).withColumn("perfect", F.col("perfect_rows") > 0)
+    owned = with_buyers(_first_two(purchases, "customer_id"), customers)
     gap = seconds_between(F.min(bought), F.max(bought))
     buyers = (
-        purchases.withColumn("nth", nth)
-        .where(F.col("nth") <= 2)
+        _first_two(owned, BUYER)
         .groupBy(BUYER)
         .agg(
             month_of(F.min(bought)).alias("first_month"),
@@ -75,6 +73,16 @@ def repeat_purchases(tallies: DataFrame, customers: DataFrame, within_days: int
     )
 
 
+def _first_two(purchases: DataFrame, owner: str) -> DataFrame:
+    """Each owner's two earliest times of purchase, which alone decide whether a buyer returns.
+
+    Spark applies that limit before the shuffle too, so a reseller's history never meets in a task.
+    """
+    times = purchases.groupBy(owner, _BOUGHT).agg(F.bool_or("perfect").alias("perfect"))
+    nth = F.row_number().over(Window.partitionBy(owner).orderBy(_BOUGHT))
+    return times.withColumn("nth", nth).where(F.col("nth") <= 2).drop("nth")
+
+
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day of delay costs in review score."""
     raw = Inputs(spark, data_dir)
@@ -84,5 +92,5 @@ def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_purchase_by_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a perfect first order brings buyers back within half a year."""
     raw = Inputs(spark, data_dir)
-    tallies = DerivedStar(raw).tallies("customer_id", "order_purchase_timestamp")
+    tallies = DerivedStar(raw).tallies("customer_id", _BOUGHT)
     return repeat_purchases(tallies, raw.customers)

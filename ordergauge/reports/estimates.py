@@ -37,9 +37,10 @@ def _sketched(rows: DataFrame, keys: Sequence[str], **sketches: Column) -> DataF
 
 def affected_buyers(tallies: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct buyers, and those with an imperfect row, per month; a null month means overall."""
-    rows = with_buyers(tallies.where(F.col("order_month").isNotNull()), customers)
+    months = tallies.where(F.col("order_month").isNotNull()).groupBy("customer_id", "order_month")
+    rows = with_buyers(months.agg(F.bool_or(imperfect_rows() > 0).alias("affected")), customers)
     buyer = F.xxhash64(BUYER)
-    groups = {"buyers": buyer, "affected_buyers": F.when(imperfect_rows() > 0, buyer)}
+    groups = {"buyers": buyer, "affected_buyers": F.when(F.col("affected"), buyer)}
     sketches = {name: F.theta_sketch_agg(who, _LOG_SKETCH_ENTRIES) for name, who in groups.items()}
     merged = named({name: F.theta_union_agg(name, _LOG_SKETCH_ENTRIES) for name in groups})
     monthly = _sketched(rows, ["order_month"], **sketches).groupBy("order_month").agg(*merged)

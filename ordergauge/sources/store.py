@@ -107,7 +107,10 @@ class Store:
         return self._manifest["progress"].get(source)
 
     def unused_folders(self) -> list[str]:
-        """Folders left by replaced tables and failed jobs, which no table uses any more."""
+        """Folders left by replaced tables and failed jobs, which this version does not use.
+
+        Running jobs, views registered earlier and changes not yet captured may still need them.
+        """
         unused = []
         for table in self.tables:
             used = {folder.partition("/")[0] for folder in self._entry(table)["folders"]}

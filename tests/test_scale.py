@@ -10,6 +10,8 @@ from ordergauge.operators.fact import STATUS_VIEW, fact_rows
 from ordergauge.operators.hot_keys import HotKeys
 from ordergauge.operators.tallies import roll_up, tally_raw
 from ordergauge.plans.marts import MART_KEYS
+from ordergauge.reports.buyers import repeat_purchases
+from ordergauge.reports.estimates import affected_buyers
 from ordergauge.schemas import ORDER_ITEMS, ORDER_REVIEWS, ORDERS
 from ordergauge.sources.scratch import materialize
 from ordergauge.sources.star import open_star
@@ -75,6 +77,20 @@ def test_copies_and_reviews_do_not_multiply_the_work_of_counting(spark, by):
     assert counts == [(10**12, 10**12 // 2, 10**12 // 2, 10**12 // 4)]
 
 
+def test_a_customer_id_with_many_orders_and_many_buyers_does_not_pair_them(spark):
+    many = spark.range(100_000).withColumn("customer_id", F.lit("shared"))
+    people = many.selectExpr("customer_id", "string(id) customer_unique_id")
+    tallies = many.selectExpr(
+        "customer_id",
+        "timestamp_ntz '2018-01-01' + make_dt_interval(0, 0, 0, id) order_purchase_timestamp",
+        "date '2018-01-01' order_month",
+        "1 fact_rows",
+        "int(id = 0) perfect_rows",
+    )
+    assert rows_of(repeat_purchases(tallies, people))[0][1:] == (True, 100_000, 100_000)
+    assert affected_buyers(tallies, people).first()[1:] == pytest.approx([100_000] * 2, rel=0.03)
+
+
 def test_no_key_is_hot_in_even_tables_and_too_many_are_not_listed(spark):
     even, lumpy = (spark.range(100_000).selectExpr(f"id % {n} AS key") for n in (1_000, 5))
     assert HotKeys.sampled("key", even, even.distinct()).values == []
