@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordergauge.changes.merge import months_in, upsert
 from ordergauge.functions.rates import total
 from ordergauge.functions.times import day_literal
-from ordergauge.operators.fact import FACT_TABLE, fact_rows, rows_of_orders
+from ordergauge.operators.fact import FACT_TABLE, fact_rows, rows_of_orders, scores_of
 from ordergauge.operators.frames import single_row, union_all
 from ordergauge.operators.joins import distinct_keys
 from ordergauge.operators.tallies import tally_fact
@@ -35,7 +35,7 @@ def backfill_months(
         restated = fact_rows(
             orders,
             rows_of_orders(late, raw.items, late_items),
-            rows_of_orders(late, raw.reviews, late_reviews),
+            keep(scores_of(rows_of_orders(late, raw.reviews, late_reviews))),
         )
         months = months_in(orders, "order_purchase_timestamp")
         upsert(draft, FACT_TABLE, "order_id", late, restated, months)

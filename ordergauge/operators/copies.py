@@ -11,9 +11,11 @@ def repeat_rows(counted: DataFrame, copies: str, run_length: int = 100_000) -> D
     so neither one array nor one task has to hold them all.
     """
     partitions = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    starts = F.sequence(F.lit(1).cast("long"), F.col(copies), F.lit(run_length).cast("long"))
-    runs = counted.withColumn("_first", F.explode(starts))
-    last = F.least(F.col(copies), F.col("_first") + (run_length - 1))
+    one, is_long = F.lit(1).cast("long"), F.col(copies) > run_length
+    starts = F.sequence(one, F.col(copies), F.lit(run_length).cast("long"))
+    cut = counted.where(is_long).withColumn("_first", F.explode(starts))
     # The partition count is fixed because runs are tiny in bytes and would be merged again.
-    dealt = runs.repartition(partitions, *runs.columns)
-    return dealt.select(*counted.columns, F.explode(F.sequence("_first", last)).alias("copy_no"))
+    dealt = cut.repartition(partitions, *cut.columns)
+    runs = counted.where(~is_long).withColumn("_first", one).unionByName(dealt)
+    last = F.least(F.col(copies), F.col("_first") + (run_length - 1))
+    return runs.select(*counted.columns, F.explode(F.sequence("_first", last)).alias("copy_no"))

@@ -32,8 +32,7 @@ def fact_rows(
     order. Orders without items and items without an order give no rows. ``also`` names further
     order or item columns to carry along. Knowing the ``hot`` orders makes the others cheaper.
     """
-    scores = reviews.select("order_id", "review_score")
-    joined = hot.apart(join_plainly, _join_carefully, orders, items, scores)
+    joined = hot.apart(join_plainly, _join_carefully, orders, items, scores_of(reviews))
     return _flagged(joined).select(*FACT_COLUMNS, *also)
 
 
@@ -54,6 +53,11 @@ def rows_of_orders(order_ids: DataFrame, *tables: DataFrame) -> DataFrame:
     return having_key(union_all(tables), order_ids, "order_id")
 
 
+def scores_of(reviews: DataFrame) -> DataFrame:
+    """All that fact rows need of the reviews. A refresh writes it down, as it is read twice."""
+    return reviews.select("order_id", "review_score")
+
+
 def latest_scores(reviews: DataFrame) -> DataFrame:
     """The score of each order's newest review; the higher score wins a tie and null is lowest."""
     newest = F.max(F.struct("review_creation_date", "review_score"))

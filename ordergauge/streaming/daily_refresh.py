@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordergauge.concurrency import side_by_side
 from ordergauge.functions.rates import total
 from ordergauge.functions.times import date_of, midnight, time_literal
-from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows
+from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows, scores_of
 from ordergauge.operators.frames import single_row, union_all
 from ordergauge.plans.star import build_fact, declare_fact
 from ordergauge.schemas import ORDER_CHANGES, TEXT
@@ -103,7 +103,8 @@ def _run_on(day: Column) -> Column:
 
 def _append_runs(batch: Batch, changes: DataFrame, raw: Inputs) -> None:
     draft = batch.draft
-    rows = batch.keep(fact_rows(changes, *items_and_reviews(changes, raw), "scheduled_time"))
+    items, reviews = items_and_reviews(changes, raw)
+    rows = batch.keep(fact_rows(changes, items, batch.keep(scores_of(reviews)), "scheduled_time"))
     counted = [
         changes.select("scheduled_time", F.lit(1).alias("changes_read")),
         rows.select("scheduled_time", F.lit(1).alias("rows_appended")),

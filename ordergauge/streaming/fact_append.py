@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordergauge.operators.fact import FACT_TABLE, fact_rows, rows_of_orders
+from ordergauge.operators.fact import FACT_TABLE, fact_rows, rows_of_orders, scores_of
 from ordergauge.operators.joins import distinct_keys
 from ordergauge.plans.star import declare_fact
 from ordergauge.schemas import ORDERS
@@ -32,8 +32,8 @@ def append_new_orders(
     declare_fact(spark, raw_dir, analytics_dir)
 
     def append(batch: Batch) -> None:
-        rows = fact_rows(batch.rows, *items_and_reviews(batch.rows, Inputs(spark, raw_dir)))
-        batch.draft.append(FACT_TABLE, rows)
+        items, reviews = items_and_reviews(batch.rows, Inputs(spark, raw_dir))
+        batch.draft.append(FACT_TABLE, fact_rows(batch.rows, items, batch.keep(scores_of(reviews))))
 
     orders = read_feed(spark, orders_feed, ORDERS, files_per_batch)
     return drain(orders, analytics_dir, "new_orders", append)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordergauge.changes.merge import apply_changes, latest_changes, upsert
 from ordergauge.concurrency import side_by_side
-from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows, rows_of_orders
+from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows, rows_of_orders, scores_of
 from ordergauge.operators.joins import distinct_keys
 from ordergauge.plans.star import ensure_fact
 from ordergauge.schemas import INPUT_SCHEMAS
@@ -68,7 +68,7 @@ def _current_rows(batch: Batch, affected: DataFrame, raw: Inputs) -> DataFrame:
     return fact_rows(
         batch.keep(orders),
         rows_of_orders(affected, raw.items, items),
-        rows_of_orders(affected, raw.reviews, reviews),
+        batch.keep(scores_of(rows_of_orders(affected, raw.reviews, reviews))),
     )
 
 

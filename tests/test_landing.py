@@ -71,7 +71,7 @@ def test_a_stray_or_unclosed_quote_spoils_one_record_of_one_file(spark, tmp_path
 def test_line_ends_compression_and_odd_names(spark, tmp_path, whole_bytes):
     odd_name = "t/a b+c%20[1]{é}.csv"
     landing = tmp_path / "my landing"
-    land(landing, {odd_name: '﻿h\r\n"a\r\nb"\r\nlast', "t/notes.txt": "x", "t/empty.csv": ""})
+    land(landing, {odd_name: '\ufeffh\r\n"a\r\nb"\r\nlast', "t/notes.txt": "x", "t/empty.csv": ""})
     (landing / "t/packed.csv.gz").write_bytes(gzip.compress(b"h\nz\n"))
     os.utime(landing / odd_name, (0, 86_400.5))
 
