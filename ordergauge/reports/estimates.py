@@ -12,6 +12,7 @@ from ordergauge.operators.frames import named, union_all
 from ordergauge.operators.joins import skew_join
 from ordergauge.operators.tallies import imperfect_rows, tally_raw
 from ordergauge.reports.buyers import BUYER, with_buyers
+from ordergauge.sources.scratch import materialize
 from ordergauge.sources.star import DerivedStar, open_star
 from ordergauge.sources.tables import Inputs
 
@@ -22,6 +23,10 @@ _LOG_SKETCH_ENTRIES = 15
 # A KLL sketch of this size misses the rank of a quantile by less than 0.04% of the rows.
 _QUANTILE_SKETCH_SIZE = 8_192
 
+# Products are cut off halfway between the share that has to be reported and half of it.
+FAILING_SHARE = 0.002
+_CUT = 0.75
+
 _TASKS_PER_MERGE = 256
 _SAMPLE_SLOTS = 1_000_000
 
@@ -67,7 +72,7 @@ def delay_quantiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return parts.groupBy("customer_state").agg(deliveries, *named(quantiles))
 
 
-def failing_products(fact: DataFrame, min_share: float = 0.002) -> DataFrame:
+def failing_products(fact: DataFrame, min_share: float = FAILING_SHARE) -> DataFrame:
     """Every product with at least ``min_share`` of the imperfect rows, and none with under half.
 
     A frequent-items sketch finds them in one pass, without a shuffle by product. It tracks enough
@@ -83,11 +88,21 @@ def failing_products(fact: DataFrame, min_share: float = 0.002) -> DataFrame:
         .groupBy(F.lit("all"))
         .agg(F.sum("failures").alias("failures"), frequent.alias("frequent"))
         .select("failures", F.inline("frequent").alias("product_id", "imperfect_rows"))
-        .where(F.col("imperfect_rows") >= 0.75 * min_share * F.col("failures"))
+        .where(F.col("imperfect_rows") >= _CUT * min_share * F.col("failures"))
         .drop("failures")
     )
 
 
+def failing_products_exactly(tallies: DataFrame, min_share: float = FAILING_SHARE) -> DataFrame:
+    """Like ``failing_products``, but from counts, which a sketch cannot take."""
+    failing = tallies.where((imperfect_rows() > 0) & F.col("product_id").isNotNull())
+    products = materialize(
+        failing.groupBy("product_id").agg(F.sum(imperfect_rows()).alias("imperfect_rows"))
+    )
+    all_failures = products.agg(F.sum("imperfect_rows")).scalar()
+    return products.where(F.col("imperfect_rows") >= _CUT * min_share * all_failures)
+
+
 def headline_from_sample(
     orders: DataFrame, items: DataFrame, reviews: DataFrame, fraction: float = 0.1
 ) -> DataFrame:
@@ -123,7 +138,10 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_failing_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each cause a noticeable part of all imperfect rows."""
-    return failing_products(open_star(spark, data_dir).fact())
+    star = open_star(spark, data_dir)
+    if star.rows_are_costly():
+        return failing_products_exactly(star.tallies("product_id"))
+    return failing_products(star.fact())
 
 
 def approx_kpi_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:

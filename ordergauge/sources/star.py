@@ -32,6 +32,10 @@ class DerivedStar:
     def dates(self) -> DataFrame:
         return self._calendar.rows(self._raw.spark)
 
+    def rows_are_costly(self) -> bool:
+        """Whether hot orders may make the fact rows far more than the raw rows."""
+        return self._hot_orders.values != []
+
     @property
     def _joined(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return self._raw.orders, self._raw.items, self._raw.reviews
@@ -59,6 +63,10 @@ class StoredStar:
     def dates(self) -> DataFrame:
         return self._store.read(DATE_TABLE)
 
+    def rows_are_costly(self) -> bool:
+        """Never, since they are already there."""
+        return False
+
 
 Star = DerivedStar | StoredStar
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordergauge.definitions import definition
 from ordergauge.reports import estimates
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
+from tests.support.tables import item, order, review, write_tables
 
 FACT = f"({definition('fact_rows')})"
 
@@ -88,6 +89,21 @@ def test_failing_products_stand_out_from_more_products_than_the_sketch_tracks(sp
     assert rows_of(estimates.failing_products(fact)) == [("heavy", pytest.approx(2000, abs=500))]
 
 
+def test_failing_products_of_a_hot_order_are_counted_without_its_rows(spark, tmp_path):
+    sold = {"heavy": 9_900, "light": 20, "rare": 9, None: 5_000}
+    write_tables(
+        tmp_path,
+        raw_orders=[order("hot")] * 10_000 + [order("plain", "canceled")],
+        raw_order_items=[item("hot", product_id=p) for p in Counter(sold).elements()]
+        + [item("plain", product_id="light")],
+        raw_order_reviews=[review("hot", 1), review("hot", 5)] * 10_000,
+    )
+    assert_same_rows(
+        estimates.approx_failing_products(spark, tmp_path),
+        [("heavy", 9_900 * 10**8), ("light", 20 * 10**8 + 1)],
+    )
+
+
 def test_the_sampled_headline_is_repeatable_and_within_five_standard_errors(spark, large_dir):
     [sampled] = rows_of(estimates.approx_kpi_from_sample(spark, large_dir))
     assert rows_of(estimates.approx_kpi_from_sample(spark, large_dir)) == [sampled]
