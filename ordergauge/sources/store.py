@@ -111,13 +111,20 @@ class Store:
 
         Running jobs, views registered earlier and changes not yet captured may still need them.
         """
-        unused = []
-        for table in self.tables:
-            used = {folder.partition("/")[0] for folder in self._entry(table)["folders"]}
-            if self._files.exists(self._path(table)):
-                written = self._files.names(self._path(table))
-                unused += [self._path(table, name) for name in written if name not in used]
-        return unused
+        return [self._path(table, name) for table in self.tables for name in self._unused(table)]
+
+    def _unused(self, table: str) -> Iterator[str]:
+        used, home = set(self._entry(table)["folders"]), self._path(table)
+        used_writes = {folder.partition("/")[0] for folder in used}
+        for write_id in self._files.names(home) if self._files.exists(home) else ():
+            if write_id not in used_writes:
+                yield write_id
+            elif self.month_column(table):
+                yield from sorted(set(self._month_folders(table, write_id)) - used)
+
+    def _month_folders(self, table: str, write_id: str) -> list[str]:
+        written = self._files.names(self._path(table, write_id))
+        return [f"{write_id}/{name}" for name in written if name.startswith(f"{_MONTH}=")]
 
     def _entry(self, table: str) -> dict:
         if table not in self:
@@ -236,8 +243,7 @@ class Draft(Store):
         # Rebalancing gives each month few, full files, and splits a month too big for one task.
         monthly = rows.withColumn(_MONTH, month_of(by_month)).hint("rebalance", _MONTH)
         monthly.write.partitionBy(_MONTH).parquet(target)
-        written = self._files.names(target)
-        return [f"{write_id}/{name}" for name in written if name.startswith(f"{_MONTH}=")]
+        return self._month_folders(table, write_id)
 
 
 @contextmanager

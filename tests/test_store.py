@@ -67,6 +67,8 @@ def test_replacing_months_empties_those_without_rows_and_spares_the_rest(spark,
         draft.replace_months("sales", frame(spark, [("d", None)]), [JANUARY, None])
     assert_same_rows(Store(spark, location).read("sales"), [ROWS[1], ("d", None)])
     assert Store(spark, location).read("sales", [FEBRUARY]).inputFiles() == february
+    replaced = spark.read.parquet(*Store(spark, location).unused_folders())
+    assert_same_rows(replaced, ROWS[::2])
 
 
 def test_compaction_rewrites_only_months_with_several_folders(spark, location):
