@@ -62,12 +62,15 @@ class FileSystem:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
         folder, _, name = path.rpartition("/")
         hidden = join(folder, f".{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(self._path(hidden), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         self.move(hidden, path)
