@@ -38,10 +38,17 @@ def total(count: Column | str, where: Column | None = None) -> Column:
 
 
 def money(amount: Column | str) -> Column:
-    """An amount as a decimal. Sums of doubles lose cents once they run into the trillions."""
-    return as_column(amount).try_cast("decimal(24,6)")
+    """An amount as a decimal. Sums of doubles lose cents once they run into the trillions.
+
+    An amount of 1e26 or more, or one that is no number, raises an error in any ANSI mode.
+    """
+    exact = as_column(amount).try_cast("decimal(32,6)")
+    unfit = F.raise_error(F.format_string("%s is no amount of money", amount))
+    return F.when(as_column(amount).isNotNull(), F.coalesce(exact, unfit))
 
 
 def money_total(amount: Column) -> Column:
     """The sum of decimal amounts to the cent, as a double; 0 if there are none."""
-    return F.round(total(amount), 2).cast("double")
+    overflowed = F.sum(amount).isNull() & (F.count(amount) > 0)
+    too_large = F.raise_error("a sum of money is too large")
+    return F.when(overflowed, too_large).otherwise(F.round(total(amount), 2).cast("double"))
