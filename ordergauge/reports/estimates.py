@@ -72,29 +72,12 @@ def delay_quantiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return parts.groupBy("customer_state").agg(deliveries, *named(quantiles))
 
 
-def failing_products(fact: DataFrame, min_share: float = FAILING_SHARE) -> DataFrame:
+def failing_products(tallies: DataFrame, min_share: float = FAILING_SHARE) -> DataFrame:
     """Every product with at least ``min_share`` of the imperfect rows, and none with under half.
 
-    A frequent-items sketch finds them in one pass, without a shuffle by product. It tracks enough
-    products to keep each count within a quarter of ``min_share`` of all imperfect rows.
+    The counts are exact. A sketch would need the fact rows one by one, which costs more than
+    summing tallies does.
     """
-    failures = fact.where((F.col("perfect_order_flag") == 0) & F.col("product_id").isNotNull())
-    candidates, tracked = F.lit(int(2 / min_share)), F.lit(int(20 / min_share))
-    sketch = F.call_function("approx_top_k_accumulate", F.col("product_id"), tracked)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    frequent = F.call_function("approx_top_k_estimate", merged, candidates)
-    return (
-        _sketched(failures, [], sketch=sketch, failures=F.count("*"))
-        .groupBy(F.lit("all"))
-        .agg(F.sum("failures").alias("failures"), frequent.alias("frequent"))
-        .select("failures", F.inline("frequent").alias("product_id", "imperfect_rows"))
-        .where(F.col("imperfect_rows") >= _CUT * min_share * F.col("failures"))
-        .drop("failures")
-    )
-
-
-def failing_products_exactly(tallies: DataFrame, min_share: float = FAILING_SHARE) -> DataFrame:
-    """Like ``failing_products``, but from counts, which a sketch cannot take."""
     failing = tallies.where((imperfect_rows() > 0) & F.col("product_id").isNotNull())
     products = materialize(
         failing.groupBy("product_id").agg(F.sum(imperfect_rows()).alias("imperfect_rows"))
@@ -138,10 +121,7 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_failing_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that each cause a noticeable part of all imperfect rows."""
-    star = open_star(spark, data_dir)
-    if star.rows_are_costly():
-        return failing_products_exactly(star.tallies("product_id"))
-    return failing_products(star.fact())
+    return failing_products(open_star(spark, data_dir).tallies("product_id"))
 
 
 def approx_kpi_from_sample(spark: SparkSession, data_dir: str) -> DataFrame:

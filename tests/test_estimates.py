@@ -77,16 +77,17 @@ def test_failing_products(spark, data_dir):
     margin = 0.001 * exact.total()
     found = dict(rows_of(estimates.approx_failing_products(spark, data_dir)))
     assert {product for product, rows in exact.items() if rows >= 2 * margin} <= set(found)
-    assert all(exact[p] >= margin and abs(rows - exact[p]) <= margin for p, rows in found.items())
+    assert all(exact[p] >= margin and rows == exact[p] for p, rows in found.items())
 
 
-def test_failing_products_stand_out_from_more_products_than_the_sketch_tracks(spark):
+def test_failing_products_stand_out_from_a_million_others(spark):
     product = F.when(F.col("id") % 500 == 0, "heavy").when(F.col("id") % 1100 == 1, "light")
-    fact = spark.range(1_000_000).select(
+    tallies = spark.range(1_000_000).select(
         product.otherwise(F.col("id").cast("string")).alias("product_id"),
-        F.lit(0).alias("perfect_order_flag"),
+        F.lit(1).alias("fact_rows"),
+        F.lit(0).alias("perfect_rows"),
     )
-    assert rows_of(estimates.failing_products(fact)) == [("heavy", pytest.approx(2000, abs=500))]
+    assert rows_of(estimates.failing_products(tallies)) == [("heavy", 2000)]
 
 
 def test_failing_products_of_a_hot_order_are_counted_without_its_rows(spark, tmp_path):
