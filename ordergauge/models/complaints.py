@@ -7,7 +7,7 @@ look for: the words of complaint are those that unhappy customers use far more o
 from functools import partial
 
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,54 +15,46 @@ from pyspark.sql import functions as F
 from ordergauge.concurrency import side_by_side
 from ordergauge.functions.rates import percent
 from ordergauge.models.review_text import review_words
-from ordergauge.sources.scratch import materialize
+from ordergauge.operators.joins import having_key
+from ordergauge.sources.scratch import materialize, workspace
 from ordergauge.sources.tables import Inputs
 
 LOW_SCORE = 2
 
-# The size of the model. It bounds what is collected and broadcast, not the text that is read.
-_VOCABULARY = 5_000
+# However many words of complaint there are, all are hashed into a model of this width.
+_HASHED_WORDS = 2**15
 _MIN_LIFT = 2.0
-_REVIEWS_PER_STEP = 1_000_000
+_PASSES = 15
 _TERMS_SHOWN = 8
 
 
 def themed_complaints(
-    reviews: DataFrame, themes: int = 4, language: str = "portuguese", starts: int = 8
+    reviews: DataFrame, themes: int = 4, language: str = "portuguese", starts: int = 3
 ) -> DataFrame:
     """Each low-score review that has words, with its strongest theme.
 
     Adds ``theme``, the theme's ``top_terms`` and its ``weight`` in the review. All three are null
-    for a review that uses no word of complaint.
+    for a review that uses no word of complaint. Every pass of the fit reads every complaint.
     """
     words = F.array_except(review_words(), F.lit(StopWordsRemover.loadDefaultStopWords(language)))
-    worded = reviews.withColumns({"words": words, "low": F.col("review_score") <= LOW_SCORE})
-    worded = worded.where(F.col("low").isNotNull() & (F.size("words") > 0))
-    complaints = worded.where("low")
-    low_reviews, other_reviews = worded.agg(F.count_if("low"), F.count_if(~F.col("low"))).first()
-    vocabulary = _words_of_complaint(worded, low_reviews, other_reviews)
-    if not vocabulary:
-        types = {"theme": "int", "top_terms": "string", "weight": "double"}
-        unknown = [F.lit(None).cast(data_type).alias(name) for name, data_type in types.items()]
-        return complaints.select(*reviews.columns, *unknown)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = materialize(counter.transform(complaints).drop("words", "low"))
-    fits = [partial(_fit_topics, documents, low_reviews, themes, seed) for seed in range(starts)]
-    _, model = max(side_by_side(reviews.sparkSession, fits), key=lambda fit: fit[0])
-    labels = [
-        ", ".join(vocabulary[index] for index in topic.termIndices)
-        for topic in model.describeTopics(_TERMS_SHOWN).orderBy("topic").collect()
-    ]
-    mixed = model.transform(documents).withColumn("mix", vector_to_array(F.col("mix")))
-    weight = F.nullif(F.array_max("mix"), F.lit(0.0))
-    theme = (F.array_position("mix", weight) - 1).cast("int")
-    return mixed.select(
-        *reviews.columns,
-        theme.alias("theme"),
-        F.get(F.lit(labels), theme).alias("top_terms"),
-        weight.alias("weight"),
+    low = F.col("review_score") <= LOW_SCORE
+    worded = reviews.where(low.isNotNull()).select(
+        F.monotonically_increasing_id().alias("serial"),
+        low.alias("low"),
+        words.alias("words"),
+        F.when(low, F.struct("*")).alias("review"),
     )
+    with workspace(reviews.sparkSession) as keep:
+        worded = keep(worded.where(F.size("words") > 0))
+        uses = worded.where("low").select("serial", F.explode("words").alias("word"))
+        telling = having_key(uses, _words_of_complaint(worded), "word").groupBy("serial")
+        hasher = HashingTF(numFeatures=_HASHED_WORDS, inputCol="terms", outputCol="features")
+        documents = keep(hasher.transform(telling.agg(F.collect_list("word").alias("terms"))))
+        themed = keep(_with_themes(documents, themes, starts))
+        # There is one row of terms per theme to broadcast.
+        labelled = themed.join(F.broadcast(_top_terms(themed)), "theme")
+        complaints = worded.where("low").join(labelled, "serial", "left")
+        return materialize(complaints.select("review.*", "theme", "top_terms", "weight"))
 
 
 def theme_summary(themed: DataFrame) -> DataFrame:
@@ -78,27 +70,37 @@ def theme_summary(themed: DataFrame) -> DataFrame:
     return counted.withColumn("share_pct", share).orderBy(F.desc("reviews"), "theme")
 
 
-def _words_of_complaint(worded: DataFrame, low_reviews: int, other_reviews: int) -> list[str]:
-    in_low, in_other = F.col("in_low"), F.col("in_other")
-    chosen = (
-        worded.select("low", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count_if("low").alias("in_low"), F.count_if(~F.col("low")).alias("in_other"))
-        .where((in_low > 1) & (in_low * float(other_reviews) >= in_other * _MIN_LIFT * low_reviews))
-        .orderBy(in_low.desc(), "word")
-        .limit(_VOCABULARY)
-    )
-    return [row.word for row in chosen.collect()]
+def _words_of_complaint(worded: DataFrame) -> DataFrame:
+    counts = F.count_if("low").alias("in_low"), F.count_if(~F.col("low")).alias("in_other")
+    low_reviews, other_reviews = worded.agg(*counts).first()
+    words = worded.select("low", F.explode("words").alias("word")).groupBy("word").agg(*counts)
+    lifted = F.col("in_low") * float(other_reviews) >= F.col("in_other") * _MIN_LIFT * low_reviews
+    return words.where((F.col("in_low") > 1) & lifted)
+
+
+def _with_themes(documents: DataFrame, themes: int, starts: int) -> DataFrame:
+    """Fits end in local optima, so the likeliest of several is taken."""
+    if documents.isEmpty():
+        mixed = documents.withColumn("mix", F.array(F.lit(1.0)))
+    else:
+        fits = [partial(_fit_topics, documents, themes, seed) for seed in range(starts)]
+        _, model = max(side_by_side(documents.sparkSession, fits), key=lambda fit: fit[0])
+        mixed = model.transform(documents).withColumn("mix", vector_to_array(F.col("mix")))
+    theme = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
+    return mixed.select("serial", "terms", theme.alias("theme"), F.array_max("mix").alias("weight"))
 
 
-def _fit_topics(documents: DataFrame, count: int, themes: int, seed: int) -> tuple[float, LDAModel]:
-    """One online fit and its likelihood. Fits end in local optima, so several are compared."""
+def _fit_topics(documents: DataFrame, themes: int, seed: int) -> tuple[float, LDAModel]:
     model = LDA(
         k=themes,
         seed=seed,
-        maxIter=25,
-        subsamplingRate=min(1.0, _REVIEWS_PER_STEP / count),
+        maxIter=_PASSES,
+        subsamplingRate=1.0,
+        # A pass over all rows has no noise to average out, so it all but replaces the last one.
         learningOffset=1.0,
+        learningDecay=0.01,
+        # The prior is per hashed word, and in sum must not outweigh a few hundred reviews.
+        topicConcentration=32 / _HASHED_WORDS,
         docConcentration=[0.5],
         optimizeDocConcentration=False,
         topicDistributionCol="mix",
@@ -106,6 +108,16 @@ def _fit_topics(documents: DataFrame, count: int, themes: int, seed: int) -> tup
     return model.logLikelihood(documents), model
 
 
+def _top_terms(themed: DataFrame) -> DataFrame:
+    """The words that the reviews of each theme use most."""
+    uses = themed.select("theme", F.explode("terms").alias("term")).groupBy("theme", "term").count()
+    # Spark applies this limit in each task before the shuffle, so no task sorts a whole theme.
+    rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("count"), "term"))
+    top = uses.withColumn("rank", rank).where(F.col("rank") <= _TERMS_SHOWN)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))
+    return top.groupBy("theme").agg(F.array_join(in_order["term"], ", ").alias("top_terms"))
+
+
 def review_complaint_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What unhappy customers complain about, and how many of them."""
     return theme_summary(themed_complaints(Inputs(spark, data_dir).reviews))

@@ -209,3 +209,23 @@ def test_planted_complaint_themes_are_recovered(spark):
     }
     summary = complaints.theme_summary(themed)
     assert rows_of(summary.select("reviews", "share_pct")) == [(60, 24.9)] * 4 + [(1, 0.41)]
+
+
+def test_a_complaint_of_rare_words_gets_a_theme_however_many_words_there_are(spark):
+    texts = [" ".join(f"w{n}x{word}" for word in range(10)) for n in range(700)]
+    rows = [review("a", 1, review_comment_message=text) for text in texts * 2]
+    themed = complaints.themed_complaints(spark.createDataFrame(rows, ORDER_REVIEWS), starts=1)
+    assert themed.dropna(subset="theme").count() == len(rows)
+
+
+def test_the_themes_of_the_sample_reviews_cover_all_complaints_and_differ(spark, large_dir):
+    [(worded,)] = sql_rows(
+        large_dir,
+        r"""SELECT count(*) FROM raw_order_reviews WHERE review_score <= 2
+            AND regexp_matches(concat(review_comment_title, review_comment_message), '[\pL\pN]')""",
+    )
+    summary = complaints.review_complaint_themes(spark, large_dir).collect()
+    themes = [row for row in summary if row.theme is not None]
+    assert 0.98 * worded <= sum(row.reviews for row in summary) <= worded
+    assert sum(row.share_pct for row in themes) > 80 and min(row.share_pct for row in themes) > 5
+    assert len({row.top_terms.split(", ")[0] for row in themes}) == 4
