@@ -37,6 +37,13 @@ def has_timed_delivery() -> Column:
     )
 
 
+def is_under_way() -> Column:
+    """The order has not arrived, and its status says neither delivered nor called off."""
+    status = F.col("order_status")
+    is_open = status.isNull() | ~status.isin(DELIVERED, *CALLED_OFF)
+    return F.col("order_delivered_customer_date").isNull() & is_open
+
+
 def is_on_time() -> Column:
     """The order was delivered, and no later than promised."""
     return is_delivered() & kept_promise()

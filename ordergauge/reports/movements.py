@@ -1,13 +1,21 @@
 """When a trend moves: whether it is real, where it happens and what is behind it."""
 
 from collections.abc import Sequence
+from datetime import date
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordergauge.functions.flags import flag, has_timed_delivery, is_on_time, is_satisfied
+from ordergauge.functions.flags import (
+    flag,
+    has_timed_delivery,
+    is_on_time,
+    is_satisfied,
+    is_under_way,
+)
 from ordergauge.functions.rates import percent, total
-from ordergauge.functions.times import date_of, month_of
+from ordergauge.functions.times import date_of, day_literal, month_of
 from ordergauge.operators.dimensions import CUSTOMER, PRODUCT
 from ordergauge.operators.frames import fan_out, named
 from ordergauge.operators.joins import skew_join
@@ -18,14 +26,38 @@ from ordergauge.sources.tables import Inputs
 
 _CATEGORY = "product_category_name"
 
+# Up to this many late orders, the normal approximation has to be confirmed by an exact tail.
+_FEW_LATE = 100
+
+
+def last_trading_day(orders: DataFrame) -> date | None:
+    """The day on which an export ends, judged by its volume, since stray times run far beyond it.
+
+    It is the last day whose four weeks had orders on three days and a five-hundredth of all
+    orders, and which had a quarter of their daily mean itself. Failing that it is the last day.
+    """
+    day, count = F.col("day"), F.col("count")
+    days = orders.groupBy(date_of("order_purchase_timestamp").alias("day")).count().dropna()
+    # These windows see one row per day.
+    weeks = Window.orderBy(F.unix_date(day)).rangeBetween(-27, 0)
+    recent, overall = F.sum(count).over(weeks), F.sum(count).over(Window.partitionBy())
+    trading = (F.count("*").over(weeks) >= 3) & (recent * 500 >= overall) & (count * 112 >= recent)
+    judged = days.select(day, F.when(trading, day).alias("trading_day"))
+    return judged.agg(F.coalesce(F.max("trading_day"), F.max(day))).first()[0]
+
 
 def maturity(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame, ages: Sequence[int] = (7, 14, 30, 60)
+    orders: DataFrame,
+    items: DataFrame,
+    reviews: DataFrame,
+    as_of: date,
+    ages: Sequence[int] = (7, 14, 30, 60),
 ) -> DataFrame:
     """Each month's percentages from just what was known a number of days after each purchase.
 
     Undelivered and unreviewed rows count as failures, so the newest months always look poor.
-    Months can be compared fairly only at equal ages.
+    Months can be compared fairly only at equal ages, so a row counts at an age once it has reached
+    that age by the day ``as_of``. Until then it is among the ``immature_rows``.
     """
     one, bought = F.lit(1), date_of("order_purchase_timestamp")
     punctual_after = F.when(is_on_time(), _days_until("order_delivered_customer_date", bought))
@@ -45,12 +77,14 @@ def maturity(
     rows, good_rows = sold * F.coalesce("reviews", one), sold * F.col("good")
     known = []
     for age in ages:
-        on_time = F.col("punctual_after") <= age
-        scored = _days_until("written", F.col("bought")) <= age
+        mature = F.datediff(day_literal(as_of), "bought") >= age
+        on_time = mature & (F.col("punctual_after") <= age)
+        scored = mature & (_days_until("written", F.col("bought")) <= age)
         known.append(
             {
                 "age_days": F.lit(age),
-                "fact_rows": total(rows),
+                "fact_rows": total(rows, mature),
+                "immature_rows": total(rows, ~mature),
                 "on_time_rows": total(rows, on_time),
                 "satisfied_rows": total(good_rows, scored),
                 "perfect_rows": total(good_rows, on_time & scored),
@@ -60,7 +94,7 @@ def maturity(
         skew_join(reviewed, sum_per_order(amounts(items, units=one)), "order_id")
         .groupBy(month_of("bought").alias("order_month"))
         .agg(fan_out(known))
-        .select("order_month", "age_days", total_orders(), *service_pcts())
+        .select("order_month", "age_days", total_orders(), "immature_rows", *service_pcts())
     )
 
 
@@ -69,45 +103,76 @@ def _days_until(time: str, day: Column) -> Column:
 
 
 def late_weeks(
-    orders: DataFrame, customers: DataFrame, baseline_weeks: int = 8, limit: float = 3.0
+    orders: DataFrame,
+    customers: DataFrame,
+    as_of: date,
+    baseline_weeks: int = 8,
+    limit: float = 3.0,
 ) -> DataFrame:
-    """A control chart of late deliveries per customer state and week of the promise.
+    """A control chart of late orders per customer state and week of the promise.
 
-    Each week is tested against the ``baseline_weeks`` before it with a two-proportion z-test, so
-    a small state needs a larger jump than a big one to raise an ``alert``.
+    An order is due once its promised day is no later than ``as_of``, and is then late if it
+    arrived late or is still under way. Each week is tested against the ``baseline_weeks`` before
+    it, so a small state needs a larger jump than a big one to raise an ``alert``. A single late
+    order never does.
     """
-    week = F.trunc(date_of("order_estimated_delivery_date"), "week").alias("promise_week")
-    deliveries = orders.where(has_timed_delivery()).select(
-        "customer_id", week, (~is_on_time()).alias("late")
-    )
-    weekly = (
-        skew_join(deliveries, customers, "customer_id")
-        .groupBy("customer_state", "promise_week")
-        .agg(F.count("*").alias("deliveries"), F.count_if("late").alias("late"))
+    promised, today = date_of("order_estimated_delivery_date"), day_literal(as_of)
+    week = F.trunc(promised, "week").alias("promise_week")
+    promises = orders.where(promised.isNotNull() & (has_timed_delivery() | is_under_way())).select(
+        "customer_id",
+        week,
+        (promised <= today).alias("due"),
+        is_under_way().alias("open"),
+        (is_under_way() | ~is_on_time()).alias("missed"),
     )
+    counts = {
+        "due_orders": F.count_if("due"),
+        "overdue_orders": F.count_if(F.col("due") & F.col("open")),
+        "late": F.count_if(F.col("due") & F.col("missed")),
+    }
+    located = skew_join(promises, customers, "customer_id")
+    weekly = located.groupBy("customer_state", "promise_week").agg(*named(counts))
     # Even the largest state brings only one row per week into this window.
     earlier = (
         Window.partitionBy("customer_state")
         .orderBy(F.unix_date("promise_week"))
         .rangeBetween(-7 * baseline_weeks, -7)
     )
-    size, late = F.col("deliveries"), F.col("late")
+    size, late = F.col("due_orders"), F.col("late")
     usual_size, usual_late = F.col("usual_size"), F.col("usual_late")
-    pooled = (late + usual_late) / (size + usual_size)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / size + 1 / usual_size))
-    z_score = F.try_divide(late / size - usual_late / usual_size, error)
     usual = {"usual_size": F.sum(size).over(earlier), "usual_late": F.sum(late).over(earlier)}
+
+    pooled = F.try_divide(late + usual_late, size + usual_size)
+    spread = F.sqrt(pooled * (1 - pooled) * (size + usual_size) * size * usual_size)
+    z_score = F.try_divide(late * 1.0 * usual_size - usual_late * 1.0 * size, spread)
+    chance = _binomial_tail(late, size, pooled)
+    confirmed = F.when(late > _FEW_LATE, True).otherwise(chance < NormalDist().cdf(-limit))
+    alert = F.when((F.round(z_score, 9) > limit) & (late > 1), confirmed).otherwise(False)
     return weekly.withColumns(usual).select(
         "customer_state",
         "promise_week",
-        "deliveries",
+        F.coalesce(F.date_add("promise_week", 6) <= today, F.lit(False)).alias("week_is_over"),
+        "due_orders",
+        "overdue_orders",
         percent(late, size).alias("late_pct"),
         percent(usual_late, usual_size).alias("usual_late_pct"),
         z_score.alias("z_score"),
-        F.coalesce(F.round(z_score, 9) > limit, F.lit(False)).alias("alert"),
+        alert.alias("alert"),
     )
 
 
+def _binomial_tail(least: Column, trials: Column, chance: Column) -> Column:
+    """The probability of ``least`` or more hits. Terms are logarithms, which cannot underflow."""
+
+    def add(state: Column, hits: Column) -> Column:
+        ratio = (trials - hits) / (hits + 1) * chance / (1 - chance)
+        fewer = state["fewer"] + F.exp(state["term"])
+        return F.struct(fewer.alias("fewer"), (state["term"] + F.log(ratio)).alias("term"))
+
+    no_hit = F.struct(F.lit(0.0).alias("fewer"), (trials * F.log1p(-chance)).alias("term"))
+    return 1 - F.aggregate(F.sequence(F.lit(0), least - 1), no_hit, add)["fewer"]
+
+
 def monthly_change(tallies: DataFrame, products: DataFrame) -> DataFrame:
     """Split each month's change in the perfect-order rate among the product categories.
 
@@ -153,13 +218,13 @@ def monthly_change(tallies: DataFrame, products: DataFrame) -> DataFrame:
 def kpi_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's percentages fill in as its deliveries and reviews arrive."""
     raw = Inputs(spark, data_dir)
-    return maturity(raw.orders, raw.items, raw.reviews)
+    return maturity(raw.orders, raw.items, raw.reviews, last_trading_day(raw.orders))
 
 
 def late_delivery_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's weeks, marking those with more late deliveries than chance explains."""
     raw = Inputs(spark, data_dir)
-    return late_weeks(raw.orders, CUSTOMER.rows(raw.customers))
+    return late_weeks(raw.orders, CUSTOMER.rows(raw.customers), last_trading_day(raw.orders))
 
 
 def kpi_change_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

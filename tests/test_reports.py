@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ordergauge.changes.audit import change_feed_faults
 from ordergauge.quality.cleaning import kpi_after_cleaning
 from ordergauge.reports import kpi, movements, seller_history
+from ordergauge.sources.tables import Inputs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import change, item, order, review, write_tables
 
@@ -19,12 +20,58 @@ def test_a_month_matures_as_its_delivery_and_then_its_review_arrive(spark, tmp_p
         raw_order_items=[item("a")],
         raw_order_reviews=[review("a", 5, "2018-02-01"), review("a", 5, None)],
     )
+    raw = Inputs(spark, tmp_path)
+    matured = movements.maturity(raw.orders, raw.items, raw.reviews, as_of=date(2018, 3, 2))
     assert_same_rows(
-        movements.kpi_maturity(spark, tmp_path).drop("order_month", "total_orders"),
+        matured.drop("order_month", "total_orders", "immature_rows"),
         [(7, 0, 0, 0), (14, 100, 0, 0), (30, 100, 0, 0), (60, 100, 50, 50)],
     )
 
 
+def steady_orders(state, per_day, arrives=lambda day, number: True):
+    """Orders that take 10 days of a promised 12, as an export of 15 April shows them."""
+    days = [date(2018, 1, 1) + timedelta(days=offset) for offset in range(105)]
+    for day in days:
+        for number in range(per_day):
+            arrival, promise = day + timedelta(days=10), day + timedelta(days=12)
+            arrived = str(arrival) if arrival <= days[-1] and arrives(day, number) else None
+            status = "delivered" if arrived else "shipped"
+            yield order(f"{state} {day} {number}", status, str(day), arrived, str(promise), state)
+
+
+def test_constant_service_looks_the_same_at_equal_ages_up_to_the_last_day(spark, tmp_path):
+    orders = [*steady_orders("s", 4, lambda _, number: number > 0), order("x", bought="2081-01-01")]
+    write_tables(tmp_path, raw_orders=orders, raw_order_items=[item(o["order_id"]) for o in orders])
+    assert movements.last_trading_day(Inputs(spark, tmp_path).orders) == date(2018, 4, 15)
+    months = movements.kpi_maturity(spark, tmp_path)
+    rates = months.dropna().select("age_days", "on_time_delivery_pct").distinct()
+    assert_same_rows(rates, [(7, 0.0), (14, 75.0), (30, 75.0), (60, 75.0)])
+    april = months.where("order_month = '2018-04-01'")
+    assert_same_rows(
+        april.select("age_days", "total_orders", "immature_rows"),
+        [(7, 32, 28), (14, 4, 56), (30, 0, 60), (60, 0, 60)],
+    )
+
+
+def test_a_region_whose_deliveries_stop_raises_an_alert_and_a_late_parcel_does_not(spark, tmp_path):
+    stop = date(2018, 3, 28)
+    orders = [
+        *steady_orders("stopped", 3, lambda day, _: day < stop),
+        *steady_orders("one parcel", 30, lambda day, number: (day, number) != (stop, 0)),
+        *(o for o in steady_orders("dwindling", 30) if o["order_id"] < f"dwindling {stop}"),
+        order("lone", "shipped", str(stop), None, "2018-04-10", "dwindling"),
+    ]
+    states = [{"customer_id": o["customer_id"], "customer_state": o["customer_id"]} for o in orders]
+    write_tables(tmp_path, raw_orders=orders, raw_customers=states)
+    weeks = movements.late_delivery_alerts(spark, tmp_path)
+    assert_same_rows(
+        weeks.where("alert").drop("z_score", "alert"),
+        [("stopped", date(2018, 4, 9), True, 21, 21, 100.0, 0.0)],
+    )
+    coming = weeks.where("promise_week > '2018-04-09'").select("week_is_over", "late_pct")
+    assert_same_rows(coming.distinct(), [(False, None)])
+
+
 def test_rate_and_mix_effects_add_up_to_each_months_change(spark, sample_dir):
     months = movements.kpi_change_by_category(spark, sample_dir).groupBy("order_month")
     sums = rows_of(months.agg(F.expr("sum(rate_points + mix_points)"), F.first("month_points")))
@@ -42,8 +89,10 @@ def test_the_same_jump_raises_an_alert_only_where_the_volume_bears_it_out(spark,
     ]
     customers = [{"customer_id": state, "customer_state": state} for state in ("big", "small")]
     write_tables(tmp_path, raw_orders=orders, raw_customers=customers)
-    alerts = movements.late_delivery_alerts(spark, tmp_path).where("alert")
-    assert_same_rows(alerts.drop("z_score", "alert"), [("big", mondays[-1], 100, 40.0, 10.0)])
+    raw = Inputs(spark, tmp_path)
+    alerts = movements.late_weeks(raw.orders, raw.customers, date(2018, 2, 1)).where("alert")
+    expected = [("big", mondays[-1], True, 100, 0, 40.0, 10.0)]
+    assert_same_rows(alerts.drop("z_score", "alert"), expected)
 
 
 def test_each_cleaning_step_takes_out_its_own_dirt(spark, tmp_path):
