@@ -1,23 +1,21 @@
 """Strict reading of one delimited record.
 
-The format: commas between fields; optional double quotes around a field, with inner quotes
-doubled; an empty field and ``NULL`` mean null, quoted or not.
-
 Spark's CSV reader repairs stray quotes and accepts ``1e5``, ``NaN`` and partial times. A load has
 to refuse those and say where they are, so records are split and typed with these expressions.
 """
 
+import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordergauge import schemas
 
-NULL_TOKENS = ("", "NULL")
-
 # Quantifiers are possessive, which keeps matching linear and free of recursion on long texts.
 QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-FIELD = rf'(?>"{QUOTED_TEXT}"|[^",\r\n]*+)'
 
 # What a non-null field of each type has to look like before it is cast.
 _WHOLE_NUMBER = r"-?\d++"
@@ -27,6 +25,10 @@ _SPELLINGS = {
     schemas.DOUBLE: r"-?\d++(?:\.\d++)?",
     schemas.TIME: r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
 }
+_FULL_SPELLINGS = _SPELLINGS | {
+    schemas.DOUBLE: rf"(?:{_SPELLINGS[schemas.DOUBLE]}(?:[eE][-+]?\d++)?|-?Infinity|NaN)",
+    schemas.TIME: _SPELLINGS[schemas.TIME] + r"(?:\.\d{1,6})?",
+}
 
 # Spellings that are sure to fit. They leave out 29 February and numbers near the type's limit.
 _MONTH_AND_DAY = (
@@ -40,38 +42,74 @@ _SAFE_SPELLINGS = {
 }
 
 
-def surely_fits(record: Column, schema: T.StructType) -> Column:
+@dataclass(frozen=True)
+class FileFormat:
+    """How files are written. A field may always be in double quotes, with inner quotes doubled.
+
+    ``null_tokens`` mean null whether quoted or not. ``full_precision`` admits what an exact export
+    needs: fractions of a second, exponents, ``Infinity`` and ``NaN``.
+    """
+
+    delimiter: str = ","
+    header_lines: int = 1
+    null_tokens: Sequence[str] = ("", "NULL")
+    full_precision: bool = False
+
+    def __post_init__(self):
+        if not re.fullmatch(r'[^\w"\r\n.: -]', self.delimiter):
+            raise ValueError("the delimiter has to be one sign that no number or time contains")
+        if any(set(token) & {self.delimiter, *'"\r\n'} for token in self.null_tokens):
+            raise ValueError("a null token must not hold the delimiter, a quote or a line break")
+
+    @property
+    def separator(self) -> str:
+        """The delimiter as a regular expression."""
+        return re.escape(self.delimiter)
+
+    @property
+    def field(self) -> str:
+        """A regular expression for one soundly quoted field."""
+        return rf'(?>"{QUOTED_TEXT}"|[^"{self.separator}\r\n]*+)'
+
+
+CSV = FileFormat()
+
+
+def surely_fits(record: Column, schema: T.StructType, form: FileFormat = CSV) -> Column:
     """A single match that clears nearly every good record, and never a bad one."""
-    values = {kind: f"(?:{spelling}|NULL)?" for kind, spelling in _SAFE_SPELLINGS.items()}
-    patterns = {kind: f'(?:{value}|"{value}")' for kind, value in values.items()}
-    fields = ",".join(patterns.get(field.dataType, FIELD) for field in schema)
+    nulls = [re.escape(token) for token in form.null_tokens]
+    values = {kind: "|".join([spelling, *nulls]) for kind, spelling in _SAFE_SPELLINGS.items()}
+    patterns = {kind: f'(?:{value}|"(?:{value})")' for kind, value in values.items()}
+    fields = form.separator.join(patterns.get(field.dataType, form.field) for field in schema)
     return record.rlike(rf"\A{fields}\z")
 
 
-def split_sound_record(record: Column) -> Column:
+def split_sound_record(record: Column, form: FileFormat = CSV) -> Column:
     """The fields, without their outer quotes, of a record whose quoting is known to be sound."""
-    inner = rf'"?+((?<="){QUOTED_TEXT}|[^,]*+)"?+,'
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(inner), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    inner = rf'"?+((?<="){QUOTED_TEXT}|[^{form.separator}]*+)"?+{form.separator}'
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(form.delimiter)), F.lit(inner), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, form.separator))
 
 
-def split_fields(record: Column) -> Column:
+def split_fields(record: Column, form: FileFormat = CSV) -> Column:
     """The fields of any record, without their outer quotes; null if its quoting is broken."""
-    return F.when(record.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), split_sound_record(record))
+    is_sound = record.rlike(rf"\A{form.field}(?:{form.separator}{form.field})*+\z")
+    return F.when(is_sound, split_sound_record(record, form))
 
 
-def field_text(field: Column) -> Column:
+def field_text(field: Column, form: FileFormat = CSV) -> Column:
     """The text that a field stands for, or null for a null token."""
-    return F.when(~field.isin(*NULL_TOKENS), F.replace(field, F.lit('""'), F.lit('"')))
+    return F.when(~field.isin(*form.null_tokens), F.replace(field, F.lit('""'), F.lit('"')))
 
 
-def typed_value(text: Column, data_type: T.DataType) -> Column:
+def typed_value(text: Column, data_type: T.DataType, form: FileFormat = CSV) -> Column:
     """The text as a value of the type; null if it is misspelt, impossible or out of range."""
     if data_type == schemas.TEXT:
         return text
-    return F.when(text.rlike(rf"\A{_SPELLINGS[data_type]}\z"), text.try_cast(data_type))
+    spelling = (_FULL_SPELLINGS if form.full_precision else _SPELLINGS)[data_type]
+    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
 
 
-def misfits(text: Column, data_type: T.DataType) -> Column:
+def misfits(text: Column, data_type: T.DataType, form: FileFormat = CSV) -> Column:
     """True for a non-null text that is no value of the type."""
-    return text.isNotNull() & typed_value(text, data_type).isNull()
+    return text.isNotNull() & typed_value(text, data_type, form).isNull()

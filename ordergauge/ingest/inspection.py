@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergauge.functions.delimited import split_fields
+from ordergauge.operators.frames import union_all
 from ordergauge.operators.joins import skew_join
 from ordergauge.schemas import RAW_SCHEMAS
 from ordergauge.sources.landing import (
+    LandingZone,
     declared_columns,
     folder_name,
     in_folders,
+    is_continuation,
     is_header,
     landing_of,
     open_landing,
@@ -20,12 +23,19 @@ from ordergauge.sources.scratch import materialize
 NULL_LOOKALIKES = ("", "null", "none", "n/a", "nan", "\\n")
 
 
-def manifest(records: DataFrame) -> DataFrame:
-    """Each file's size as plain text with LF line ends, its data records and its arrival."""
-    return records.groupBy("file_path").agg(
+def list_files(spark: SparkSession, landing: str) -> DataFrame:
+    """Every file in a landing zone with its size and modification time. None is opened."""
+    return open_landing(spark, landing).listing().select("file_path", "size_bytes", "landed_at")
+
+
+def manifest(zone: LandingZone) -> DataFrame:
+    """Each file's size and arrival as listed, and its data records, for which it has to be read."""
+    data = zone.records().where(~is_header() & ~is_continuation()).select("file_path", "record_no")
+    by_file = union_all([zone.listing(), data]).groupBy("file_path")
+    return by_file.agg(
         folder_name().alias("folder"),
-        F.sum(F.octet_length("record_text") + 1).alias("size_bytes"),
-        F.count_if(~is_header()).alias("data_records"),
+        F.max("size_bytes").alias("size_bytes"),
+        F.count("record_no").alias("data_records"),
         F.max("landed_at").alias("last_modified"),
     )
 
@@ -107,12 +117,12 @@ def _with_declared_columns(records: DataFrame) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_landing(spark, landing_of(spark, data_dir)).records()
+    return open_landing(spark, landing_of(spark, data_dir)).records().where(~is_continuation())
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file in the landing zone, with its size, record count and arrival time."""
-    return manifest(_records(spark, data_dir))
+    return manifest(open_landing(spark, landing_of(spark, data_dir)))
 
 
 def landing_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

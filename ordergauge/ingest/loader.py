@@ -5,25 +5,37 @@ trace, and the next one does the same work again.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergauge.concurrency import side_by_side
+from ordergauge.functions.delimited import CSV, FileFormat
 from ordergauge.functions.rates import total
+from ordergauge.functions.times import time_literal
 from ordergauge.ingest import validation
 from ordergauge.operators.frames import union_all
-from ordergauge.operators.joins import having_key, lacking_key
-from ordergauge.quality.counts import row_counts
-from ordergauge.schemas import LOAD_HISTORY, QUARANTINE, RAW_SCHEMAS, raw_name
+from ordergauge.operators.joins import distinct_keys, lacking_key
+from ordergauge.quality.counts import column_profile, row_counts
+from ordergauge.schemas import (
+    LOAD_HISTORY,
+    QUARANTINE,
+    QUARANTINE_PIECES,
+    RAW_MONTHS,
+    RAW_SCHEMAS,
+    raw_name,
+)
 from ordergauge.sources.landing import (
     LandedFile,
+    LandingFolder,
     LandingZone,
     folder_name,
     in_folders,
+    is_continuation,
     open_landing,
 )
 from ordergauge.sources.scratch import Keep, workspace
@@ -33,11 +45,9 @@ log = logging.getLogger(__name__)
 
 HISTORY_TABLE = "load_history"
 QUARANTINE_TABLE = "quarantine"
+PIECES_TABLE = "quarantine_pieces"
 
-LOADED, PARTLY_LOADED, REFUSED = "LOADED", "PARTLY_LOADED", "REFUSED"
-
-# The history table reports every refused file. Only this many per load are also logged.
-_LOGGED_REFUSALS = 100
+LOADED, PARTLY_LOADED, REFUSED, UNASSIGNED = "LOADED", "PARTLY_LOADED", "REFUSED", "UNASSIGNED"
 
 
 class CountMismatchError(RuntimeError):
@@ -50,11 +60,21 @@ class LoadOptions:
 
     ``by_header`` binds fields by the names in each file's header instead of by position.
     ``quarantine`` sets bad records aside and loads the rest, instead of refusing their files.
+    ``file_names`` gives each table a pattern, for a landing folder that has no subfolders.
     """
 
     tables: Sequence[str] = tuple(RAW_SCHEMAS)
     by_header: bool = False
     quarantine: bool = False
+    form: FileFormat = CSV
+    file_names: Mapping[str, str] | None = None
+
+    def __post_init__(self):
+        if self.by_header and not self.form.header_lines:
+            raise ValueError("files without a header cannot be bound by it")
+
+    def zone(self, spark: SparkSession, landing: str) -> LandingZone:
+        return open_landing(spark, landing, self.form, self.file_names)
 
 
 STRICT_LOAD = LoadOptions()
@@ -68,7 +88,7 @@ def load_landing(
     A refused file is tried again by every later load, since its sender may have repaired it.
     """
     with publishing(spark, raw_dir) as draft:
-        load_pending(draft, open_landing(spark, landing), options)
+        load_pending(draft, options.zone(spark, landing), options)
     return Store(spark, raw_dir)
 
 
@@ -79,40 +99,48 @@ def load_file(
     raw_dir: str,
     by_header: bool = False,
     quarantine: bool = False,
+    form: FileFormat = CSV,
 ) -> Store:
     """Load one file from any place into a raw table, unless a file of its name is loaded there."""
-    options = LoadOptions([table], by_header, quarantine)
+    options = LoadOptions([table], by_header, quarantine, form)
     with publishing(spark, raw_dir) as draft:
-        load_pending(draft, LandedFile(spark, path, table), options)
+        load_pending(draft, LandedFile(spark, path, table, form), options)
     return Store(spark, raw_dir)
 
 
 def load_pending(
-    draft: Draft, zone: LandingZone, options: LoadOptions, only: DataFrame | None = None
+    draft: Draft, zone: LandingZone, options: LoadOptions, landed_by: datetime | None = None
 ) -> None:
-    """Load a zone's pending files into a draft; with ``only``, just those it lists."""
+    """Load a zone's pending files into a draft; with ``landed_by``, none that is newer."""
     declare_tables(draft, options.tables)
+    pending = partial(_pending, draft, landed_by)
     with workspace(draft.spark) as keep:
-        records = zone.records(partial(_pending, draft, options.tables, only), keep)
+        outcomes = []
+        if isinstance(zone, LandingFolder):
+            zone = zone.limited_to(zone.listing(keep))
+            outcomes.append(_unread_files(pending(zone.listing()), options.tables))
+        records = zone.records(lambda found: pending(found.where(in_folders(options.tables))), keep)
         checked = _check(records, options, keep)
-        verdicts = draft.append(HISTORY_TABLE, _history_rows(checked, options, draft.version + 1))
-        _write_rows(draft, checked, verdicts, options)
-    _warn_of_refusals(verdicts)
+        attempts = union_all([_read_files(checked, options), *outcomes]).withColumns(
+            {"load_no": F.lit(draft.version + 1), "attempted_at": F.current_timestamp()}
+        )
+        _write_rows(draft, checked, draft.append(HISTORY_TABLE, attempts), options)
 
 
 def declare_tables(draft: Draft, tables: Sequence[str]) -> None:
     """Create the raw tables, the load history and the quarantine, empty, where they are missing."""
     for table in tables:
-        draft.declare(raw_name(table), RAW_SCHEMAS[table])
+        draft.declare(raw_name(table), RAW_SCHEMAS[table], by_month=RAW_MONTHS.get(raw_name(table)))
     draft.declare(HISTORY_TABLE, LOAD_HISTORY)
     draft.declare(QUARANTINE_TABLE, QUARANTINE)
+    draft.declare(PIECES_TABLE, QUARANTINE_PIECES)
 
 
 def truncate_table(spark: SparkSession, raw_dir: str, table: str) -> Store:
     """Empty a raw table and forget its files, so that the next load takes them all again."""
     with publishing(spark, raw_dir) as draft:
         draft.truncate(raw_name(table))
-        for memory in (HISTORY_TABLE, QUARANTINE_TABLE):
+        for memory in (HISTORY_TABLE, QUARANTINE_TABLE, PIECES_TABLE):
             if memory in draft and draft.folders(memory):
                 draft.replace(memory, draft.read(memory).where(~in_folders([table])))
     return Store(spark, raw_dir)
@@ -146,25 +174,28 @@ def load_summary(raw: Store, tables: Sequence[str] = tuple(RAW_SCHEMAS)) -> Data
     )
 
 
-def _pending(
-    raw: Store, tables: Sequence[str], only: DataFrame | None, candidates: DataFrame
-) -> DataFrame:
-    pending = candidates.where(in_folders(tables))
-    if only is not None:
-        pending = having_key(pending, only, "file_path")
-    loaded = raw.read(HISTORY_TABLE).where(F.col("status") != REFUSED)
-    return lacking_key(pending, loaded, "file_path")
+def loaded_columns(raw: Store, tables: Sequence[str] = tuple(RAW_SCHEMAS)) -> DataFrame:
+    """Figures for every stored column, to hold against the same figures of its source."""
+    return column_profile({table: raw.read(raw_name(table)) for table in tables})
+
+
+def _pending(raw: Store, landed_by: datetime | None, candidates: DataFrame) -> DataFrame:
+    passed_over = raw.read(HISTORY_TABLE).where(F.col("status") != REFUSED).select("file_path")
+    if landed_by:
+        newer = candidates.where(F.col("landed_at") > time_literal(landed_by))
+        passed_over = passed_over.union(distinct_keys(newer, "file_path"))
+    return lacking_key(candidates, passed_over, "file_path")
 
 
 def _check(records: DataFrame, options: LoadOptions, keep: Keep) -> DataFrame:
     if options.by_header:
-        bound = validation.bind_by_header(records, options.tables, keep)
+        bound = validation.bind_by_header(records, options.tables, keep, options.form)
     else:
         bound = validation.bind_by_position(records, options.tables)
-    return validation.with_faults(bound, options.tables)
+    return validation.with_faults(bound, options.tables, options.form)
 
 
-def _history_rows(checked: DataFrame, options: LoadOptions, load_no: int) -> DataFrame:
+def _read_files(checked: DataFrame, options: LoadOptions) -> DataFrame:
     flawed = PARTLY_LOADED if options.quarantine else REFUSED
     status = F.when(F.col("bad_records") == 0, LOADED).otherwise(flawed)
     good_records = F.col("data_records") - F.col("bad_records")
@@ -173,38 +204,46 @@ def _history_rows(checked: DataFrame, options: LoadOptions, load_no: int) -> Dat
             "tbl": folder_name(),
             "status": status,
             "rows_loaded": F.when(status == REFUSED, 0).otherwise(good_records),
-            "load_no": F.lit(load_no),
-            "attempted_at": F.current_timestamp(),
         }
     )
 
 
+def _unread_files(listing: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Account for the files that give no record: empty ones, and those that have no table."""
+    empty = in_folders(tables) & (F.col("size_bytes") == 0)
+    counts = ("rows_loaded", "data_records", "bad_records")
+    return listing.where(empty | ~in_folders(RAW_SCHEMAS)).select(
+        "file_path",
+        F.when(empty, folder_name()).alias("tbl"),
+        F.when(empty, REFUSED).otherwise(UNASSIGNED).alias("status"),
+        F.when(empty, "empty").alias("reason"),
+        *[F.lit(0).cast("long").alias(count) for count in counts],
+    )
+
+
 def _write_rows(
     draft: Draft, checked: DataFrame, verdicts: DataFrame, options: LoadOptions
 ) -> None:
     sums = total("rows_loaded").alias("good"), total("bad_records").alias("bad")
+    refusals = F.count_if(F.col("status") == REFUSED).alias("refused")
     # At most one row per raw table is collected.
-    outcomes = verdicts.groupBy("tbl").agg(*sums).collect()
+    outcomes = verdicts.dropna(subset="tbl").groupBy("tbl").agg(*sums, refusals).collect()
+    if refused := sum(outcome.refused for outcome in outcomes):
+        log.warning("files refused: %d; see table %s in %s", refused, HISTORY_TABLE, draft.location)
     if options.quarantine:
         good, bad = validation.split_by_fault(checked)
-        writes = [(QUARANTINE_TABLE, bad.select(*QUARANTINE.names), sum(o.bad for o in outcomes))]
+        records = bad.where(~is_continuation()).select(*QUARANTINE.names)
+        writes = [(QUARANTINE_TABLE, records, sum(o.bad for o in outcomes))]
+        pieces = bad.where(is_continuation()).select(*QUARANTINE_PIECES.names)
+        writes.append((PIECES_TABLE, pieces, pieces.count()))
     else:
         good, writes = validation.records_of_clean_files(checked, verdicts), []
-    writes += [(raw_name(o.tbl), validation.typed_rows(good, o.tbl), o.good) for o in outcomes]
+    for outcome in outcomes:
+        rows = validation.typed_rows(good, outcome.tbl, form=options.form)
+        writes.append((raw_name(outcome.tbl), rows, outcome.good))
     side_by_side(draft.spark, [partial(_append_counted, draft, *write) for write in writes])
 
 
-def _warn_of_refusals(verdicts: DataFrame) -> None:
-    refused = verdicts.where(F.col("status") == REFUSED)
-    fault = F.concat_ws(" of ", "reason", "bad_column")
-    faults = refused.select("file_path", fault, "first_bad_record").orderBy("file_path")
-    first = faults.take(_LOGGED_REFUSALS + 1)
-    for details in first[:_LOGGED_REFUSALS]:
-        log.warning("refused %s: wrong %s in record %d", *details)
-    if len(first) > _LOGGED_REFUSALS:
-        log.warning("more files were refused; %s lists every one", HISTORY_TABLE)
-
-
 def _append_counted(draft: Draft, table: str, rows: DataFrame, expected: int) -> None:
     """Append, and make sure that every validated record has ended up in the written files."""
     written = draft.append(table, rows).count() if expected else 0

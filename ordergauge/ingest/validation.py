@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordergauge.functions.delimited import (
+    CSV,
+    FileFormat,
     field_text,
     misfits,
     split_fields,
@@ -20,7 +22,13 @@ from ordergauge.functions.delimited import (
 from ordergauge.functions.rates import total
 from ordergauge.operators.joins import lacking_key, skew_join
 from ordergauge.schemas import RAW_SCHEMAS, TEXT
-from ordergauge.sources.landing import declared_columns, in_folders, is_header, per_table
+from ordergauge.sources.landing import (
+    declared_columns,
+    in_folders,
+    is_continuation,
+    is_header,
+    per_table,
+)
 from ordergauge.sources.scratch import Keep
 
 
@@ -29,8 +37,10 @@ def bind_by_position(records: DataFrame, tables: Sequence[str]) -> DataFrame:
     return records.withColumns({"layout": declared_columns(tables), "as_declared": F.lit(True)})
 
 
-def bind_by_header(records: DataFrame, tables: Sequence[str], keep: Keep) -> DataFrame:
-    """Add the ``layout`` that each file's own header gives; it is null without a sound header.
+def bind_by_header(
+    records: DataFrame, tables: Sequence[str], keep: Keep, form: FileFormat = CSV
+) -> DataFrame:
+    """Add the ``layout`` that each file's first line gives; it is null if that is not sound.
 
     Names match whatever their case, and the first match wins. A column that the header lacks
     loads as null, and a field that the schema lacks is ignored.
@@ -40,9 +50,10 @@ def bind_by_header(records: DataFrame, tables: Sequence[str], keep: Keep) -> Dat
         is_first = F.array_position("names", name) == index + 1
         return F.when(is_first & F.array_contains("declared", name), name)
 
-    names = F.transform(split_fields(F.col("record_text")), lambda f: F.lower(field_text(f)))
+    fields = split_fields(F.col("record_text"), form)
+    names = F.transform(fields, lambda field: F.lower(field_text(field, form)))
     layouts = (
-        records.where(is_header())
+        records.where((F.col("record_no") == 1) & ~is_continuation())
         .withColumns({"names": names, "declared": declared_columns(tables)})
         .withColumn("layout", F.transform("names", bound))
         .select("file_path", "layout", (F.col("layout") == F.col("declared")).alias("as_declared"))
@@ -50,22 +61,22 @@ def bind_by_header(records: DataFrame, tables: Sequence[str], keep: Keep) -> Dat
     return skew_join(records, keep(layouts), "file_path", "left")
 
 
-def with_faults(bound: DataFrame, tables: Sequence[str]) -> DataFrame:
-    """Add ``reason`` and ``bad_column``, which are null for a good record or a header.
+def with_faults(bound: DataFrame, tables: Sequence[str], form: FileFormat = CSV) -> DataFrame:
+    """Add ``is_data``, and ``reason`` and ``bad_column``, which are null unless a record is bad.
 
-    The reason is ``shape`` for broken quoting or a wrong number of fields, and ``type`` for a field
-    that does not fit its column; ``bad_column`` then names the first such column.
+    The reason is ``shape`` for broken quoting, a wrong number of fields or a record in pieces, and
+    ``type`` for a field that does not fit its column; ``bad_column`` then names the first such.
     """
-    record = F.col("record_text")
-    fits = per_table({table: surely_fits(record, RAW_SCHEMAS[table]) for table in tables})
+    record = F.when(F.col("piece_no").isNull(), F.col("record_text"))
+    fits = per_table({table: surely_fits(record, RAW_SCHEMAS[table], form) for table in tables})
     # Only the few records that this one match does not clear are split and cast.
-    doubtful = ~is_header() & ~F.coalesce(F.col("as_declared") & fits, F.lit(False))
+    doubtful = ~is_header(form) & ~F.coalesce(F.col("as_declared") & fits, F.lit(False))
     well_shaped = F.array_size("fields") == F.array_size("layout")
     wrong_type = F.when(F.col("bad_column").isNotNull(), "type")
     return (
-        bound.withColumn("doubtful", doubtful)
-        .withColumn("fields", F.when(F.col("doubtful"), split_fields(record)))
-        .withColumn("bad_column", F.when(well_shaped, _first_misfit(tables)))
+        bound.withColumns({"is_data": ~is_header(form), "doubtful": doubtful})
+        .withColumn("fields", F.when(F.col("doubtful"), split_fields(record, form)))
+        .withColumn("bad_column", F.when(well_shaped, _first_misfit(tables, form)))
         .withColumn("reason", F.when(well_shaped, wrong_type).when(F.col("doubtful"), "shape"))
         .drop("doubtful", "fields")
     )
@@ -76,7 +87,8 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
     bad = F.col("reason").isNotNull()
     # Counting by kind of fault first leaves only plain numbers to combine on the map side.
     faults = checked.groupBy("file_path", "reason", "bad_column").agg(
-        F.count_if(~is_header()).alias("records"), F.min("record_no").alias("first_bad_record")
+        F.count_if(F.col("is_data") & ~is_continuation()).alias("records"),
+        F.min("record_no").alias("first_bad_record"),
     )
     first = F.min(F.when(bad, F.struct("first_bad_record", "reason", "bad_column")))
     return (
@@ -93,32 +105,32 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
 def records_of_clean_files(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The data records of the files in which no record is bad."""
     flawed = verdicts.where(F.col("bad_records") > 0)
-    return lacking_key(checked.where(~is_header()), flawed, "file_path")
+    return lacking_key(checked.where("is_data"), flawed, "file_path")
 
 
 def split_by_fault(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The good data records and the bad ones."""
     # A filter cannot be pushed below a generator. Without one in between, the optimizer would
     # copy the whole check into the filter several times over.
-    data = checked.where(~is_header()).withColumn("reason", F.explode(F.array("reason")))
+    data = checked.where("is_data").withColumn("reason", F.explode(F.array("reason")))
     return data.where(F.col("reason").isNull()), data.where(F.col("reason").isNotNull())
 
 
-def typed_rows(good: DataFrame, table: str, *also: str) -> DataFrame:
+def typed_rows(good: DataFrame, table: str, *also: str, form: FileFormat = CSV) -> DataFrame:
     """The rows of one table, from records that are known to be good, plus the columns ``also``."""
     schema = RAW_SCHEMAS[table]
     split = good.where(in_folders([table])).withColumn(
-        "fields", split_sound_record(F.col("record_text"))
+        "fields", split_sound_record(F.col("record_text"), form)
     )
     named_fields = [
         f"get(fields, if(as_declared, {index}, int(array_position(layout, '{name}')) - 1)) {name}"
         for index, name in enumerate(schema.names)
     ]
-    values = [field_text(F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema]
+    values = [field_text(F.col(f.name), form).cast(f.dataType).alias(f.name) for f in schema]
     return split.selectExpr(*named_fields, *also).select(*values, *also)
 
 
-def _first_misfit(tables: Sequence[str]) -> Column:
+def _first_misfit(tables: Sequence[str], form: FileFormat) -> Column:
     typed_columns = defaultdict(list)
     for table in tables:
         for declared in RAW_SCHEMAS[table]:
@@ -126,8 +138,11 @@ def _first_misfit(tables: Sequence[str]) -> Column:
                 typed_columns[declared.dataType].append(declared.name)
 
     def is_misfit(field: Column, name: Column) -> Column:
-        text = field_text(field)
-        checks = [F.when(name.isin(own), misfits(text, of)) for of, own in typed_columns.items()]
+        text = field_text(field, form)
+        checks = [
+            F.when(name.isin(names), misfits(text, data_type, form))
+            for data_type, names in typed_columns.items()
+        ]
         return F.coalesce(*checks, F.lit(False))
 
     position = F.array_position(F.zip_with("fields", "layout", is_misfit), True)

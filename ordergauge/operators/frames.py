@@ -1,6 +1,7 @@
 """Small helpers for putting frames together."""
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,12 @@ def single_row(spark: SparkSession, **columns: Column) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*named(columns))
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
+    """A frame of a bounded list of texts and numbers, made without starting a Python worker."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), T.ArrayType(T.StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A frame that the optimizer knows to be empty."""
     nulls = {field.name: F.lit(None).cast(field.dataType) for field in schema}

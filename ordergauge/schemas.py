@@ -83,8 +83,11 @@ ORDER_CHANGES = T.StructType(
 LATE_ORDER_ITEMS = T.StructType(ORDER_ITEMS.fields + _fields(loaded_at=TIME))
 LATE_ORDER_REVIEWS = T.StructType(ORDER_REVIEWS.fields + _fields(loaded_at=TIME))
 LANDING_RECORDS = _schema(file_path=TEXT, record_no=LONG, landed_at=TIME, record_text=TEXT)
+# A record too large for one value comes line by line, numbered in piece_no; otherwise that is null.
+FRAMED_RECORDS = T.StructType(LANDING_RECORDS.fields + _fields(piece_no=LONG))
 
-# What a load keeps beside the raw tables: one row per attempt at a file, and one per bad record.
+# What a load keeps beside the raw tables: one row per attempt at a file, one per bad record, and
+# one per later piece of an oversized bad record.
 LOAD_HISTORY = _schema(
     file_path=TEXT,
     tbl=TEXT,
@@ -99,6 +102,7 @@ LOAD_HISTORY = _schema(
     attempted_at=T.TimestampType(),
 )
 QUARANTINE = _schema(file_path=TEXT, record_no=LONG, reason=TEXT, bad_column=TEXT, record_text=TEXT)
+QUARANTINE_PIECES = _schema(file_path=TEXT, record_no=LONG, piece_no=LONG, record_text=TEXT)
 
 
 def raw_name(table: str) -> str:
@@ -108,6 +112,9 @@ def raw_name(table: str) -> str:
 
 ORDERS_TABLE = raw_name("orders")
 
+# Changes are merged into the orders, so these are stored by the month of this column.
+RAW_MONTHS = {ORDERS_TABLE: "order_purchase_timestamp"}
+
 # Every input, by the name it has in a data folder.
 INPUT_SCHEMAS = {
     **{raw_name(table): schema for table, schema in RAW_SCHEMAS.items()},

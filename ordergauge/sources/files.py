@@ -49,6 +49,22 @@ class FileSystem:
         listing = self._fs.listStatus(self._path(folder))
         return sorted(listing[index].getPath().getName() for index in range(len(listing)))
 
+    def visible_files(self, path: str) -> Iterator[dict]:
+        """The ``path``, ``length`` and ``modified`` millisecond of each file at or below a path.
+
+        Unlike Spark's own listing this has the empty files too. It skips the same hidden ones.
+        """
+        entries = self._fs.listStatusIterator(self._path(path))
+        while entries.hasNext():
+            entry = entries.next()
+            found = entry.getPath().toString()
+            if last_name(found).startswith(("_", ".")) or found.endswith("._COPYING_"):
+                continue
+            if entry.isDirectory():
+                yield from self.visible_files(found)
+            else:
+                yield dict(path=found, length=entry.getLen(), modified=entry.getModificationTime())
+
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The greatest name in a folder among those that a glob pattern matches."""
         matches = self._fs.globStatus(self._path(join(literal_glob(folder), pattern)))

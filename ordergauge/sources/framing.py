@@ -10,24 +10,23 @@ one, so a huge file still uses the whole cluster.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ordergauge.functions.delimited import FIELD, QUOTED_TEXT
+from ordergauge.functions.delimited import CSV, QUOTED_TEXT, FileFormat
 from ordergauge.operators.frames import union_all
 from ordergauge.operators.joins import skew_join
-from ordergauge.schemas import LANDING_RECORDS
+from ordergauge.schemas import FRAMED_RECORDS
 from ordergauge.sources.scratch import Keep
 
-# A quote that is still open after this many bytes is taken to be one that was never closed.
+# A record over this size, as an unclosed quote makes it, is not gathered into one value.
 RUNAWAY_BYTES = 64 * 1024 * 1024
 
-_OPENS_QUOTE = rf'(?:{FIELD},)*+"{QUOTED_TEXT}'
 _BLOCK = ["file_path", "block"]
 _RECORD = ["file_path", "record_no"]
 
 
-def frame_whole_files(texts: DataFrame) -> DataFrame:
+def frame_whole_files(texts: DataFrame, form: FileFormat = CSV) -> DataFrame:
     """Turn small files into numbered records. ``texts`` has file_path, landed_at and value."""
     # A record runs through its sound fields, then through an open quote, then to a line's end.
-    record = rf'\n((?:{FIELD},)*+(?:"{QUOTED_TEXT})?+[^\n]*+)'
+    record = rf'\n({_sound_fields(form)}(?:"{QUOTED_TEXT})?+[^\n]*+)'
     # The last line break moves to the front, in the place of any byte order mark.
     text = F.regexp_replace(_without_last(F.col("value"), "\n"), r"\A\uFEFF?", "\n")
     records = F.when(F.col("value") != "", F.regexp_extract_all(text, F.lit(record), 1))
@@ -39,15 +38,16 @@ def frame_whole_files(texts: DataFrame) -> DataFrame:
     )
 
 
-def frame_records(lines: DataFrame, keep: Keep, runaway_bytes: int = RUNAWAY_BYTES) -> DataFrame:
+def frame_records(lines: DataFrame, keep: Keep, form: FileFormat = CSV) -> DataFrame:
     """Turn lines into numbered records.
 
     ``lines`` has file_path, landed_at, line, block (rising within a file) and position (rising
     by one within a block). Files without a multi-line record are numbered without a shuffle.
     """
-    line = F.col("line")
-    opens = line.contains('"') & line.rlike(rf"\A{_OPENS_QUOTE}\z")
-    stays = ~line.contains('"') | line.rlike(rf'\A{QUOTED_TEXT}(?:",{_OPENS_QUOTE})?\z')
+    line, open_quote = F.col("line"), f'{_sound_fields(form)}"{QUOTED_TEXT}'
+    reopened = f'"{form.separator}{open_quote}'
+    opens = line.contains('"') & line.rlike(rf"\A{open_quote}\z")
+    stays = ~line.contains('"') | line.rlike(rf"\A{QUOTED_TEXT}(?:{reopened})?\z")
     lines = keep(lines.withColumns({"opens": opens, "stays": stays}))
     blocks = keep(
         lines.groupBy(*_BLOCK)
@@ -63,19 +63,24 @@ def frame_records(lines: DataFrame, keep: Keep, runaway_bytes: int = RUNAWAY_BYT
         )
     )
     plain = skew_join(lines, blocks.where(~F.col("multi_line")), _BLOCK)
-    records = [plain.withColumn("record_no", F.col("position") + F.col("shift"))]
+    line_no = F.col("position") + F.col("shift")
+    records = [plain.withColumns({"record_no": line_no, "piece_no": F.lit(None).cast("long")})]
     if not blocks.where("multi_line").isEmpty():
-        tangled = skew_join(lines, blocks.where("multi_line"), _BLOCK, "left_semi")
-        numbered = keep(_number_lines(tangled, keep))
-        glued = keep(_glue(numbered.where(~F.col("whole")), runaway_bytes))
+        tangled = skew_join(lines, blocks.where("multi_line"), _BLOCK)
+        numbered = keep(_number_lines(tangled.withColumn("position", line_no), keep))
+        glued = keep(_glue(numbered.where(~F.col("whole"))))
         records += [numbered.where("whole"), glued]
     return (
         union_all(records)
         .withColumn("record_text", _without_last(line, "\r"))
-        .select(*LANDING_RECORDS.names)
+        .select(*FRAMED_RECORDS.names)
     )
 
 
+def _sound_fields(form: FileFormat) -> str:
+    return f"(?:{form.field}{form.separator})*+"
+
+
 def _without_last(text: Column, character: str) -> Column:
     return F.when(text.endswith(character), F.left(text, F.length(text) - 1)).otherwise(text)
 
@@ -134,22 +139,25 @@ def _ends_inside(window: WindowSpec, entry: Column) -> Column:
     return (F.coalesce(settled.over(window), entry.cast("long")) + flips).bitwiseAND(1) == 1
 
 
-def _glue(parts: DataFrame, runaway_bytes: int) -> DataFrame:
+def _glue(parts: DataFrame) -> DataFrame:
     """Join the lines of each multi-line record.
 
-    An unclosed quote would swallow the rest of its file. Its lines are passed on one by one
-    instead, under one record number; the first of them then fails validation.
+    An unclosed quote swallows the rest of its file. If that is too much for one value, its lines
+    are passed on as the numbered pieces of one record, which no load accepts.
     """
-    sizes = parts.groupBy(*_RECORD).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
+    sizes = parts.groupBy(*_RECORD).agg(
+        F.sum(F.octet_length("line") + 1).alias("bytes"), F.min("position").alias("first")
+    )
     sized = skew_join(parts, sizes, _RECORD)
-    runaway = F.col("bytes") > runaway_bytes
+    runaway = F.col("bytes") > RUNAWAY_BYTES
     in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))
     joined = (
         sized.where(~runaway)
         .groupBy(*_RECORD, "landed_at")
         .agg(F.array_join(in_order["line"], "\n").alias("line"))
     )
-    return joined.unionByName(sized.where(runaway).select(*joined.columns))
+    piece_no = (F.col("position") - F.col("first") + 1).alias("piece_no")
+    return union_all([joined, sized.where(runaway).select(*joined.columns, piece_no)])
 
 
 def _over_blocks() -> WindowSpec:

@@ -1,33 +1,44 @@
-"""The landing zone: delimited files in one subfolder per table.
+"""The landing zone: delimited files in one subfolder per table, or side by side in one folder.
 
 It comes in two forms, which every job accepts alike: a folder of the files themselves, or an
-archive of them as a Parquet table with one row per record. Both yield ``LANDING_RECORDS`` rows,
-in which record 1 is the header and ``file_path`` is relative to the zone.
+archive of them as a Parquet table with one row per record. Both yield ``FRAMED_RECORDS`` rows,
+in which the header comes first and ``file_path`` starts with the name of the file's table.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+import copy
+import fnmatch
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
+from itertools import islice
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ordergauge.operators.frames import empty_frame, union_all
-from ordergauge.schemas import LANDING_RECORDS, RAW_SCHEMAS
+from ordergauge.functions.delimited import CSV, FileFormat
+from ordergauge.operators.frames import empty_frame, literal_rows, union_all
+from ordergauge.schemas import FRAMED_RECORDS, LANDING_RECORDS, RAW_SCHEMAS
 from ordergauge.sources import files
 from ordergauge.sources.feeds import read_feed, stream_options
 from ordergauge.sources.framing import frame_records, frame_whole_files
 from ordergauge.sources.scratch import Keep, materialize
 from ordergauge.sources.tables import table_path
 
-# Narrows any frame that has a file_path column down to the files wanted.
+# Narrows any frame that has the columns file_path and landed_at down to the files wanted.
 FileChoice = Callable[[DataFrame], DataFrame]
 
 # A plain file up to this size is split into records by one task, a larger one by many.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
-_LISTING_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,csv.gz}"}
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# Files are listed and handed to Spark in pages of this many, however many there are.
+FILES_PER_PAGE = 10_000
+
+# In a flat folder, a file belongs by default to the table whose name it contains.
+TABLE_IN_NAME = {table: f"*{table}*" for table in RAW_SCHEMAS}
+
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_LISTED = "path string, length long, modified long"
+_STREAMED = "path string, modificationTime timestamp, length long, content binary"
 
 
 def folder_name() -> Column:
@@ -50,17 +61,14 @@ def declared_columns(tables: Iterable[str]) -> Column:
     return per_table({table: F.lit(RAW_SCHEMAS[table].names) for table in tables})
 
 
-def is_header() -> Column:
-    """The record is the first of its file."""
-    return F.col("record_no") == 1
+def is_header(form: FileFormat = CSV) -> Column:
+    """The record is one of those that its file starts with."""
+    return F.col("record_no").between(1, form.header_lines)
 
 
-def _full_path() -> Column:
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-
-
-def _path_below(folder: str) -> Column:
-    return F.substr(_full_path(), F.lit(len(folder.rstrip("/")) + 2))
+def is_continuation() -> Column:
+    """The row is a later piece of an oversized record, and so no record of its own."""
+    return F.coalesce(F.col("piece_no") > 1, F.lit(False))
 
 
 def _every_file(frame: DataFrame) -> DataFrame:
@@ -68,93 +76,170 @@ def _every_file(frame: DataFrame) -> DataFrame:
 
 
 class LandingFolder:
-    """``*.csv`` and ``*.csv.gz`` files in UTF-8, with LF or CRLF line ends.
+    """Text files in UTF-8 with LF or CRLF line ends, plain or compressed, under any name.
 
-    A file has to appear whole, for instance by being renamed into place. Its ``landed_at`` is its
-    modification time in UTC.
+    Only names that start with a dot or an underscore are passed over. A file has to appear whole,
+    for instance by being renamed into place. Its ``landed_at`` is its modification time in UTC.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    times_in_utc = True
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        form: FileFormat = CSV,
+    ):
         self._spark = spark
-        self._root = files.FileSystem(spark, folder).absolute(str(folder))
-        self._glob = files.literal_glob(self._root)
+        self._files = files.FileSystem(spark, folder)
+        self._root = self._files.absolute(str(folder))
         self._whole_file_bytes = whole_file_bytes
+        self._form = form
+        self._listing: DataFrame | None = None
+
+    def listing(self, keep: Keep = materialize) -> DataFrame:
+        """``file_path``, ``size_bytes`` and ``landed_at`` of every file, without opening any."""
+        if self._listing is not None:
+            return self._listing
+
+        def described(page: list[dict]) -> DataFrame:
+            listed = literal_rows(self._spark, page, _LISTED)
+            return self._described(listed, F.col("path"), F.col("modified"))
+
+        return _in_pages(self._files.visible_files(self._root), described, keep)
 
     def records(self, choose: FileChoice = _every_file, keep: Keep = materialize) -> DataFrame:
         """The records of the chosen files; the others are never opened."""
-        is_small = F.col("path").endswith(".csv") & (F.col("length") <= self._whole_file_bytes)
-        listing = self._spark.read.load(self._glob, "binaryFile", **_LISTING_OPTIONS).select(
-            self._relative_path(), _full_path().alias("full_path"), is_small.alias("small")
+        is_large = F.col("size_bytes") > self._whole_file_bytes
+        chosen = choose(self.listing(keep)).select(
+            "full_path", (is_large | F.col("full_path").rlike(_COMPRESSED)).alias("by_line")
         )
-        small, large, framed = [], [], []
-        # Only names are collected. Spark keeps the same list itself in order to plan the scan.
-        for file in choose(listing).collect():
-            (small if file.small else large).append(files.literal_glob(file.full_path))
+        return _in_pages(chosen.toLocalIterator(), lambda page: self._framed(page, keep), keep)
+
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """A stream of the listing of new files."""
+        options, glob = stream_options(files_per_batch), files.literal_glob(self._root)
+        found = self._spark.readStream.load(glob, "binaryFile", _STREAMED, **options)
+        return self._described(found, _opened_path(), F.unix_millis("modificationTime"))
+
+    def limited_to(self, arrived: DataFrame) -> "LandingFolder":
+        """This zone with only the files of a listing, such as a micro-batch of its ``arrivals``."""
+        limited = copy.copy(self)
+        limited._listing = arrived
+        return limited
+
+    def _described(self, listed: DataFrame, path: Column, modified: Column) -> DataFrame:
+        size = F.col("length").alias("size_bytes")
+        return listed.select(*self._origin(path, modified), size, path.alias("full_path"))
+
+    def _framed(self, page: list[Row], keep: Keep) -> DataFrame:
+        origin = self._origin(_opened_path(), F.unix_millis("_metadata.file_modification_time"))
+        small, large, framed = [], [], [empty_frame(self._spark, FRAMED_RECORDS)]
+        for file in page:
+            (large if file.by_line else small).append(files.literal_glob(file.full_path))
         if small:
             texts = self._spark.read.text(small, wholetext=True)
-            framed.append(frame_whole_files(texts.select(*self._origin(), "value")))
+            framed.append(frame_whole_files(texts.select(*origin, "value"), self._form))
         if large:
             lines = self._spark.read.text(large, lineSep="\n").select(
-                *self._origin(),
+                *origin,
                 F.col("_metadata.file_block_start").alias("block"),
                 F.monotonically_increasing_id().alias("position"),
                 F.col("value").alias("line"),
             )
-            framed.append(frame_records(lines, keep))
-        return union_all(framed) if framed else empty_frame(self._spark, LANDING_RECORDS)
+            framed.append(frame_records(lines, keep, form=self._form))
+        return union_all(framed)
 
-    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the paths of new files."""
-        options = {**_LISTING_OPTIONS, **stream_options(files_per_batch)}
-        listing = self._spark.readStream.load(self._glob, "binaryFile", _LISTING_SCHEMA, **options)
-        return listing.select(self._relative_path())
+    def _origin(self, path: Column, modified: Column) -> tuple[Column, Column]:
+        since_epoch = F.make_dt_interval(secs=modified / 1000)
+        landed_at = F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
+        return self._file_path(path).alias("file_path"), landed_at.alias("landed_at")
+
+    def _file_path(self, path: Column) -> Column:
+        return _below(path, self._root)
 
-    def _origin(self) -> tuple[Column, Column]:
-        modified = F.make_dt_interval(secs=F.unix_millis("_metadata.file_modification_time") / 1000)
-        landed_at = F.lit("1970-01-01").cast("timestamp_ntz") + modified
-        return self._relative_path(), landed_at.alias("landed_at")
 
-    def _relative_path(self) -> Column:
-        return _path_below(self._root).alias("file_path")
+class FlatFolder(LandingFolder):
+    """Files side by side, each landed for the one table whose pattern its name matches.
+
+    Patterns use ``*`` and ``?`` and ignore case. A name that matches none or several has no table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, patterns: Mapping[str, str], form: FileFormat = CSV
+    ):
+        super().__init__(spark, folder, form=form)
+        self._patterns = patterns
+
+    def _file_path(self, path: Column) -> Column:
+        name = _below(path, self._root)
+        matches = [
+            F.when(name.rlike(rf"(?iu)\A{fnmatch.translate(pattern)}"), table)
+            for table, pattern in self._patterns.items()
+        ]
+        tables = F.array_compact(F.array(*matches))
+        return F.concat_ws("/", F.when(F.size(tables) == 1, tables[0]), name)
 
 
 class LandedFile(LandingFolder):
     """A file, or a folder of files, that lies anywhere and is taken as landed for one table."""
 
-    def __init__(self, spark: SparkSession, path: str, table: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, path: str, table: str, form: FileFormat = CSV):
+        super().__init__(spark, path, form=form)
         self._table = table
 
-    def _relative_path(self) -> Column:
-        parent = self._root.rpartition("/")[0]
-        return F.concat(F.lit(f"{self._table}/"), _path_below(parent)).alias("file_path")
+    def _file_path(self, path: Column) -> Column:
+        return F.concat(F.lit(f"{self._table}/"), _below(path, self._root.rpartition("/")[0]))
 
 
 class LandingArchive:
     """Landed files kept as a Parquet table of records. A file's records are added together."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    times_in_utc = False
+
+    def __init__(self, spark: SparkSession, path: str, rows: DataFrame | None = None):
         self._spark = spark
         self._path = path
+        self._rows = rows
+
+    def listing(self, keep: Keep = materialize) -> DataFrame:
+        """``file_path``, ``landed_at`` and the ``size_bytes`` of every file with LF line ends."""
+        size = F.sum(F.octet_length("record_text") + 1).alias("size_bytes")
+        return self.records().groupBy("file_path").agg(F.max("landed_at").alias("landed_at"), size)
 
     def records(self, choose: FileChoice = _every_file, keep: Keep = materialize) -> DataFrame:
         """The records of the chosen files. They are stored as such, so ``keep`` is not needed."""
-        return choose(files.read_parquet(self._spark, LANDING_RECORDS, self._path))
+        rows = self._rows
+        if rows is None:
+            rows = files.read_parquet(self._spark, LANDING_RECORDS, self._path)
+        return choose(rows).withColumn("piece_no", F.lit(None).cast("long"))
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the paths of new files, each once per record."""
-        feed = read_feed(self._spark, self._path, LANDING_RECORDS, files_per_batch)
-        return feed.select("file_path")
+        """A stream of the records of new files."""
+        return read_feed(self._spark, self._path, LANDING_RECORDS, files_per_batch)
+
+    def limited_to(self, arrived: DataFrame) -> "LandingArchive":
+        """This zone with only the records of a micro-batch of its ``arrivals``."""
+        return LandingArchive(self._spark, self._path, arrived)
 
 
 LandingZone = LandingFolder | LandingArchive
 
 
-def open_landing(spark: SparkSession, landing: str) -> LandingZone:
-    """An archive if the path ends in ``.parquet``, or else a folder of delimited files."""
+def open_landing(
+    spark: SparkSession,
+    landing: str,
+    form: FileFormat = CSV,
+    file_names: Mapping[str, str] | None = None,
+) -> LandingZone:
+    """An archive if the path ends in ``.parquet``, or else a folder, flat if names are given."""
     landing = str(landing).rstrip("/")
-    zone = LandingArchive if landing.endswith(".parquet") else LandingFolder
-    return zone(spark, landing)
+    if landing.endswith(".parquet"):
+        return LandingArchive(spark, landing)
+    if file_names:
+        return FlatFolder(spark, landing, file_names, form)
+    return LandingFolder(spark, landing, form=form)
 
 
 def landing_of(spark: SparkSession, data_dir: str) -> str:
@@ -163,3 +248,19 @@ def landing_of(spark: SparkSession, data_dir: str) -> str:
     if files.FileSystem(spark, folder).exists(folder):
         return folder
     return table_path(data_dir, "landing_records")
+
+
+def _in_pages(values: Iterator, to_frame: Callable[[list], DataFrame], keep: Keep) -> DataFrame:
+    """Every full page is written down, so that neither Python nor a plan holds more than one."""
+    written = []
+    while len(page := list(islice(values, FILES_PER_PAGE))) == FILES_PER_PAGE:
+        written.append(keep(to_frame(page)))
+    return union_all([*written, to_frame(page)])
+
+
+def _opened_path() -> Column:
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
+def _below(path: Column, folder: str) -> Column:
+    return F.substr(path, F.lit(len(folder.rstrip("/")) + 2))

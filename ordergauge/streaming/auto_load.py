@@ -9,7 +9,7 @@ from ordergauge.ingest.loader import (
     load_history,
     load_pending,
 )
-from ordergauge.sources.landing import in_folders, landing_of, open_landing
+from ordergauge.sources.landing import in_folders, landing_of
 from ordergauge.sources.scratch import new_folder
 from ordergauge.sources.store import Store, publishing
 from ordergauge.streaming.runner import Batch, drain
@@ -27,12 +27,12 @@ def watch_landing(
     The load history is shared with ``load_landing``, so the two never load a file twice between
     them. Unlike that job, this one looks at a refused file only once.
     """
-    zone = open_landing(spark, landing)
+    zone = options.zone(spark, landing)
     with publishing(spark, raw_dir) as draft:
         declare_tables(draft, options.tables)
 
     def load(batch: Batch) -> None:
-        load_pending(batch.draft, zone, options, only=batch.keep(batch.rows.distinct()))
+        load_pending(batch.draft, zone.limited_to(batch.rows), options)
 
     arrivals = zone.arrivals(files_per_batch).where(in_folders(options.tables))
     return drain(arrivals, raw_dir, f"landing-{'-'.join(sorted(options.tables))}", load)

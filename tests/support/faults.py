@@ -1,7 +1,8 @@
 """Make jobs stop at the moments that matter."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -27,3 +28,18 @@ def stopped_at_publication(*, after: bool = False, skip: int = 0) -> Iterator[No
 
     with mock.patch.object(Draft, "publish", stop), pytest.raises(Exception, match=MESSAGE):
         yield
+
+
+@contextmanager
+def unreadable(paths: Iterable) -> Iterator[None]:
+    """Spoil the Parquet files at or below some paths, so that a job fails if it opens one."""
+    found = [f for path in map(Path, paths) for f in (path, *path.rglob("*.parquet"))]
+    contents = {file: file.read_bytes() for file in found if file.is_file()}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)

@@ -23,7 +23,7 @@ def evaluate(spark, expression, schema, rows):
 
 
 def parse(spark, records):
-    texts = F.transform(split_fields(F.col("record")), field_text)
+    texts = F.transform(split_fields(F.col("record")), lambda field: field_text(field))
     return evaluate(spark, texts, "record string", [(record,) for record in records])
 
 
@@ -47,6 +47,18 @@ def test_money_keeps_cents_beside_large_amounts(spark):
     assert amounts.coalesce(1).agg(money_total(money("price"))).first()[0] == 0.01
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_huge_amount_is_summed_or_raises_but_is_never_dropped(spark, settings, ansi):
+    def summed(*prices):
+        amounts = spark.createDataFrame([(price,) for price in prices], "price double")
+        return amounts.agg(money_total(money("price"))).first()[0]
+
+    settings({"spark.sql.ansi.enabled": ansi})
+    assert summed(1e18, 5.0) == 1e18 + 5
+    with pytest.raises(Exception, match="is no amount of money"):
+        summed(1e30, 5.0)
+
+
 def test_times_ignore_the_hour_that_the_session_zone_skips(spark):
     rows = [(at("2017-10-15 00:30"), at("2017-10-15 03:00:00.5"))]
     result = F.struct(seconds_between("a", "b"), midnight("a"), month_of("a"))

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from ordergauge.ingest.inspection import list_files, manifest
 from ordergauge.sources.framing import frame_records
 from ordergauge.sources.landing import WHOLE_FILE_BYTES, LandingFolder
 from ordergauge.sources.scratch import materialize
@@ -77,15 +78,38 @@ def test_line_ends_compression_and_odd_names(spark, tmp_path, whole_bytes):
 
     found = LandingFolder(spark, landing, whole_bytes).records()
     expected = numbered(odd_name, ["h", '"a\r\nb"', "last"]) + numbered("t/packed.csv.gz", "hz")
-    assert_same_rows(found.select(*COLUMNS), expected)
+    assert_same_rows(found.select(*COLUMNS), expected + numbered("t/notes.txt", "x"))
     assert found.agg({"landed_at": "min"}).first()[0] == at("1970-01-02 00:00:00.5")
 
 
-def test_an_unclosed_quote_does_not_gather_the_rest_of_the_file(spark):
+def test_an_unclosed_quote_does_not_gather_the_rest_of_the_file(spark, monkeypatch):
+    monkeypatch.setattr("ordergauge.sources.framing.RUNAWAY_BYTES", 100)
     texts = ["h", '"never closed', *(f"row {number}" for number in range(50))]
     lines = spark.createDataFrame(
         [("f", at("2018-10-01"), text, n // 10, n) for n, text in enumerate(texts)],
         "file_path string, landed_at timestamp_ntz, line string, block long, position long",
     )
-    framed = frame_records(lines, materialize, runaway_bytes=100)
-    assert_same_rows(framed.select("record_text"), [(text,) for text in texts])
+    framed = frame_records(lines, materialize).select("record_no", "piece_no", "record_text")
+    assert_same_rows(framed, [(1, None, "h"), *((2, n, texts[n]) for n in range(1, len(texts)))])
+
+
+def test_the_listing_has_true_sizes_and_empty_files_and_opens_none(spark, tmp_path):
+    texts = {"t/a.csv": "h\r\nx,y\r\n1,2\r\n", "t/empty.csv": "", "loose": "h", "t/_hidden": "x"}
+    land(tmp_path, texts)
+    assert_same_rows(
+        manifest(LandingFolder(spark, tmp_path)).drop("last_modified"),
+        [("t/a.csv", "t", 13, 2), ("t/empty.csv", "t", 0, 0), ("loose", "loose", 1, 0)],
+    )
+    land(tmp_path, {"t/unreadable.csv.gz": "not gzip"})
+    assert sorted(row.size_bytes for row in list_files(spark, tmp_path).collect()) == [0, 1, 8, 13]
+
+
+@pytest.mark.parametrize("count", [0, 6, 7])
+def test_files_are_worked_off_in_pages(spark, tmp_path, monkeypatch, count):
+    monkeypatch.setattr("ordergauge.sources.landing.FILES_PER_PAGE", 3)
+    pages, framed = [], LandingFolder._framed
+    monkeypatch.setattr(LandingFolder, "_framed", lambda *a: pages.append(len(a[1])) or framed(*a))
+    land(tmp_path, {f"t/{number}.csv": "h" for number in range(count)})
+    expected = [(f"t/{number}.csv", 1, "h") for number in range(count)]
+    assert_same_rows(records(spark, tmp_path, WHOLE_FILE_BYTES), expected)
+    assert max(pages) <= 3

@@ -2,23 +2,27 @@
 
 import pytest
 
+from ordergauge.functions.delimited import FileFormat
 from ordergauge.ingest import validation
 from ordergauge.ingest.loader import (
+    PIECES_TABLE,
     QUARANTINE_TABLE,
     CountMismatchError,
     LoadOptions,
     load_file,
     load_history,
     load_landing,
+    load_pending,
     load_summary,
     refused_files,
     truncate_table,
 )
-from ordergauge.sources.store import Store
+from ordergauge.sources.landing import TABLE_IN_NAME, WHOLE_FILE_BYTES, LandingFolder
+from ordergauge.sources.store import Store, publishing
 from ordergauge.streaming.auto_load import watch_landing
 from tests.support.compare import assert_as_defined, assert_same_rows
-from tests.support.faults import stopped_at_publication
-from tests.support.tables import archived_files, land
+from tests.support.faults import stopped_at_publication, unreadable
+from tests.support.tables import add_to_feed, archived_files, at, land
 
 PRODUCTS = LoadOptions(["products"])
 GOOD = "header\np1,toys,1,2,3,4\np1,toys,1,2,3,4\n"
@@ -53,7 +57,7 @@ def test_a_refused_file_is_reported_and_loads_once_repaired(spark, landing, raw_
         refused_files(raw),
         [("products/flawed.csv", "products", 3, 2, 3, "type", "product_weight_g")],
     )
-    assert "refused products/flawed.csv: wrong type of product_weight_g in record 3" in caplog.text
+    assert f"files refused: 1; see table load_history in {raw_dir}" in caplog.text
 
     land(landing, {"products/flawed.csv": "header\np2,toys,1,2,3,4\n"})
     raw = load_landing(spark, landing, raw_dir, PRODUCTS)
@@ -114,3 +118,75 @@ def test_watching_loads_each_file_once_across_stops(spark, landing, raw_dir):
     )
     assert watch_landing(spark, landing, raw_dir, PRODUCTS) == 0
     assert Store(spark, raw_dir).version == raw.version
+
+
+def test_watching_an_archive_reads_only_its_new_files(spark, tmp_path, raw_dir):
+    def archive(product):
+        record = {"file_path": f"products/{product}", "record_no": 2, "landed_at": at("2018-10-01")}
+        rows = [{**record, "record_text": f"{product},,,,,"}]
+        return add_to_feed(tmp_path / "archive.parquet", "landing_records", rows)
+
+    watch_landing(spark, archive("p1"), raw_dir, PRODUCTS)
+    with unreadable([tmp_path / "archive.parquet"]):
+        assert watch_landing(spark, archive("p2"), raw_dir, PRODUCTS) == 1
+    assert product_ids(Store(spark, raw_dir)) == ["p1", "p2"]
+
+
+@pytest.mark.parametrize(
+    ("whole_bytes", "runaway_bytes"), [(WHOLE_FILE_BYTES, 10**6), (0, 10**6), (0, 100)]
+)
+def test_an_unclosed_quote_loads_the_same_rows_at_any_size(
+    spark, tmp_path, raw_dir, monkeypatch, whole_bytes, runaway_bytes
+):
+    monkeypatch.setattr("ordergauge.sources.framing.RUNAWAY_BYTES", runaway_bytes)
+    bad = "\n".join(['p2,"never closed', *(f"q{number},toys,1,2,3,4" for number in range(50))])
+    landing = land(tmp_path / "landing", {"products/a.csv": f"{GOOD}{bad}\n"})
+    with publishing(spark, raw_dir) as raw:
+        zone = LandingFolder(spark, landing, whole_bytes)
+        load_pending(raw, zone, LoadOptions(["products"], quarantine=True))
+
+    assert product_ids(raw) == ["p1", "p1"]
+    assert_same_rows(load_history(raw).select("data_records", "bad_records"), [(3, 1)])
+    [record] = raw.read(QUARANTINE_TABLE).collect()
+    pieces = [record, *raw.read(PIECES_TABLE).orderBy("piece_no").collect()]
+    assert (record.record_no, record.reason) == (4, "shape")
+    assert "\n".join(piece.record_text for piece in pieces) == bad
+
+
+def test_every_visible_file_is_accounted_for(spark, tmp_path, raw_dir, caplog):
+    texts = {"products/B.CSV": GOOD, "products/c.txt": GOOD, "products/empty": "", "notes.md": "x"}
+    texts |= {f"products/flawed-{number}.csv": FLAWED for number in range(101)}
+    raw = load_landing(spark, land(tmp_path / "landing", texts), raw_dir, PRODUCTS)
+    outcomes = [("LOADED", None, 2), ("REFUSED", "empty", 1), ("REFUSED", "type", 101)]
+    counted = load_history(raw).groupBy("status", "reason").count()
+    assert_same_rows(counted, [*outcomes, ("UNASSIGNED", None, 1)])
+    assert f"files refused: 102; see table load_history in {raw_dir}" in caplog.text
+
+
+def test_a_flat_folder_loads_once_in_a_declared_format(spark, tmp_path, raw_dir):
+    texts = {
+        "shop_PRODUCTS_1.txt": 'title\nnames\np1|"a|b,\n""c"""|-|"-"|1.5|?\nNULL||1|2|3|4\n',
+        "products_2.txt": "title\nnames\np2|toys||2|3|4\n",
+        "products_by_sellers.txt": "ambiguous",
+    }
+    options = LoadOptions(form=FileFormat("|", 2, ["-", "?"]), file_names=TABLE_IN_NAME)
+    for _ in range(2):
+        raw = load_landing(spark, land(tmp_path / "flat", texts), raw_dir, options)
+    assert_same_rows(
+        raw.read("raw_products"),
+        [("p1", 'a|b,\n"c"', None, None, 1.5, None), ("NULL", "", 1.0, 2.0, 3.0, 4.0)],
+    )
+    assert_same_rows(
+        load_history(raw).select("file_path", "status", "first_bad_record"),
+        [
+            ("products/shop_PRODUCTS_1.txt", "LOADED", None),
+            ("products/products_2.txt", "REFUSED", 3),
+            ("products_by_sellers.txt", "UNASSIGNED", None),
+        ],
+    )
+
+
+@pytest.mark.parametrize("given", [{"delimiter": "."}, {"delimiter": ";;"}, {"null_tokens": [","]}])
+def test_an_ambiguous_format_is_refused(given):
+    with pytest.raises(ValueError):
+        FileFormat(**given)
