@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from ordergauge.functions.flags import flag, is_on_time, is_satisfied
 from ordergauge.functions.times import date_of
 from ordergauge.operators.frames import union_all
-from ordergauge.operators.hot_keys import ANY_ORDER, HotKeys
-from ordergauge.operators.joins import having_key, padded_join, skew_join
+from ordergauge.operators.hot_keys import CELL, DEALT_SIDE, HotKeys
+from ordergauge.operators.joins import having_key, skew_join
 
 FACT_TABLE = "fact_orders"
 
@@ -24,15 +24,20 @@ DATED_VIEW = (*_KEYS, *_DATES, *_MEASURES, *FLAGS)
 
 
 def fact_rows(
-    orders: DataFrame, items: DataFrame, reviews: DataFrame, *also: str, hot: HotKeys = ANY_ORDER
+    orders: DataFrame, items: DataFrame, reviews: DataFrame, *also: str, hot: HotKeys | None = None
 ) -> DataFrame:
     """Join each order row to its items and, where it has any, to its reviews.
 
     Nothing is deduplicated: two reviews double an order's rows, and so does a second copy of the
     order. Orders without items and items without an order give no rows. ``also`` names further
-    order or item columns to carry along. Knowing the ``hot`` orders makes the others cheaper.
+    order or item columns to carry along.
+
+    Each table is shuffled once, and a ``hot`` order is spread over many tasks. Unless those are
+    given they are found by a sample, so the tables should be stored ones.
     """
-    joined = hot.apart(join_plainly, _join_carefully, orders, items, scores_of(reviews))
+    tables = orders, items, scores_of(reviews)
+    hot = hot or HotKeys.sampled("order_id", *tables)
+    joined = join_plainly(*tables) if hot.splits is None else _join_cells(*hot.in_cells(*tables))
     return _flagged(joined).select(*FACT_COLUMNS, *also)
 
 
@@ -64,8 +69,12 @@ def latest_scores(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(newest["review_score"].alias("review_score"))
 
 
-def _join_carefully(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
-    return skew_join(items, padded_join(orders, reviews, "order_id"), "order_id")
+def _join_cells(orders: DataFrame, items: DataFrame, reviews: DataFrame) -> DataFrame:
+    keys, marked = ["order_id", CELL], reviews.drop(DEALT_SIDE).withColumn("_found", F.lit(True))
+    # If an order's reviews were dealt out, it has some, even though this cell may have got none.
+    reviews_dealt = F.col(DEALT_SIDE).eqNullSafe(2)
+    reviewed = orders.join(marked, keys, "left").where(~reviews_dealt | F.col("_found"))
+    return items.drop(DEALT_SIDE).join(reviewed, keys)
 
 
 def _flagged(joined: DataFrame) -> DataFrame:

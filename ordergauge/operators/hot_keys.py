@@ -1,7 +1,8 @@
 """Tell the few keys that would swamp a task from the many that would not.
 
-A join that withstands any hot key needs about twice the shuffles of a plain one. A sample finds the
-keys for which that is worth paying. It only chooses between two plans, and never changes a result.
+Adaptive execution judges skew by the bytes that go into a join. A key with ten thousand rows on
+two sides is small by that measure and still gives a hundred million rows, so such keys are found
+by a sample. The sample only decides where rows go, and never changes a result.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,38 +13,61 @@ from operator import mul
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordergauge.operators.frames import union_all
+from ordergauge.operators.frames import literal_rows, union_all
+from ordergauge.operators.joins import skew_join
+from ordergauge.sources.scratch import materialize
 
 Plan = Callable[..., DataFrame]
 
+CELL, DEALT_SIDE = "_cell", "_dealt_side"
+
+_CELLS, _SALT = "_cells", "_salt"
 _SAMPLED_SHARE = 0.01
 _HOT_ROWS = 5_000
+_LEAST_ROWS_PER_CELL = 1_000
+_CELLS_PER_TASK = 4
 _MOST_LISTED = 1_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot ``values`` of a join ``key``. ``None`` means that any value may be hot."""
+    """The hot ``values`` of a join ``key``. ``None`` means that there are too many to list.
+
+    ``splits`` has a row for every hot value, if there is any: which of the joined tables is dealt
+    out, and over how many cells.
+    """
 
     key: str
     values: Sequence[str] | None = None
+    splits: DataFrame | None = None
 
     @classmethod
     def sampled(cls, key: str, *tables: DataFrame, most: int = _MOST_LISTED) -> "HotKeys":
         """Find the values for which a join of the tables would give thousands of rows.
 
-        Only the key column is read. If over ``most`` values are hot, all are treated as such.
+        Only the key column is read. Up to ``most`` values are collected, more are written down.
         """
         samples = union_all(
             table.select(key, F.lit(side).alias("side")).sample(_SAMPLED_SHARE, seed=side)
             for side, table in enumerate(tables)
         )
+        drawn = [F.count_if(F.col("side") == side) for side in range(len(tables))]
         # Among billions of ordinary keys, many are drawn once or twice by chance.
-        drawn = [F.count_if(F.col("side") == side) - 2 for side in range(len(tables))]
-        joined_rows = reduce(mul, [F.greatest(n / _SAMPLED_SHARE, F.lit(1.0)) for n in drawn])
-        sizes = samples.where(F.col(key).isNotNull()).groupBy(key).agg(joined_rows.alias("rows"))
-        found = sizes.where(F.col("rows") > _HOT_ROWS).orderBy(key).limit(most + 1).collect()
-        return cls(key, [row[key] for row in found] if len(found) <= most else None)
+        rows = reduce(mul, [F.greatest((n - 2) / _SAMPLED_SHARE, F.lit(1.0)) for n in drawn])
+        largest = F.array_position(F.array(*drawn), F.array_max(F.array(*drawn))) - 1
+        cells = F.least(rows / _LEAST_ROWS_PER_CELL, F.lit(_CELLS_PER_TASK * _tasks(samples)))
+        sizes = samples.dropna(subset=key).groupBy(key).agg(
+            rows.alias("rows"), largest.alias(DEALT_SIDE), F.ceil(cells).alias(_CELLS)
+        )
+        splits = sizes.where(F.col("rows") > _HOT_ROWS).drop("rows")
+
+        found = [row.asDict() for row in splits.orderBy(key).limit(most + 1).collect()]
+        if not found:
+            return cls(key, [])
+        if len(found) > most:
+            return cls(key, None, materialize(splits))
+        listed = literal_rows(splits.sparkSession, found, splits.schema.toDDL())
+        return cls(key, [row[key] for row in found], F.broadcast(listed))
 
     def apart(self, plain: Plan, careful: Plan, *tables: DataFrame) -> DataFrame:
         """Give the hot rows of the tables to the ``careful`` plan and the others to ``plain``.
@@ -58,5 +82,36 @@ class HotKeys:
         ordinary = plain(*[table.where(~is_hot) for table in tables])
         return ordinary.unionByName(careful(*[table.where(is_hot) for table in tables]))
 
+    def salted(self, table: DataFrame) -> DataFrame:
+        """Number the rows of a stored table for ``in_cells``, unless that has been done.
+
+        This has to precede any shuffle: a repeated task numbers a scan alike, but not a shuffle.
+        """
+        if self.splits is None or _SALT in table.columns:
+            return table
+        keyed = table.where(F.col(self.key).isNotNull())
+        return keyed.withColumn(_SALT, F.xxhash64(F.monotonically_increasing_id()))
+
+    def in_cells(self, *tables: DataFrame) -> list[DataFrame]:
+        """Add a ``CELL`` to the sampled tables, to be joined on along with the key.
+
+        For a hot key, the rows of its largest table are dealt out over the cells and those of the
+        others are copied to each. All other keys have a single cell.
+        """
+        spread = []
+        for side, table in enumerate(tables):
+            dealt = F.array(F.pmod(_SALT, _CELLS))
+            copied = F.sequence(F.lit(0), F.coalesce(_CELLS, F.lit(1)) - 1)
+            cells = F.when(F.col(DEALT_SIDE) == side, dealt).otherwise(copied)
+            rows = skew_join(self.salted(table), self.splits, self.key, "left")
+            rows = rows.withColumn(CELL, F.explode(cells)).drop(_SALT, _CELLS)
+            # The number of tasks is fixed because cells are tiny in bytes and would be merged.
+            spread.append(rows.repartition(_tasks(rows), self.key, CELL))
+        return spread
+
+
+def _tasks(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
 
-ANY_ORDER = HotKeys("order_id")
+ANY_ORDER, NO_ORDER = HotKeys("order_id"), HotKeys("order_id", [])

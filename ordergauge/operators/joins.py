@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordergauge.operators.frames import union_all
-
 _KEY_HASH = "_key_hash"
 
 
@@ -30,17 +28,6 @@ def skew_join(
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
 
 
-def padded_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A left join, of the rows with a non-null key, that may be hot on the right side too.
-
-    Each key that the right side lacks gets a row of nulls there, which makes the join an inner one.
-    """
-    sides = union_all([left.select(key), right.select(key, F.lit(True).alias("_found"))])
-    found = sides.groupBy(key).agg(F.max("_found").alias("_found"))
-    padding = found.where(F.col("_found").isNull()).select(key)
-    return skew_join(left, union_all([right, padding]), key)
-
-
 def having_key(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``keys``, which should hold each value once."""
     return skew_join(rows, keys.select(key), key, "left_semi")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergauge.operators.dimensions import CUSTOMER, DIMENSIONS, PRODUCT, SELLER
+from ordergauge.operators.dimensions import CUSTOMER, PRODUCT, SELLER
 from ordergauge.operators.fact import FLAGS
-from ordergauge.operators.joins import skew_join
 from ordergauge.operators.tallies import roll_up
 from ordergauge.sources.scratch import new_folder
 from ordergauge.sources.star import Star, open_star
@@ -20,9 +19,7 @@ def wide_rows(star: Star) -> DataFrame:
     """The fact rows with the attributes of all dimensions; an unknown id gives null attributes."""
     weekdays = star.dates().select(F.col("date_key").alias("order_date"), "day_of_week")
     # The calendar has a fixed number of days. The other dimensions grow and are never forced.
-    rows = star.fact().join(F.broadcast(weekdays), "order_date", "left")
-    for dimension in DIMENSIONS:
-        rows = skew_join(rows, star.dimension(dimension), dimension.key, "left")
+    rows = star.wide_fact().join(F.broadcast(weekdays), "order_date", "left")
     return rows.select(
         "order_id",
         "order_date",

@@ -1,16 +1,31 @@
 """The star schema as reports see it: read from where it is stored, or derived on the fly."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ordergauge.operators.dimensions import CALENDAR, DATE_TABLE, Calendar, Dimension
+from pyspark.sql import functions as F
+
+from ordergauge.concurrency import side_by_side
+from ordergauge.operators.dimensions import (
+    CALENDAR,
+    CUSTOMER,
+    DATE_TABLE,
+    DIMENSIONS,
+    PRODUCT,
+    SELLER,
+    Calendar,
+    Dimension,
+)
 from ordergauge.operators.fact import FACT_TABLE, fact_rows
-from ordergauge.operators.hot_keys import ANY_ORDER, HotKeys
+from ordergauge.operators.hot_keys import ANY_ORDER, NO_ORDER, HotKeys
+from ordergauge.operators.joins import distinct_keys, having_key, skew_join
 from ordergauge.operators.tallies import COUNTS, tally_fact, tally_raw
+from ordergauge.sources.scratch import materialize
 from ordergauge.sources.store import Store
 from ordergauge.sources.tables import Inputs
 
+_PROBED_ITEMS = 50
+
 
 class DerivedStar:
     """Views over the raw tables; nothing has to be built first."""
@@ -32,9 +47,28 @@ class DerivedStar:
     def dates(self) -> DataFrame:
         return self._calendar.rows(self._raw.spark)
 
-    def rows_are_costly(self) -> bool:
-        """Whether hot orders may make the fact rows far more than the raw rows."""
-        return self._hot_orders.values != []
+    def wide_fact(self) -> DataFrame:
+        """Orders and items get their attributes first, so no shuffle ever moves a fact row."""
+        hot, raw = self._hot_orders, self._raw
+        # Written down, the two small dimensions have a size by which Spark can broadcast them.
+        small = [partial(materialize, self.dimension(each)) for each in (SELLER, PRODUCT)]
+        sellers, products = side_by_side(raw.spark, small)
+        orders = skew_join(hot.salted(raw.orders), self.dimension(CUSTOMER), CUSTOMER.key, "left")
+        items = skew_join(hot.salted(raw.items), sellers, SELLER.key, "left")
+        items = skew_join(items, products, PRODUCT.key, "left")
+        attributes = [name for dimension in DIMENSIONS for name in dimension.attributes]
+        return fact_rows(orders, items, raw.reviews, *attributes, hot=hot)
+
+    def some_fact_rows(self, count: int) -> DataFrame:
+        """Find a few orders with items by their ids alone, and join only those."""
+        ids = []
+        # The first items nearly always suffice. All are searched only if they do not.
+        for items in (self._raw.items.limit(_PROBED_ITEMS * count), self._raw.items):
+            if len(ids) < count:
+                sold = having_key(self._raw.orders, distinct_keys(items, "order_id"), "order_id")
+                ids = [row.order_id for row in sold.select("order_id").take(count)]
+        tables = [table.where(F.col("order_id").isin(ids)) for table in self._joined]
+        return fact_rows(*tables, hot=NO_ORDER).limit(count)
 
     @property
     def _joined(self) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -63,9 +97,14 @@ class StoredStar:
     def dates(self) -> DataFrame:
         return self._store.read(DATE_TABLE)
 
-    def rows_are_costly(self) -> bool:
-        """Never, since they are already there."""
-        return False
+    def wide_fact(self) -> DataFrame:
+        rows = self.fact()
+        for dimension in DIMENSIONS:
+            rows = skew_join(rows, self.dimension(dimension), dimension.key, "left")
+        return rows
+
+    def some_fact_rows(self, count: int) -> DataFrame:
+        return self.fact().limit(count)
 
 
 Star = DerivedStar | StoredStar

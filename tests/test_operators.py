@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordergauge.operators.components import linked_groups
 from ordergauge.operators.copies import repeat_rows
-from ordergauge.operators.joins import new_rows, padded_join, skew_join
+from ordergauge.operators.joins import new_rows, skew_join
 from ordergauge.operators.ordered import OrderedRows
 from ordergauge.operators.quantiles import exact_percentiles
 from tests.support.compare import assert_same_rows, rows_of
@@ -36,12 +36,6 @@ def test_skew_join_is_an_ordinary_join(spark, lopsided, how):
     assert_same_rows(skew_join(lopsided, lookup, "key", how), lopsided.join(lookup, "key", how))
 
 
-def test_padded_join_is_a_left_join_of_the_known_keys(spark, lopsided):
-    entries = [("hot", 1), ("hot", 2), (None, 3), ("z", 4), ("z", 4)]
-    few = spark.createDataFrame(entries, "key string, n int")
-    assert_same_rows(padded_join(few, lopsided, "key"), few.dropna().join(lopsided, "key", "left"))
-
-
 def test_new_rows_is_a_set_difference(lopsided):
     batch, stored = (lopsided.where(c).select("key", "label") for c in ("amount > 0", "amount = 0"))
     assert_same_rows(new_rows(batch, stored), batch.subtract(stored))

@@ -9,7 +9,8 @@ from ordergauge.catalog import named_queries
 from ordergauge.operators.fact import STATUS_VIEW, fact_rows
 from ordergauge.operators.hot_keys import HotKeys
 from ordergauge.operators.tallies import roll_up, tally_raw
-from ordergauge.plans.marts import MART_KEYS
+from ordergauge.plans.marts import MART_KEYS, wide_rows
+from ordergauge.quality.counts import fact_sample
 from ordergauge.reports.buyers import repeat_purchases
 from ordergauge.reports.estimates import affected_buyers
 from ordergauge.schemas import ORDER_ITEMS, ORDER_REVIEWS, ORDERS
@@ -18,7 +19,7 @@ from ordergauge.sources.star import open_star
 from ordergauge.sources.tables import Inputs
 from ordergauge.streaming.fact_append import items_and_reviews
 from tests.support.compare import assert_as_defined, rows_of
-from tests.support.tables import item, order, review
+from tests.support.tables import item, order, review, write_tables
 
 DETAILS = [(), ("seller_id",), ("customer_id",), ("seller_id", "customer_id")]
 
@@ -102,11 +103,52 @@ def test_no_key_is_hot_in_even_tables_and_too_many_are_not_listed(spark):
 def test_results_do_not_depend_on_which_orders_count_as_hot(spark, awkward_dir, values):
     raw, hot = Inputs(spark, awkward_dir), HotKeys("order_id", values)
     tables = raw.orders, raw.items, raw.reviews
-    assert_as_defined(fact_rows(*tables, hot=hot).select(*STATUS_VIEW), "fact_orders", awkward_dir)
     mart = roll_up(tally_raw(*tables, MART_KEYS, hot=hot), *MART_KEYS)
     assert_as_defined(mart, "kpi_mart_daily", awkward_dir)
 
 
+@pytest.mark.parametrize("most", [1_000, 1])
+def test_fact_rows_do_not_depend_on_how_orders_are_split(spark, awkward_dir, monkeypatch, most):
+    for name, value in {"_SAMPLED_SHARE": 0.8, "_HOT_ROWS": 0, "_LEAST_ROWS_PER_CELL": 0.2}.items():
+        monkeypatch.setattr(f"ordergauge.operators.hot_keys.{name}", value)
+    raw = Inputs(spark, awkward_dir)
+    tables = raw.orders, raw.items, raw.reviews
+    hot = HotKeys.sampled("order_id", *tables, most=most)
+    assert {side for _, side, _ in hot.splits.collect()} == {0, 1, 2}
+    assert_as_defined(fact_rows(*tables, hot=hot).select(*STATUS_VIEW), "fact_orders", awkward_dir)
+    assert_as_defined(wide_rows(open_star(spark, awkward_dir)), "fact_orders_wide", awkward_dir)
+
+
+def test_the_fan_out_of_an_order_that_is_hot_twice_is_spread_by_default(spark, settings, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "32"})
+    write_tables(
+        tmp_path,
+        raw_orders=[order("hot"), order("plain")],
+        raw_order_items=[item("hot")] * 3_000 + [item("plain")],
+        raw_order_reviews=[review("hot")] * 3_000,
+    )
+    fact = open_star(spark, tmp_path).fact()
+    tasks = fact.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    sizes = [size for _, size in rows_of(tasks)]
+    assert sum(sizes) == 3_000**2 + 1 and max(sizes) < 0.1 * sum(sizes)
+    assert plan_of(tasks).count("FileScan") == 3
+    assert plan_of(tasks).count("Exchange hashpartitioning(order_id") == 3
+
+
+def test_the_wide_table_never_shuffles_fact_rows(spark, settings, sample_dir):
+    plan = plan_of(wide_rows(open_star(spark, sample_dir)))
+    assert not re.search(r"Exchange hashpartitioning\((seller|product)_id", plan)
+    settings(AS_IF_HUGE)
+    plan = plan_of(wide_rows(open_star(spark, sample_dir)))
+    assert plan.count("Exchange hash") == 10
+    assert plan.index("Join [order_id") < plan.index("Exchange hash")
+
+
+def test_the_fact_sample_reads_only_its_own_orders(spark, sample_dir):
+    scans = re.findall(r"FileScan.*", plan_of(fact_sample(spark, sample_dir)))
+    assert len(scans) == 3 and all("PushedFilters: [In(order_id" in scan for scan in scans)
+
+
 def test_ordinary_orders_shuffle_each_table_once(spark, settings, sample_dir):
     settings(AS_IF_HUGE)
     assert plan_of(open_star(spark, sample_dir).fact()).count("Exchange") == 3
