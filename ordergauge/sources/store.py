@@ -3,7 +3,7 @@
 Overwriting a Parquet folder in place destroys the table if the job fails halfway. Here every
 write goes to a new folder, and one small manifest then names the folders that make up each table:
 
-    <location>/<table>/<write id>/[month=<first day>/]part-*.parquet
+    <location>/<table>/<write id>/[month=<first day>/ or bucket=<number>/]part-*.parquet
     <location>/_manifests/<version>.json
 
 Readers therefore see all of a job's writes or none. Nothing is ever deleted; ``unused_folders``
@@ -13,22 +13,29 @@ lists what a retention rule may clear away. A location takes one writer at a tim
 import copy
 import json
 import uuid
-from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordergauge.functions.times import month_of
 from ordergauge.operators.frames import empty_frame
 from ordergauge.sources import files
+from ordergauge.sources.view_sql import point_view
 
 Months = Collection[date | None]
+Partition = date | int | None
+
+KEY_BUCKETS = 32
+
+# Under this name a location notes the database in which its tables have views.
+VIEWS = "views"
 
 _MANIFESTS = "_manifests"
-_MONTH = "month"
+_MONTH, _BUCKET = "month", "bucket"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -40,9 +47,17 @@ class TableNotFoundError(FileNotFoundError):
     """No table of that name has been published at the location."""
 
 
-def _month_of(folder: str) -> date | None:
-    value = folder.rpartition(f"/{_MONTH}=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+def bucket_of(key: str) -> Column:
+    """The partition of a row in a table that is partitioned by a key."""
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS))
+
+
+def partition_of(folder: str) -> Partition:
+    """The month or bucket whose rows a folder holds."""
+    kind, _, value = files.last_name(folder).partition("=")
+    if value in ("", _NULL_PARTITION):
+        return None
+    return int(value) if kind == _BUCKET else date.fromisoformat(value)
 
 
 class Store:
@@ -78,18 +93,31 @@ class Store:
         """The column by whose month the table is partitioned, if it is."""
         return self._entry(table)["by_month"]
 
+    def partitioning(self, table: str) -> Column:
+        """The month or bucket of a row; null for all rows of a table without partitions."""
+        by_month, by_key = self.month_column(table), self._entry(table).get("by_key")
+        return month_of(by_month) if by_month else bucket_of(by_key) if by_key else F.lit(None)
+
     def folders(self, table: str) -> list[str]:
         """The Parquet folders that hold the table's rows, for tools that read files directly."""
         return [self._path(table, folder) for folder in self._entry(table)["folders"]]
 
-    def read(self, table: str, months: Months | None = None) -> DataFrame:
-        """The table's rows. With ``months``, only the files of those partitions are opened."""
+    def read(self, table: str, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table's rows. With ``partitions``, only those months or buckets are opened."""
         folders = self._entry(table)["folders"]
-        if months is not None:
-            self._require_months(table)
-            folders = [folder for folder in folders if _month_of(folder) in months]
+        if partitions is not None:
+            self._require_partitions(table)
+            folders = [folder for folder in folders if partition_of(folder) in partitions]
         return self._read(table, folders)
 
+    def show_as_views(self, database: str) -> list[str]:
+        """Point a catalog view at each table as it is in this version, and return their names."""
+        names = {table: table.removeprefix("raw_") for table in self.tables}
+        for table, name in names.items():
+            root, folders = self._files.absolute(self._path(table)), self._entry(table)["folders"]
+            point_view(self.spark, database, name, self.schema(table), root, folders)
+        return [f"{database}.{name}" for name in names.values()]
+
     def differs(self, table: str, other: "Store") -> bool:
         """Whether the table was written to between this version and another one."""
         return self._manifest["tables"].get(table) != other._manifest["tables"].get(table)
@@ -109,7 +137,7 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders left by replaced tables and failed jobs, which this version does not use.
 
-        Running jobs, views registered earlier and changes not yet captured may still need them.
+        Running jobs and changes not yet captured may still need them.
         """
         return [self._path(table, name) for table in self.tables for name in self._unused(table)]
 
@@ -119,12 +147,16 @@ class Store:
         for write_id in self._files.names(home) if self._files.exists(home) else ():
             if write_id not in used_writes:
                 yield write_id
-            elif self.month_column(table):
-                yield from sorted(set(self._month_folders(table, write_id)) - used)
+            elif self._partition_kind(table):
+                yield from sorted(set(self._partition_folders(table, write_id)) - used)
+
+    def _partition_kind(self, table: str) -> str | None:
+        entry = self._entry(table)
+        return _MONTH if entry["by_month"] else _BUCKET if entry.get("by_key") else None
 
-    def _month_folders(self, table: str, write_id: str) -> list[str]:
+    def _partition_folders(self, table: str, write_id: str) -> list[str]:
         written = self._files.names(self._path(table, write_id))
-        return [f"{write_id}/{name}" for name in written if name.startswith(f"{_MONTH}=")]
+        return [f"{write_id}/{name}" for name in written if "=" in name]
 
     def _entry(self, table: str) -> dict:
         if table not in self:
@@ -137,9 +169,9 @@ class Store:
         paths = [self._path(table, folder) for folder in folders]
         return files.read_parquet(self.spark, self.schema(table), *paths)
 
-    def _require_months(self, table: str) -> None:
-        if not self.month_column(table):
-            raise ValueError(f"{table} is not partitioned by month")
+    def _require_partitions(self, table: str) -> None:
+        if not self._partition_kind(table):
+            raise ValueError(f"{table} is not partitioned")
 
     def _manifest_path(self, version: int) -> str:
         return self._path(_MANIFESTS, f"{version:012d}.json")
@@ -179,10 +211,17 @@ class Draft(Store):
         self._manifest["tables"].pop(table, None)
         self.append(table, rows, by_month=by_month)
 
-    def declare(self, table: str, schema: T.StructType, *, by_month: str | None = None) -> None:
+    def declare(
+        self,
+        table: str,
+        schema: T.StructType,
+        *,
+        by_month: str | None = None,
+        by_key: str | None = None,
+    ) -> None:
         """Create an empty table unless it exists."""
-        entry = {"schema": schema.toNullable().jsonValue(), "by_month": by_month, "folders": []}
-        self._manifest["tables"].setdefault(table, entry)
+        entry = {"schema": schema.toNullable().jsonValue(), "by_month": by_month, "by_key": by_key}
+        self._manifest["tables"].setdefault(table, entry | {"folders": []})
 
     def append(self, table: str, rows: DataFrame, *, by_month: str | None = None) -> DataFrame:
         """Add rows, matching columns by name, and return them as written.
@@ -190,42 +229,39 @@ class Draft(Store):
         A table that does not exist yet is created, and only then does ``by_month`` apply.
         """
         self.declare(table, rows.schema, by_month=by_month)
-        written = self._write(table, self._by_name(table, rows))
-        self._entry(table)["folders"] += written
-        return self._read(table, written)
+        return self._write(table, self._by_name(table, rows), rebalance=True)
 
-    def replace_months(self, table: str, rows: DataFrame, months: Months) -> None:
-        """Put ``rows`` in the place of whole months. A month that gets no rows ends up empty."""
-        self._require_months(table)
+    def replace_partitions(self, table: str, rows: DataFrame, which: Collection[Partition]) -> None:
+        """Put ``rows`` in the place of whole partitions. One that gets no rows ends up empty."""
+        self._require_partitions(table)
         entry = self._entry(table)
-        entry["folders"] = [name for name in entry["folders"] if _month_of(name) not in months]
-        if months:
+        entry["folders"] = [name for name in entry["folders"] if partition_of(name) not in which]
+        if which:
             self.append(table, rows)
 
+    def replace_folders(self, table: str, rows: DataFrame, folders: Collection[str]) -> DataFrame:
+        """Put ``rows``, task by task, in the place of some folders, and return them as written."""
+        entry, leaving = self._entry(table), set(folders)
+        entry["folders"] = [f for f in entry["folders"] if self._path(table, f) not in leaving]
+        return self._write(table, rows, rebalance=False)
+
     def truncate(self, table: str) -> None:
         """Empty a table and keep its schema."""
         self._entry(table)["folders"] = []
 
-    def compact(self, table: str) -> None:
-        """Rewrite each month that appends have spread over several folders, or the whole table."""
-        folders = self._entry(table)["folders"]
-        if self.month_column(table):
-            spread = [month for month, n in Counter(map(_month_of, folders)).items() if n > 1]
-            self.replace_months(table, self.read(table, spread), spread)
-        elif len(folders) > 1:
-            self.replace(table, self.read(table).hint("rebalance"))
-
-    def record_progress(self, source: str, **position: str | int) -> None:
+    def record_progress(self, source: str, **position: str | int | list[str]) -> None:
         """Note how far a source has been followed. It is published together with the writes."""
         self._manifest["progress"][source] = position
 
     def publish(self) -> None:
         """Make the writes visible. Fails if another job has published since the draft began."""
-        if not self.changed:
-            return
-        self._manifest["version"] += 1
-        self._files.write_text(self._manifest_path(self.version), json.dumps(self._manifest))
-        self._published = copy.deepcopy(self._manifest)
+        if self.changed:
+            self._manifest["version"] += 1
+            self._files.write_text(self._manifest_path(self.version), json.dumps(self._manifest))
+            self._published = copy.deepcopy(self._manifest)
+        # Also without changes, since the job before may have stopped between these two steps.
+        if views := self.progress(VIEWS):
+            self.show_as_views(views["database"])
 
     def _by_name(self, table: str, rows: DataFrame) -> DataFrame:
         declared = {field.name: field.dataType.simpleString() for field in self.schema(table)}
@@ -233,17 +269,19 @@ class Draft(Store):
             raise ValueError(f"{table} has the columns {declared}, not {dict(rows.dtypes)}")
         return rows.select(*declared)
 
-    def _write(self, table: str, rows: DataFrame) -> list[str]:
+    def _write(self, table: str, rows: DataFrame, *, rebalance: bool) -> DataFrame:
         write_id = uuid.uuid4().hex
-        target = self._path(table, write_id)
-        by_month = self.month_column(table)
-        if not by_month:
+        target, written = self._path(table, write_id), [write_id]
+        if kind := self._partition_kind(table):
+            rows = rows.withColumn(kind, self.partitioning(table))
+            # Rebalancing gives each partition few, full files, and splits one too big for a task.
+            rows = rows.hint("rebalance", kind) if rebalance else rows
+            rows.write.partitionBy(kind).parquet(target)
+            written = self._partition_folders(table, write_id)
+        else:
             rows.write.parquet(target)
-            return [write_id]
-        # Rebalancing gives each month few, full files, and splits a month too big for one task.
-        monthly = rows.withColumn(_MONTH, month_of(by_month)).hint("rebalance", _MONTH)
-        monthly.write.partitionBy(_MONTH).parquet(target)
-        return self._month_folders(table, write_id)
+        self._entry(table)["folders"].extend(written)
+        return self._read(table, written)
 
 
 @contextmanager

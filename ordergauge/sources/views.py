@@ -2,37 +2,16 @@
 
 from pyspark.sql import SparkSession
 
-from ordergauge.sources import files
-from ordergauge.sources.store import Store
+from ordergauge.sources.store import VIEWS, publishing
 
 
 def register_views(spark: SparkSession, location: str, database: str) -> list[str]:
-    """Create or replace a catalog view of every table at a location, and return their names.
+    """Give every table at a location a view in the catalog, and return their names.
 
-    A view shows the table as it is published now, and keeps doing so while a refresh runs;
-    register again afterwards. With a shared metastore, dashboard tools see the views too.
+    The location remembers the database, so every job that publishes there moves the views on to
+    the new rows, and a job that fails leaves them on the old ones. With a shared metastore,
+    dashboard tools see the views too.
     """
-    store, views = Store(spark, location), []
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for table in store.tables:
-        name = table.removeprefix("raw_")
-        view = f"{_quoted(database)}.{_quoted(name)}"
-        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select(store, table)}")
-        views.append(f"{database}.{name}")
-    return views
-
-
-def _select(store: Store, table: str) -> str:
-    schema, folders = store.schema(table), store.folders(table)
-    if not folders:
-        nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {_quoted(c.name)}" for c in schema]
-        return f"SELECT {', '.join(nulls)} WHERE false"
-    root = files.join(store.location, table)
-    choices = ",".join(folder.removeprefix(f"{root}/") for folder in folders)
-    absolute = files.literal_glob(files.FileSystem(store.spark, root).absolute(root))
-    source = _quoted(files.join(absolute, "{" + choices + "}"))
-    return f"SELECT {', '.join(map(_quoted, schema.names))} FROM parquet.{source}"
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    with publishing(spark, location) as draft:
+        draft.record_progress(VIEWS, database=database)
+    return draft.show_as_views(database)

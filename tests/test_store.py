@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordergauge.sources import scratch
+from ordergauge.sources.compaction import CompactionError, compact_table, file_sizes
 from ordergauge.sources.store import Draft, Store, TableExistsError, TableNotFoundError, publishing
 from tests.support.compare import assert_same_rows
+from tests.support.faults import stopped_at_publication
 
 JANUARY, FEBRUARY = date(2018, 1, 1), date(2018, 2, 1)
 ROWS = [("a", date(2018, 1, 31)), ("b", date(2018, 2, 2)), ("c", None)]
@@ -64,7 +66,7 @@ def test_appends_match_columns_by_name_and_type(spark, location):
 def test_replacing_months_empties_those_without_rows_and_spares_the_rest(spark, location):
     february = Store(spark, location).read("sales", [FEBRUARY]).inputFiles()
     with publishing(spark, location) as draft:
-        draft.replace_months("sales", frame(spark, [("d", None)]), [JANUARY, None])
+        draft.replace_partitions("sales", frame(spark, [("d", None)]), [JANUARY, None])
     assert_same_rows(Store(spark, location).read("sales"), [ROWS[1], ("d", None)])
     assert Store(spark, location).read("sales", [FEBRUARY]).inputFiles() == february
     replaced = spark.read.parquet(*Store(spark, location).unused_folders())
@@ -75,9 +77,11 @@ def test_compaction_rewrites_only_months_with_several_folders(spark, location):
     with publishing(spark, location) as draft:
         draft.append("sales", frame(spark, ROWS[::2]))
     spread = Store(spark, location)
+    with stopped_at_publication():
+        compact_table(spark, location, "sales")
+    assert Store(spark, location).version == spread.version
     for _ in range(2):
-        with publishing(spark, location) as draft:
-            draft.compact("sales")
+        compact_table(spark, location, "sales")
     compact = Store(spark, location)
     assert (compact.version, len(compact.folders("sales"))) == (spread.version + 1, 3)
     assert_same_rows(compact.read("sales"), ROWS + ROWS[::2])
@@ -85,6 +89,31 @@ def test_compaction_rewrites_only_months_with_several_folders(spark, location):
     assert_same_rows(Store(spark, location, version=1).read("sales"), ROWS)
 
 
+def test_compaction_fills_files_up_to_the_target_and_spares_large_ones(spark, tmp_path):
+    with publishing(spark, tmp_path) as before:
+        before.record_progress("feed", batch_id=7)
+        for rows, files in ((3_000, 1), (3_000, 40)):
+            numbers = spark.range(rows, numPartitions=files)
+            sales = numbers.selectExpr("md5(string(id)) name", "date '2018-01-05' day")
+            before.append("sales", sales)
+    after = compact_table(spark, tmp_path, "sales", target_bytes=40_000)
+    large, merged = file_sizes(after, "sales")[None].items()
+    assert large[0] == before.folders("sales")[0]
+    assert 2 <= len(merged[1]) <= 5 and all(10_000 < size < 50_000 for size in merged[1])
+    assert_same_rows(after.read("sales"), before.read("sales"))
+    assert after.progress("feed") == {"batch_id": 7}
+
+
+def test_a_compaction_that_would_change_rows_publishes_nothing(spark, location, monkeypatch):
+    with publishing(spark, location) as draft:
+        draft.append("sales", frame(spark, ROWS))
+    replace = Draft.replace_folders
+    monkeypatch.setattr(Draft, "replace_folders", lambda d, t, r, f: replace(d, t, r.distinct(), f))
+    with pytest.raises(CompactionError):
+        compact_table(spark, location, "sales")
+    assert_same_rows(Store(spark, location).read("sales"), ROWS * 2)
+
+
 def test_the_slower_of_two_writers_fails(spark, location):
     slow = Draft(spark, location)
     slow.truncate("sales")
