@@ -8,36 +8,35 @@ from ordergauge.operators.dimensions import DATE_TABLE, DIMENSIONS, PRODUCT, SEL
 from ordergauge.operators.fact import FACT_TABLE
 from ordergauge.operators.frames import fan_out, union_all
 from ordergauge.operators.tallies import roll_up, summed_counts, total_orders
-from ordergauge.plans.star import write_star, write_tables
+from ordergauge.plans.star import star_tables
 from ordergauge.reports.kpi import by_attribute
 from ordergauge.reports.trends import by_calendar
+from ordergauge.sources.exports import Export, export_tables
 from ordergauge.sources.scratch import new_folder, workspace
 from ordergauge.sources.star import Star, open_star
-from ordergauge.sources.store import Store, publishing
 
 VISUALS = ("card", "seller_state", "category", "month")
 
 
-def export_model(spark: SparkSession, source_dir: str, export_dir: str) -> Store:
-    """Publish the fact table and the four dimensions in the place of the previous export."""
-    with publishing(spark, export_dir) as draft:
-        write_star(draft, open_star(spark, source_dir))
-    return Store(spark, export_dir)
+def export_model(spark: SparkSession, source_dir: str, export_dir: str) -> Export:
+    """Export the fact table and the four dimensions in the place of the previous export."""
+    return export_tables(spark, star_tables(open_star(spark, source_dir)), export_dir)
 
 
-def check_relationships(export: Store) -> DataFrame:
+def check_relationships(export: Export) -> DataFrame:
     """For each dimension, what keeps it from being the "one" side of a many-to-one relationship."""
     links = [(dimension.name, dimension.key, dimension.key) for dimension in DIMENSIONS]
     links.append((DATE_TABLE, "date_key", "order_date"))
     fact = export.read(FACT_TABLE)
     return union_all(
-        _relationship(name, export.read(name), key, fact, fact_key) for name, key, fact_key in links
+        relationship(name, export.read(name), key, fact, fact_key) for name, key, fact_key in links
     )
 
 
-def _relationship(
+def relationship(
     name: str, dimension: DataFrame, key: str, fact: DataFrame, fact_key: str
 ) -> DataFrame:
+    """One row with a dimension's repeated keys and the fact rows that it has no row for."""
     listed = dimension.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("listed"))
     used = fact.groupBy(F.col(fact_key).alias("key")).agg(F.count("*").alias("used"))
     return listed.join(used, "key", "full").agg(
@@ -49,13 +48,12 @@ def _relationship(
     )
 
 
-def refresh_visuals(spark: SparkSession, source_dir: str, output_dir: str) -> Store:
-    """Publish one dataset per visual. All are cut from a single pass over the fact rows and
-    appear at the same moment, so the cards and the charts can never disagree."""
+def refresh_visuals(spark: SparkSession, source_dir: str, output_dir: str) -> Export:
+    """Export one dataset per visual. All are cut from a single pass over the fact rows and are
+    switched in together, so the cards and the charts show the same state."""
     star = open_star(spark, source_dir)
-    with workspace(spark) as keep, publishing(spark, output_dir) as draft:
-        write_tables(draft, visual_datasets(keep(margins(star)), star))
-    return Store(spark, output_dir)
+    with workspace(spark) as keep:
+        return export_tables(spark, visual_datasets(keep(margins(star)), star), output_dir)
 
 
 def margins(star: Star) -> DataFrame:
@@ -88,8 +86,8 @@ def _series(tallies: DataFrame, label: Column, passing: str) -> DataFrame:
     return tallies.select(label.alias("label"), total_orders(), pct.alias("pct"))
 
 
-def all_visuals(output: Store) -> DataFrame:
-    """The published datasets in one frame."""
+def all_visuals(output: Export) -> DataFrame:
+    """The exported datasets in one frame."""
     return union_all(output.read(name).select(F.lit(name).alias("visual"), "*") for name in VISUALS)
 
 

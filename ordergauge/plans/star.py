@@ -25,6 +25,7 @@ from ordergauge.operators.fact import (
     item_grain_rows,
 )
 from ordergauge.operators.frames import union_all
+from ordergauge.operators.hot_keys import NO_ORDER
 from ordergauge.operators.joins import new_rows
 from ordergauge.operators.tallies import roll_up
 from ordergauge.quality.counts import row_counts
@@ -38,8 +39,9 @@ DIMENSION_TABLES: Sequence[str] = (*(dimension.name for dimension in DIMENSIONS)
 # Trends read a range of purchase months and refreshes rewrite a few, so the fact is cut by them.
 FACT_MONTH = "order_date"
 
-# The star notes which version of the raw tables it was built from, and its dimensions have reached.
-BUILT_FROM, DIMENSIONS_FROM = "full_build", "dimensions"
+# The star notes which version of the raw tables it was built from, and which its dimensions and
+# its restated fact rows have reached.
+BUILT_FROM, DIMENSIONS_FROM, FACT_FROM = "full_build", "dimensions", "restated_fact"
 
 
 def build_star(
@@ -59,29 +61,26 @@ def build_star(
     with publishing(spark, analytics_dir) as draft:
         if not overwrite_dimensions:
             draft.refuse_existing(*DIMENSION_TABLES)
-        write_star(draft, DerivedStar(raw, calendar))
-        for part in (BUILT_FROM, DIMENSIONS_FROM):
+        write_tables(draft, star_tables(DerivedStar(raw, calendar)), {FACT_TABLE: FACT_MONTH})
+        for part in (BUILT_FROM, DIMENSIONS_FROM, FACT_FROM):
             draft.record_progress(part, raw_version=raw.store.version)
     return Store(spark, analytics_dir)
 
 
-def extend_dimensions(spark: SparkSession, raw_dir: str, analytics_dir: str) -> Store:
+def grow_dimensions(draft: Draft, raw: Store) -> None:
     """Add the customers, sellers and products that were loaded since the dimensions last grew.
 
     Without them, every report that joins a dimension would drop the newly appended fact rows.
     """
-    now = Store(spark, raw_dir)
-    with publishing(spark, analytics_dir) as draft:
-        then = Store(spark, raw_dir, draft.progress(DIMENSIONS_FROM)["raw_version"])
+    then = Store(raw.spark, raw.location, draft.progress(DIMENSIONS_FROM)["raw_version"])
 
-        def extend(dimension: Dimension) -> None:
-            loaded = now.read_unshared(dimension.source, then).select(*dimension.columns)
-            draft.append(dimension.name, new_rows(loaded, draft.read(dimension.name)))
+    def extend(dimension: Dimension) -> None:
+        loaded = raw.read_unshared(dimension.source, then).select(*dimension.columns)
+        draft.append(dimension.name, new_rows(loaded, draft.read(dimension.name)))
 
-        grown = [each for each in DIMENSIONS if now.differs(each.source, then)]
-        side_by_side(spark, [partial(extend, dimension) for dimension in grown])
-        draft.record_progress(DIMENSIONS_FROM, raw_version=now.version)
-    return Store(spark, analytics_dir)
+    grown = [each for each in DIMENSIONS if raw.differs(each.source, then)]
+    side_by_side(raw.spark, [partial(extend, dimension) for dimension in grown])
+    draft.record_progress(DIMENSIONS_FROM, raw_version=raw.version)
 
 
 def build_dimension(
@@ -121,15 +120,14 @@ def declare_fact(spark: SparkSession, raw_dir: str, analytics_dir: str) -> None:
     with publishing(spark, analytics_dir) as draft:
         if FACT_TABLE not in draft:
             raw = Inputs(spark, raw_dir)
-            schema = fact_rows(raw.orders, raw.items, raw.reviews).schema
+            schema = fact_rows(raw.orders, raw.items, raw.reviews, hot=NO_ORDER).schema
             draft.declare(FACT_TABLE, schema, by_month=FACT_MONTH)
 
 
-def write_star(draft: Draft, star: Star) -> None:
-    """Put the five tables of a star into a draft."""
+def star_tables(star: Star) -> dict[str, DataFrame]:
+    """The five tables of a star, by name."""
     dimensions = {dimension.name: star.dimension(dimension) for dimension in DIMENSIONS}
-    tables = {FACT_TABLE: star.fact(), **dimensions, DATE_TABLE: star.dates()}
-    write_tables(draft, tables, by_month={FACT_TABLE: FACT_MONTH})
+    return {FACT_TABLE: star.fact(), **dimensions, DATE_TABLE: star.dates()}
 
 
 def write_tables(
