@@ -34,7 +34,7 @@ def backfill_months(
         orders = keep(rows_of_orders(late, raw.orders))
         restated = fact_rows(
             orders,
-            rows_of_orders(late, raw.items, late_items),
+            keep(rows_of_orders(late, raw.items, late_items)),
             keep(scores_of(rows_of_orders(late, raw.reviews, late_reviews))),
         )
         months = months_in(orders, "order_purchase_timestamp")

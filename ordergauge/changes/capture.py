@@ -20,6 +20,7 @@ from ordergauge.sources.store import Store
 from ordergauge.sources.tables import Inputs
 
 _CAPTURED = "version-"
+_LAST_ID = "_last_change_id"
 
 
 def change_type(removes: Column, is_update: Column) -> Column:
@@ -64,16 +65,16 @@ def publish_differences(
     """
     spark, attempt = new.sparkSession, f"diff-{uuid.uuid4().hex}"
     folder = files.FileSystem(spark, feed)
-    last_id = 0
-    if folder.last_match(feed, "[^_.]*"):
-        last_id = read_whole_feed(spark, feed, ORDER_CHANGES).agg(F.max("change_id")).first()[0]
+    last_id = _last_change_id(spark, str(feed))
     # Readers pass over names that start with an underscore.
     hidden, visible = files.join(feed, f"_{attempt}"), files.join(feed, name or attempt)
     with workspace(spark) as keep:
-        changes = _numbered(counted_differences(old, new, keep), last_id or 0, keep)
+        changes = _numbered(counted_differences(old, new, keep), last_id, keep)
         committed = F.coalesce(time_literal(changed_at), F.localtimestamp())
         stamped = changes.withColumn("changed_at", committed)
         stamped.select(*ORDER_CHANGES.names).write.parquet(hidden)
+    written = read_whole_feed(spark, hidden, ORDER_CHANGES).count()
+    folder.write_text(files.join(hidden, _LAST_ID), str(last_id + written))
     folder.move(hidden, visible)
     return read_whole_feed(spark, visible, ORDER_CHANGES)
 
@@ -106,6 +107,22 @@ def capture_orders(
     return publish_differences(old, new, changes_feed, name, scheduled_time)
 
 
+def _last_change_id(spark: SparkSession, feed: str) -> int:
+    """Each published subfolder notes its last id, so only what others have added is scanned."""
+    folder, ids, unnoted = files.FileSystem(spark, feed), [0], []
+    for name in folder.names(feed) if folder.exists(feed) else ():
+        if name.startswith(("_", ".")):
+            continue
+        if folder.exists(note := files.join(feed, name, _LAST_ID)):
+            ids.append(int(folder.read_text(note)))
+        else:
+            unnoted.append(files.literal_glob(files.join(feed, name)))
+    if unnoted:
+        others = spark.read.load(unnoted, "parquet", ORDER_CHANGES, recursiveFileLookup=True)
+        ids.append(others.agg(F.max("change_id")).first()[0] or 0)
+    return max(ids)
+
+
 def _numbered(differences: DataFrame, last_id: int, keep: Keep) -> DataFrame:
     ordered = OrderedRows.of(differences, [], ["change_action", *ORDERS.names], keep)
     rows = repeat_rows(ordered.with_running_totals(reached=F.col("copies")).frame, "copies")

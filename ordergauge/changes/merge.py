@@ -7,14 +7,17 @@ from ordergauge.functions.flags import is_delete
 from ordergauge.functions.times import month_of
 from ordergauge.ingest import validation
 from ordergauge.operators.dimensions import SELLER
-from ordergauge.operators.joins import having_key, lacking_key
+from ordergauge.operators.joins import lacking_key
 from ordergauge.plans.star import build_dimension
-from ordergauge.schemas import ORDER_CHANGES, ORDERS, ORDERS_TABLE
+from ordergauge.schemas import ORDER_CHANGES, ORDERS, ORDERS_TABLE, RAW_MONTHS
+from ordergauge.sources.keyed_log import KeyedLog
 from ordergauge.sources.landing import in_folders, landing_of, open_landing
 from ordergauge.sources.scratch import new_folder, workspace
 from ordergauge.sources.store import Draft, Months, Store, publishing
 from ordergauge.sources.tables import Inputs
 
+_ORDER_MONTHS = KeyedLog("order_months", condense=lambda rows: rows.distinct())
+
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The change with the highest id of each known order. It alone decides the order's row."""
@@ -49,28 +52,39 @@ def upsert(
 ) -> None:
     """Put ``rows`` in the place of all stored rows with one of the ``keys``.
 
-    In a table partitioned by month, only the months that lose or gain a row are rewritten. Unless
-    the caller knows those ``months``, both frames are read twice and should be written tables.
+    If the ``months`` that lose or gain a row are given, no other is opened or rewritten.
     """
-    time = draft.month_column(table)
-    if time is None:
-        draft.replace(table, rows.unionByName(lacking_key(draft.read(table), keys, key)))
-        return
+    merged = rows.unionByName(lacking_key(draft.read(table, months), keys, key))
     if months is None:
-        leaving = having_key(draft.read(table), keys, key)
-        months = months_in(leaving.select(time).union(rows.select(time)), time)
-    staying = lacking_key(draft.read(table, months), keys, key)
-    draft.replace_months(table, rows.unionByName(staying), months)
+        draft.replace(table, merged, by_month=draft.month_column(table))
+    else:
+        draft.replace_partitions(table, merged, months)
 
 
 def merge_order_changes(spark: SparkSession, raw_dir: str, changes: DataFrame) -> Store:
-    """Apply changes to the stored orders in one step, which is safe to interrupt and to repeat."""
+    """Apply changes to the stored orders in one step, which is safe to interrupt and to repeat.
+
+    A change does not tell in which months its order's old rows lie, so an index does. Each loaded
+    folder is read into it once, by the first merge that follows the load.
+    """
     with workspace(spark) as keep, publishing(spark, raw_dir) as draft:
         latest = keep(latest_changes(changes))
-        upsert(draft, ORDERS_TABLE, "order_id", latest, inserted_rows(latest))
+        months = _months_of_orders(draft, latest) if draft.month_column(ORDERS_TABLE) else None
+        upsert(draft, ORDERS_TABLE, "order_id", latest, inserted_rows(latest), months)
     return Store(spark, raw_dir)
 
 
+def _months_of_orders(draft: Draft, latest: DataFrame) -> Months:
+    """Bring the index up to the version that the draft will become, and look the orders up."""
+    reached = draft.progress(_ORDER_MONTHS.table) or {"version": 0}
+    indexed = Store(draft.spark, draft.location, reached["version"])
+    unindexed = draft.read_unshared(ORDERS_TABLE, indexed).unionByName(inserted_rows(latest))
+    month = draft.partitioning(ORDERS_TABLE).alias("order_month")
+    _ORDER_MONTHS.add(draft, unindexed.select("order_id", month).distinct())
+    draft.record_progress(_ORDER_MONTHS.table, version=draft.version + 1)
+    return months_in(_ORDER_MONTHS.rows_of(draft, latest), "order_month")
+
+
 def refresh_sellers(spark: SparkSession, landing: str, analytics_dir: str) -> Store:
     """Give each seller in the faultless seller files the one dimension row that landed last."""
     tables, arrival = ["sellers"], ("landed_at", "file_path", "record_no")
@@ -91,7 +105,7 @@ def orders_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a copy of the orders, merge the pending changes into it and return it."""
     raw, raw_dir = Inputs(spark, data_dir), new_folder(spark, "raw")
     with publishing(spark, raw_dir) as draft:
-        draft.create(ORDERS_TABLE, raw.orders, by_month="order_purchase_timestamp")
+        draft.create(ORDERS_TABLE, raw.orders, by_month=RAW_MONTHS[ORDERS_TABLE])
     return merge_order_changes(spark, raw_dir, raw.changes).read(ORDERS_TABLE)
 
 

@@ -1,12 +1,16 @@
 """Grow the fact table from newly landed orders."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ordergauge.concurrency import side_by_side
 from ordergauge.operators.fact import FACT_TABLE, fact_rows, rows_of_orders, scores_of
 from ordergauge.operators.joins import distinct_keys
 from ordergauge.plans.star import declare_fact
 from ordergauge.schemas import ORDERS
 from ordergauge.sources.feeds import read_feed
+from ordergauge.sources.scratch import Keep
 from ordergauge.sources.tables import Inputs
 from ordergauge.streaming.runner import Batch, drain
 
@@ -17,6 +21,12 @@ def items_and_reviews(orders: DataFrame, raw: Inputs) -> tuple[DataFrame, DataFr
     return rows_of_orders(ids, raw.items), rows_of_orders(ids, raw.reviews)
 
 
+def kept_items_and_scores(orders: DataFrame, raw: Inputs, keep: Keep) -> list[DataFrame]:
+    """The same, written down, so that the raw tables are scanned once however often these are."""
+    items, reviews = items_and_reviews(orders, raw)
+    return side_by_side(raw.spark, [partial(keep, items), partial(keep, scores_of(reviews))])
+
+
 def append_new_orders(
     spark: SparkSession,
     orders_feed: str,
@@ -32,8 +42,8 @@ def append_new_orders(
     declare_fact(spark, raw_dir, analytics_dir)
 
     def append(batch: Batch) -> None:
-        items, reviews = items_and_reviews(batch.rows, Inputs(spark, raw_dir))
-        batch.draft.append(FACT_TABLE, fact_rows(batch.rows, items, batch.keep(scores_of(reviews))))
+        items, scores = kept_items_and_scores(batch.rows, Inputs(spark, raw_dir), batch.keep)
+        batch.draft.append(FACT_TABLE, fact_rows(batch.rows, items, scores))
 
     orders = read_feed(spark, orders_feed, ORDERS, files_per_batch)
     return drain(orders, analytics_dir, "new_orders", append)

@@ -2,27 +2,36 @@
 
 Whatever arrives is added to a table beside the fact table; the raw tables are only read. The
 orders that a micro-batch mentions are then worked out afresh from both, so neither the order of
-arrival nor the cut into batches can matter.
+arrival nor the cut into batches can matter. Their old and new rows name the months to rewrite, so
+no other job may change the fact table or the raw orders in between.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordergauge.changes.merge import apply_changes, latest_changes, upsert
+from ordergauge.changes.merge import apply_changes, latest_changes, months_in, upsert
 from ordergauge.concurrency import side_by_side
 from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows, rows_of_orders, scores_of
+from ordergauge.operators.frames import union_all
 from ordergauge.operators.joins import distinct_keys
 from ordergauge.plans.star import ensure_fact
 from ordergauge.schemas import INPUT_SCHEMAS
 from ordergauge.sources.feeds import read_feed
+from ordergauge.sources.keyed_log import KeyedLog
 from ordergauge.sources.scratch import new_folder
-from ordergauge.sources.store import Store
+from ordergauge.sources.store import Months, Store
 from ordergauge.sources.tables import Inputs, table_path
 from ordergauge.streaming.runner import Batch, combine_feeds, drain
 
 CHANGES, ITEMS, REVIEWS = FEEDS = ("order_changes", "late_order_items", "late_order_reviews")
 
+_APPLIED = {
+    CHANGES: KeyedLog(f"applied_{CHANGES}", condense=latest_changes),
+    ITEMS: KeyedLog(f"applied_{ITEMS}"),
+    REVIEWS: KeyedLog(f"applied_{REVIEWS}"),
+}
+
 
 def upsert_fact(
     spark: SparkSession,
@@ -40,36 +49,33 @@ def upsert_fact(
         name: read_feed(spark, path, INPUT_SCHEMAS[name], files_per_batch)
         for name, path in paths.items()
     }
-
-    def restate(batch: Batch) -> None:
-        _remember(batch)
-        affected = batch.keep(distinct_keys(batch.rows, "order_id"))
-        rows = batch.keep(_current_rows(batch, affected, Inputs(spark, raw_dir)))
-        upsert(batch.draft, FACT_TABLE, "order_id", affected, rows)
-
-    return drain(combine_feeds(feeds), analytics_dir, "fact_upsert", restate)
+    return drain(combine_feeds(feeds), analytics_dir, "fact_upsert", partial(_restate, raw_dir))
 
 
-def _applied(feed: str) -> str:
-    return f"applied_{feed}"
-
-
-def _remember(batch: Batch) -> None:
+def _restate(raw_dir: str, batch: Batch) -> None:
+    draft, keep, raw = batch.draft, batch.keep, Inputs(batch.draft.spark, raw_dir)
+    affected = keep(distinct_keys(batch.rows, "order_id"))
     arrived = {name: batch.feed(name, INPUT_SCHEMAS[name]) for name in FEEDS}
-    # Deletes are remembered too, or an older insert that came later would revive its order.
-    arrived[CHANGES] = latest_changes(arrived[CHANGES])
-    writes = [partial(batch.draft.append, _applied(name), rows) for name, rows in arrived.items()]
-    side_by_side(batch.draft.spark, writes)
-
 
-def _current_rows(batch: Batch, affected: DataFrame, raw: Inputs) -> DataFrame:
-    changes, items, reviews = (batch.draft.read(_applied(feed)) for feed in FEEDS)
-    orders = apply_changes(rows_of_orders(affected, raw.orders), rows_of_orders(affected, changes))
-    return fact_rows(
-        batch.keep(orders),
-        rows_of_orders(affected, raw.items, items),
-        batch.keep(scores_of(rows_of_orders(affected, raw.reviews, reviews))),
-    )
+    def orders_and_months() -> tuple[DataFrame, Months]:
+        # Deletes are remembered too, or an older insert that came later would revive its order.
+        earlier = _APPLIED[CHANGES].exchange(draft, latest_changes(arrived[CHANGES]), affected)
+        stored = keep(rows_of_orders(affected, raw.orders))
+        new = keep(apply_changes(stored, earlier.unionByName(arrived[CHANGES])))
+        old = apply_changes(stored, earlier)
+        return new, months_in(old.unionByName(new), "order_purchase_timestamp")
+
+    def with_late_rows(feed: str, stored: DataFrame) -> DataFrame:
+        earlier = _APPLIED[feed].exchange(draft, arrived[feed], affected)
+        return union_all([rows_of_orders(affected, stored), earlier, arrived[feed]])
+
+    cuts = [
+        orders_and_months,
+        lambda: keep(with_late_rows(ITEMS, raw.items)),
+        lambda: keep(scores_of(with_late_rows(REVIEWS, raw.reviews))),
+    ]
+    (orders, months), items, scores = side_by_side(draft.spark, cuts)
+    upsert(draft, FACT_TABLE, "order_id", affected, fact_rows(orders, items, scores), months)
 
 
 def fact_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,21 @@
 """A live list of the orders that should have arrived by now.
 
-Streaming state holds each changed order's deciding change, so one that arrives out of sequence
-cannot undo a later one. Two tables hold the orders still under way and the feed's clock. An order
-is overdue as soon as that clock passes its promise, without anything being written for it.
+A table by order holds the deciding changes, so one that arrives out of sequence cannot undo a later
+one. Two more hold the orders still under way, by month of their promise, and the feed's clock. An
+order is overdue as soon as that clock passes its promise, without anything being written for it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergauge.changes.merge import upsert
+from ordergauge.changes.merge import months_in, upsert
 from ordergauge.concurrency import side_by_side
-from ordergauge.functions.flags import CALLED_OFF, DELIVERED, is_delete
+from ordergauge.functions.flags import is_delete, is_under_way
 from ordergauge.functions.times import date_of
+from ordergauge.operators.frames import union_all
 from ordergauge.schemas import ORDER_CHANGES
 from ordergauge.sources.feeds import read_feed
+from ordergauge.sources.keyed_log import KeyedLog
 from ordergauge.sources.scratch import new_folder
 from ordergauge.sources.store import Store, publishing
 from ordergauge.sources.tables import Inputs, table_path
@@ -23,6 +25,16 @@ AWAITED = "awaited_orders"
 CLOCK = "feed_clock"
 
 
+def _deciding(promises: DataFrame) -> DataFrame:
+    """Each order's open promise, if any, by its latest change. A starting row has no change id."""
+    latest = F.max(F.struct("change_id", "promised_at")).alias("latest")
+    known = promises.dropna(subset="order_id")
+    return known.groupBy("order_id").agg(latest).select("order_id", "latest.*")
+
+
+_DECISIONS = KeyedLog("deciding_changes", condense=_deciding)
+
+
 def follow_open_orders(
     spark: SparkSession,
     changes_feed: str,
@@ -31,32 +43,30 @@ def follow_open_orders(
     files_per_batch: int | None = None,
 ) -> int:
     """Bring the orders under way and the clock up to date, starting from the raw orders."""
-    status = F.col("order_status")
-    under_way = F.col("order_delivered_customer_date").isNull() & (
-        status.isNull() | ~status.isin(DELIVERED, *CALLED_OFF)
-    )
-    open_promise = F.when(under_way, F.col("order_estimated_delivery_date"))
-
+    open_promise = F.when(is_under_way(), F.col("order_estimated_delivery_date"))
     feed = read_feed(spark, changes_feed, ORDER_CHANGES, files_per_batch)
-    decided = feed.groupBy("order_id").agg(
-        F.max_by(F.when(~is_delete(), open_promise), "change_id").alias("promised_at"),
-        F.max("changed_at").alias("now"),
-    )
+    promise = F.when(~is_delete(), open_promise).alias("promised_at")
+    promises = feed.select("order_id", "change_id", promise, F.col("changed_at").alias("now"))
     with publishing(spark, target_dir) as draft:
         if AWAITED not in draft:
-            starting = Inputs(spark, raw_dir).orders.where(under_way).groupBy("order_id")
-            draft.create(AWAITED, starting.agg(F.min(open_promise).alias("promised_at")).dropna())
-            draft.declare(CLOCK, decided.select("now").schema)
-    return drain(decided, target_dir, AWAITED, _advance)
+            starting = Inputs(spark, raw_dir).orders.where(is_under_way()).groupBy("order_id")
+            awaited = starting.agg(F.min(open_promise).alias("promised_at")).dropna()
+            awaited = draft.append(AWAITED, awaited, by_month="promised_at")
+            _DECISIONS.add(draft, awaited.withColumn("change_id", F.lit(None).cast("long")))
+            draft.declare(CLOCK, promises.select("now").schema)
+    return drain(promises, target_dir, AWAITED, _advance)
 
 
 def _advance(batch: Batch) -> None:
-    draft, awaited = batch.draft, batch.rows.select("order_id", "promised_at").dropna()
+    draft, arrived = batch.draft, batch.keep(_deciding(batch.rows))
+    earlier = batch.keep(_deciding(_DECISIONS.exchange(draft, arrived, arrived)))
+    awaited = _deciding(earlier.unionByName(arrived)).select("order_id", "promised_at").dropna()
+    months = months_in(union_all([earlier, awaited]).dropna(subset="promised_at"), "promised_at")
     clock = draft.read(CLOCK).union(batch.rows.select("now")).agg(F.max("now").alias("now"))
     side_by_side(
         draft.spark,
         [
-            lambda: upsert(draft, AWAITED, "order_id", batch.rows, awaited),
+            lambda: upsert(draft, AWAITED, "order_id", arrived, awaited, months),
             lambda: draft.replace(CLOCK, clock),
         ],
     )

@@ -2,20 +2,23 @@
 
 Reviews arrive up to months after they were written and none may be dropped, which rules out a
 watermark. Spark's stream-stream outer join needs one, and would also hold back the newest
-unreviewed deliveries. What has arrived is therefore kept in tables, and each micro-batch restates
-the orders that it mentions.
+unreviewed deliveries. What has arrived is therefore kept in tables by order, and each micro-batch
+restates the orders that it mentions, in just the months in which they had or get rows.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergauge.changes.merge import upsert
+from ordergauge.changes.merge import months_in, upsert
 from ordergauge.functions.flags import flag, is_satisfied
 from ordergauge.functions.times import date_of, midnight
 from ordergauge.operators.frames import union_all
-from ordergauge.operators.joins import distinct_keys, having_key, lacking_key, skew_join
+from ordergauge.operators.joins import distinct_keys, lacking_key, skew_join
 from ordergauge.schemas import LATE_ORDER_REVIEWS, ORDER_CHANGES, ORDER_REVIEWS
 from ordergauge.sources.feeds import read_feed
+from ordergauge.sources.keyed_log import KeyedLog
 from ordergauge.sources.scratch import Keep, materialize, new_folder
 from ordergauge.sources.store import Store, publishing
 from ordergauge.sources.tables import table_path
@@ -23,12 +26,12 @@ from ordergauge.streaming.live_counts import reported_deliveries
 from ordergauge.streaming.runner import Batch, combine_feeds, drain
 
 MATCHES = "delivery_reviews"
-SEEN_REVIEWS = "seen_reviews"
 CURRENT_REVIEWS = "current_reviews"
-REVIEW_VERSIONS = "review_versions"
 
 MATCH_DAYS = 7
 
+_ARRIVALS = KeyedLog("seen_deliveries_and_reviews")
+_VERSIONS = KeyedLog("review_versions", condense=lambda rows: rows.distinct())
 _WRITTEN = "review_creation_date"
 _PRECEDENCE = (_WRITTEN, "loaded_at", "review_score")
 
@@ -80,12 +83,11 @@ def follow_delivery_reviews(
 
     def rematch(batch: Batch) -> None:
         draft, affected = batch.draft, batch.keep(distinct_keys(batch.rows, "order_id"))
-        draft.append(SEEN_REVIEWS, batch.feed("reviews", reviews.schema))
-        earlier = having_key(draft.read(MATCHES), affected, "order_id").select(*deliveries.columns)
-        arrived = batch.feed("deliveries", deliveries.schema)
-        known = batch.keep(arrived.unionByName(earlier.distinct()))
-        seen = having_key(draft.read(SEEN_REVIEWS), affected, "order_id")
-        upsert(draft, MATCHES, "order_id", affected, match_reviews(known, seen, keep=batch.keep))
+        _ARRIVALS.add(draft, batch.rows)
+        known = replace(batch, rows=batch.keep(_ARRIVALS.rows_of(draft, affected)))
+        delivered = known.feed("deliveries", deliveries.schema)
+        matches = match_reviews(delivered, known.feed("reviews", reviews.schema), keep=batch.keep)
+        upsert(draft, MATCHES, "order_id", affected, matches, months_in(delivered, "delivered_at"))
 
     arrivals = combine_feeds({"deliveries": deliveries, "reviews": reviews})
     return drain(arrivals, target_dir, MATCHES, rematch)
@@ -120,10 +122,10 @@ def follow_current_reviews(
 
     def restate(batch: Batch) -> None:
         draft, affected = batch.draft, distinct_keys(batch.rows, "order_id")
-        draft.append(REVIEW_VERSIONS, batch.rows.distinct())
-        theirs = having_key(draft.read(REVIEW_VERSIONS), affected, "order_id")
-        current = batch.keep(current_reviews(theirs))
-        upsert(draft, CURRENT_REVIEWS, "order_id", current, current)
+        earlier = batch.keep(_VERSIONS.exchange(draft, batch.rows.distinct(), affected))
+        current = batch.keep(current_reviews(earlier.unionByName(batch.rows)))
+        months = months_in(current_reviews(earlier).unionByName(current), _WRITTEN)
+        upsert(draft, CURRENT_REVIEWS, "order_id", current, current, months)
 
     return drain(versions, target_dir, CURRENT_REVIEWS, restate)
 

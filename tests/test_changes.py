@@ -7,6 +7,7 @@ from ordergauge.changes.capture import publish_differences
 from ordergauge.changes.history import status_periods
 from ordergauge.changes.merge import merge_order_changes, refresh_sellers
 from ordergauge.functions.flags import is_delete
+from ordergauge.ingest.loader import load_landing
 from ordergauge.operators.dimensions import SELLER
 from ordergauge.operators.fact import FACT_TABLE
 from ordergauge.plans.star import build_dimension, build_fact
@@ -15,8 +16,8 @@ from ordergauge.sources.feeds import read_whole_feed
 from ordergauge.sources.store import Store, publishing
 from ordergauge.sources.tables import Inputs
 from tests.support.compare import assert_as_defined, assert_same_rows
-from tests.support.faults import stopped_at_publication
-from tests.support.tables import at, change, item, order, review, write_tables
+from tests.support.faults import stopped_at_publication, unreadable
+from tests.support.tables import at, change, item, land, order, review, write_tables
 
 JANUARY, FEBRUARY, MARCH = (date(2018, month, 1) for month in (1, 2, 3))
 
@@ -29,7 +30,8 @@ def test_a_difference_feed_leads_from_one_export_to_the_other(spark, awkward_dir
     assert_same_rows(old.exceptAll(removed).union(added), new)
 
     assert publish_differences(new, new, feed).isEmpty()
-    publish_differences(new, old, feed)
+    with unreadable([feed]):
+        publish_differences(new, old, feed)
     ids = read_whole_feed(spark, feed, ORDER_CHANGES).select("change_id")
     assert_same_rows(ids, [(number + 1,) for number in range(2 * changes.count())])
 
@@ -46,6 +48,24 @@ def test_a_merge_survives_a_stop_and_a_repeat(spark, awkward_dir, tmp_path):
         assert_as_defined(merged.read("raw_orders"), "orders_merge_changes", awkward_dir)
 
 
+def test_a_merge_into_loaded_orders_opens_and_rewrites_no_other_month(spark, tmp_path):
+    def merge(row):
+        changes = spark.createDataFrame([change(1, "INSERT", row)], ORDER_CHANGES)
+        return merge_order_changes(spark, tmp_path / "raw", changes)
+
+    text = "header\na,,,2018-01-05 00:00:00,,,,\nb,,,2018-02-05 00:00:00,,,,\n"
+    loaded = load_landing(spark, land(tmp_path / "in", {"orders/1.csv": text}), tmp_path / "raw")
+    february = loaded.folders("raw_orders")[1]
+    merge(order("a", bought="2018-03-05"))
+    with unreadable([february]):
+        merged = merge(order("a", bought=None))
+    assert february in merged.folders("raw_orders")
+    assert_same_rows(
+        merged.read("raw_orders").select("order_id", "order_purchase_timestamp"),
+        [("a", None), ("b", at("2018-02-05"))],
+    )
+
+
 def test_refreshing_sellers_again_changes_nothing(spark, awkward_dir, tmp_path):
     build_dimension(spark, awkward_dir, tmp_path, SELLER)
     for _ in range(2):
