@@ -1,37 +1,44 @@
-"""The daily append-only refresh of the fact table from the change feed, and its run log.
+"""The daily append-only refresh of the fact table from the change feed.
 
 Every change appends fact rows, deletes and both halves of an update included. That is exact only
 for a feed of plain inserts: ``fact_append_drift`` measures the error and the upserting refresh
 avoids it.
 
-A change belongs to the first 06:00 run at or after its commit. If the job was not started for a
+A change belongs to the first scheduled run at or after its commit. If the job was not started for a
 while, it makes up all missed runs in one pass over the items and still logs them one by one.
 """
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergauge.concurrency import side_by_side
-from ordergauge.functions.rates import total
-from ordergauge.functions.times import date_of, midnight, time_literal
-from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows, scores_of
-from ordergauge.operators.frames import single_row, union_all
+from ordergauge.functions.times import time_literal
+from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows
+from ordergauge.operators.frames import union_all
+from ordergauge.operators.hot_keys import HotKeys
+from ordergauge.operators.tallies import tally_raw
 from ordergauge.plans.star import build_fact, declare_fact
-from ordergauge.schemas import ORDER_CHANGES, TEXT
+from ordergauge.schemas import ORDER_CHANGES
 from ordergauge.sources import files
 from ordergauge.sources.feeds import read_feed
-from ordergauge.sources.scratch import new_folder
+from ordergauge.sources.scratch import Keep, materialize, new_folder, workspace
 from ordergauge.sources.store import Draft, Store, publishing
 from ordergauge.sources.tables import Inputs, table_path
-from ordergauge.streaming.fact_append import items_and_reviews
+from ordergauge.streaming.fact_append import kept_items_and_scores
+from ordergauge.streaming.run_log import (
+    RUN_LOG,
+    counted_as,
+    failures_logged,
+    log_runs,
+    one_run,
+    recent_runs,
+)
 from ordergauge.streaming.runner import Batch, drain
+from ordergauge.streaming.schedule import DAILY, Schedule
 
-RUN_LOG = "refresh_log"
-RUN_HOUR = 6
-
-SUCCEEDED, SKIPPED, FAILED = "SUCCEEDED", "SKIPPED", "FAILED"
+WAITING_CHANGES = "waiting_changes"
 
 
 def refresh_fact(
@@ -41,111 +48,113 @@ def refresh_fact(
     analytics_dir: str,
     files_per_batch: int | None = None,
     scheduled_time: datetime | None = None,
+    schedule: Schedule = DAILY,
 ) -> int:
-    """Consume the new changes once and stop; a scheduler calls this every morning.
+    """Consume all new changes once and stop; a scheduler calls this every morning.
 
-    Without new changes only a ``SKIPPED`` entry is logged, under ``scheduled_time`` if that is
-    given. A failure is logged with its error and raised, and its changes wait for the next call.
+    Without new changes only a ``SKIPPED`` entry is logged, under ``scheduled_time``. A failure in
+    reading, appending or publishing is logged with its error and raised, and its changes wait for
+    the next call.
     """
-    declare_fact(spark, raw_dir, analytics_dir)
 
     def append(batch: Batch) -> None:
-        changes = batch.rows.withColumn("scheduled_time", run_taking(F.col("changed_at")))
+        changes = batch.rows.withColumn("scheduled_time", schedule.run_taking("changed_at"))
+        raw = Inputs(spark, raw_dir)
         try:
-            _append_runs(batch, changes, Inputs(spark, raw_dir))
-        except Exception as error:
-            with publishing(spark, analytics_dir) as draft:
-                runs = changes.select("scheduled_time").distinct()
-                _log_idle(draft, runs, FAILED, f"{type(error).__name__}: {error}")
+            logged = _append_runs(batch.draft, batch.keep, changes, changes, raw, schedule)
+        except Exception:
+            pending = changes.groupBy("scheduled_time").agg(F.count("*").alias("changes_pending"))
+            attempt.runs, attempt.draft = materialize(pending), None
             raise
-
-    feed = read_feed(spark, changes_feed, ORDER_CHANGES, files_per_batch)
-    batches = drain(feed, analytics_dir, f"refresh-{files.last_name(changes_feed)}", append)
-    if not batches:
-        slot = time_literal(scheduled_time)
-        with publishing(spark, analytics_dir) as draft:
-            _log_idle(draft, single_row(spark, scheduled_time=slot), SKIPPED)
+        attempt.runs = logged.select("scheduled_time", "changes_pending")
+        attempt.draft = batch.draft
+
+    with failures_logged(spark, analytics_dir, scheduled_time) as attempt:
+        declare_fact(spark, raw_dir, analytics_dir)
+        feed = read_feed(spark, changes_feed, ORDER_CHANGES, files_per_batch)
+        batches = drain(feed, analytics_dir, _stream_name(changes_feed), append)
+        if not batches:
+            with publishing(spark, analytics_dir) as draft:
+                log_runs(draft, one_run(spark, scheduled_time))
     return batches
 
 
-def run_taking(changed_at: Column) -> Column:
-    """The scheduled time of the run that a change belongs to."""
-    same_day = _run_on(date_of(changed_at))
-    return F.when(changed_at <= same_day, same_day).otherwise(same_day + F.expr("INTERVAL 1 DAY"))
-
-
-def latest_run(spark: SparkSession) -> datetime:
-    """The scheduled time that has passed most recently on the session's wall clock."""
-    run = _run_on(date_of(F.localtimestamp() - F.expr(f"INTERVAL {RUN_HOUR} HOURS")))
-    return single_row(spark, run=run).first().run
-
-
-def recent_runs(analytics: Store, newest: int = 10) -> DataFrame:
-    """The latest runs in the log. Retries and stragglers count towards the run they belong to."""
-    state = F.max_by("state", F.struct(F.col("state") != SKIPPED, "entry_no"))
-    return (
-        analytics.read(RUN_LOG)
-        .where(F.col("scheduled_time").isNotNull())
-        .groupBy("scheduled_time")
-        .agg(
-            state.alias("state"),
-            total("changes_read").alias("changes_read"),
-            total("rows_appended").alias("rows_appended"),
-        )
-        .orderBy(F.desc("scheduled_time"))
-        .limit(newest)
-    )
-
+def refresh_due(
+    spark: SparkSession,
+    changes_feed: str,
+    raw_dir: str,
+    analytics_dir: str,
+    scheduled_time: datetime,
+    schedule: Schedule = DAILY,
+) -> Store:
+    """Make the runs up to ``scheduled_time``, consuming no change that was committed after it.
 
-def _run_on(day: Column) -> Column:
-    return midnight(day) + F.expr(f"INTERVAL {RUN_HOUR} HOURS")
-
-
-def _append_runs(batch: Batch, changes: DataFrame, raw: Inputs) -> None:
-    draft = batch.draft
-    items, reviews = items_and_reviews(changes, raw)
-    rows = batch.keep(fact_rows(changes, items, batch.keep(scores_of(reviews)), "scheduled_time"))
-    counted = [
-        changes.select("scheduled_time", F.lit(1).alias("changes_read")),
-        rows.select("scheduled_time", F.lit(1).alias("rows_appended")),
-        _unlogged_runs(draft, changes),
-    ]
-    runs = (
-        union_all(counted)
-        .groupBy("scheduled_time")
-        .agg(*[total(count).alias(count) for count in ("changes_read", "rows_appended")])
-        .withColumn("state", F.when(F.col("changes_read") > 0, SUCCEEDED).otherwise(SKIPPED))
-    )
-    side_by_side(
-        draft.spark,
-        [lambda: draft.append(FACT_TABLE, rows.drop("scheduled_time")), lambda: _log(draft, runs)],
+    New changes first move from the feed to a table in which they wait for their run. Those that a
+    failed run leaves there count towards the next run that succeeds.
+    """
+    with failures_logged(spark, analytics_dir, scheduled_time) as attempt:
+        declare_fact(spark, raw_dir, analytics_dir)
+        feed = read_feed(spark, changes_feed, ORDER_CHANGES)
+        drain(feed, analytics_dir, _stream_name(changes_feed), _queue)
+
+        with workspace(spark) as keep, publishing(spark, analytics_dir) as draft:
+            draft.declare(WAITING_CHANGES, ORDER_CHANGES)
+            waiting, now = draft.read(WAITING_CHANGES), time_literal(scheduled_time)
+            first_unmade = time_literal(_first_unmade_run(draft))
+            run = F.least(F.greatest(schedule.run_taking("changed_at"), first_unmade), now)
+            due = waiting.where(F.col("changed_at") <= now).withColumn("scheduled_time", run)
+            this_run = one_run(spark, scheduled_time)
+            pending = counted_as(due.withColumn("scheduled_time", now), "changes_pending")
+            attempt.runs = union_all([this_run, pending])
+
+            if due.isEmpty():
+                log_runs(draft, this_run, _unlogged_runs(draft, this_run, schedule))
+            else:
+                made, raw = union_all([due, this_run]), Inputs(spark, raw_dir)
+                _append_runs(draft, keep, due, made, raw, schedule)
+                draft.replace(WAITING_CHANGES, waiting.where(F.col("changed_at") > now))
+    return Store(spark, analytics_dir)
+
+
+def _stream_name(changes_feed: str) -> str:
+    return f"refresh-{files.last_name(changes_feed)}"
+
+
+def _queue(batch: Batch) -> None:
+    batch.draft.append(WAITING_CHANGES, batch.rows)
+
+
+def _first_unmade_run(analytics: Store) -> datetime | None:
+    if RUN_LOG not in analytics:
+        return None
+    last = analytics.read(RUN_LOG).agg(F.max("scheduled_time")).first()[0]
+    return last and last + timedelta(days=1)
+
+
+def _append_runs(
+    draft: Draft, keep: Keep, changes: DataFrame, made: DataFrame, raw: Inputs, schedule: Schedule
+) -> DataFrame:
+    """Append the changes' fact rows, and log the runs that are ``made`` with any gap among them."""
+    tables = changes, *kept_items_and_scores(changes, raw, keep)
+    hot = HotKeys.sampled("order_id", *tables)
+    appended = tally_raw(*tables, ["scheduled_time"], hot=hot)
+    counts = (
+        counted_as(changes, "changes_pending", "changes_read"),
+        appended.select("scheduled_time", F.col("fact_rows").alias("rows_appended")),
+        _unlogged_runs(draft, made, schedule),
     )
+    rows = fact_rows(*tables, hot=hot)
+    jobs = [lambda: log_runs(draft, *counts), lambda: draft.append(FACT_TABLE, rows)]
+    return side_by_side(draft.spark, jobs)[0]
 
 
-def _unlogged_runs(analytics: Store, changes: DataFrame) -> DataFrame:
+def _unlogged_runs(analytics: Store, made: DataFrame, schedule: Schedule) -> DataFrame:
     """The daily runs between the first and the last known one that the log does not have yet."""
-    known = [changes, analytics.read(RUN_LOG)] if RUN_LOG in analytics else [changes]
-    day = date_of("scheduled_time")
-    days = union_all(known).agg(F.explode(F.sequence(F.min(day), F.max(day))).alias("day"))
-    runs = days.select(_run_on(F.col("day")).alias("scheduled_time"))
-    for logged in known[1:]:
-        runs = runs.join(logged, "scheduled_time", "left_anti")
-    return runs
-
-
-def _log_idle(draft: Draft, runs: DataFrame, state: str, error: str | None = None) -> None:
-    nothing = F.lit(0).cast("long")
-    columns = {"state": F.lit(state), "changes_read": nothing, "rows_appended": nothing}
-    _log(draft, runs.withColumns(columns), error)
-
-
-def _log(draft: Draft, runs: DataFrame, error: str | None = None) -> None:
-    details = {
-        "error": F.lit(error).cast(TEXT),
-        "entry_no": F.lit(draft.version + 1),
-        "logged_at": F.current_timestamp(),
-    }
-    draft.append(RUN_LOG, runs.withColumns(details))
+    if RUN_LOG not in analytics:
+        return schedule.runs_spanning(made)
+    logged = analytics.read(RUN_LOG).select("scheduled_time")
+    runs = schedule.runs_spanning(logged.union(made.select("scheduled_time")))
+    return runs.join(logged, "scheduled_time", "left_anti")
 
 
 def fact_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:

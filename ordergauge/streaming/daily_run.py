@@ -7,20 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ordergauge.changes.capture import capture_orders
 from ordergauge.ingest.loader import STRICT_LOAD, LoadOptions, load_landing
 from ordergauge.plans.batch_run import Warehouse
-from ordergauge.plans.star import (
-    BUILT_FROM,
-    build_star,
-    extend_dimensions,
-    star_counts,
-    write_tables,
-)
-from ordergauge.schemas import raw_name
+from ordergauge.plans.star import BUILT_FROM, build_star, grow_dimensions, star_counts, write_tables
+from ordergauge.schemas import RAW_MONTHS, raw_name
 from ordergauge.sources import files
 from ordergauge.sources.landing import landing_of
 from ordergauge.sources.scratch import new_folder
 from ordergauge.sources.store import Store, TableNotFoundError, publishing
 from ordergauge.sources.tables import Inputs
-from ordergauge.streaming.daily_refresh import latest_run, refresh_fact
+from ordergauge.streaming.daily_refresh import refresh_fact
+from ordergauge.streaming.run_log import failures_logged
+from ordergauge.streaming.schedule import DAILY, Schedule
 
 
 def adopt_tables(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Store:
@@ -29,7 +25,7 @@ def adopt_tables(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Stor
     exports = {raw_name(name): rows for name, rows in Inputs(spark, data_dir).raw_tables().items()}
     with publishing(spark, paths.raw) as draft:
         draft.refuse_existing(*exports)
-        write_tables(draft, exports)
+        write_tables(draft, exports, RAW_MONTHS)
     return build_star(spark, paths.raw, paths.analytics)
 
 
@@ -39,24 +35,28 @@ def run_daily(
     warehouse_dir: str,
     options: LoadOptions = STRICT_LOAD,
     scheduled_time: datetime | None = None,
+    schedule: Schedule = DAILY,
 ) -> Store:
     """Load the new files, capture the orders that they add, and extend the star schema by them.
 
     Each of the four steps remembers how far it has come, so a run that was stopped is simply
     started again. Dimensions grow first, and no appended fact row ever waits for its customer.
+    Items and reviews that land after their order are not applied; ``run_daily_upsert`` does that.
     """
     paths = Warehouse.at(warehouse_dir)
     built = Store(spark, paths.analytics).progress(BUILT_FROM)
     if not built:
         raise TableNotFoundError(f"{paths.analytics} holds no star schema; do a batch run first")
     # Each full build starts a feed of its own, and so leaves behind the changes that it covers.
-    since, run = built["raw_version"], scheduled_time or latest_run(spark)
+    since, run = built["raw_version"], scheduled_time or schedule.latest_run(spark)
     feed = files.join(paths.changes, f"since-{since}")
 
-    load_landing(spark, landing, paths.raw, options)
-    extend_dimensions(spark, paths.raw, paths.analytics)
-    capture_orders(spark, paths.raw, feed, since_version=since, scheduled_time=run)
-    refresh_fact(spark, feed, paths.raw, paths.analytics, scheduled_time=run)
+    with failures_logged(spark, paths.analytics, run):
+        raw = load_landing(spark, landing, paths.raw, options)
+        with publishing(spark, paths.analytics) as draft:
+            grow_dimensions(draft, raw)
+        capture_orders(spark, paths.raw, feed, since_version=since, scheduled_time=run)
+    refresh_fact(spark, feed, paths.raw, paths.analytics, scheduled_time=run, schedule=schedule)
     return Store(spark, paths.analytics)
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +47,7 @@ def drain(stream: DataFrame, location: str, name: str, apply: Callable[[Batch],
     Spark delivers a micro-batch again if it stopped before noting it as done. The batch's number
     is therefore published together with its writes, and a number that is known is skipped.
     """
-    spark, applied = stream.sparkSession, []
+    spark, applied, failures = stream.sparkSession, [], []
 
     def apply_once(rows: DataFrame, batch_id: int) -> None:
         with workspace(spark) as keep, publishing(spark, location) as draft:
@@ -59,8 +60,15 @@ def drain(stream: DataFrame, location: str, name: str, apply: Callable[[Batch],
                 draft.record_progress(name, query_id=query_id, batch_id=batch_id)
                 applied.append(batch_id)
 
+    def remember_failure(rows: DataFrame, batch_id: int) -> None:
+        try:
+            apply_once(rows, batch_id)
+        except Exception as error:
+            failures.append(error)
+            raise
+
     writer = (
-        stream.writeStream.foreachBatch(apply_once)
+        stream.writeStream.foreachBatch(remember_failure)
         .outputMode("update")
         .option("checkpointLocation", files.join(location, "_checkpoints", name))
         .trigger(availableNow=True)
@@ -69,6 +77,11 @@ def drain(stream: DataFrame, location: str, name: str, apply: Callable[[Batch],
         query = writer.start()
     try:
         query.awaitTermination()
+    except StreamingQueryException:
+        # Spark buries a batch's error in the text of its own, and callers want the error itself.
+        if failures:
+            raise failures[-1] from None
+        raise
     finally:
         query.stop()
     return len(applied)

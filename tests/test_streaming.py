@@ -3,20 +3,26 @@
 import random
 import shutil
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE
 from ordergauge.plans.star import ensure_fact
-from ordergauge.sources.store import Store
+from ordergauge.sources.store import Draft, Store, partition_of
 from ordergauge.streaming import live_counts, reviews
-from ordergauge.streaming.daily_refresh import RUN_LOG, recent_runs, refresh_fact
+from ordergauge.streaming.daily_refresh import refresh_due, refresh_fact
 from ordergauge.streaming.fact_append import append_new_orders
 from ordergauge.streaming.fact_upsert import upsert_fact
 from ordergauge.streaming.overdue import follow_open_orders, overdue_orders
+from ordergauge.streaming.run_log import RUN_LOG, all_runs, recent_runs
+from ordergauge.streaming.runner import LostCheckpointError
+from ordergauge.streaming.schedule import Schedule
 from tests.support.compare import assert_as_defined, assert_same_rows
-from tests.support.faults import stopped_at_publication
+from tests.support.faults import stopped_at_publication, unreadable
 from tests.support.tables import (
     add_to_feed,
     at,
@@ -104,6 +110,42 @@ def test_shuffled_drops_and_stops_end_in_the_defined_result(spark, awkward_dir,
     assert_as_defined(job.result(Store(spark, target)), name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "result"),
+    [
+        ("fact_incremental_upsert", FACT_TABLE),
+        ("stream_overdue_orders", "awaited_orders"),
+        ("stream_delivery_reviews", reviews.MATCHES),
+        ("stream_current_review", reviews.CURRENT_REVIEWS),
+    ],
+)
+def test_a_batch_of_one_order_opens_no_other_month_or_bucket(
+    spark, tmp_path, monkeypatch, name, result
+):
+    monkeypatch.setattr("ordergauge.sources.keyed_log.MOST_FOLDERS", 2)
+    job, target = JOBS[name], tmp_path / "target"
+    raw_dir = write_tables(tmp_path / "raw", raw_order_items=[item("a"), item("b")])
+
+    def run(change_id, order_id, day):
+        status, arrived = ("shipped", None) if "overdue" in name else ("delivered", day)
+        changed = change(change_id, "INSERT", order(order_id, status, day, arrived, day))
+        rows = {"order_changes": changed, "late_order_items": item(order_id)}
+        for feed in job.feeds:
+            add_to_feed(tmp_path / feed, feed, [rows.get(feed, review(order_id, written=day))])
+        raw_dirs = [raw_dir] if job.reads_raw_tables else []
+        assert job.run(spark, *[tmp_path / feed for feed in job.feeds], *raw_dirs, target) == 1
+        return Store(spark, target)
+
+    first = run(1, "b", "2018-01-05")
+    unrelated = [f for table in first.tables for f in first.folders(table) if "=" in f]
+    with unreadable(unrelated):
+        for month in (2, 3, 4):
+            last = run(month, "a", f"2018-0{month}-05")
+    assert set(first.folders(result)) < set(last.folders(result))
+    months = (1, 2, 3, 4) if result == reviews.MATCHES else (1, 4)
+    assert sorted(map(partition_of, last.folders(result))) == [date(2018, m, 1) for m in months]
+
+
 def test_appending_sees_current_items_and_writes_nothing_when_idle(spark, tmp_path):
     raw_dir, feed, target = tmp_path / "raw", tmp_path / "feed", tmp_path / "target"
     for order_id in "ab":
@@ -123,7 +165,7 @@ def test_a_lost_checkpoint_is_an_error_and_not_a_silent_skip(spark, tmp_path):
     live_counts.follow_deliveries(spark, feed, target)
     shutil.rmtree(target / "_checkpoints")
     add_to_feed(feed, "order_changes", [change(2, "INSERT", order("b"))])
-    with pytest.raises(Exception, match="LostCheckpointError"):
+    with pytest.raises(LostCheckpointError):
         live_counts.follow_deliveries(spark, feed, target)
 
 
@@ -158,6 +200,47 @@ def test_the_log_has_failed_retried_and_skipped_runs(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("refresh", [refresh_fact, refresh_due])
+@pytest.mark.parametrize("fault", ["reading", "publishing"])
+def test_any_failure_is_logged_and_consumes_nothing(spark, tmp_path, monkeypatch, refresh, fault):
+    def refuse_fact_rows(draft, publish=Draft.publish):
+        if draft.folders(FACT_TABLE):
+            raise OSError("no room for the manifest")
+        publish(draft)
+
+    def run():
+        refresh(spark, feed, raw_dir, tmp_path / "target", scheduled_time=at("2018-09-02 06:00"))
+
+    raw_dir = write_tables(tmp_path / "raw", raw_order_items=[item("a")])
+    feed = add_to_feed(tmp_path / "feed", "order_changes", [change(1, "INSERT", order("a"))])
+    cause = {"reading": "FAILED_READ_FILE", "publishing": "no room for the manifest"}[fault]
+    with monkeypatch.context() as patch, pytest.raises(Exception, match=cause):
+        patch.setattr(Draft, "publish", refuse_fact_rows)
+        with unreadable([feed]) if fault == "reading" else nullcontext():
+            run()
+    [failed] = all_runs(Store(spark, tmp_path / "target")).collect()
+    assert failed.state == "FAILED" and cause in failed.error[:300]
+
+    run()
+    recovered = all_runs(Store(spark, tmp_path / "target")).drop("scheduled_time")
+    assert_same_rows(recovered, [(at("2018-09-02 09:00"), "SUCCEEDED", 1, 1, 1, None)])
+
+
+def test_an_idle_call_without_a_time_shows_under_the_latest_run(spark, empty_dir, tmp_path):
+    refresh_fact(spark, f"{empty_dir}/order_changes.parquet", empty_dir, tmp_path)
+    [run] = all_runs(Store(spark, tmp_path), Schedule(3, "Asia/Tokyo")).collect()
+    assert (run.state, run.scheduled_time.hour, run.scheduled_utc.hour) == ("SKIPPED", 3, 18)
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "Pacific/Auckland"])
+def test_the_schedule_keeps_its_own_zone(spark, settings, session_zone):
+    settings({"spark.sql.session.timeZone": session_zone})
+    instants = ["2018-07-10 08:59:59", "2018-07-10 09:00:00", "2018-01-10 08:00:00"]
+    runs = [Schedule().run_before(F.lit(f"{time}Z").cast("timestamp")) for time in instants]
+    expected = at("2018-07-09 06:00"), at("2018-07-10 06:00"), at("2018-01-10 06:00")
+    assert_same_rows(spark.range(1).select(*runs), [expected])
+
+
 def test_an_upsert_leaves_nothing_of_a_moved_or_deleted_order(spark, tmp_path):
     raw_dir = write_tables(
         tmp_path / "raw",
