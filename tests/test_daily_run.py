@@ -1,5 +1,6 @@
 """The daily run, table change capture and SQL views, on files that are made up for the tests."""
 
+import os
 from datetime import time
 from unittest import mock
 
@@ -10,11 +11,16 @@ from ordergauge.changes.merge import merge_order_changes
 from ordergauge.ingest.loader import truncate_table
 from ordergauge.operators.fact import FACT_TABLE
 from ordergauge.plans.batch_run import Warehouse, run_batch
+from ordergauge.plans.naming import name_tables
+from ordergauge.plans.star import build_fact
 from ordergauge.schemas import ORDER_CHANGES, ORDERS, ORDERS_TABLE
-from ordergauge.sources.store import TableExistsError, TableNotFoundError, publishing
+from ordergauge.sources.compaction import compact_table
+from ordergauge.sources.star import open_star
+from ordergauge.sources.store import Store, TableExistsError, TableNotFoundError, publishing
 from ordergauge.sources.views import register_views
-from ordergauge.streaming.daily_refresh import recent_runs
 from ordergauge.streaming.daily_run import adopt_tables, run_daily
+from ordergauge.streaming.daily_upsert import run_daily_upsert
+from ordergauge.streaming.run_log import all_runs, recent_runs
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.faults import stopped_at_publication
 from tests.support.tables import at, change, item, land, order, review, write_tables
@@ -50,6 +56,7 @@ def test_a_stopped_daily_run_adds_each_order_and_seller_once(spark, landing, war
     with pytest.raises(TableExistsError):
         adopt_tables(spark, empty_dir, warehouse)
     register_views(spark, Warehouse.at(warehouse).analytics, "daily")
+    assert_same_rows(spark.sql(BY_STATE), [("NA", 1, 0)])
 
     morning = at("2018-10-16 06:00")
     for _ in range(3):
@@ -57,12 +64,54 @@ def test_a_stopped_daily_run_adds_each_order_and_seller_once(spark, landing, war
             run_daily(spark, landing, warehouse, scheduled_time=morning)
     analytics = run_daily(spark, landing, warehouse, scheduled_time=morning)
     assert_same_rows(recent_runs(analytics), [(morning, "SUCCEEDED", 1, 2)])
-
-    assert_same_rows(spark.sql(BY_STATE), [("NA", 1, 0)])
-    register_views(spark, analytics.location, "daily")
     assert_same_rows(spark.sql(BY_STATE), [("NA", 2, 1), ("VL", 1, 1)])
 
 
+def test_the_upserting_run_applies_late_rows_once_and_not_before_they_land(
+    spark, landing, warehouse, tmp_path
+):
+    late = {"order_reviews/1.csv": "h\nr2,a,5,,,\n", "order_items/1.csv": "h\na,2,p1,s2,,5,1\n"}
+    land(tmp_path / "landing", late)
+    for file in (tmp_path / "landing").glob("*/*"):
+        clock = "09:00:01" if f"{file.parent.name}/{file.name}" in late else "09:00:00"
+        os.utime(file, (0, at(f"2018-10-16 {clock}Z").timestamp()))
+
+    paths, mornings = Warehouse.at(warehouse), [at(f"2018-10-{day} 06:00") for day in (16, 17, 18)]
+    for morning, perfect_rows in zip(mornings, (2, 4, 4), strict=True):
+        with stopped_at_publication(after=True):
+            run_daily_upsert(spark, landing, warehouse, morning)
+        analytics = run_daily_upsert(spark, landing, warehouse, morning)
+        assert_same_rows(analytics.read(FACT_TABLE), open_star(spark, paths.raw).fact())
+        assert analytics.read(FACT_TABLE).where("perfect_order_flag = 1").count() == perfect_rows
+    assert analytics.read("dim_seller").count() == 2
+    assert_same_rows(
+        all_runs(analytics).select("state", "changes_read", "rows_appended"),
+        [("SKIPPED", 0, 0), ("SUCCEEDED", 1, 2), ("SUCCEEDED", 1, 2)],
+        ordered=True,
+    )
+
+    truncate_table(spark, paths.raw, "orders")
+    analytics = run_daily_upsert(spark, landing, warehouse, at("2018-10-19 06:00"))
+    assert_same_rows(analytics.read(FACT_TABLE).select("order_id"), [("b",), ("b",)])
+
+
+def test_names_stay_on_the_old_rows_after_a_failure_and_then_follow(spark, warehouse):
+    paths = Warehouse.at(warehouse)
+    assert len(name_tables(spark, warehouse, "shop_raw", "shop")) == 11
+    version = Store(spark, paths.analytics).version
+    name_tables(spark, warehouse, "shop_raw", "shop")
+    assert Store(spark, paths.analytics).version == version
+
+    reader = spark.newSession()
+    truncate_table(spark, paths.raw, "orders")
+    assert reader.table("shop_raw.orders").isEmpty()
+    with stopped_at_publication():
+        build_fact(spark, paths.raw, paths.analytics, overwrite=True)
+    assert reader.table("shop.fact_orders").count() == 1
+    build_fact(spark, paths.raw, paths.analytics, overwrite=True)
+    assert reader.table("shop.fact_orders").isEmpty()
+
+
 def test_changes_that_a_rebuild_has_covered_are_not_appended(spark, landing, warehouse):
     with mock.patch("ordergauge.streaming.daily_run.refresh_fact"):
         run_daily(spark, landing, warehouse)
@@ -93,8 +142,7 @@ def test_capture_follows_appends_merges_compaction_and_truncation(spark, tmp_pat
     assert captured() == []
 
     arrival = spark.createDataFrame([change(1, "INSERT", order("a"))], ORDER_CHANGES)
-    with publishing(spark, raw_dir) as draft:
-        draft.compact(ORDERS_TABLE)
+    compact_table(spark, raw_dir, ORDERS_TABLE)
     merge_order_changes(spark, raw_dir, arrival)
     assert captured() == [("DELETE", True, "a", "shipped"), ("INSERT", True, "a", "delivered")]
 

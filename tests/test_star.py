@@ -2,21 +2,26 @@
 
 from datetime import date
 
+import duckdb
 import pytest
 
 from ordergauge.catalog import named_queries
+from ordergauge.definitions import definition
 from ordergauge.operators.dimensions import CALENDAR, SELLER
 from ordergauge.operators.fact import FACT_TABLE, FLAGS
 from ordergauge.plans.batch_run import run_batch
-from ordergauge.plans.dashboard import export_model
+from ordergauge.plans.conform import BrokenRelationshipError, conform_star
+from ordergauge.plans.dashboard import export_model, refresh_visuals
 from ordergauge.plans.marts import kpi_mart_daily
 from ordergauge.plans.star import build_dimension, build_fact, build_star
+from ordergauge.plans.upkeep import fact_compaction
 from ordergauge.quality.counts import fact_sample, raw_orders_sample
 from ordergauge.reports.kpi import headline
+from ordergauge.sources.files import FileSystem
 from ordergauge.sources.star import open_star
 from ordergauge.sources.store import Store, TableExistsError
-from tests.support.compare import assert_as_defined, assert_same_rows
-from tests.support.faults import stopped_at_publication
+from tests.support.compare import assert_as_defined, assert_same_rows, sql_rows
+from tests.support.faults import stopped_at_publication, unreadable
 from tests.support.tables import item, order, review, write_tables
 
 
@@ -115,11 +120,72 @@ def test_a_failed_rebuild_leaves_the_old_fact_table(spark, raw_dir, tmp_path):
     assert Store(spark, tmp_path / "analytics").read(FACT_TABLE).count() == 1
 
 
-def test_an_export_replaces_the_previous_one(spark, raw_dir, tmp_path):
+def test_a_sample_finds_the_few_items_that_have_an_order(spark, tmp_path):
+    items = [item(f"orphan {number}") for number in range(3_000)] + [item("a")] * 3
+    write_tables(tmp_path, raw_orders=[order("unsold"), order("a")], raw_order_items=items)
+    assert [row.order_id for row in fact_sample(spark, tmp_path).collect()] == ["a"] * 3
+    assert fact_sample(spark, write_tables(tmp_path / "empty")).isEmpty()
+
+
+def seen_from_outside(spark, folder, column):
+    values = duckdb.sql(f"SELECT {column} FROM '{folder}/**/*.parquet'").fetchall()
+    assert_same_rows(spark.read.parquet(str(folder)).select(column), values)
+    return [value for (value,) in values]
+
+
+def test_an_export_replaces_the_previous_one_for_any_reader(spark, raw_dir, tmp_path):
+    for order_id, units in (("a", 1), ("b", 2)):
+        items = [item(order_id)] * units
+        write_tables(raw_dir, raw_orders=[order(order_id)], raw_order_items=items)
+        export_model(spark, raw_dir, tmp_path / "export")
+        refresh_visuals(spark, raw_dir, tmp_path / "export")
+    assert seen_from_outside(spark, tmp_path / "export/fact_orders", "order_id") == ["b", "b"]
+    assert len(seen_from_outside(spark, tmp_path / "export/dim_date", "date_key")) == 1200
+    assert seen_from_outside(spark, tmp_path / "export/card", "total_orders") == [2, 2, 2]
+
+
+def test_a_failed_export_leaves_the_previous_one(spark, raw_dir, tmp_path, monkeypatch):
+    def visible_files():
+        return sorted((tmp_path / "export").glob("[!_]*/*"))
+
+    def refuse_calendar(system, source, target, move=FileSystem.move):
+        if "_staging" in source and source.endswith("dim_date"):
+            raise OSError("cannot rename")
+        move(system, source, target)
+
     export_model(spark, raw_dir, tmp_path / "export")
-    write_tables(raw_dir, raw_orders=[order("b", bought=None)], raw_order_items=[item("b")])
-    export = export_model(spark, raw_dir, tmp_path / "export")
-    assert_same_rows(spark.read.parquet(*export.folders(FACT_TABLE)).select("order_id"), [("b",)])
+    first = visible_files()
+    with unreadable([raw_dir / "raw_sellers.parquet"]), pytest.raises(Exception, match="sellers"):
+        export_model(spark, raw_dir, tmp_path / "export")
+    monkeypatch.setattr(FileSystem, "move", refuse_calendar)
+    with pytest.raises(OSError, match="cannot rename"):
+        export_model(spark, raw_dir, tmp_path / "export")
+    assert visible_files() == first
+
+
+def test_an_export_never_displaces_stored_tables(spark, analytics_dir):
+    with pytest.raises(TableExistsError):
+        export_model(spark, analytics_dir, analytics_dir)
+
+
+def test_a_conformed_star_with_a_broken_relationship_is_not_published(
+    spark, raw_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("ordergauge.plans.conform.members", lambda d, source, _: d.rows(source))
+    with pytest.raises(BrokenRelationshipError, match="3 unmatched"):
+        conform_star(spark, raw_dir, tmp_path / "star")
+    assert Store(spark, tmp_path / "star").tables == []
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "empty_dir"])
+def test_compaction_leaves_one_file_and_all_rows_in_each_month(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    counts = f"""SELECT date_trunc('month', order_date)::DATE, count(*), sum(perfect_order_flag)
+                 FROM ({definition("fact_incremental_append")}) GROUP BY ALL"""
+    months = fact_compaction(spark, data_dir).collect()
+    assert_same_rows([month[:3] for month in months], sql_rows(data_dir, counts))
+    assert all(month.files_after == 1 <= month.files_before for month in months)
+    assert not months or max(month.files_before for month in months) > 3
 
 
 def test_the_batch_run_can_be_repeated_after_a_stop_between_its_stages(spark, sample_dir, tmp_path):
