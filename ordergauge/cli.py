@@ -4,15 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordergauge.catalog import named_queries
 from ordergauge.changes import backfill, capture, history, merge
-from ordergauge.ingest import loader
+from ordergauge.functions.delimited import CSV, FileFormat
+from ordergauge.ingest import inspection, loader
 from ordergauge.operators.dimensions import CALENDAR, Calendar
-from ordergauge.plans import batch_run, dashboard, marts, star
+from ordergauge.plans import batch_run, conform, dashboard, marts, naming, star
 from ordergauge.schemas import (
     LATE_ORDER_ITEMS,
     LATE_ORDER_REVIEWS,
@@ -21,19 +23,25 @@ from ordergauge.schemas import (
     RAW_SCHEMAS,
 )
 from ordergauge.session import build_session
+from ordergauge.sources.compaction import compact_table
+from ordergauge.sources.exports import Export
 from ordergauge.sources.feeds import read_whole_feed
-from ordergauge.sources.store import Store, publishing
+from ordergauge.sources.landing import TABLE_IN_NAME
+from ordergauge.sources.store import Store
 from ordergauge.sources.views import register_views
 from ordergauge.streaming import (
     auto_load,
     daily_refresh,
     daily_run,
+    daily_upsert,
     fact_append,
     fact_upsert,
     live_counts,
     overdue,
     reviews,
 )
+from ordergauge.streaming.run_log import all_runs
+from ordergauge.streaming.schedule import DAILY, Schedule
 
 
 def _query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
@@ -44,8 +52,8 @@ def _query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
 def _sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL on a warehouse, whose tables are in the databases raw and analytics."""
     paths = batch_run.Warehouse.at(warehouse_dir)
-    register_views(spark, paths.raw, "raw")
-    register_views(spark, paths.analytics, "analytics")
+    Store(spark, paths.raw).show_as_views("raw")
+    Store(spark, paths.analytics).show_as_views("analytics")
     return spark.sql(statement)
 
 
@@ -62,17 +70,10 @@ def _folders(spark: SparkSession, location: str, unused: bool = False) -> list[s
     return [folder for table in store.tables for folder in store.folders(table)]
 
 
-def _compact(spark: SparkSession, location: str, stored_table: str) -> Store:
-    """Merge the small files that appends have left in a stored table."""
-    with publishing(spark, location) as draft:
-        draft.compact(stored_table)
-    return Store(spark, location)
-
-
 def _load(
     spark: SparkSession, landing: str, raw_dir: str, options: loader.LoadOptions
 ) -> DataFrame:
-    """Load the files that are not loaded yet, and name each one that is refused."""
+    """Load the files that are not loaded yet, and count those that are refused."""
     raw = loader.load_landing(spark, landing, raw_dir, options)
     return loader.load_summary(raw, options.tables)
 
@@ -82,9 +83,14 @@ def _refused(spark: SparkSession, raw_dir: str) -> DataFrame:
     return loader.refused_files(Store(spark, raw_dir))
 
 
-def _runs(spark: SparkSession, analytics_dir: str) -> DataFrame:
-    """Show the ten latest runs of the daily refresh."""
-    return daily_refresh.recent_runs(Store(spark, analytics_dir))
+def _profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Count the nulls, distinct values and bytes of text in every loaded column."""
+    return loader.loaded_columns(Store(spark, raw_dir))
+
+
+def _runs(spark: SparkSession, analytics_dir: str, schedule: Schedule) -> DataFrame:
+    """Show the daily runs, newest first, idle ones too, and the error of each that failed."""
+    return all_runs(Store(spark, analytics_dir), schedule)
 
 
 def _diff(spark: SparkSession, old_export: str, new_export: str, changes_feed: str) -> DataFrame:
@@ -119,22 +125,28 @@ COMMANDS: dict[str, Callable] = {
     "sql": _sql,
     "show": _show,
     "register": register_views,
+    "publish": naming.name_tables,
     "folders": _folders,
-    "compact": _compact,
+    "compact": compact_table,
     "run": batch_run.run_batch,
     "adopt": daily_run.adopt_tables,
     "daily": daily_run.run_daily,
+    "daily-upsert": daily_upsert.run_daily_upsert,
+    "files": inspection.list_files,
     "load": _load,
     "load-file": loader.load_file,
     "refused": _refused,
+    "profile": _profile,
     "watch": auto_load.watch_landing,
     "truncate": loader.truncate_table,
     "build": star.build_star,
+    "conform": conform.conform_star,
     "mart": marts.build_mart,
     "export": dashboard.export_model,
     "dashboard": dashboard.refresh_visuals,
     "append-orders": fact_append.append_new_orders,
     "refresh": daily_refresh.refresh_fact,
+    "refresh-due": daily_refresh.refresh_due,
     "runs": _runs,
     "upsert": fact_upsert.upsert_fact,
     "backfill": _backfill,
@@ -163,13 +175,28 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
             parser.add_argument("--tables", nargs="+", choices=RAW_SCHEMAS, default=[*RAW_SCHEMAS])
             parser.add_argument("--by-header", action="store_true", help="bind columns by name")
             parser.add_argument("--quarantine", action="store_true", help="set bad records aside")
+            parser.add_argument(
+                "--flat",
+                nargs="*",
+                type=_table_pattern,
+                metavar="TABLE=PATTERN",
+                help="files lie side by side; by default each has its table's name in its own",
+            )
+            _add_format(parser)
+        case "form":
+            _add_format(parser)
+        case "schedule":
+            parser.add_argument("--hour", type=int, default=DAILY.hour, help="of the daily run")
+            parser.add_argument("--zone", default=DAILY.zone, help="of the data's wall clock")
+        case "target_bytes":
+            parser.add_argument(flag, type=int, default=parameter.default, help="size of a file")
         case "calendar":
             parser.add_argument("--first-day", type=date.fromisoformat, default=CALENDAR.first)
             parser.add_argument("--days", type=int, default=CALENDAR.days, help="calendar length")
         case "files_per_batch":
             parser.add_argument(flag, type=int, help="bound micro-batches by files, not bytes")
         case "scheduled_time":
-            parser.add_argument(flag, type=datetime.fromisoformat, help="the run being made")
+            parser.add_argument(flag, type=datetime.fromisoformat, help="by default the latest")
         case "since_version":
             parser.add_argument(flag, type=int, default=0, help="leave out the history before it")
         case "query":
@@ -184,11 +211,36 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
             parser.add_argument(path)
 
 
-def _argument(given: argparse.Namespace, name: str) -> object:
-    if name == "options":
-        return loader.LoadOptions(given.tables, given.by_header, given.quarantine)
-    if name == "calendar":
-        return Calendar(given.first_day, given.days)
+def _add_format(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--delimiter", default=CSV.delimiter)
+    parser.add_argument("--header-lines", type=int, default=CSV.header_lines)
+    parser.add_argument("--null-tokens", nargs="*", default=CSV.null_tokens)
+    parser.add_argument(
+        "--full-precision", action="store_true", help="admit exponents and fractions of a second"
+    )
+
+
+def _table_pattern(text: str) -> tuple[str, str]:
+    table, _, pattern = text.partition("=")
+    if table not in RAW_SCHEMAS or not pattern:
+        raise argparse.ArgumentTypeError(f"expected one of {', '.join(RAW_SCHEMAS)}, then =PATTERN")
+    return table, pattern
+
+
+def _argument(spark: SparkSession, given: argparse.Namespace, name: str) -> object:
+    match name:
+        case "options":
+            names = None if given.flat is None else TABLE_IN_NAME | dict(given.flat)
+            form = _argument(spark, given, "form")
+            return loader.LoadOptions(given.tables, given.by_header, given.quarantine, form, names)
+        case "form":
+            return FileFormat(*[getattr(given, field.name) for field in fields(FileFormat)])
+        case "calendar":
+            return Calendar(given.first_day, given.days)
+        case "schedule":
+            return Schedule(given.hour, given.zone)
+        case "scheduled_time":
+            return given.scheduled_time or _argument(spark, given, "schedule").latest_run(spark)
     return getattr(given, name)
 
 
@@ -202,8 +254,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ordergauge", description="Order-fulfilment analytics.")
     parser.add_argument("--master", help="for instance local[8]; leave it out under spark-submit")
     parser.add_argument("--rows", type=int, default=40, help="how many result rows to print")
+    parser.add_argument("--width", type=int, default=200, help="characters to print of a value")
     parser.add_argument("--save", help="write the whole result to this new Parquet folder instead")
     parser.add_argument("--log-level", default="ERROR", help="for Spark's own messages")
+    parser.set_defaults(hour=DAILY.hour, zone=DAILY.zone)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.")
     for name, function in COMMANDS.items():
@@ -222,16 +276,18 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     function = COMMANDS[given.command]
-    arguments = {each.name: _argument(given, each.name) for each in _parameters(function)}
     spark = build_session(given.master)
     spark.sparkContext.setLogLevel(given.log_level)
+    arguments = {each.name: _argument(spark, given, each.name) for each in _parameters(function)}
     match function(spark, **arguments):
         case DataFrame() as rows if given.save:
             rows.write.parquet(given.save)
         case DataFrame() as rows:
-            rows.show(given.rows, truncate=60)
+            rows.show(given.rows, truncate=given.width)
         case Store() as store:
             print(f"{store.location} is at version {store.version}: {', '.join(store.tables)}")
+        case Export() as export:
+            print(*map(export.folder, export.schemas), sep="\n")
         case list() as names:
             print(*names, sep="\n")
         case int() as batches:

@@ -42,3 +42,19 @@ def test_a_batch_run_followed_by_a_refresh(spark, tmp_path, capsys):
     unknown = "SELECT order_id FROM analytics.fact_orders ANTI JOIN raw.orders USING (order_id)"
     main(["sql", str(tmp_path), unknown])
     assert "|       b|" in capsys.readouterr().out
+
+
+def test_a_run_from_a_flat_folder_and_the_report_of_a_failed_refresh(spark, tmp_path, capsys):
+    files = {"sales.txt": "a;c1;shipped;-;-;-;-;-\n", "all_order_items.txt": "a;1;p1;s1;-;9.90;1\n"}
+    landing, analytics_dir = land(tmp_path / "flat", files), str(tmp_path / "analytics")
+    form = ["--delimiter", ";", "--header-lines", "0", "--null-tokens", "-"]
+    main(["run", landing, str(tmp_path), *form, "--flat", "orders=sales.*"])
+    main(["export", analytics_dir, str(tmp_path / "export")])
+    assert spark.read.parquet(str(tmp_path / "export/fact_orders")).first().price == 9.9
+
+    with pytest.raises(Exception, match="no such feed"):
+        main(["refresh", str(tmp_path / "no such feed"), str(tmp_path / "raw"), analytics_dir])
+    capsys.readouterr()
+    main(["runs", analytics_dir])
+    shown = capsys.readouterr().out
+    assert "06:00:00|FAILED" in shown and "PATH_NOT_FOUND" in shown

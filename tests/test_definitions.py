@@ -36,7 +36,8 @@ def test_query_matches_its_definition(comparisons, name, folder):
     comparisons[name, folder].result()
 
 
-def test_only_samples_estimates_and_models_lack_a_definition():
+def test_only_samples_estimates_models_and_file_counts_lack_a_definition():
     undefined = {query.__module__ for name, query in QUERIES.items() if not has_definition(name)}
     models = {module for module in undefined if module.startswith("ordergauge.models.")}
-    assert undefined - models == {"ordergauge.quality.counts", "ordergauge.reports.estimates"}
+    others = {"quality.counts", "reports.estimates", "plans.upkeep"}
+    assert undefined - models == {f"ordergauge.{module}" for module in others}
