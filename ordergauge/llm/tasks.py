@@ -1,28 +1,22 @@
 """Run array code inside Spark tasks, on a few megabytes of text at a time."""
 
-import io
 import os
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache
-from importlib import resources
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, SparkContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ordergauge.llm.arrays import batches_of
-from ordergauge.sources import files
-from ordergauge.sources.scratch import new_folder
 
 # Working arrays are some tens of times larger than the text that they describe.
 SLICE_BYTES = 3 * 1024**2
 
-_LIBRARY = __name__.partition(".")[0]
+_LIBRARY_HOME = str(Path(__file__).absolute().parents[2])
 
 
 def map_column(
@@ -40,7 +34,7 @@ def map_column(
             passed = [part[field.name] for field in kept]
             yield pa.record_batch([*passed, *compute(part[column])], names=schema.names)
 
-    ship_library(rows.sparkSession)
+    expose_library(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -61,24 +55,12 @@ def vocabulary_file(spark: SparkSession, path: str | None, default_name: str) ->
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on executors where it is not installed."""
-    _ship_once(spark.sparkContext)
-
-
-@cache
-def _ship_once(context: SparkContext) -> None:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        pending = [(_LIBRARY, resources.files(_LIBRARY))]
-        while pending:
-            name, entry = pending.pop()
-            if entry.is_dir():
-                pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
-            elif name.endswith(".py"):
-                archive.writestr(name, entry.read_bytes())
-    spark = SparkSession.active()
-    path = f"{new_folder(spark, _LIBRARY)}.zip"
-    shared = files.FileSystem(spark, path)
-    shared.write_bytes(path, content.getvalue())
-    context.addPyFile(shared.absolute(path))
+def expose_library(spark: SparkSession) -> None:
+    """Let Python workers import this library from where this process has found it.
+
+    Executors on other machines need it installed, or passed with ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    known = environment.get("PYTHONPATH", "").split(os.pathsep)
+    if _LIBRARY_HOME not in known:
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [*known, _LIBRARY_HOME]))
