@@ -1,7 +1,8 @@
 """Find and redact credentials. A trigram index decides which rules run on which documents."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from ordergauge.llm.corpus import broadcast_if_few, whole_text
 from ordergauge.llm.trigrams import ANY_TEXT, Query, postings, required_trigrams
 from ordergauge.sources.scratch import materialize
 
+Measure = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -64,7 +67,7 @@ def find_secrets(
     """
     shown = ("kind", "start", "end")
     spans = F.transform("spans", lambda span: F.struct(*[span[name].alias(name) for name in shown]))
-    scanned = _scanned(docs.select("doc_id", "text"), rules, index)
+    scanned = _scanned(docs.select("doc_id", "text"), rules, index, F.length)
     return scanned.select("row.doc_id", spans.alias("spans"))
 
 
@@ -76,8 +79,10 @@ def redact_secrets(
     Rows without a secret, null texts among them, stay exactly as they are. In the others
     ``n_chars``, if there is such a column, becomes the new length.
     """
-    masked = F.when(F.size("spans") > 0, _masked(F.col("row.text"), F.col("spans"), mask))
-    rows = _scanned(docs, rules, None).select("row", masked.alias("masked"))
+    # Bytes can be sliced in constant time, characters cannot.
+    scanned = _scanned(docs, rules, None, F.octet_length)
+    masked = F.when(F.size("spans") > 0, _masked(F.col("data"), F.col("spans"), mask))
+    rows = scanned.withColumn("data", F.col("row.text").cast("binary")).withColumn("masked", masked)
     changed = F.col("row").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
         length = F.length("masked").cast(docs.schema["n_chars"].dataType)
@@ -86,8 +91,10 @@ def redact_secrets(
     return rows.select(F.inline(F.array(row)))
 
 
-def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) -> DataFrame:
-    """Each ``row`` with its ``spans``."""
+def _scanned(
+    docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None, measure: Measure
+) -> DataFrame:
+    """Each ``row`` with its ``spans``, in the unit in which ``measure`` gives a text's length."""
     queries = {number: required_trigrams(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query != ANY_TEXT}
     rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
@@ -97,10 +104,10 @@ def _scanned(docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None) ->
         suspects = broadcast_if_few(materialize(_candidates(index, indexed)))
         rows = rows.join(suspects, F.col("row.doc_id").eqNullSafe(F.col("doc_id")), "left")
 
-    nothing, found = F.array().cast(_SPANS), []
+    text, nothing, found = F.col("text"), F.array().cast(_SPANS), []
     for number, rule in enumerate(rules):
         applies = F.array_contains("rules", number) if number in indexed else F.lit(True)
-        verified = F.when(F.col("text").rlike(rule.pattern), _spans(F.col("text"), rule, number))
+        verified = F.when(text.rlike(rule.pattern), _spans(text, rule, number, measure))
         found.append(F.when(applies, verified))
     spans = F.concat(nothing, *[F.coalesce(each, nothing) for each in found])
     return rows.select("row", F.sort_array(spans).alias("spans"))
@@ -116,42 +123,41 @@ def _candidates(index: DataFrame, queries: dict[int, Query]) -> DataFrame:
     return present.select("doc_id", rules.alias("rules")).where(F.size("rules") > 0)
 
 
-def _spans(text: Column, rule: Rule, number: int) -> Column:
+def _spans(text: Column, rule: Rule, number: int, measure: Measure) -> Column:
     """Spark tells what matched but not where, so positions are summed from the lengths."""
+
+    def span(end: Column, secret: Column) -> Column:
+        found = F.struct(end - measure(secret), F.lit(number), end, F.lit(rule.kind))
+        return F.when(F.length(secret) >= rule.min_length, found)
+
     pattern = F.lit(rule.pattern)
     strides = F.zip_with(
         F.split(text, pattern),
         F.regexp_extract_all(text, pattern, 0),
-        lambda skipped, match: F.length(skipped) + F.length(match),
+        lambda skipped, match: measure(skipped) + measure(match),
     )
-    ends = F.aggregate(
-        strides,
-        F.array().cast("array<long>"),
-        lambda so_far, stride: F.concat(so_far, F.array(_last(so_far) + stride)),
-    )
-    spans = F.zip_with(
-        ends,
-        F.regexp_extract_all(text, pattern, rule.group),
-        lambda end, secret: F.struct(end - F.length(secret), F.lit(number), end, F.lit(rule.kind)),
-    )
-    return F.filter(spans.cast(_SPANS), lambda span: span["end"] - span["start"] >= rule.min_length)
+    secrets = F.regexp_extract_all(text, pattern, rule.group)
+    return F.array_compact(F.zip_with(_running(strides, add), secrets, span)).cast(_SPANS)
+
 
+def _masked(data: Column, spans: Column, mask: str) -> Column:
+    """Join the bytes between the spans. Nothing lies before a span that overlaps an earlier one."""
 
-def _last(numbers: Column) -> Column:
-    return F.coalesce(F.try_element_at(numbers, F.lit(-1)), F.lit(0))
+    def between(reached: Column, start: Column) -> Column:
+        return F.when(start >= reached, data.substr(reached + 1, start - reached).cast("string"))
 
+    reached = F.concat(F.array(F.lit(0)), _running(spans["end"], F.greatest))
+    starts = F.concat(spans["start"], F.array(F.length(data)))
+    return F.array_join(F.zip_with(reached, starts, between), mask)
 
-def _masked(text: Column, spans: Column, mask: str) -> Column:
-    """Walk along the sorted spans, keeping the text so far and the position that it reaches."""
 
-    def advance(done: Column, span: Column) -> Column:
-        between = text.substr(done["reach"] + 1, span["start"] - done["reach"])
-        added = F.when(span["start"] >= done["reach"], F.concat(between, F.lit(mask))).otherwise("")
-        reach = F.greatest(done["reach"], span["end"])
-        return F.struct(F.concat(done["text"], added).alias("text"), reach.alias("reach"))
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima of non-negative numbers, over a reach that doubles at each step."""
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["reach"] + 1))
+    def double(so_far: Column, reach: Column) -> Column:
+        earlier = F.slice(F.concat(F.array_repeat(F.lit(0), reach), so_far), 1, F.size(so_far))
+        combined = F.zip_with(earlier, so_far, lambda before, own: combine(before, own))
+        return F.when(reach < F.size(so_far), combined).otherwise(so_far)
 
-    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("reach"))
-    return F.aggregate(spans, start, advance, finish)
+    reaches = F.transform(F.sequence(F.lit(0), F.lit(30)), lambda step: F.pow(2, step).cast("int"))
+    return F.aggregate(reaches, numbers.cast("array<long>"), double)
