@@ -6,12 +6,13 @@ empty and repeated rows are treated as each stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordergauge.llm.corpus import read_documents
 from ordergauge.llm.exact_dedup import drop_copies
 from ordergauge.llm.jaccard_join import drop_near_copies
 from ordergauge.llm.language_id import fit_languages
-from ordergauge.llm.queries import packing_plan
+from ordergauge.llm.packing import best_fit, token_pieces
 from ordergauge.llm.secret_scan import redact_secrets
 from ordergauge.sources.scratch import materialize
 
@@ -37,8 +38,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 4,096 tokens."""
-    return packing_plan(docs)
+    """The ids of every piece, with their checksum and their place in a sequence of 4,096."""
+    return best_fit(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
