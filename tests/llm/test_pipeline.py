@@ -1,8 +1,10 @@
 """The corpus pipeline, stage by stage. The credential in it is made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ordergauge.llm.packing import sequences
 from ordergauge.sources.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -13,7 +15,11 @@ def labelled(spark, rows):
     )
 
 
-def test_each_stage_acts_on_its_own_cases_only(spark):
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_each_stage_acts_on_its_own_cases_only(spark, settings, monkeypatch, broadcast):
+    if not broadcast:
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr("ordergauge.llm.corpus.MOST_BROADCAST_ROWS", -1)
     rows = [(n, prose(n, 200)) for n in range(20)]
     rows += [(20, "1234 5678"), (21, None), (22, prose(3, 200).replace(" ", "\n"))]
     rows += [(23, prose(4, 195)), (24, prose(24, 200) + " password=made-up-word")]
@@ -31,6 +37,8 @@ def test_each_stage_acts_on_its_own_cases_only(spark):
     assert docs.where("doc_id = 24").first().text.endswith("password=[REDACTED]")
     placed = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     assert sorted(row.doc_id for row in placed.collect()) == [*range(20), 24]
+    built = [len(row.ids) // 4 for row in sequences(placed).collect()]
+    assert max(built) <= 4096 and sum(built) == sum(row.length for row in placed.collect())
 
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
