@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordergauge.llm.corpus import broadcast_if_few, whole_text
 from ordergauge.operators.joins import skew_join
 from ordergauge.sources import files
-from ordergauge.sources.scratch import materialize, new_folder
+from ordergauge.sources.scratch import Keep, materialize, new_folder, workspace
 
 
 def text_digest() -> Column:
@@ -64,15 +64,18 @@ class DigestIndex:
         self._spark.catalog.refreshTable(self._table)
         return self._spark.table(self._table)
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
+    def unseen(self, digests: DataFrame, keep: Keep = materialize) -> DataFrame:
         """The entries that a delivery would add: a sort-merge anti-join, bucket by bucket."""
-        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
-        aligned = firsts.repartition(self.buckets, "digest")
-        return aligned.join(self.entries().hint("merge"), "digest", "left_anti")
+        # Unless the groups are written down, the optimizer moves the anti-join in front of the
+        # aggregation, and all copies of a text meet in one task.
+        firsts = keep(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
+        return firsts.join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, digests: DataFrame) -> None:
         """Append what is new. Adding a delivery again, also after a failure, doubles nothing."""
-        self.unseen(digests).write.insertInto(self._table)
+        with workspace(self._spark) as keep:
+            by_bucket = self.unseen(digests, keep).repartition(self.buckets, "digest")
+            by_bucket.write.insertInto(self._table)
 
     def decisions(self, digests: DataFrame) -> DataFrame:
         """The result of ``deduplicate`` for digests that have been added."""
@@ -80,7 +83,8 @@ class DigestIndex:
         groups = digests.groupBy("digest").agg(
             F.count("*").alias("group_size"), first.alias("first")
         )
-        known = groups.join(self.entries().hint("merge"), "digest")
+        by_bucket = groups.repartition(self.buckets, "digest")
+        known = by_bucket.join(self.entries().hint("merge"), "digest")
         kept = (F.col("serial") == F.col("first")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
         return skew_join(digests, known, "digest").select(
             "doc_id",

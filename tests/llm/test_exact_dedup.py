@@ -58,6 +58,7 @@ def test_the_index_is_sorted_and_merged_without_a_shuffle(spark, tmp_path):
     plan = plan_of(index.unseen(digests))
     assert re.search("SortMergeJoin.*LeftAnti", plan) and "Bucketed: true" in plan
     assert not re.search("Exchange|Python|Arrow", plan[plan.rindex("+- Sort") :])
+    assert "Aggregate" not in plan[: plan.index("SortMergeJoin")]
 
 
 def test_empty_table(spark, tmp_path):
