@@ -120,16 +120,18 @@ class _Census:
         """A lower bound on the further sequences needed, so that none is opened in vain.
 
         The pieces from any length up need more if they outweigh the gaps from that size up, or
-        outnumber the times that the length fits into the gaps.
+        outnumber the times that the length fits into the gaps. Pieces under half the longest do not
+        count yet: their sequences' gaps would use up the short pieces that close others exactly.
         """
         sizes, capacity = np.arange(len(self.gaps)), len(self.gaps) - 1
+        waiting = self.waiting * (sizes >= np.flatnonzero(self.waiting)[-1] // 2)
         excess, pieces, gaps = (
             np.cumsum(counts[::-1])[::-1]
-            for counts in ((self.waiting - self.gaps) * sizes, self.waiting, self.gaps)
+            for counts in ((waiting - self.gaps) * sizes, waiting, self.gaps)
         )
         by_number = (
             -((gaps[length::length].sum() - pieces[length]) // (capacity // length))
-            for length in np.flatnonzero(self.waiting)
+            for length in np.flatnonzero(waiting)
         )
         return int(max(0, -(-excess.max() // capacity), *by_number))
 
@@ -141,10 +143,10 @@ def _superstep(state: DataFrame, census: _Census, keep: Keep) -> DataFrame:
     one row of each open sequence has its ``room``.
     """
     shortest, longest = np.flatnonzero(census.waiting)[[0, -1]].tolist()
-    # A gap that holds the longest piece several times takes several pieces at once. This keeps
-    # the number of supersteps low even if thousands of pieces share a sequence.
+    # A gap that holds the longest piece several times has several seats, though not many more than
+    # can be filled. This keeps the supersteps few even if thousands of pieces share a sequence.
     fair_share = -(-int(census.waiting.sum()) // max(int(census.gaps[longest:].sum()), 1))
-    seats = F.greatest(F.lit(1), F.least(F.floor(F.col("room") / longest), F.lit(2 * fair_share)))
+    seats = F.greatest(F.lit(1), F.least(F.floor(F.col("room") / longest), F.lit(8 * fair_share)))
     gaps = state.where(F.col("room") >= shortest).select(
         "sequence_id", "room", F.explode(F.sequence(F.lit(1), seats)).alias("seat")
     )

@@ -114,12 +114,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4,096 tokens."""
-    return packing_plan(read_documents(spark, data_dir))
-
-
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Pack documents, carrying a checksum of each piece in place of its ids."""
-    return best_fit(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    pieces = token_pieces(read_documents(spark, data_dir))
+    return best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

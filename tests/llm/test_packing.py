@@ -53,7 +53,7 @@ def test_sample_documents(spark, sample_dir):
     expected = [(*p[:4], zlib.crc32(p[4])) for p in plain_pieces(stored_rows(sample_dir), 4096)]
     assert_same_rows([row[:5] for row in placed], expected)
     sequential = best_fit_decreasing([row.length for row in placed], 4096)
-    assert count_valid_sequences(placed, 4096) <= 1.01 * sequential
+    assert count_valid_sequences(placed, 4096) <= sequential + 1
 
 
 def test_odd_rows_are_found_again_in_the_sequences(spark):
