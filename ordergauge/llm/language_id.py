@@ -5,7 +5,7 @@ way in which a tokenizer would cut it. The piece probabilities are fitted by exp
 maximisation, with the same sum.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,18 +39,20 @@ class LanguageModel:
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score`` for every row, from its text alone.
 
-        The score is the language's posterior probability against the others and against a model
-        in which all pieces are equally likely, so text in no learned language scores near 0. A
-        tie goes to the first language by name. A text that is null or has no letter is ``und``
-        with score 0, and so is every text if no language was learned. Repeated rows and rows
-        without an id are predicted like any other.
+        The likeliest language wins, and in a tie the first by name. The score is the share of the
+        text that it accounts for: each word's posterior probability, weighted by its length. A
+        model in which all pieces are equally likely competes for the words too, so a text that
+        mixes two languages scores about 0.5, and one in no learned language about 0.
+
+        A text that is null or has no letter is ``und`` with score 0, and so is every text if no
+        language was learned. Repeated rows and rows without an id are predicted like any other.
         """
         return map_column(id_and_text(docs), "text", self._classify, _PREDICTION)
 
     def accepted(
         self, docs: DataFrame, min_score: float = 0.5, languages: Collection[str] | None = None
     ) -> DataFrame:
-        """The rows, unchanged, that are in one of ``languages`` (default: any that was learned)."""
+        """The rows, unchanged, that are mostly in one of ``languages``, by default any learned."""
         wanted = list(self.languages if languages is None else languages)
         rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
         judged = map_column(rows, "text", self._classify, _PREDICTION)
@@ -60,23 +62,29 @@ class LanguageModel:
     def _classify(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
         if not self.languages:
             return [pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))]
-        likelihoods = self._log_likelihoods(texts)
-        best = likelihoods[:, :-1].argmax(axis=1)
-        scores = np.exp(likelihoods[:, :-1].max(axis=1) - np.logaddexp.reduce(likelihoods, axis=1))
+        parts = _lower_words(texts)
+        per_word = self._log_probabilities(parts.distinct)
+        best = _by_few_columns(parts.totals, per_word[:, :-1]).argmax(axis=1)
+
+        posteriors = np.exp(per_word - np.logaddexp.reduce(per_word, axis=1, keepdims=True))
+        lengths = pc.binary_length(parts.distinct).to_numpy()
+        claimed = _by_few_columns(parts.totals, posteriors * lengths[:, None])
+        scores = claimed[np.arange(len(texts)), best] / np.maximum(claimed.sum(axis=1), 1)
+
         readable = pc.match_substring_regex(texts, r"\p{L}")
         names = pc.if_else(readable, pa.array(self.languages).take(best), UNDETERMINED)
         return [names, pc.if_else(readable, scores, 0.0)]
 
-    def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """One column per language, and a last one for the uniform model."""
-        parts, vocabulary = _lower_words(texts), load_vocabulary(self.vocabulary.value)
-        lattice = Lattice(parts.distinct, vocabulary)
-        weights = np.column_stack([self.weights.value, _normalised(np.ones(len(vocabulary)))])
-        columns = []
-        for first in range(0, weights.shape[1], _LANGUAGES_AT_ONCE):
-            some = np.ascontiguousarray(weights[:, first : first + _LANGUAGES_AT_ONCE])
-            columns.append(parts.totals(lattice.forward(some, np.logaddexp)[lattice.terminals]))
-        return np.hstack(columns)
+    def _log_probabilities(self, distinct: pa.Array) -> np.ndarray:
+        """For each word one column per language, and a last one for the uniform model."""
+        vocabulary = load_vocabulary(self.vocabulary.value)
+        lattice = Lattice(distinct, vocabulary)
+
+        def summed_over_segmentations(weights: np.ndarray) -> np.ndarray:
+            return lattice.forward(weights, np.logaddexp)[lattice.terminals]
+
+        models = np.column_stack([self.weights.value, _normalised(np.ones(len(vocabulary)))])
+        return _by_few_columns(summed_over_segmentations, models)
 
 
 def fit_languages(
@@ -136,6 +144,12 @@ def _expected_uses(sample: DataFrame, model: LanguageModel) -> np.ndarray:
     return total
 
 
+def _by_few_columns(compute: Callable[[np.ndarray], np.ndarray], matrix: np.ndarray) -> np.ndarray:
+    """Keep the working arrays of ``compute`` small, however many languages there are."""
+    groups = np.array_split(matrix, -(-matrix.shape[1] // _LANGUAGES_AT_ONCE), axis=1)
+    return np.hstack([compute(np.ascontiguousarray(group)) for group in groups])
+
+
 def _lower_words(texts: pa.Array) -> Parts:
     return words(pc.utf8_lower(texts), LETTER_OR_WIDE)
 

@@ -62,6 +62,17 @@ def test_accepted_rows_are_unchanged_and_in_a_wanted_language(spark, model):
     assert_same_rows(model.accepted(docs, languages=["two"]), documents(spark, good[2:]))
 
 
+def test_the_score_is_the_share_of_the_text_in_the_predicted_language(spark, model):
+    one, two = prose(70, 900), prose(71, 900, OTHER)
+    rows = [(share, f"{one[: 40 * share]} {two[: 40 * (100 - share)]}") for share in (100, 70, 20)]
+    found = {row.doc_id: row[1:] for row in model.predict(documents(spark, rows)).collect()}
+    assert found == {
+        100: ("one", pytest.approx(1.0, abs=0.05)),
+        70: ("one", pytest.approx(0.7, abs=0.05)),
+        20: ("two", pytest.approx(0.8, abs=0.05)),
+    }
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     twins = spark.createDataFrame([("b", "same words"), ("a", "same words")], ["lang", "text"])
     predicted = fit_languages(twins).predict(documents(spark, [(1, "same words")])).first()
