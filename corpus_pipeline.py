@@ -5,6 +5,8 @@ the work back further than one stage. All but the last return the columns of ``d
 empty and repeated rows are treated as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ordergauge.llm.jaccard_join import drop_near_copies
 from ordergauge.llm.language_id import fit_languages
 from ordergauge.llm.packing import best_fit, token_pieces
 from ordergauge.llm.secret_scan import redact_secrets
+from ordergauge.session import build_session
 from ordergauge.sources.scratch import materialize
 
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the placed pieces")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir).write.parquet(given.output)
