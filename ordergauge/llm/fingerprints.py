@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergauge.llm.arrays import scrambled
-from ordergauge.llm.tasks import expose_library
+from ordergauge.llm.tasks import prepare_workers
 
 SIGNATURE_SYMBOLS = 64
 
@@ -37,7 +37,7 @@ def fingerprint(text: Column) -> Column:
 
     The block size is the smallest power of two that gives at most ``SIGNATURE_SYMBOLS`` chunks.
     """
-    expose_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(_fingerprints, "string")(F.coalesce(text, F.lit("")).cast("binary"))
 
 

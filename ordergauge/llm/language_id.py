@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ordergauge.llm.corpus import id_and_text, whole_text
 from ordergauge.llm.lattice import DEFAULT_PIECES, Lattice, load_vocabulary
 from ordergauge.llm.splitting import LETTER_OR_WIDE, Parts, words
-from ordergauge.llm.tasks import expose_library, map_column, slices, vocabulary_file
+from ordergauge.llm.tasks import map_column, prepare_workers, slices, vocabulary_file
 from ordergauge.sources.scratch import workspace
 
 UNDETERMINED = "und"
@@ -136,7 +136,7 @@ def _expected_uses(sample: DataFrame, model: LanguageModel) -> np.ndarray:
         used = np.nonzero(uses)
         yield pa.record_batch([*used, uses[used]], names=["piece", "language", "uses"])
 
-    expose_library(sample.sparkSession)
+    prepare_workers(sample.sparkSession)
     partial = sample.mapInArrow(expect, "piece long, language long, uses double")
     total = np.zeros_like(model.weights.value)
     for piece, language, uses in partial.groupBy("piece", "language").sum("uses").collect():

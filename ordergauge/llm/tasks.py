@@ -14,8 +14,9 @@ from pyspark.sql import types as T
 from ordergauge.llm.arrays import batches_of
 
 # Working arrays are some tens of times larger than the text that they describe.
-SLICE_BYTES = 3 * 1024**2
+SLICE_BYTES = 2 * 1024**2
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LIBRARY_HOME = str(Path(__file__).absolute().parents[2])
 
 
@@ -34,7 +35,7 @@ def map_column(
             passed = [part[field.name] for field in kept]
             yield pa.record_batch([*passed, *compute(part[column])], names=schema.names)
 
-    expose_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 
@@ -55,11 +56,14 @@ def vocabulary_file(spark: SparkSession, path: str | None, default_name: str) ->
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
-def expose_library(spark: SparkSession) -> None:
-    """Let Python workers import this library from where this process has found it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library, and bound their batches unless the session does.
 
-    Executors on other machines need it installed, or passed with ``--py-files``.
+    They look where this process has found the library. Executors on other machines need it
+    installed, or passed with ``--py-files``.
     """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
     environment = spark.sparkContext.environment
     known = environment.get("PYTHONPATH", "").split(os.pathsep)
     if _LIBRARY_HOME not in known:

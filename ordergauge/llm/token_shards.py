@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ordergauge.llm.arrays import batches_of, binary_array, bounds_of, bytes_of, runs_of, scrambled
 from ordergauge.llm.corpus import one_text_per_id
 from ordergauge.llm.perfect_hash import PerfectHash
-from ordergauge.llm.tasks import SLICE_BYTES, expose_library, slices, vocabulary_file
+from ordergauge.llm.tasks import SLICE_BYTES, prepare_workers, slices, vocabulary_file
 from ordergauge.llm.tokenizing import ID, document_ids, highest_id
 from ordergauge.sources import files
 from ordergauge.sources.scratch import workspace
@@ -65,7 +65,7 @@ def write_shards(
     tokenizer = vocabulary_file(spark, tokenizer_path, DEFAULT_TOKENIZER)
     id_type = "<u2" if max(highest_id(tokenizer.value), end_id) < 2**16 else "<u4"
 
-    expose_library(spark)
+    prepare_workers(spark)
     with workspace(spark) as keep:
         places = keep(_write_payloads(one_text_per_id(docs), location, tokenizer, end_id, id_type))
         parts = places.count() // keys_per_part + 1
@@ -101,7 +101,7 @@ class TokenShards:
             with _open(location, listed["file"][0].as_py()) as index:
                 return _probe(index, asked["doc_id"].to_numpy())
 
-        expose_library(self._spark)
+        prepare_workers(self._spark)
         by_part = wanted.groupBy("part").cogroup(self._listing("index_files").groupBy("part"))
         return by_part.applyInArrow(probe, _PLACES)
 
