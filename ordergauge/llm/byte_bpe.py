@@ -29,8 +29,9 @@ def encode(
     """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every row.
 
     Each match of ``pattern`` is encoded by itself, and there are no special tokens. Of pairs with
-    the same rank the leftmost merges first. A null or empty text has no ids. Repeated rows and
-    rows without an id are encoded like any other.
+    the same rank the leftmost merges first. A null or empty text has no ids. Repeated rows and rows
+    without an id are encoded like any other. Texts of any length are read whole, other columns are
+    ignored, and no rows give no rows.
     """
     ranks = vocabulary_file(docs.sparkSession, ranks_path, DEFAULT_RANKS)
 

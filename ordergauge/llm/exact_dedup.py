@@ -101,7 +101,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
     Returns for every row ``doc_id``, ``keep_id``, ``group_size`` (equal texts in this delivery),
     ``kept`` and ``text_sha256``. A text stays with the earliest delivery that had it, and there
     with the smallest id; a null id ranks last. Of a repeated row one copy stays. Null and empty
-    texts equal each other.
+    texts equal each other. Texts of any length are read whole, other columns are ignored, and no
+    rows give no rows.
     """
     index, digests = index or DigestIndex(docs.sparkSession), digests_of(docs)
     index.add(digests)

@@ -28,7 +28,11 @@ _TELLING_SYMBOLS = 8
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row, repeated ones and those without an id too."""
+    """``doc_id`` and ``fingerprint`` of every row, repeated ones and those without an id too.
+
+    A null text has the fingerprint of an empty one.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint"))
 
 

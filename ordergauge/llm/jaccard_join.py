@@ -32,6 +32,7 @@ def similarity_classes(docs: DataFrame, ngram: int = 5, percent: int = 80) -> Da
     ``ngram`` words is one n-gram; a null or blank one has none and is linked to nothing. N-grams
     are compared by a 64-bit hash. Rows without an id are left out, and rows that share one are one
     document, with the greatest of their texts.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     if ngram < 1 or not 0 < percent <= 100:
         raise ValueError("ngram has to be positive, and percent from 1 to 100")

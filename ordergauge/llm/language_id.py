@@ -46,13 +46,17 @@ class LanguageModel:
 
         A text that is null or has no letter is ``und`` with score 0, and so is every text if no
         language was learned. Repeated rows and rows without an id are predicted like any other.
+        Texts of any length are read whole, other columns are ignored, and no rows give no rows.
         """
         return map_column(id_and_text(docs), "text", self._classify, _PREDICTION)
 
     def accepted(
         self, docs: DataFrame, min_score: float = 0.5, languages: Collection[str] | None = None
     ) -> DataFrame:
-        """The rows, unchanged, that are mostly in one of ``languages``, by default any learned."""
+        """The rows, unchanged, that are mostly in one of ``languages``, by default any learned.
+
+        All columns and repeated rows are kept. Texts that ``predict`` calls ``und`` are not.
+        """
         wanted = list(self.languages if languages is None else languages)
         rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
         judged = map_column(rows, "text", self._classify, _PREDICTION)

@@ -1,139 +0,0 @@
-"""All segmentations of a set of words into vocabulary pieces, laid over the words' trie.
-
-A forward score depends only on the prefix that it covers. With one node per distinct prefix, words
-that start alike share those scores, and each is computed once.
-"""
-
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import pairwise
-
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-from sentencepiece import SentencePieceProcessor
-
-from ordergauge.llm.arrays import bounds_of, bytes_of, places_within, stable_order
-
-DEFAULT_PIECES = "piece_bpe_32k.model"
-WORD_START = b" "
-
-
-class Vocabulary:
-    """Pieces in order of rank. Missing single bytes are added, so every word can be segmented."""
-
-    def __init__(self, pieces: Sequence[bytes]):
-        self.pieces = list(dict.fromkeys([*pieces, *(bytes([byte]) for byte in range(256))]))
-        # A trie of the pieces read backwards. Step number n leads to state n + 1.
-        steps, final_states = {}, []
-        for piece in self.pieces:
-            state = 0
-            for byte in reversed(piece):
-                state = steps.setdefault(state * 256 + byte, len(steps) + 1)
-            final_states.append(state)
-        self._steps = pd.Index(np.fromiter(steps, np.int64))
-        self._piece_at = np.full(len(steps) + 1, -1, np.int32)
-        self._piece_at[final_states] = np.arange(len(self.pieces))
-
-    def __len__(self) -> int:
-        return len(self.pieces)
-
-    def step_back(self, states: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Prepend a byte to each match: its new state (0 if dead) and its piece (-1 if none)."""
-        states = self._steps.get_indexer(states * 256 + data) + 1
-        return states, self._piece_at[states]
-
-
-@lru_cache(maxsize=1)
-def load_vocabulary(model: bytes) -> Vocabulary:
-    """The ordinary pieces of a SentencePiece model file."""
-    source = SentencePieceProcessor(model_proto=model)
-    special = (source.is_control, source.is_unknown, source.is_byte, source.is_unused)
-    ids = [n for n in range(len(source)) if not any(test(n) for test in special)]
-    pieces = (source.id_to_piece(n).encode() for n in ids)
-    return Vocabulary([piece.replace("▁".encode(), WORD_START) for piece in pieces])
-
-
-class Lattice:
-    """The trie of ``words``, each after a word-start mark, with one edge per matching piece.
-
-    Node 0 is the root and the others are numbered depth by depth. An edge leads from the prefix
-    before a piece to the prefix that ends with it. ``terminals`` holds the node of each word.
-    """
-
-    def __init__(self, words: pa.Array, vocabulary: Vocabulary):
-        order = pc.sort_indices(words).to_numpy()
-        data, bounds = bytes_of(pc.binary_join_element_wise(WORD_START, words.take(order), b""))
-        nodes, last_bytes, self._levels = _insert_sorted(data, bounds)
-        self.size = len(last_bytes) + 1
-        self.terminals = np.empty(len(words), np.int32)
-        self.terminals[order] = nodes[bounds[1:] - 1]
-
-        parents = np.roll(nodes, 1)
-        parents[bounds[:-1]] = 0
-        targets, sources, pieces = _matches(vocabulary, data, parents, last_bytes)
-        by_target = np.argsort(targets, kind="stable")
-        self._sources, self._pieces = sources[by_target], pieces[by_target]
-        self._first_edge = bounds_of(np.bincount(targets, minlength=self.size))
-
-    def forward(self, weights: np.ndarray, combine: np.ufunc) -> np.ndarray:
-        """Per node, ``combine`` the summed piece weights of all segmentations of its prefix."""
-        scores = np.zeros((self.size, *weights.shape[1:]), weights.dtype)
-        for nodes, edges in self._by_depth():
-            arriving = scores.take(self._sources[edges], axis=0)
-            arriving += weights.take(self._pieces[edges], axis=0)
-            scores[nodes] = combine.reduceat(arriving, self._first_edge[nodes] - edges.start)
-        return scores
-
-    def expected_uses(self, log_probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece occurs if every word's count is spread over its segmentations."""
-        scores = self.forward(log_probabilities, np.logaddexp)
-        passing = np.bincount(self.terminals, counts, self.size)
-        uses = np.zeros(len(log_probabilities))
-        for nodes, edges in reversed(list(self._by_depth())):
-            sources, pieces = self._sources[edges], self._pieces[edges]
-            fan_in = np.diff(self._first_edge[nodes.start : nodes.stop + 1])
-            share = scores[sources] + log_probabilities[pieces] - np.repeat(scores[nodes], fan_in)
-            flow = np.repeat(passing[nodes], fan_in) * np.exp(share)
-            np.add.at(passing, sources, flow)
-            np.add.at(uses, pieces, flow)
-        return uses
-
-    def _by_depth(self) -> Iterator[tuple[slice, slice]]:
-        for first, end in pairwise(self._levels.tolist()):
-            yield slice(first, end), slice(self._first_edge[first], self._first_edge[end])
-
-
-def _insert_sorted(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Build the trie of sorted words, in which a word branches off from the one before it.
-
-    Returns the node of every byte, a byte position for every node, and the first node per depth.
-    """
-    lengths, position = np.diff(bounds), np.arange(len(data))
-    depth = places_within(lengths)
-    length_before = np.repeat(np.append(0, lengths)[:-1], lengths)
-    differs = (depth >= length_before) | (data != data[position - length_before])
-    branched = np.maximum.accumulate(np.where(differs, position, -1)) >= position - depth
-
-    by_depth = stable_order(depth)
-    is_new = branched[by_depth]
-    nodes = np.empty(len(data), np.int32)
-    nodes[by_depth] = np.cumsum(is_new, dtype=np.int32)
-    return nodes, by_depth[is_new], 1 + bounds_of(np.bincount(depth[branched]))
-
-
-def _matches(
-    vocabulary: Vocabulary, data: np.ndarray, parents: np.ndarray, at: np.ndarray
-) -> list[np.ndarray]:
-    """Walk from every node towards the root: the target, source and piece of all edges."""
-    targets, states = np.arange(1, len(at) + 1, dtype=np.int32), np.zeros(len(at), np.int64)
-    found = [(targets[:0],) * 3]
-    while len(at):
-        states, pieces = vocabulary.step_back(states, data[at])
-        sources = parents[at]
-        complete = np.flatnonzero(pieces >= 0)
-        found.append((targets[complete], sources[complete], pieces[complete]))
-        going = np.flatnonzero((states > 0) & (sources > 0))
-        targets, states, at = targets[going], states[going], at[going] - 1
-    return [np.concatenate(column) for column in zip(*found, strict=True)]

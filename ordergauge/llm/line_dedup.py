@@ -51,6 +51,7 @@ def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 32) -> DataFrame:
     ``chunks_removed`` for every document. Chunks of one line, of under ``min_bytes`` or of white
     space alone always stay. A null text comes back empty and has no lines. Rows without an id
     are left out, and rows that share one are one document, with the greatest of their texts.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     docs = one_text_per_id(docs)
     telling = (F.octet_length("chunk") >= min_bytes) & F.col("chunk").rlike(r"\S")

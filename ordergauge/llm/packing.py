@@ -36,7 +36,8 @@ def token_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian
     unsigned 32-bit integers. A null or empty text is one piece, the end id. Repeated rows and rows
-    without an id get pieces like any other.
+    without an id get pieces like any other. Texts of any length are read whole, other columns are
+    ignored, and no rows give no rows.
     """
     tokenizer = vocabulary_file(docs.sparkSession, tokenizer_path, DEFAULT_TOKENIZER)
     piece_bytes = capacity * ID.itemsize
@@ -77,7 +78,8 @@ def best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     with workspace(spark) as keep:
         states, opened = [state], 0
         while (census := _Census.of(state, capacity)).waiting.any():
-            fresh = spark.range(opened, opened := opened + census.sequences_lacking())
+            needed = opened + census.sequences_lacking()
+            fresh, opened = spark.range(opened, needed), needed
             empty = fresh.select(F.col("id").alias("sequence_id"), F.lit(capacity).alias("room"))
             state = keep(_superstep(union_all([state, empty]), census, keep))
             states.append(state)

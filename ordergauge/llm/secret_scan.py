@@ -64,6 +64,7 @@ def find_secrets(
     then by rule, and those of different rules may overlap. Null and empty texts have none.
     Repeated rows and rows without an id are scanned like any other. ``index`` may be stored
     ``postings`` of the same documents; otherwise one is built for these rules.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     shown = ("kind", "start", "end")
     spans = F.transform("spans", lambda span: F.struct(*[span[name].alias(name) for name in shown]))

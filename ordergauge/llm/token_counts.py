@@ -20,6 +20,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFra
     Words are separated by ASCII white space, which is not counted itself. Bytes that no piece
     covers are one token each. Of equally probable segmentations the shortest counts. Null, empty
     and blank texts have no tokens. Repeated rows and rows without an id are counted like any other.
+    Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     model = vocabulary_file(docs.sparkSession, vocabulary_path, DEFAULT_PIECES)
 

@@ -54,6 +54,7 @@ def write_shards(
     Ids take two bytes if all fit, and else four. A null or empty text is stored as the end id
     alone. A row without an id cannot be looked up and is left out; rows that share an id are
     stored once, with the greatest of their texts.
+    Texts of any length are stored whole, other columns are ignored, and no rows give no shards.
     """
     spark = docs.sparkSession
     target = files.FileSystem(spark, location)
