@@ -110,13 +110,29 @@ def deduplicate(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex | None = None) -> DataFrame:
-    """The rows that ``deduplicate`` keeps, with all their columns."""
-    contested = deduplicate(docs, index).where((F.col("group_size") > 1) | ~F.col("kept"))
-    verdicts = contested.groupBy(F.unhex("text_sha256").alias("digest"), "keep_id").agg(
-        F.bool_or("kept").alias("stays")
+    """The rows that ``deduplicate`` keeps, with all their columns.
+
+    Rows are picked by id. Texts are hashed again only for an id of which some rows stay and others
+    go, as with repeated rows and missing ids.
+    """
+    digest = F.unhex("text_sha256").alias("digest")
+    decided = materialize(deduplicate(docs, index).select("doc_id", "kept", digest))
+    by_id = decided.groupBy(F.col("doc_id").alias("id")).agg(
+        F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("some_stay")
     )
-    rows = docs.select(F.struct("*").alias("row"), text_digest().alias("digest"))
-    judged = rows.join(broadcast_if_few(materialize(verdicts)), "digest", "left")
-    winners = judged.where(F.col("stays") & F.col("row.doc_id").eqNullSafe(F.col("keep_id")))
-    unique = judged.where(F.col("stays").isNull())
-    return unique.union(winners.dropDuplicates(["digest"])).select("row.*")
+    losing = materialize(by_id.where(~F.col("all_stay")))
+    same_id = docs["doc_id"].eqNullSafe(losing["id"])
+    untouched = docs.join(broadcast_if_few(losing), same_id, "left_anti")
+    divided = losing.where("some_stay")
+    if divided.isEmpty():
+        return untouched
+    unclear = docs.join(broadcast_if_few(divided), same_id, "left_semi")
+    return untouched.union(_one_row_each(unclear, decided.where("kept")))
+
+
+def _one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row for each ``doc_id`` and ``digest`` that is wanted."""
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", text_digest().alias("digest"))
+    distinct = rows.dropDuplicates(["doc_id", "digest"])
+    matched = distinct.join(wanted.withColumnRenamed("doc_id", "keep_id"), "digest")
+    return matched.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).select("row.*")

@@ -33,6 +33,13 @@ def test_one_row_stays_among_repeats_and_missing_ids(spark):
     assert_same_rows(drop_copies(documents(spark, rows)), kept)
 
 
+def test_texts_with_ids_of_their_own_are_not_hashed_again(spark):
+    rows = [(1, "a b"), (2, "a\tb"), (3, "c")]
+    kept = drop_copies(documents(spark, rows).repartition(2))
+    assert "sha2" not in plan_of(kept)
+    assert_same_rows(kept, documents(spark, [rows[0], rows[2]]))
+
+
 def test_a_later_delivery_is_held_against_the_index(spark, tmp_path):
     location = str(tmp_path / "it's an index")
     first, second = [(10, "old"), (11, "other")], [(1, "old"), (3, "new"), (2, "new")]
