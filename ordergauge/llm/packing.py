@@ -3,14 +3,14 @@
 Each superstep range-sorts the waiting pieces together with the gaps of the open sequences, largest
 first. Read in that order, gaps are opening brackets and pieces closing ones: a piece's partner is
 the smallest gap that holds it and that no piece of higher rank has taken. A running sum gives the
-nesting depth, and partners are neighbours at their depth, so no task ever sees all gaps.
+nesting depth, and partners are neighbours at their depth, so the sweep can be cut into ranges.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergauge.llm.arrays import binary_array, bounds_of, bytes_of, places_within
@@ -23,6 +23,8 @@ from ordergauge.sources.scratch import Keep, materialize, workspace
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
+# The last supersteps of any corpus have so few rows that cutting them costs more than the sweep.
+ROWS_IN_ONE_RANGE = 10_000
 
 
 def token_pieces(
@@ -148,7 +150,8 @@ def _superstep(state: DataFrame, census: _Census, keep: Keep) -> DataFrame:
     # A gap that holds the longest piece several times has several seats, though not many more than
     # can be filled. This keeps the supersteps few even if thousands of pieces share a sequence.
     fair_share = -(-int(census.waiting.sum()) // max(int(census.gaps[longest:].sum()), 1))
-    seats = F.greatest(F.lit(1), F.least(F.floor(F.col("room") / longest), F.lit(8 * fair_share)))
+    most_seats = 8 * fair_share
+    seats = F.greatest(F.lit(1), F.least(F.floor(F.col("room") / longest), F.lit(most_seats)))
     gaps = state.where(F.col("room") >= shortest).select(
         "sequence_id", "room", F.explode(F.sequence(F.lit(1), seats)).alias("seat")
     )
@@ -156,12 +159,12 @@ def _superstep(state: DataFrame, census: _Census, keep: Keep) -> DataFrame:
 
     is_piece = F.col("sequence_id").isNull()
     rank = [F.coalesce("room", "length").desc(), is_piece, "sequence_id", "seat", "item"]
-    swept = OrderedRows.of(union_all([gaps, waiting]), [], rank, keep).with_running_totals(
-        open_gaps=F.when(is_piece, -1).otherwise(1)
-    )
+    rooms = np.arange(shortest, len(census.gaps))
+    rows = census.waiting.sum() + census.gaps[rooms] @ np.clip(rooms // longest, 1, most_seats)
+    swept = _with_open_gaps(union_all([gaps, waiting]), rows, rank, keep)
     # The sweep passes a depth at most twice per size, which bounds these groups.
     same_depth = Window.partitionBy("depth").orderBy(*rank)
-    paired = swept.frame.withColumn("depth", F.col("open_gaps") + is_piece.cast("int")).select(
+    paired = swept.withColumn("depth", F.col("open_gaps") + is_piece.cast("int")).select(
         "sequence_id",
         "room",
         "seat",
@@ -176,3 +179,12 @@ def _superstep(state: DataFrame, census: _Census, keep: Keep) -> DataFrame:
     return paired.where(~is_piece | (F.col("turn") == 1)).select(
         "item", "length", "sequence_id", F.when(F.col("seat") == 1, left).alias("room")
     )
+
+
+def _with_open_gaps(sweep: DataFrame, rows: int, rank: list[Column | str], keep: Keep) -> DataFrame:
+    """Add the seats less the pieces up to each row. The number of ``rows`` only picks the plan."""
+    step = F.when(F.col("sequence_id").isNull(), -1).otherwise(1)
+    if rows > ROWS_IN_ONE_RANGE:
+        return OrderedRows.of(sweep, [], rank, keep).with_running_totals(open_gaps=step).frame
+    so_far = Window.orderBy(*rank).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return sweep.withColumn("open_gaps", F.sum(step).over(so_far))

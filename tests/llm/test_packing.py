@@ -78,6 +78,7 @@ def test_odd_rows_are_found_again_in_the_sequences(spark):
 )
 def test_few_sequences_in_few_supersteps(spark, settings, monkeypatch, lengths):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(packing, "ROWS_IN_ONE_RANGE", 0)
     steps, superstep = [], packing._superstep
     monkeypatch.setattr(packing, "_superstep", lambda *given: steps.append(1) or superstep(*given))
     placed = best_fit(pieces_of(spark, lengths), 1000).collect()
@@ -86,6 +87,14 @@ def test_few_sequences_in_few_supersteps(spark, settings, monkeypatch, lengths):
     assert len(steps) <= 10
 
 
+def test_places_do_not_depend_on_how_a_sweep_is_cut(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pieces = pieces_of(spark, random.Random(2).choices([1, 7, 7, 7, 20, 33, 60, 100], k=400))
+    in_one_range = best_fit(pieces, 100).collect()
+    monkeypatch.setattr(packing, "ROWS_IN_ONE_RANGE", 0)
+    assert_same_rows(best_fit(pieces, 100), in_one_range)
+
+
 def test_each_piece_takes_the_tightest_gap_and_ties_go_by_rank(spark):
     placed = best_fit(pieces_of(spark, [6, 7, 8, 3, 3, 2]), 10)
     together = placed.groupBy("sequence_id").agg(F.sort_array(F.collect_list("doc_id")))
