@@ -1,11 +1,12 @@
 """Remove runs of lines that occur elsewhere in the corpus, such as licences, menus and footers.
 
-Texts are cut into chunks of a few lines where a rolling hash over the line hashes has a local
-minimum. A cut depends only on the lines around it, so a passage is cut alike wherever it stands.
-Chunks are first counted by hash; only those whose hash repeats are read and compared byte for byte.
+A window rolls over the lines of each text and gives overlapping chunks, mostly of two lines. Where
+a chunk ends depends only on its own content, so a passage holds the same chunks wherever it stands,
+and they cover all of it. Chunks are first counted by hash; only those whose hash repeats are read
+and compared byte for byte. Matches that overlap are then joined into whole passages.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordergauge.llm.corpus import broadcast_if_few, one_text_per_id
@@ -15,52 +16,59 @@ from ordergauge.sources.scratch import materialize, workspace
 _PLACE = ("doc_id", "first_line", "n_lines")
 
 
-def line_chunks(docs: DataFrame) -> DataFrame:
+def line_chunks(docs: DataFrame, min_bytes: int = 32) -> DataFrame:
     """``doc_id``, ``first_line`` (from 1), ``n_lines`` and ``chunk``, the text of those lines.
 
-    Lines end at LF. Chunks have three lines on average, and only one if the text has no more.
+    Lines end at LF. Of the runs of at least two lines and ``min_bytes``, the chunks are the
+    shortest that starts at each line and the shortest that ends at each line.
     """
     lined = docs.select("doc_id", F.split("text", "\n").alias("lines"))
-    hashed = lined.withColumn("hashes", F.transform("lines", lambda line: F.xxhash64(line)))
-    # A cyclic polynomial over a window of two lines.
-    rolled = hashed.withColumn(
-        "rolling",
-        F.transform("hashes", lambda own, at: own.bitwiseXOR(_rotated(F.get("hashes", at - 1)))),
-    )
+    sized = lined.withColumn("sizes", F.transform("lines", lambda line: F.octet_length(line)))
+
+    def grown(run: Column, size: Column) -> Column:
+        longer = F.struct((run["end"] + 1).alias("end"), (run["bytes"] + 1 + size).alias("bytes"))
+        return F.when(run["bytes"] < min_bytes, longer).otherwise(run)
 
-    def cut_after(own: Column, at: Column) -> Column:
-        lowest = (own < F.get("rolling", at - 1)) & (own <= F.get("rolling", at + 1))
-        return F.when(lowest & (at + 2 < F.size("rolling")), at + 1)
+    def end_if_full(run: Column) -> Column:
+        return F.when(run["bytes"] >= min_bytes, run["end"])
 
-    cuts = F.array_compact(F.transform("rolling", cut_after))
-    cut = rolled.withColumn("ends", F.concat(cuts, F.array(F.size("lines"))))
+    def nearest_end(own: Column, at: Column) -> Column:
+        pair = F.struct((at + 2).alias("end"), (own + 1 + F.get("sizes", at + 1)).alias("bytes"))
+        following = F.slice("sizes", at + 3, max(min_bytes, 0))
+        return F.coalesce(end_if_full(pair), F.aggregate(following, pair, grown, end_if_full))
 
-    def chunk(end: Column, at: Column) -> Column:
-        before = F.coalesce(F.get("ends", at - 1), F.lit(0))
-        first, count = before + 1, end - before
+    ended = sized.withColumn("ends", F.transform("sizes", nearest_end))
+
+    def chunk(first: Column, count: Column) -> Column:
         text = _text_of(first, count)
         return F.struct(first.alias("first_line"), count.alias("n_lines"), text.alias("chunk"))
 
-    return cut.select("doc_id", F.inline(F.transform("ends", chunk)))
+    def chunks_from(nearest: Column, at: Column) -> Column:
+        # Until the next line's chunk is full, the shortest run to each end starts at this line.
+        farthest = F.coalesce(F.get("ends", at + 1) - 1, F.size("lines"))
+        ends = F.sequence(nearest, F.greatest(nearest, farthest))
+        return F.transform(ends, lambda end: chunk(at + 1, end - at))
+
+    chunks = F.flatten(F.array_compact(F.transform("ends", chunks_from)))
+    return ended.select("doc_id", F.inline(chunks))
 
 
 def remove_repeated_chunks(docs: DataFrame, min_bytes: int = 32) -> DataFrame:
-    """Keep the first occurrence of each chunk, by ``doc_id`` and then line, and remove the others.
+    """Remove every run of lines that has occurred in full before, by ``doc_id`` and then line.
 
     Returns ``doc_id``, the remaining ``text``, ``n_lines`` (before), ``lines_removed`` and
-    ``chunks_removed`` for every document. Chunks of one line, of under ``min_bytes`` or of white
-    space alone always stay. A null text comes back empty and has no lines. Rows without an id
-    are left out, and rows that share one are one document, with the greatest of their texts.
+    ``chunks_removed`` for every document. Runs of one line or of under ``min_bytes`` are no
+    repeats. Repeats that overlap count as one chunk, which stays if it is white space alone.
+    A null text comes back empty and has no lines. Rows without an id are left out, and rows that
+    share one are one document, with the greatest of their texts.
     Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     docs = one_text_per_id(docs)
-    telling = (F.octet_length("chunk") >= min_bytes) & F.col("chunk").rlike(r"\S")
-    chunks = line_chunks(docs).where((F.col("n_lines") > 1) & telling)
     with workspace(docs.sparkSession) as keep:
-        hashed = keep(chunks.select(*_PLACE, _chunk_hash().alias("hash")))
+        hashed = keep(line_chunks(docs, min_bytes).select(*_PLACE, _chunk_hash().alias("hash")))
         repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
         suspects = keep(having_key(hashed, repeated, "hash").select(*_PLACE))
-        removals = materialize(_later_copies(keep(_with_chunk_text(suspects, docs))))
+        removals = materialize(_passages(_later_copies(keep(_with_chunk_text(suspects, docs)))))
     return _without(docs, removals)
 
 
@@ -68,10 +76,6 @@ def _chunk_hash() -> Column:
     return F.xxhash64("chunk")
 
 
-def _rotated(bits: Column) -> Column:
-    return F.shiftleft(bits, 1).bitwiseOR(F.shiftrightunsigned(bits, 63))
-
-
 def _text_of(first_line: Column, n_lines: Column) -> Column:
     return F.array_join(F.slice("lines", first_line, n_lines), "\n")
 
@@ -99,7 +103,25 @@ def _later_copies(chunks: DataFrame) -> DataFrame:
     """Grouping and joining on the text itself makes a collision of hashes harmless."""
     place = F.struct("doc_id", "first_line")
     firsts = chunks.groupBy("chunk").agg(F.min(place).alias("first"))
-    return skew_join(chunks, firsts, "chunk").where(place != F.col("first")).select(*_PLACE)
+    elsewhere = F.col("doc_id") != F.col("first.doc_id")
+    past_first = F.col("first_line") >= F.col("first.first_line") + F.col("n_lines")
+    return skew_join(chunks, firsts, "chunk").where(elsewhere | past_first)
+
+
+def _passages(chunks: DataFrame) -> DataFrame:
+    """The places that overlapping chunks make up together, but for those of white space alone."""
+    first, end = F.col("first_line"), F.col("first_line") + F.col("n_lines")
+    in_order = Window.partitionBy("doc_id").orderBy("first_line", "n_lines")
+    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = chunks.select(*_PLACE, F.col("chunk").rlike(r"\S").alias("telling"))
+    opened = marked.withColumn("opens", first >= reached)
+    numbered = opened.withColumn("passage", F.count_if("opens").over(in_order))
+    joined = numbered.groupBy("doc_id", "passage").agg(
+        F.min(first).alias("first_line"),
+        (F.max(end) - F.min(first)).alias("n_lines"),
+        F.bool_or("telling").alias("telling"),
+    )
+    return joined.where("telling").select(*_PLACE)
 
 
 def _without(docs: DataFrame, removals: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Content-defined chunks of lines, and the removal of those that repeat."""
 
+import random
+from collections import defaultdict
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from ordergauge.llm import line_dedup
 from ordergauge.llm.line_dedup import line_chunks, remove_repeated_chunks
@@ -28,33 +31,28 @@ ROWS = ODD_ROWS + [
 ]
 
 
-def signed(bits):
-    return bits - (bits >> 63 << 64)
-
+def match_length(parts, start, source, origin):
+    """How many lines agree from two places on. A longer match is found again from its next line."""
+    most = min(len(parts) - start, (start if source is parts else len(source)) - origin, 40)
+    return next((n for n in range(most) if parts[start + n] != source[origin + n]), most)
 
-def plain_chunks(text):
-    parts = text.split("\n")
-    hashes = [xxh64_intdigest(line.encode(), 42) for line in parts]
-    rolling = {
-        at: signed(hashes[at] ^ (hashes[at - 1] << 1 | hashes[at - 1] >> 63) % 2**64)
-        for at in range(1, len(parts))
-    }
-    inner = range(2, len(parts) - 2)
-    cuts = [at + 1 for at in inner if rolling[at - 1] > rolling[at] <= rolling[at + 1]]
-    return [parts[start:end] for start, end in zip([0, *cuts], [*cuts, len(parts)], strict=True)]
 
-
-def plain_removal(rows):
-    seen = set()
+def plain_removal(rows, min_bytes=32):
+    """Extend a match from every earlier place of each pair of lines, without chunks or hashes."""
+    seen = defaultdict(list)
     for doc_id, text in by_id(rows).items():
-        staying, gone = [], []
-        for chunk in plain_chunks(text):
-            content = "\n".join(chunk).encode()
-            repeats = content in seen and len(chunk) > 1 and len(content) >= 32 and content.strip()
-            (gone if repeats else staying).append(chunk)
-            seen.add(content)
-        left = "\n".join(line for chunk in staying for line in chunk)
-        yield doc_id, left, text.count("\n") + bool(text), sum(map(len, gone)), len(gone)
+        parts, passages = text.encode().split(b"\n"), []
+        for start, pair in enumerate(pairwise(parts)):
+            count = max((match_length(parts, start, *place) for place in seen[pair]), default=0)
+            if count > 1 and len(b"\n".join(parts[start : start + count])) >= min_bytes:
+                if not passages or start not in passages[-1]:
+                    passages.append(set())
+                passages[-1].update(range(start, start + count))
+            seen[pair].append((parts, start))
+        passages = [passage for passage in passages if any(parts[at].strip() for at in passage)]
+        gone = set().union(*passages)
+        left = b"\n".join(line for at, line in enumerate(parts) if at not in gone).decode()
+        yield doc_id, left, text.count("\n") + bool(text), len(gone), len(passages)
 
 
 @pytest.mark.parametrize("rows", [ROWS, []], ids=["odd", "empty"])
@@ -77,6 +75,31 @@ def test_a_shifted_passage_goes_and_its_first_occurrence_stays(spark):
     assert result[1005].lines_removed > 19_980
 
 
+def test_short_passages_go_whole_wherever_they_stand(spark):
+    passages = [lines(10 * count, count) for count in range(2, 7)]
+    passages.append("Home\nShop\nAbout us\nContact\nHelp\nLog in")
+    passages.append(f"a\nb\n{lines(80, 1)}\nc\nd")
+    passages.append(lines(90, 1) + "\n" * 100 + lines(91, 1))
+    rows, expected = list(enumerate(passages)), [(*row, 0) for row in enumerate(passages)]
+    for passage in passages:
+        for before, after in [(0, 0), (0, 1), (1, 0), (1, 1), (4, 3)]:
+            doc_id = len(rows)
+            own = [prose(100 * doc_id + n, 8) for n in range(before + after)]
+            rows.append((doc_id, "\n".join([*own[:before], passage, *own[before:]])))
+            expected.append((doc_id, "\n".join(own), 1))
+    result = remove_repeated_chunks(documents(spark, rows))
+    assert_same_rows(result.select("doc_id", "text", "chunks_removed"), expected)
+
+
+@pytest.mark.parametrize("min_bytes", [0, 10, 32])
+def test_short_blank_and_recurring_lines(spark, min_bytes):
+    draw, choices = random.Random(3), ["", " " * 20, "a", "été", "a menu item", lines(0, 1)]
+    rows = [(n, "\n".join(draw.choices(choices, k=n % 20))) for n in range(200)]
+    rows += [(1000 + n, "\n".join([lines(n, 1)] * n)) for n in range(2, 8)]
+    result = remove_repeated_chunks(documents(spark, rows), min_bytes)
+    assert_same_rows(result, list(plain_removal(rows, min_bytes)))
+
+
 def test_colliding_hashes_remove_nothing_more(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_chunk_hash", lambda: F.lit(0))
     assert_same_rows(remove_repeated_chunks(documents(spark, ROWS)), list(plain_removal(ROWS)))
@@ -84,5 +107,6 @@ def test_colliding_hashes_remove_nothing_more(spark, monkeypatch):
 
 def test_chunks_make_up_the_text(spark):
     chunks = line_chunks(documents(spark, [(1, PASSAGE)])).orderBy("first_line").collect()
-    assert "\n".join(row.chunk for row in chunks) == PASSAGE
+    pairs = ["\n".join(pair) for pair in pairwise(PASSAGE.split("\n"))]
+    assert [(row.first_line, row.chunk) for row in chunks] == list(enumerate(pairs, 1))
     assert len(chunks) > 5 and min(row.n_lines for row in chunks) > 1
