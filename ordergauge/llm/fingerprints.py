@@ -4,10 +4,14 @@ After Kornblum, "Identifying almost identical files using context triggered piec
 (2006). A rolling hash of the last seven bytes decides where chunks end, so an edit moves only the
 boundaries near it. Each chunk gives one symbol. A fingerprint reads ``size:fine:coarse``: the block
 size, the signature at that size and the signature at twice that size.
+
+A chunk ends at the lowest hash between half a block and one and a half from its start. A fixed
+threshold would give a text that repeats itself either a boundary in every repeat or none at all.
 """
 
 import string
 import zlib
+from collections import Counter
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +27,8 @@ SIGNATURE_SYMBOLS = 64
 _SYMBOLS = string.ascii_uppercase + string.ascii_lowercase + string.digits + "+/"
 _WINDOW = 7
 _SMALLEST_BLOCK = 2
+# Fewer than the symbols by an eighth, so texts within an eighth in length always share a size.
+_MOST_BLOCKS = SIGNATURE_SYMBOLS * 7 // 8
 # Two signatures of a few symbols agree by chance too often to count in full.
 _TELLING_SYMBOLS = 8
 
@@ -39,7 +45,8 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a whole text; that of a null or empty one is ``2::``.
 
-    The block size is the smallest power of two that gives at most ``SIGNATURE_SYMBOLS`` chunks.
+    The block size is the smallest power of two that holds the text in 56 blocks and gives at most
+    ``SIGNATURE_SYMBOLS`` chunks. Any text of over 32 bytes then has more than eight.
     """
     prepare_workers(SparkSession.active())
     return F.arrow_udf(_fingerprints, "string")(F.coalesce(text, F.lit("")).cast("binary"))
@@ -77,13 +84,12 @@ def _fingerprints(texts: pa.Array) -> pa.Array:
 
 
 def _piecewise_hash(data: bytes) -> str:
-    # A chunk ends wherever the hash is below 2**64 / size, so once in ``size`` bytes on average.
-    hashes, size = _rolling_hashes(data)[:-1], _SMALLEST_BLOCK
-    if len(hashes) >= SIGNATURE_SYMBOLS:
-        one_too_many = int(np.partition(hashes, SIGNATURE_SYMBOLS - 1)[SIGNATURE_SYMBOLS - 1])
-        size = 2 ** min(65 - one_too_many.bit_length(), 60)
-    fine, coarse = (_signature(data, hashes < 2**64 // each) for each in (size, 2 * size))
-    return f"{size}:{fine}:{coarse}"
+    hashes, size = _rolling_hashes(data), _SMALLEST_BLOCK
+    while size * _MOST_BLOCKS < len(data):
+        size *= 2
+    while len(ends := _chunk_ends(hashes, size)) > SIGNATURE_SYMBOLS:
+        size *= 2
+    return f"{size}:{_signature(data, ends)}:{_signature(data, _chunk_ends(hashes, 2 * size))}"
 
 
 def _rolling_hashes(data: bytes) -> np.ndarray:
@@ -92,6 +98,25 @@ def _rolling_hashes(data: bytes) -> np.ndarray:
     return scrambled(windows >> 8 * (8 - _WINDOW))
 
 
-def _signature(data: bytes, ends_chunk: np.ndarray) -> str:
-    bounds = [0, *(np.flatnonzero(ends_chunk) + 1).tolist(), len(data)] if data else []
-    return "".join([_SYMBOLS[zlib.crc32(data[start:end]) % 64] for start, end in pairwise(bounds)])
+def _chunk_ends(hashes: np.ndarray, size: int) -> list[int]:
+    shortest, longest = size // 2, 3 * size // 2
+    # Equal windows are ranked by the half block before them. Taking the first would count off
+    # similar lines in fixed groups, which one dropped line shifts to the end of the text.
+    contexts = np.cumsum(hashes)
+    contexts[shortest:] -= contexts[:-shortest]
+    ranks = (hashes >> 32 << 32 | contexts >> 32)[:-1]
+    ends, end = [], 0
+    while end + shortest < len(hashes):
+        end += shortest + int(ranks[end + shortest - 1 : end + longest].argmin())
+        ends.append(end)
+    return [*ends, len(hashes)] if len(hashes) else []
+
+
+def _signature(data: bytes, ends: list[int]) -> str:
+    sums = [zlib.crc32(data[start:end]) for start, end in pairwise([0, *ends])]
+    # A chunk that follows itself is numbered, or one chance agreement would match two whole runs.
+    keys, repeats = np.array(sums, np.uint64), Counter()
+    for at in (np.flatnonzero(keys[1:] == keys[:-1]) + 1).tolist():
+        repeats[sums[at]] += 1
+        keys[at] = repeats[sums[at]] << 32 | sums[at]
+    return "".join([_SYMBOLS[symbol] for symbol in (scrambled(keys) % 64).tolist()])

@@ -2,6 +2,7 @@
 
 import string
 import zlib
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,15 +27,25 @@ def plain_fingerprint(text):
         window = window >> 8 | byte << 48
         hashes.append(mix(window))
 
+    def boundary(start, size):
+        if len(data) - start <= size // 2:
+            return len(data)
+        ends = range(start + size // 2, min(start + 3 * size // 2 + 1, len(data)))
+        lowest = min(hashes[end - 1] >> 32 for end in ends)
+        tied = [end for end in ends if hashes[end - 1] >> 32 == lowest]
+        return min(tied, key=lambda end: sum(hashes[end - size // 2 : end]) % 2**64 >> 32)
+
     def signature(size):
-        symbols, start = "", 0
-        for end, value in enumerate(hashes, 1):
-            if value * size < 2**64 or end == len(data):
-                symbols, start = symbols + SYMBOLS[zlib.crc32(data[start:end]) % 64], end
+        symbols, start, sums = "", 0, []
+        while start < len(data):
+            end = boundary(start, size)
+            sums.append(own := zlib.crc32(data[start:end]))
+            repeat = list(pairwise(sums)).count((own, own)) if sums[-2:] == [own, own] else 0
+            symbols, start = symbols + SYMBOLS[mix(repeat << 32 | own) % 64], end
         return symbols
 
     size = 2
-    while len(signature(size)) > 64:
+    while len(data) > 56 * size or len(signature(size)) > 64:
         size *= 2
     return f"{size}:{signature(size)}:{signature(2 * size)}"
 
@@ -61,6 +72,36 @@ def test_likeness_follows_how_much_of_a_text_is_left(spark):
     assert max(unrelated) < 0.2
 
 
+def test_texts_that_repeat_a_word_or_line_stay_alike_when_edited(spark):
+    units = ["a", "same ", "Retionly ", prose(1, 8) + "\n", prose(2, 60) + "\n"]
+    texts = [unit * count for unit in units for count in (64, 200, 1000)]
+    other = prose(99, 40_000)
+    printed = fingerprint_documents(documents(spark, list(enumerate(texts)))).collect()
+    appended = compared(spark, [(text, text + ".") for text in texts])
+    inserted = compared(spark, [(t, t[:at] + "#" + t[at:]) for t in texts for at in (0, 40)])
+    halved = compared(spark, [(t, t[: len(t) // 2] + other[: len(t) // 2]) for t in texts])
+    assert all(8 < len(row.fingerprint.split(":")[1]) <= 64 for row in printed)
+    assert min(appended) > 0.9
+    assert min(inserted) > 0.7
+    assert 0.25 < min(halved) and max(halved) < 0.8
+
+
+def test_one_more_repeat_leaves_a_text_alike(spark):
+    units = [prose(length, 40)[:length] for length in range(1, 40)]
+    pairs = [(unit * count, unit * (count + 1)) for unit in units for count in range(54, 68)]
+    assert min(compared(spark, pairs)) > 0.85
+
+
+def test_texts_that_repeat_different_words_are_unlike(spark):
+    texts = [f"word{n:02} " * 100 for n in range(60)]
+    assert max(compared(spark, list(combinations(texts, 2)))) < 0.25
+
+
+def test_similar_lines_stay_alike_when_one_is_dropped(spark):
+    texts = ["\n".join(f"{prose(seed, 8)} {n}" for n in range(200)) for seed in range(40)]
+    assert min(compared(spark, [(text, text.split("\n", 1)[1]) for text in texts])) > 0.7
+
+
 def test_only_compatible_block_sizes_are_compared(spark):
     own = "8:ABCDEFGHIJ:KLMNOPQR"
     others = [own, "8:ABCDExxxxx:y", "16:KLMNOPxx:y", "4:y:ABCDEFGHIJ", "32:ABCDEFGHIJ:KLMNOPQR"]
