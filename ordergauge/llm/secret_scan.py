@@ -19,13 +19,15 @@ class Rule:
     """The secret is ``group`` of a leftmost non-overlapping match, if it has ``min_length``.
 
     ``pattern`` is a Java regular expression that cannot match nothing. The group has to end the
-    match; use a lookahead for context after it.
+    match; use a lookahead for context after it. With ``whole_match`` the span also covers what
+    leads up to the group, such as the name that a secret is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -127,18 +129,20 @@ def _candidates(index: DataFrame, queries: dict[int, Query]) -> DataFrame:
 def _spans(text: Column, rule: Rule, number: int, measure: Measure) -> Column:
     """Spark tells what matched but not where, so positions are summed from the lengths."""
 
-    def span(end: Column, secret: Column) -> Column:
-        found = F.struct(end - measure(secret), F.lit(number), end, F.lit(rule.kind))
-        return F.when(F.length(secret) >= rule.min_length, found)
+    def width(match: Column, secret: Column) -> Column:
+        covered = match if rule.whole_match else secret
+        return F.when(F.length(secret) >= rule.min_length, measure(covered))
+
+    def span(end: Column, size: Column) -> Column:
+        return F.when(size.isNotNull(), F.struct(end - size, F.lit(number), end, F.lit(rule.kind)))
 
     pattern = F.lit(rule.pattern)
+    matches = F.regexp_extract_all(text, pattern, 0)
     strides = F.zip_with(
-        F.split(text, pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda skipped, match: measure(skipped) + measure(match),
+        F.split(text, pattern), matches, lambda skipped, match: measure(skipped) + measure(match)
     )
-    secrets = F.regexp_extract_all(text, pattern, rule.group)
-    return F.array_compact(F.zip_with(_running(strides, add), secrets, span)).cast(_SPANS)
+    widths = F.zip_with(matches, F.regexp_extract_all(text, pattern, rule.group), width)
+    return F.array_compact(F.zip_with(_running(strides, add), widths, span)).cast(_SPANS)
 
 
 def _masked(data: Column, spans: Column, mask: str) -> Column:
