@@ -1,4 +1,6 @@
-"""Merge changes into stored tables, rewriting only the months that they touch."""
+"""Merge changes into stored tables, rewriting only the folders that they touch."""
+
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,13 +9,13 @@ from ordergauge.functions.flags import is_delete
 from ordergauge.functions.times import month_of
 from ordergauge.ingest import validation
 from ordergauge.operators.dimensions import SELLER
-from ordergauge.operators.joins import lacking_key
+from ordergauge.operators.joins import having_rare_key, lacking_key
 from ordergauge.plans.star import build_dimension
 from ordergauge.schemas import ORDER_CHANGES, ORDERS, ORDERS_TABLE, RAW_MONTHS
-from ordergauge.sources.keyed_log import KeyedLog
+from ordergauge.sources.keyed_log import MOST_FOLDERS, KeyedLog
 from ordergauge.sources.landing import in_folders, landing_of, open_landing
 from ordergauge.sources.scratch import new_folder, workspace
-from ordergauge.sources.store import Draft, Months, Store, publishing
+from ordergauge.sources.store import Draft, Months, Store, partition_of, publishing
 from ordergauge.sources.tables import Inputs
 
 _ORDER_MONTHS = KeyedLog("order_months", condense=lambda rows: rows.distinct())
@@ -52,13 +54,30 @@ def upsert(
 ) -> None:
     """Put ``rows`` in the place of all stored rows with one of the ``keys``.
 
-    If the ``months`` that lose or gain a row are given, no other is opened or rewritten.
+    If the ``months`` that lose or gain a row are given, no other is opened, and of their folders
+    only those are rewritten that hold one of the keys or have become too many.
     """
-    merged = rows.unionByName(lacking_key(draft.read(table, months), keys, key))
     if months is None:
+        merged = rows.unionByName(lacking_key(draft.read(table), keys, key))
         draft.replace(table, merged, by_month=draft.month_column(table))
-    else:
-        draft.replace_partitions(table, merged, months)
+    elif months:
+        stale = draft.take_folders(table, _stale_folders(draft, table, key, keys, months))
+        draft.append(table, rows.unionByName(lacking_key(stale, keys, key)))
+
+
+def _stale_folders(
+    store: Store, table: str, key: str, keys: DataFrame, months: Months
+) -> list[str]:
+    """Only the key column is read, and one value is collected per folder that holds a key."""
+    stored = store.read(table, months)
+    folders = [folder for folder in store.folders(table) if partition_of(folder) in months]
+    if not folders:
+        return []
+    ending = F.regexp_extract("_metadata.file_path", "(/[^/]+/[^/]+)/[^/]+$", 1).alias("_folder")
+    holding = having_rare_key(stored.select(key, ending), keys, key).select("_folder").distinct()
+    endings = tuple(row[0] for row in holding.collect())
+    counts = Counter(map(partition_of, folders))
+    return [f for f in folders if f.endswith(endings) or counts[partition_of(f)] >= MOST_FOLDERS]
 
 
 def merge_order_changes(spark: SparkSession, raw_dir: str, changes: DataFrame) -> Store:

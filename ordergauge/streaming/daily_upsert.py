@@ -13,9 +13,9 @@ from ordergauge.changes.merge import months_in, upsert
 from ordergauge.concurrency import side_by_side
 from ordergauge.functions.times import time_literal
 from ordergauge.ingest.loader import STRICT_LOAD, LoadOptions, load_pending
-from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows, rows_of_orders
+from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows
 from ordergauge.operators.frames import single_row, union_all
-from ordergauge.operators.joins import distinct_keys, skew_join
+from ordergauge.operators.joins import distinct_keys, having_rare_key, skew_join
 from ordergauge.plans.batch_run import Warehouse
 from ordergauge.plans.star import FACT_FROM, grow_dimensions
 from ordergauge.schemas import ORDERS_TABLE, raw_name
@@ -96,7 +96,7 @@ def _restate(draft: Draft, raw: Inputs, scheduled_time: datetime) -> None:
         orders, (items, scores) = side_by_side(
             spark,
             [
-                lambda: keep(rows_of_orders(affected, raw.orders)),
+                lambda: keep(having_rare_key(raw.orders, affected, "order_id")),
                 lambda: kept_items_and_scores(affected, raw, keep),
             ],
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordergauge.concurrency import side_by_side
 from ordergauge.operators.fact import FACT_TABLE, fact_rows, rows_of_orders, scores_of
-from ordergauge.operators.joins import distinct_keys
+from ordergauge.operators.joins import distinct_keys, having_rare_key
 from ordergauge.plans.star import declare_fact
 from ordergauge.schemas import ORDERS
 from ordergauge.sources.feeds import read_feed
@@ -22,9 +22,13 @@ def items_and_reviews(orders: DataFrame, raw: Inputs) -> tuple[DataFrame, DataFr
 
 
 def kept_items_and_scores(orders: DataFrame, raw: Inputs, keep: Keep) -> list[DataFrame]:
-    """The same, written down, so that the raw tables are scanned once however often these are."""
-    items, reviews = items_and_reviews(orders, raw)
-    return side_by_side(raw.spark, [partial(keep, items), partial(keep, scores_of(reviews))])
+    """The same, written down, so that the raw tables are scanned once however often these are.
+
+    The rows of other orders stay unshuffled even if the batch is too large to broadcast.
+    """
+    ids = keep(distinct_keys(orders, "order_id"))
+    cuts = [having_rare_key(rows, ids, "order_id") for rows in (raw.items, scores_of(raw.reviews))]
+    return side_by_side(raw.spark, [partial(keep, cut) for cut in cuts])
 
 
 def append_new_orders(
