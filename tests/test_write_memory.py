@@ -6,6 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from ordergauge.plans.upkeep import fact_compaction
+from ordergauge.streaming.daily_refresh import fact_incremental_append
 from tests.support.compare import assert_same_rows
 from tests.support.plans import written_frames
 from tests.support.tables import change, item, order, review, write_tables
@@ -47,3 +48,9 @@ def no_write_sorts(spark):
 def test_compaction_sorts_no_month(spark, data_dir):
     with no_write_sorts(spark):
         assert_same_rows(fact_compaction(spark, data_dir).drop("order_month"), [(3, 2, 2, 1)])
+
+
+def test_an_appending_refresh_sorts_no_month(spark, data_dir):
+    with no_write_sorts(spark):
+        fact = fact_incremental_append(spark, data_dir)
+    assert_same_rows(fact.select("order_id"), [("a",), ("b",), ("b",)])
