@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from ordergauge.plans.naming import publish_named_tables
 from ordergauge.plans.upkeep import fact_compaction
 from ordergauge.streaming.daily_refresh import fact_incremental_append
 from tests.support.compare import assert_same_rows
@@ -54,3 +55,9 @@ def test_an_appending_refresh_sorts_no_month(spark, data_dir):
     with no_write_sorts(spark):
         fact = fact_incremental_append(spark, data_dir)
     assert_same_rows(fact.select("order_id"), [("a",), ("b",), ("b",)])
+
+
+def test_publishing_named_tables_sorts_no_month(spark, data_dir):
+    with no_write_sorts(spark):
+        stages = publish_named_tables(spark, data_dir).select("stage", "fact_rows")
+    assert_same_rows(stages, [("built", 1), ("appended", 3), ("merged", 3), ("rebuilt", 3)])
