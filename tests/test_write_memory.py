@@ -7,7 +7,7 @@ import pytest
 
 from ordergauge.plans.naming import publish_named_tables
 from ordergauge.plans.upkeep import fact_compaction
-from ordergauge.streaming.daily_refresh import fact_incremental_append
+from ordergauge.streaming.daily_refresh import fact_incremental_append, refresh_history
 from tests.support.compare import assert_same_rows
 from tests.support.plans import written_frames
 from tests.support.tables import change, item, order, review, write_tables
@@ -61,3 +61,9 @@ def test_publishing_named_tables_sorts_no_month(spark, data_dir):
     with no_write_sorts(spark):
         stages = publish_named_tables(spark, data_dir).select("stage", "fact_rows")
     assert_same_rows(stages, [("built", 1), ("appended", 3), ("merged", 3), ("rebuilt", 3)])
+
+
+def test_making_up_missed_runs_sorts_no_month(spark, data_dir):
+    with no_write_sorts(spark):
+        runs = refresh_history(spark, data_dir)
+    assert_same_rows(runs.drop("scheduled_time"), [("SUCCEEDED", 1, 2)])
