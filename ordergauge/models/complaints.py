@@ -4,27 +4,23 @@ The source has no return reasons, so a topic model stands in for them. It is giv
 look for: the words of complaint are those that unhappy customers use far more often than others.
 """
 
-from functools import partial
-
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordergauge.concurrency import side_by_side
 from ordergauge.functions.rates import percent
 from ordergauge.models.review_text import review_words
+from ordergauge.models.topics import fit_topics, with_topic_mix
 from ordergauge.operators.joins import having_key
-from ordergauge.sources.scratch import materialize, workspace
+from ordergauge.sources.scratch import Keep, materialize, workspace
 from ordergauge.sources.tables import Inputs
 
 LOW_SCORE = 2
 
 # However many words of complaint there are, all are hashed into a model of this width.
 _HASHED_WORDS = 2**15
+_LEAST_REVIEWS_PER_TASK = 3_000
 _MIN_LIFT = 2.0
-_PASSES = 15
 _TERMS_SHOWN = 8
 
 
@@ -50,7 +46,7 @@ def themed_complaints(
         telling = having_key(uses, _words_of_complaint(worded), "word").groupBy("serial")
         hasher = HashingTF(numFeatures=_HASHED_WORDS, inputCol="terms", outputCol="features")
         documents = keep(hasher.transform(telling.agg(F.collect_list("word").alias("terms"))))
-        themed = keep(_with_themes(documents, themes, starts))
+        themed = keep(_with_themes(_spread(documents, keep), themes, starts))
         # There is one row of terms per theme to broadcast.
         labelled = themed.join(F.broadcast(_top_terms(themed)), "theme")
         complaints = worded.where("low").join(labelled, "serial", "left")
@@ -78,36 +74,22 @@ def _words_of_complaint(worded: DataFrame) -> DataFrame:
     return words.where((F.col("in_low") > 1) & lifted)
 
 
+def _spread(documents: DataFrame, keep: Keep) -> DataFrame:
+    """A review is few bytes but much work, so tasks sized by bytes would leave most cores idle."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = min(documents.count() // _LEAST_REVIEWS_PER_TASK, cores)
+    return keep(documents.repartition(tasks, "serial")) if tasks > 1 else documents
+
+
 def _with_themes(documents: DataFrame, themes: int, starts: int) -> DataFrame:
-    """Fits end in local optima, so the likeliest of several is taken."""
     if documents.isEmpty():
         mixed = documents.withColumn("mix", F.array(F.lit(1.0)))
     else:
-        fits = [partial(_fit_topics, documents, themes, seed) for seed in range(starts)]
-        _, model = max(side_by_side(documents.sparkSession, fits), key=lambda fit: fit[0])
-        mixed = model.transform(documents).withColumn("mix", vector_to_array(F.col("mix")))
+        mixed = with_topic_mix(documents, fit_topics(documents, themes, starts))
     theme = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
     return mixed.select("serial", "terms", theme.alias("theme"), F.array_max("mix").alias("weight"))
 
 
-def _fit_topics(documents: DataFrame, themes: int, seed: int) -> tuple[float, LDAModel]:
-    model = LDA(
-        k=themes,
-        seed=seed,
-        maxIter=_PASSES,
-        subsamplingRate=1.0,
-        # A pass over all rows has no noise to average out, so it all but replaces the last one.
-        learningOffset=1.0,
-        learningDecay=0.01,
-        # The prior is per hashed word, and in sum must not outweigh a few hundred reviews.
-        topicConcentration=32 / _HASHED_WORDS,
-        docConcentration=[0.5],
-        optimizeDocConcentration=False,
-        topicDistributionCol="mix",
-    ).fit(documents)
-    return model.logLikelihood(documents), model
-
-
 def _top_terms(themed: DataFrame) -> DataFrame:
     """The words that the reviews of each theme use most."""
     uses = themed.select("theme", F.explode("terms").alias("term")).groupBy("theme", "term").count()
