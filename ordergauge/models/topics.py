@@ -53,7 +53,7 @@ def with_topic_mix(documents: DataFrame, model: np.ndarray) -> DataFrame:
 
     def mixed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            mix = _Bags(batch).infer(weights)
+            mix = _Bags(batch).infer(weights, fully=True)
             shares = pa.array(list(mix / mix.sum(axis=1, keepdims=True)))
             yield batch.select(kept.names).append_column("mix", shares)
 
@@ -100,16 +100,22 @@ class _Bags:
         self.sizes = words.value_lengths().to_numpy()
         self.words, self.counts = words.flatten().to_numpy(), counts.flatten().to_numpy()
 
-    def infer(self, weights: np.ndarray) -> np.ndarray:
-        """Each document's Dirichlet parameters over the topics, refined until they settle."""
+    def infer(self, weights: np.ndarray, *, fully: bool = False) -> np.ndarray:
+        """Each document's Dirichlet parameters over the topics, refined until they settle.
+
+        One short step is enough for a pass of the fit, but steps that shrink slowly add up. With
+        ``fully``, the geometric series of all those still to come has to be as short.
+        """
         mix, moving = np.ones((len(self.sizes), len(weights))), np.arange(len(self.sizes))
         sizes, counts, of_words = self.sizes, self.counts, weights.T[self.words]
+        last_step = np.full(len(sizes), np.inf)
         while len(moving):
             credits = _credits(_joint(of_words, mix[moving], sizes), counts)
             refined = np.add.reduceat(credits, np.cumsum(sizes) - sizes) + _DOCUMENT_PRIOR
-            moved = np.abs(refined - mix[moving]).mean(axis=1) > _SETTLED
+            step = np.abs(refined - mix[moving]).mean(axis=1)
+            moved = step > _SETTLED * (1 - step / last_step if fully else 1)
             mix[moving], theirs = refined, np.repeat(moved, sizes)
-            moving, sizes = moving[moved], sizes[moved]
+            moving, sizes, last_step = moving[moved], sizes[moved], step[moved]
             counts, of_words = counts[theirs], of_words.compress(theirs, axis=0)
         return mix
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from ordergauge.models import complaints, topics
 from ordergauge.schemas import ORDER_REVIEWS
@@ -33,6 +34,16 @@ def test_topic_mixes_equal_those_of_mllib(documents):
     assert np.array(found) == pytest.approx(np.array(expected), abs=0.005)
 
 
+def test_a_mix_that_settles_slowly_is_followed_to_its_end(spark, monkeypatch):
+    document = spark.createDataFrame([(Vectors.sparse(2, {0: 3}),)], ["features"])
+    model = np.array([[501.0, 499.0], [499.0, 501.0]])
+    found = topics.with_topic_mix(document, model).first().mix
+    monkeypatch.setattr(topics, "_SETTLED", 1e-12)
+    [batch] = document.select(F.unwrap_udt("features").alias("features")).toArrow().to_batches()
+    [end] = topics._Bags(batch).infer(np.exp(topics._expected_log(model)))
+    assert found == pytest.approx(end / end.sum(), abs=0.0005)
+
+
 def test_a_fit_does_not_depend_on_how_documents_are_dealt_out(documents, monkeypatch):
     monkeypatch.setattr(topics, "_PASSES", 3)
     whole, dealt = (topics.fit_topics(rows, 2, 2) for rows in (documents, documents.repartition(3)))
