@@ -58,6 +58,11 @@ def rows_of_orders(order_ids: DataFrame, *tables: DataFrame) -> DataFrame:
     return having_key(union_all(tables), order_ids, "order_id")
 
 
+def sales_of(items: DataFrame) -> DataFrame:
+    """All that fact rows need of the items."""
+    return items.select("order_id", "product_id", "seller_id", "price", "freight_value")
+
+
 def scores_of(reviews: DataFrame) -> DataFrame:
     """All that fact rows need of the reviews. A refresh writes it down, as it is read twice."""
     return reviews.select("order_id", "review_score")

@@ -25,7 +25,7 @@ from ordergauge.sources.store import Draft, Store, TableNotFoundError, publishin
 from ordergauge.sources.tables import Inputs
 from ordergauge.streaming.daily_run import adopt_tables
 from ordergauge.streaming.fact_append import kept_items_and_scores
-from ordergauge.streaming.run_log import failures_logged, log_runs, one_run
+from ordergauge.streaming.run_log import counted_as, failures_logged, log_runs, one_run
 from ordergauge.streaming.schedule import DAILY, Schedule
 
 REFRESHED_ORDERS = "refreshed_orders"
@@ -90,25 +90,24 @@ def _restate(draft: Draft, raw: Inputs, scheduled_time: datetime) -> None:
     added = [now.read_unshared(table, then) for table in changed]
     dropped = [then.read_unshared(table, now) for table in changed]
     mentioned = distinct_keys(union_all(added + dropped), "order_id")
-    stamped = mentioned.withColumn("refreshed_at", time_literal(scheduled_time))
-    affected = draft.append(REFRESHED_ORDERS, stamped)
+    time = time_literal(scheduled_time)
+    affected = draft.append(REFRESHED_ORDERS, mentioned.withColumn("refreshed_at", time))
+    changes = affected.withColumn("scheduled_time", time)
+    restated = counted_as(changes, "changes_pending", "changes_read")
     with workspace(spark) as keep:
-        orders, (items, scores) = side_by_side(
-            spark,
-            [
-                lambda: keep(having_rare_key(raw.orders, affected, "order_id")),
-                lambda: kept_items_and_scores(affected, raw, keep),
-            ],
-        )
+        orders = keep(having_rare_key(raw.orders, affected, "order_id"))
         old_and_new = orders.unionByName(then.read_unshared(ORDERS_TABLE, now))
         months = months_in(old_and_new, "order_purchase_timestamp")
-        rows = keep(fact_rows(orders, items, scores))
-        restated = F.lit(affected.count())
-        counts = {"changes_pending": restated, "changes_read": restated}
-        entry = run.withColumns(counts | {"rows_appended": F.lit(rows.count())})
+        if not months:
+            # None of the ids has or had an order row, so no item or review can give a fact row.
+            log_runs(draft, run, restated)
+            return
+
+        rows = keep(fact_rows(orders, *kept_items_and_scores(affected, raw, keep)))
+        appended = counted_as(rows.withColumn("scheduled_time", time), "rows_appended")
         writes = [
             lambda: upsert(draft, FACT_TABLE, "order_id", affected, rows, months),
-            lambda: log_runs(draft, entry),
+            lambda: log_runs(draft, run, restated, appended),
         ]
         side_by_side(spark, writes)
 

@@ -1,11 +1,10 @@
 """Grow the fact table from newly landed orders."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordergauge.concurrency import side_by_side
-from ordergauge.operators.fact import FACT_TABLE, fact_rows, rows_of_orders, scores_of
+from ordergauge.operators.fact import FACT_TABLE, fact_rows, rows_of_orders, sales_of, scores_of
+from ordergauge.operators.frames import union_all
 from ordergauge.operators.joins import distinct_keys, having_rare_key
 from ordergauge.plans.star import declare_fact
 from ordergauge.schemas import ORDERS
@@ -14,6 +13,8 @@ from ordergauge.sources.scratch import Keep
 from ordergauge.sources.tables import Inputs
 from ordergauge.streaming.runner import Batch, drain
 
+_SOURCE = "_source"
+
 
 def items_and_reviews(orders: DataFrame, raw: Inputs) -> tuple[DataFrame, DataFrame]:
     """The raw items and reviews of a batch of orders, cut out at the scan."""
@@ -24,11 +25,14 @@ def items_and_reviews(orders: DataFrame, raw: Inputs) -> tuple[DataFrame, DataFr
 def kept_items_and_scores(orders: DataFrame, raw: Inputs, keep: Keep) -> list[DataFrame]:
     """The same, written down, so that the raw tables are scanned once however often these are.
 
-    The rows of other orders stay unshuffled even if the batch is too large to broadcast.
+    The rows of other orders stay unshuffled even if the batch is too large to broadcast. One job
+    makes both cuts, so they share the ids and their Bloom filter. Each of its tasks writes rows of
+    one cut, and a reader skips the other's files by their statistics. ``orders`` should be stored.
     """
-    ids = keep(distinct_keys(orders, "order_id"))
-    cuts = [having_rare_key(rows, ids, "order_id") for rows in (raw.items, scores_of(raw.reviews))]
-    return side_by_side(raw.spark, [partial(keep, cut) for cut in cuts])
+    ids, sources = distinct_keys(orders, "order_id"), (sales_of(raw.items), scores_of(raw.reviews))
+    cuts = [having_rare_key(rows, ids, "order_id") for rows in sources]
+    kept = keep(union_all(cut.withColumn(_SOURCE, F.lit(n)) for n, cut in enumerate(cuts)))
+    return [kept.where(F.col(_SOURCE) == n).select(*cut.columns) for n, cut in enumerate(cuts)]
 
 
 def append_new_orders(

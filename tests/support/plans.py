@@ -18,6 +18,15 @@ def most_rows_shuffled(frame: DataFrame) -> float:
     return max(map(float, counts), default=0)
 
 
+def scanned_columns(frame: DataFrame) -> list[set[str]]:
+    """Run a frame, and return the columns of each Parquet scan that it made."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain()
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan.getvalue().split("Initial Plan")[0])
+    return [set(re.findall(r"(\w+)#", scan)) for scan in scans]
+
+
 @contextmanager
 def written_frames() -> Iterator[list[DataFrame]]:
     """Yield a list that gets every frame which the block writes as Parquet."""
