files_to_star_upsert: list the landed files once

Symptom: Every daily run scanned the whole landing archive twice, so 15 runs made 31 scans of it.
Evidence: One scan per run only found the files that had not landed yet, which the listing behind the run times already says. On the small input the archive gave 1,017,761 of 4,849,827 rows read.
Fix: Store that listing once and let runs made in one go pick their due files from it. A run without a listing works as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3119 -> 3264 s, shuffle 3.95 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 38.97 -> 25.02 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 10024 -> 8260 s, shuffle 30.78 -> 30.31 GB, spill 0.00 -> 0.00 GB, read 234.99 -> 151.42 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 3138 -> 2825 s, shuffle 3.92 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 38.72 -> 24.76 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -19,7 +19,7 @@ from ordergauge.functions.rates import total
 from ordergauge.functions.times import time_literal
 from ordergauge.ingest import validation
 from ordergauge.operators.frames import union_all
-from ordergauge.operators.joins import distinct_keys, lacking_key
+from ordergauge.operators.joins import distinct_keys, having_key, lacking_key
 from ordergauge.quality.counts import column_profile, row_counts
 from ordergauge.schemas import (
     LOAD_HISTORY,
@@ -110,12 +110,20 @@ def load_file(
 
 
 def load_pending(
-    draft: Draft, zone: LandingZone, options: LoadOptions, landed_by: datetime | None = None
+    draft: Draft,
+    zone: LandingZone,
+    options: LoadOptions,
+    landed_by: datetime | None = None,
+    listing: DataFrame | None = None,
 ) -> None:
-    """Load a zone's pending files into a draft; with ``landed_by``, none that is newer."""
+    """Load a zone's pending files into a draft; with ``landed_by``, none that is newer.
+
+    Telling the newer files takes a scan of an archive. Loads up to several times can share one
+    stored ``listing`` with ``file_path`` and ``landed_at`` instead; files that it lacks then wait.
+    """
     declare_tables(draft, options.tables)
     with workspace(draft.spark) as keep:
-        pending, outcomes = partial(_pending, draft, landed_by, keep), []
+        pending, outcomes = partial(_pending, draft, landed_by, listing, keep), []
         if isinstance(zone, LandingFolder):
             zone = zone.limited_to(zone.listing(keep))
             outcomes.append(_unread_files(pending(zone.listing()), options.tables))
@@ -184,12 +192,23 @@ def loaded_columns(raw: Store, tables: Sequence[str] = tuple(RAW_SCHEMAS)) -> Da
     return column_profile({table: raw.read(raw_name(table)) for table in tables})
 
 
-def _pending(raw: Store, landed_by: datetime | None, keep: Keep, candidates: DataFrame) -> DataFrame:
+def _pending(
+    raw: Store,
+    landed_by: datetime | None,
+    listing: DataFrame | None,
+    keep: Keep,
+    candidates: DataFrame,
+) -> DataFrame:
     passed_over = raw.read(HISTORY_TABLE).where(F.col("status") != REFUSED).select("file_path")
     if landed_by:
-        newer = candidates.where(F.col("landed_at") > time_literal(landed_by))
+        is_newer = F.col("landed_at") > time_literal(landed_by)
         # Written down, the names have a size by which Spark can leave the records unshuffled.
-        passed_over = keep(passed_over.union(distinct_keys(newer, "file_path")))
+        if listing is not None:
+            landed = listing.where(F.col("landed_at").isNull() | ~is_newer).select("file_path")
+            due = keep(lacking_key(landed, passed_over, "file_path"))
+            return having_key(candidates, due, "file_path")
+        newer = distinct_keys(candidates.where(is_newer), "file_path")
+        passed_over = keep(passed_over.union(newer))
     return lacking_key(candidates, passed_over, "file_path")
 
 

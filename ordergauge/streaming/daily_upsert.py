@@ -20,7 +20,7 @@ from ordergauge.plans.batch_run import Warehouse
 from ordergauge.plans.star import FACT_FROM, grow_dimensions
 from ordergauge.schemas import ORDERS_TABLE, raw_name
 from ordergauge.sources.landing import landing_of, open_landing
-from ordergauge.sources.scratch import new_folder, workspace
+from ordergauge.sources.scratch import materialize, new_folder, workspace
 from ordergauge.sources.store import Draft, Store, TableNotFoundError, publishing
 from ordergauge.sources.tables import Inputs
 from ordergauge.streaming.daily_run import adopt_tables
@@ -40,11 +40,13 @@ def run_daily_upsert(
     scheduled_time: datetime,
     options: LoadOptions = STRICT_LOAD,
     schedule: Schedule = DAILY,
+    listing: DataFrame | None = None,
 ) -> Store:
     """Load the files that had landed by the run's time, and restate the orders that they mention.
 
     The load and the restatement each publish in one step and remember how far they have come, so
     a run that was stopped is simply started again. In the log, a change is a restated order.
+    Runs that are made in one go can share a stored ``listing`` of the files; see ``load_pending``.
     """
     paths = Warehouse.at(warehouse_dir)
     if not Store(spark, paths.analytics).progress(FACT_FROM):
@@ -55,7 +57,7 @@ def run_daily_upsert(
             in_utc = schedule.in_utc(time_literal(scheduled_time))
             landed_by = single_row(spark, time=in_utc).first().time
         with publishing(spark, paths.raw) as draft:
-            load_pending(draft, zone, options, landed_by)
+            load_pending(draft, zone, options, landed_by, listing)
 
         raw = Inputs(spark, paths.raw)
         with publishing(spark, paths.analytics) as draft:
@@ -117,8 +119,9 @@ def files_to_star_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, warehouse_dir = landing_of(spark, data_dir), new_folder(spark, "warehouse")
     analytics, zone = adopt_tables(spark, data_dir, warehouse_dir), open_landing(spark, landing)
     landed = DAILY.from_utc("landed_at") if zone.times_in_utc else F.col("landed_at")
+    listing = materialize(zone.listing().select("file_path", "landed_at"))
     # One value is collected per day on which a file has landed.
-    runs = zone.listing().select(DAILY.run_taking(landed)).distinct().collect()
+    runs = listing.select(DAILY.run_taking(landed)).distinct().collect()
     for (scheduled_time,) in sorted(runs):
-        analytics = run_daily_upsert(spark, landing, warehouse_dir, scheduled_time)
+        analytics = run_daily_upsert(spark, landing, warehouse_dir, scheduled_time, listing=listing)
     return with_refresh_times(analytics).select(*DATED_VIEW, "refreshed_at")

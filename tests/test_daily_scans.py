@@ -9,7 +9,7 @@ from ordergauge.sources.landing import landing_of
 from ordergauge.sources.star import open_star
 from ordergauge.sources.store import Draft, Store
 from ordergauge.streaming.daily_run import adopt_tables
-from ordergauge.streaming.daily_upsert import run_daily_upsert
+from ordergauge.streaming.daily_upsert import files_to_star_upsert, run_daily_upsert
 from ordergauge.streaming.run_log import recent_runs
 from tests.support.compare import assert_same_rows
 from tests.support.faults import unreadable
@@ -77,3 +77,24 @@ def test_rows_that_land_before_their_order_are_looked_for_only_with_it(spark, da
         recent_runs(analytics),
         [(FIRST, "SUCCEEDED", 1, 0), (SECOND, "SUCCEEDED", 1, 12), (THIRD, "SKIPPED", 0, 0)],
     )
+
+
+def test_runs_made_in_one_go_list_the_archive_once(spark, data_dir):
+    landing = landing_of(spark, data_dir)
+    with written_frames() as frames:
+        fact = files_to_star_upsert(spark, data_dir).select("order_id", "refreshed_at")
+    assert_same_rows(fact, [("a", None), *[("b", SECOND)] * 12])
+    scans = sum(landing in file for frame in frames for file in frame.inputFiles())
+    assert scans == 1 + len((FIRST, SECOND, THIRD))
+
+
+def test_a_listing_holds_back_unfinished_and_unlisted_files_but_no_undated_one(spark, tmp_path):
+    unfinished = archived("sellers/unfinished.csv", FIRST, "s1,,,")
+    unfinished[-1]["landed_at"] = SECOND
+    others = archived("sellers/undated.csv", None) + archived("sellers/unlisted.csv", SECOND)
+    data_dir = write_tables(tmp_path / "data", landing_records=unfinished + others)
+    zone = STRICT_LOAD.zone(spark, landing_of(spark, data_dir))
+    listing = zone.listing().where("file_path != 'sellers/unlisted.csv'")
+    draft = Draft(spark, tmp_path / "raw")
+    load_pending(draft, zone, STRICT_LOAD, FIRST, listing)
+    assert_same_rows(load_history(draft).select("file_path"), [("sellers/undated.csv",)])
