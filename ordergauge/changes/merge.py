files_to_star_upsert: skip fact folders older than the orders

Symptom: A daily run read the key column of every fact folder in its orders' months to find the rows to replace.
Evidence: On the small input these searches read 798,077 rows. Nearly all lay in folders of the full build, which cannot hold an order that was loaded after it.
Fix: Note during the existing scan which order rows the build saw, and search the build's folders only in their months. Later folders are always searched, and so is everything once the build's raw orders have been rewritten.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3119 -> 3264 s, shuffle 3.95 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 38.97 -> 25.02 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 10024 -> 8260 s, shuffle 30.78 -> 30.31 GB, spill 0.00 -> 0.00 GB, read 234.99 -> 151.42 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 3138 -> 2825 s, shuffle 3.92 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 38.72 -> 24.76 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -1,6 +1,7 @@
 """Merge changes into stored tables, rewriting only the folders that they touch."""
 
 from collections import Counter
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,11 @@ def months_in(rows: DataFrame, time: str) -> Months:
     return [row[0] for row in rows.select(month_of(time)).distinct().collect()]
 
 
+def folders_in(store: Store, table: str, months: Months) -> list[str]:
+    """The folders that hold some months of a table."""
+    return [folder for folder in store.folders(table) if partition_of(folder) in months]
+
+
 def upsert(
     draft: Draft,
     table: str,
@@ -51,31 +57,34 @@ def upsert(
     keys: DataFrame,
     rows: DataFrame,
     months: Months | None = None,
+    searched: Collection[str] | None = None,
 ) -> None:
     """Put ``rows`` in the place of all stored rows with one of the ``keys``.
 
     If the ``months`` that lose or gain a row are given, no other is opened, and of their folders
-    only those are rewritten that hold one of the keys or have become too many.
+    only those are rewritten that hold one of the keys or have become too many. A caller that knows
+    which folders can hold a key names them in ``searched``, and the keys are looked for only there.
     """
     if months is None:
         merged = rows.unionByName(lacking_key(draft.read(table), keys, key))
         draft.replace(table, merged, by_month=draft.month_column(table))
-    elif months:
-        stale = draft.take_folders(table, _stale_folders(draft, table, key, keys, months))
+    elif months or searched:
+        searched = folders_in(draft, table, months) if searched is None else searched
+        stale = draft.take_folders(table, _stale_folders(draft, table, key, keys, months, searched))
         draft.append(table, rows.unionByName(lacking_key(stale, keys, key)))
 
 
 def _stale_folders(
-    store: Store, table: str, key: str, keys: DataFrame, months: Months
+    store: Store, table: str, key: str, keys: DataFrame, months: Months, searched: Collection[str]
 ) -> list[str]:
     """Only the key column is read, and one value is collected per folder that holds a key."""
-    stored = store.read(table, months)
-    folders = [folder for folder in store.folders(table) if partition_of(folder) in months]
-    if not folders:
-        return []
-    ending = F.regexp_extract("_metadata.file_path", "(/[^/]+/[^/]+)/[^/]+$", 1).alias("_folder")
-    holding = having_rare_key(stored.select(key, ending), keys, key).select("_folder").distinct()
-    endings = tuple(row[0] for row in holding.collect())
+    endings = ()
+    if searched:
+        ending = F.regexp_extract("_metadata.file_path", "(/[^/]+/[^/]+)/[^/]+$", 1)
+        stored = store.read_folders(table, searched).select(key, ending.alias("_folder"))
+        holding = having_rare_key(stored, keys, key).select("_folder").distinct()
+        endings = tuple(row[0] for row in holding.collect())
+    folders = folders_in(store, table, {*months, *map(partition_of, endings)})
     counts = Counter(map(partition_of, folders))
     return [f for f in folders if f.endswith(endings) or counts[partition_of(f)] >= MOST_FOLDERS]
 

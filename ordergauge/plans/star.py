@@ -40,7 +40,7 @@ DIMENSION_TABLES: Sequence[str] = (*(dimension.name for dimension in DIMENSIONS)
 FACT_MONTH = "order_date"
 
 # The star notes which version of the raw tables it was built from, and which its dimensions and
-# its restated fact rows have reached.
+# its restated fact rows have reached. With the first goes the star's own version after that build.
 BUILT_FROM, DIMENSIONS_FROM, FACT_FROM = "full_build", "dimensions", "restated_fact"
 
 
@@ -62,7 +62,8 @@ def build_star(
         if not overwrite_dimensions:
             draft.refuse_existing(*DIMENSION_TABLES)
         write_tables(draft, star_tables(DerivedStar(raw, calendar)), {FACT_TABLE: FACT_MONTH})
-        for part in (BUILT_FROM, DIMENSIONS_FROM, FACT_FROM):
+        draft.record_progress(BUILT_FROM, raw_version=raw.store.version, version=draft.version + 1)
+        for part in (DIMENSIONS_FROM, FACT_FROM):
             draft.record_progress(part, raw_version=raw.store.version)
     return Store(spark, analytics_dir)
 

@@ -111,6 +111,11 @@ class Store:
             folders = [folder for folder in folders if partition_of(folder) in partitions]
         return self._read(table, folders)
 
+    def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's ``folders``."""
+        names, chosen = self._entry(table)["folders"], set(folders)
+        return self._read(table, [name for name in names if self._path(table, name) in chosen])
+
     def show_as_views(self, database: str) -> list[str]:
         """Point a catalog view at each table as it is in this version, and return their names."""
         names = {table: table.removeprefix("raw_") for table in self.tables}
@@ -131,6 +136,12 @@ class Store:
         shared = set(other._entry(table)["folders"]) if table in other else set()
         return self._read(table, [f for f in self._entry(table)["folders"] if f not in shared])
 
+    def holds_row(self, table: str) -> Column:
+        """Whether a row, as scanned from the table's files, lies in a folder of this version."""
+        depth = 2 if self._partition_kind(table) else 1
+        file = F.substring_index("_metadata.file_path", "/", -depth - 1)
+        return F.substring_index(file, "/", depth).isin(self._entry(table)["folders"])
+
     def progress(self, source: str) -> dict | None:
         """How far these tables have followed a source, as noted by ``record_progress``."""
         return self._manifest["progress"].get(source)

@@ -6,10 +6,10 @@ builds the fact rows of every order afresh for which any order, item or review r
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergauge.changes.merge import months_in, upsert
+from ordergauge.changes.merge import folders_in, months_in, upsert
 from ordergauge.concurrency import side_by_side
 from ordergauge.functions.times import time_literal
 from ordergauge.ingest.loader import STRICT_LOAD, LoadOptions, load_pending
@@ -17,11 +17,11 @@ from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows
 from ordergauge.operators.frames import single_row, union_all
 from ordergauge.operators.joins import distinct_keys, having_rare_key, skew_join
 from ordergauge.plans.batch_run import Warehouse
-from ordergauge.plans.star import FACT_FROM, grow_dimensions
+from ordergauge.plans.star import BUILT_FROM, FACT_FROM, grow_dimensions
 from ordergauge.schemas import ORDERS_TABLE, raw_name
 from ordergauge.sources.landing import landing_of, open_landing
 from ordergauge.sources.scratch import materialize, new_folder, workspace
-from ordergauge.sources.store import Draft, Store, TableNotFoundError, publishing
+from ordergauge.sources.store import Draft, Months, Store, TableNotFoundError, publishing
 from ordergauge.sources.tables import Inputs
 from ordergauge.streaming.daily_run import adopt_tables
 from ordergauge.streaming.fact_append import kept_items_and_scores
@@ -31,6 +31,7 @@ from ordergauge.streaming.schedule import DAILY, Schedule
 REFRESHED_ORDERS = "refreshed_orders"
 
 _SOURCES = (ORDERS_TABLE, raw_name("order_items"), raw_name("order_reviews"))
+_IN_BUILD = "_in_build"
 
 
 def run_daily_upsert(
@@ -97,23 +98,46 @@ def _restate(draft: Draft, raw: Inputs, scheduled_time: datetime) -> None:
     changes = affected.withColumn("scheduled_time", time)
     restated = counted_as(changes, "changes_pending", "changes_read")
     with workspace(spark) as keep:
-        orders = keep(having_rare_key(raw.orders, affected, "order_id"))
-        old_and_new = orders.unionByName(then.read_unshared(ORDERS_TABLE, now))
+        marked = raw.orders.withColumn(_IN_BUILD, _may_be_in_build(draft, now))
+        orders = keep(having_rare_key(marked, affected, "order_id"))
+        gone = then.read_unshared(ORDERS_TABLE, now).withColumn(_IN_BUILD, F.lit(True))
+        old_and_new = orders.unionByName(gone)
         months = months_in(old_and_new, "order_purchase_timestamp")
         if not months:
             # None of the ids has or had an order row, so no item or review can give a fact row.
             log_runs(draft, run, restated)
             return
 
+        searched = _folders_to_search(draft, old_and_new, months)
         rows = keep(fact_rows(orders, *kept_items_and_scores(affected, raw, keep)))
         appended = counted_as(rows.withColumn("scheduled_time", time), "rows_appended")
         writes = [
-            lambda: upsert(draft, FACT_TABLE, "order_id", affected, rows, months),
+            lambda: upsert(draft, FACT_TABLE, "order_id", affected, rows, months, searched),
             lambda: log_runs(draft, run, restated, appended),
         ]
         side_by_side(spark, writes)
 
 
+def _may_be_in_build(analytics: Store, raw: Store) -> Column:
+    """False for a stored order row that is known to have been loaded after the full build."""
+    built = Store(raw.spark, raw.location, analytics.progress(BUILT_FROM)["raw_version"])
+    folders = set(raw.folders(ORDERS_TABLE))
+    # Once a folder that the build has read is rewritten, its rows may lie in any other.
+    only_grown = folders and folders.issuperset(built.folders(ORDERS_TABLE))
+    return built.holds_row(ORDERS_TABLE) if only_grown else F.lit(True)
+
+
+def _folders_to_search(analytics: Store, orders: DataFrame, months: Months) -> set[str]:
+    """The months' fact folders, less those that the full build wrote before any of the orders."""
+    folders = set(folders_in(analytics, FACT_TABLE, months))
+    if version := analytics.progress(BUILT_FROM).get("version"):
+        built = Store(analytics.spark, analytics.location, version)
+        if folders.intersection(built.folders(FACT_TABLE)):
+            known = months_in(orders.where(F.col(_IN_BUILD)), "order_purchase_timestamp")
+            folders -= set(folders_in(built, FACT_TABLE, set(months) - set(known)))
+    return folders
+
+
 def files_to_star_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse from the raw tables, then make each daily run that finds landed files."""
     landing, warehouse_dir = landing_of(spark, data_dir), new_folder(spark, "warehouse")

@@ -7,14 +7,15 @@ from ordergauge.operators.fact import FACT_TABLE
 from ordergauge.plans.batch_run import Warehouse
 from ordergauge.sources.landing import landing_of
 from ordergauge.sources.star import open_star
-from ordergauge.sources.store import Draft, Store
+from ordergauge.sources.store import Draft, Store, publishing
 from ordergauge.streaming.daily_run import adopt_tables
 from ordergauge.streaming.daily_upsert import files_to_star_upsert, run_daily_upsert
+from ordergauge.streaming.fact_append import append_new_orders
 from ordergauge.streaming.run_log import recent_runs
 from tests.support.compare import assert_same_rows
 from tests.support.faults import unreadable
 from tests.support.plans import written_frames
-from tests.support.tables import at, item, order, review, write_tables
+from tests.support.tables import add_to_feed, at, item, order, review, write_tables
 
 FIRST, SECOND, THIRD = (at(f"2018-10-0{day} 06:00") for day in (1, 2, 3))
 
@@ -98,3 +99,50 @@ def test_a_listing_holds_back_unfinished_and_unlisted_files_but_no_undated_one(s
     draft = Draft(spark, tmp_path / "raw")
     load_pending(draft, zone, STRICT_LOAD, FIRST, listing)
     assert_same_rows(load_history(draft).select("file_path"), [("sellers/undated.csv",)])
+
+
+def test_orders_loaded_after_the_build_are_not_looked_for_in_its_folders(spark, tmp_path):
+    january = "2018-01-05 00:00:00"
+    new_orders = [f"{name},,,{january},,,," for name in ("b", "b", "", "undated")]
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_orders=[order("a"), order("undated", bought=None)],
+        raw_order_items=[item("a"), item("b"), item("undated"), item(None)],
+        landing_records=archived("orders/1.csv", FIRST, *new_orders, ",,,,,,,"),
+    )
+    warehouse = tmp_path / "warehouse"
+    built = adopt_tables(spark, data_dir, warehouse).folders(FACT_TABLE)
+    with unreadable(folder for folder in built if folder.endswith("2018-01-01")):
+        analytics = run_daily_upsert(spark, landing_of(spark, data_dir), warehouse, FIRST)
+    rebuilt = open_star(spark, Warehouse.at(warehouse).raw).fact()
+    assert_same_rows(analytics.read(FACT_TABLE), rebuilt)
+
+
+def test_fact_rows_that_another_job_wrote_are_replaced_when_their_order_lands(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_order_items=[item("b")],
+        landing_records=archived("orders/2.csv", SECOND, "b,c2,,,,,,"),
+    )
+    warehouse, paths = tmp_path / "warehouse", Warehouse.at(tmp_path / "warehouse")
+    adopt_tables(spark, data_dir, warehouse)
+    feed = add_to_feed(tmp_path / "feed", "raw_orders", [order("b", bought=None)])
+    append_new_orders(spark, feed, paths.raw, paths.analytics)
+    for morning in (FIRST, SECOND):
+        analytics = run_daily_upsert(spark, landing_of(spark, data_dir), warehouse, morning)
+    assert_same_rows(analytics.read(FACT_TABLE).select("order_id", "customer_id"), [("b", "c2")])
+
+
+def test_an_order_of_the_build_is_still_found_after_its_raw_folder_was_rewritten(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "data",
+        raw_orders=[order("a")],
+        raw_order_items=[item("a")],
+        landing_records=archived("order_reviews/1.csv", FIRST, "r1,a,4,,,"),
+    )
+    warehouse = tmp_path / "warehouse"
+    adopt_tables(spark, data_dir, warehouse)
+    with publishing(spark, Warehouse.at(warehouse).raw) as raw:
+        raw.replace_folders("raw_orders", raw.read("raw_orders"), raw.folders("raw_orders"))
+    analytics = run_daily_upsert(spark, landing_of(spark, data_dir), warehouse, FIRST)
+    assert_same_rows(analytics.read(FACT_TABLE).select("order_id", "review_score"), [("a", 4)])
