@@ -93,24 +93,35 @@ def merge_order_changes(spark: SparkSession, raw_dir: str, changes: DataFrame) -
     """Apply changes to the stored orders in one step, which is safe to interrupt and to repeat.
 
     A change does not tell in which months its order's old rows lie, so an index does. Each loaded
-    folder is read into it once, by the first merge that follows the load.
+    folder is read into it once, by the first merge that follows the load. That merge searches the
+    folder itself, which is cheaper than reading its entries back and searching it afterwards.
     """
     with workspace(spark) as keep, publishing(spark, raw_dir) as draft:
-        latest = keep(latest_changes(changes))
-        months = _months_of_orders(draft, latest) if draft.month_column(ORDERS_TABLE) else None
-        upsert(draft, ORDERS_TABLE, "order_id", latest, inserted_rows(latest), months)
+        latest, months, searched = keep(latest_changes(changes)), None, None
+        if draft.month_column(ORDERS_TABLE):
+            months, searched = _months_of_orders(draft, latest)
+        upsert(draft, ORDERS_TABLE, "order_id", latest, inserted_rows(latest), months, searched)
     return Store(spark, raw_dir)
 
 
-def _months_of_orders(draft: Draft, latest: DataFrame) -> Months:
-    """Bring the index up to the version that the draft will become, and look the orders up."""
+def _months_of_orders(draft: Draft, latest: DataFrame) -> tuple[Months, list[str]]:
+    """Look the orders up, and bring the index up to the version that the draft will become.
+
+    Returns the months that the index names or that gain a row, and the folders to search: those of
+    these months, and those that the index did not cover yet.
+    """
     reached = draft.progress(_ORDER_MONTHS.table) or {"version": 0}
     indexed = Store(draft.spark, draft.location, reached["version"])
-    unindexed = draft.read_unshared(ORDERS_TABLE, indexed).unionByName(inserted_rows(latest))
-    month = draft.partitioning(ORDERS_TABLE).alias("order_month")
-    _ORDER_MONTHS.add(draft, unindexed.select("order_id", month).distinct())
+    entry = "order_id", draft.partitioning(ORDERS_TABLE).alias("order_month")
+    inserted = inserted_rows(latest).select(*entry)
+    unindexed = draft.read_unshared(ORDERS_TABLE, indexed).select(*entry).union(inserted)
+    earlier = _ORDER_MONTHS.exchange(draft, unindexed.distinct(), latest)
     draft.record_progress(_ORDER_MONTHS.table, version=draft.version + 1)
-    return months_in(_ORDER_MONTHS.rows_of(draft, latest), "order_month")
+
+    months = months_in(earlier.unionByName(inserted), "order_month")
+    covered = set(indexed.folders(ORDERS_TABLE)) if ORDERS_TABLE in indexed else set()
+    folders = draft.folders(ORDERS_TABLE)
+    return months, [f for f in folders if f not in covered or partition_of(f) in months]
 
 
 def refresh_sellers(spark: SparkSession, landing: str, analytics_dir: str) -> Store:

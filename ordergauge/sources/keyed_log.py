@@ -34,7 +34,9 @@ class KeyedLog:
 
     def rows_of(self, draft: Draft, keys: DataFrame) -> DataFrame:
         """The rows of some distinct keys. Only their buckets are opened."""
-        buckets = [row[0] for row in keys.select(bucket_of(self.key)).distinct().collect()]
+        buckets = []
+        if draft.folders(self.table):
+            buckets = [row[0] for row in keys.select(bucket_of(self.key)).distinct().collect()]
         return having_key(draft.read(self.table, buckets), keys, self.key)
 
     def exchange(self, draft: Draft, rows: DataFrame, keys: DataFrame) -> DataFrame:

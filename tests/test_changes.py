@@ -66,6 +66,27 @@ def test_a_merge_into_loaded_orders_opens_and_rewrites_no_other_month(spark, tmp
     )
 
 
+def test_a_merge_does_not_read_back_the_index_entries_that_it_writes(spark, tmp_path, monkeypatch):
+    staying = [order(None), order("kept", bought="2018-02-05")]
+    stored = [order("a"), order("a"), order("a", bought=None), order("", bought="2018-03-05")]
+    with publishing(spark, tmp_path) as draft:
+        rows = spark.createDataFrame(stored + staying, ORDERS)
+        draft.create("raw_orders", rows, by_month="order_purchase_timestamp")
+    read, opened = Store.read, []
+
+    def noted(store, *arguments):
+        rows = read(store, *arguments)
+        opened.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Store, "read", noted)
+    deletes = [change(n, "DELETE", order(each)) for n, each in enumerate(["a", "a", "", None])]
+    merged = merge_order_changes(spark, tmp_path, spark.createDataFrame(deletes, ORDER_CHANGES))
+    assert_same_rows(merged.read("raw_orders"), spark.createDataFrame(staying, ORDERS))
+    assert draft.folders("raw_orders")[1] in merged.folders("raw_orders")
+    assert merged.folders("order_months") and not any("/order_months/" in f for f in opened)
+
+
 def test_refreshing_sellers_again_changes_nothing(spark, awkward_dir, tmp_path):
     build_dimension(spark, awkward_dir, tmp_path, SELLER)
     for _ in range(2):
