@@ -36,7 +36,7 @@ def fact_rows(
     given they are found by a sample, so the tables should be stored ones.
     """
     tables = orders, items, scores_of(reviews)
-    hot = hot or HotKeys.sampled("order_id", *tables)
+    hot = hot or HotKeys.sampled("order_id", orders, items, reviews)
     joined = join_plainly(*tables) if hot.splits is None else _join_cells(*hot.in_cells(*tables))
     return _flagged(joined).select(*FACT_COLUMNS, *also)
 

@@ -19,7 +19,7 @@ from ordergauge.sources.scratch import materialize
 
 Plan = Callable[..., DataFrame]
 
-CELL, DEALT_SIDE = "_cell", "_dealt_side"
+CELL, DEALT_SIDE, DRAWN = "_cell", "_dealt_side", "_drawn"
 
 _CELLS, _SALT = "_cells", "_salt"
 _SAMPLED_SHARE = 0.01
@@ -46,11 +46,9 @@ class HotKeys:
         """Find the values for which a join of the tables would give thousands of rows.
 
         Only the key column is read. Up to ``most`` values are collected, more are written down.
+        A table that was stored ``with_sample`` is not sampled again.
         """
-        samples = union_all(
-            table.select(key, F.lit(side).alias("side")).sample(_SAMPLED_SHARE, seed=side)
-            for side, table in enumerate(tables)
-        )
+        samples = union_all(_sample(table, key, side) for side, table in enumerate(tables))
         drawn = [F.count_if(F.col("side") == side) for side in range(len(tables))]
         # Among billions of ordinary keys, many are drawn once or twice by chance.
         rows = reduce(mul, [F.greatest((n - 2) / _SAMPLED_SHARE, F.lit(1.0)) for n in drawn])
@@ -110,6 +108,18 @@ class HotKeys:
         return spread
 
 
+def with_sample(rows: DataFrame) -> DataFrame:
+    """Mark a sample in ``DRAWN``. Stored by that column, it can be read without the other rows."""
+    return rows.withColumn(DRAWN, F.rand(seed=0) < _SAMPLED_SHARE)
+
+
+def _sample(table: DataFrame, key: str, side: int) -> DataFrame:
+    columns = key, F.lit(side).alias("side")
+    if DRAWN in table.columns:
+        return table.where(F.col(DRAWN)).select(*columns)
+    return table.select(*columns).sample(_SAMPLED_SHARE, seed=side)
+
+
 def _tasks(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordergauge.operators.fact import FACT_TABLE, fact_rows, rows_of_orders, sales_of, scores_of
 from ordergauge.operators.frames import union_all
+from ordergauge.operators.hot_keys import DRAWN, with_sample
 from ordergauge.operators.joins import distinct_keys, having_rare_key
 from ordergauge.plans.star import declare_fact
 from ordergauge.schemas import ORDERS
@@ -26,13 +27,16 @@ def kept_items_and_scores(orders: DataFrame, raw: Inputs, keep: Keep) -> list[Da
     """The same, written down, so that the raw tables are scanned once however often these are.
 
     The rows of other orders stay unshuffled even if the batch is too large to broadcast. One job
-    makes both cuts, so they share the ids and their Bloom filter. Each of its tasks writes rows of
-    one cut, and a reader skips the other's files by their statistics. ``orders`` should be stored.
+    makes both cuts, so they share the ids and their Bloom filter. Each cut gets files of its own,
+    and so does the sample of it in which hot orders are looked for. ``orders`` should be stored.
     """
     ids, sources = distinct_keys(orders, "order_id"), (sales_of(raw.items), scores_of(raw.reviews))
     cuts = [having_rare_key(rows, ids, "order_id") for rows in sources]
-    kept = keep(union_all(cut.withColumn(_SOURCE, F.lit(n)) for n, cut in enumerate(cuts)))
-    return [kept.where(F.col(_SOURCE) == n).select(*cut.columns) for n, cut in enumerate(cuts)]
+    both = union_all(cut.withColumn(_SOURCE, F.lit(n)) for n, cut in enumerate(cuts))
+    kept = keep(with_sample(both), _SOURCE, DRAWN)
+    return [
+        kept.where(F.col(_SOURCE) == n).select(*cut.columns, DRAWN) for n, cut in enumerate(cuts)
+    ]
 
 
 def append_new_orders(

@@ -1,13 +1,18 @@
 """The items and the reviews of a batch are cut out with one set of its ids."""
 
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 import pytest
 
-from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE
+from ordergauge.operators.fact import DATED_VIEW, FACT_TABLE, fact_rows
+from ordergauge.operators.hot_keys import HotKeys
 from ordergauge.sources.scratch import materialize
 from ordergauge.sources.store import Store
 from ordergauge.sources.tables import Inputs
 from ordergauge.streaming.fact_append import append_new_orders, kept_items_and_scores
 from tests.support.compare import assert_as_defined
+from tests.support.faults import unreadable
 from tests.support.plans import scanned_columns, written_frames
 from tests.support.tables import add_to_feed, item, order, review, write_tables
 
@@ -44,3 +49,20 @@ def test_null_and_repeated_rows_stay_with_their_own_table(spark, raw_dir, tmp_pa
         append_new_orders(spark, feed, raw_dir, tmp_path / "target")
     fact = Store(spark, tmp_path / "target").read(FACT_TABLE)
     assert_as_defined(fact.select(*DATED_VIEW), "fact_orders_dated", raw_dir)
+
+
+def test_a_hot_order_is_found_without_reading_the_cuts_again(spark, tmp_path):
+    raw_dir = write_tables(
+        tmp_path,
+        raw_orders=map(order, ["busy", "busy", "discussed", "", None]),
+        raw_order_items=map(item, ["busy"] * 12_000 + ["discussed", "", None]),
+        raw_order_reviews=map(review, ["discussed"] * 12_000 + ["busy", None]),
+    )
+    raw = Inputs(spark, raw_dir)
+    items, scores = kept_items_and_scores(raw.orders, raw, materialize)
+    written = {urlparse(file).path for file in items.inputFiles() + scores.inputFiles()}
+    with unreadable(file for file in written if pq.read_metadata(file).num_rows > 1_000):
+        hot = HotKeys.sampled("order_id", raw.orders, items, scores)
+        fact = fact_rows(raw.orders, items, scores)
+    assert hot.values == ["busy", "discussed"]
+    assert_as_defined(fact.select(*DATED_VIEW), "fact_orders_dated", raw_dir)
