files_to_star_upsert: refuse months on an unpartitioned table

Symptom: Since upserts take a list of folders to search, one by month no longer raised on a table without partitions.
Evidence: That error came from reading the months. Without it no folder matches, and the old rows would stay beside the new ones.
Fix: Let the store list the folders of some months, and raise there as reading them does.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 3119 -> 3264 s, shuffle 3.95 -> 3.93 GB, spill 0.00 -> 0.00 GB, read 38.97 -> 25.02 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 219 -> 219 MB; at 6 GB of input CPU 10024 -> 8260 s, shuffle 30.78 -> 30.31 GB, spill 0.00 -> 0.00 GB, read 234.99 -> 151.42 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 219 -> 219 MB; with hot keys, at 1 GB of input CPU 3138 -> 2825 s, shuffle 3.92 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 38.72 -> 24.76 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -45,11 +45,6 @@ def months_in(rows: DataFrame, time: str) -> Months:
     return [row[0] for row in rows.select(month_of(time)).distinct().collect()]
 
 
-def folders_in(store: Store, table: str, months: Months) -> list[str]:
-    """The folders that hold some months of a table."""
-    return [folder for folder in store.folders(table) if partition_of(folder) in months]
-
-
 def upsert(
     draft: Draft,
     table: str,
@@ -69,7 +64,7 @@ def upsert(
         merged = rows.unionByName(lacking_key(draft.read(table), keys, key))
         draft.replace(table, merged, by_month=draft.month_column(table))
     elif months or searched:
-        searched = folders_in(draft, table, months) if searched is None else searched
+        searched = draft.folders_in(table, months) if searched is None else searched
         stale = draft.take_folders(table, _stale_folders(draft, table, key, keys, months, searched))
         draft.append(table, rows.unionByName(lacking_key(stale, keys, key)))
 
@@ -84,7 +79,7 @@ def _stale_folders(
         stored = store.read_folders(table, searched).select(key, ending.alias("_folder"))
         holding = having_rare_key(stored, keys, key).select("_folder").distinct()
         endings = tuple(row[0] for row in holding.collect())
-    folders = folders_in(store, table, {*months, *map(partition_of, endings)})
+    folders = store.folders_in(table, {*months, *map(partition_of, endings)})
     counts = Counter(map(partition_of, folders))
     return [f for f in folders if f.endswith(endings) or counts[partition_of(f)] >= MOST_FOLDERS]
 

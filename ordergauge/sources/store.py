@@ -103,6 +103,11 @@ class Store:
         """The Parquet folders that hold the table's rows, for tools that read files directly."""
         return [self._path(table, folder) for folder in self._entry(table)["folders"]]
 
+    def folders_in(self, table: str, partitions: Collection[Partition]) -> list[str]:
+        """Those of the ``folders`` that hold some months or buckets."""
+        self._require_partitions(table)
+        return [folder for folder in self.folders(table) if partition_of(folder) in partitions]
+
     def read(self, table: str, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows. With ``partitions``, only those months or buckets are opened."""
         folders = self._entry(table)["folders"]

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordergauge.changes.merge import folders_in, months_in, upsert
+from ordergauge.changes.merge import months_in, upsert
 from ordergauge.concurrency import side_by_side
 from ordergauge.functions.times import time_literal
 from ordergauge.ingest.loader import STRICT_LOAD, LoadOptions, load_pending
@@ -129,12 +129,12 @@ def _may_be_in_build(analytics: Store, raw: Store) -> Column:
 
 def _folders_to_search(analytics: Store, orders: DataFrame, months: Months) -> set[str]:
     """The months' fact folders, less those that the full build wrote before any of the orders."""
-    folders = set(folders_in(analytics, FACT_TABLE, months))
+    folders = set(analytics.folders_in(FACT_TABLE, months))
     if version := analytics.progress(BUILT_FROM).get("version"):
         built = Store(analytics.spark, analytics.location, version)
         if folders.intersection(built.folders(FACT_TABLE)):
             known = months_in(orders.where(F.col(_IN_BUILD)), "order_purchase_timestamp")
-            folders -= set(folders_in(built, FACT_TABLE, set(months) - set(known)))
+            folders -= set(built.folders_in(FACT_TABLE, set(months) - set(known)))
     return folders
 
 

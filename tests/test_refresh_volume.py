@@ -35,6 +35,13 @@ def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, tmp_path,
     assert_same_rows(draft.read("sales"), sales(spark, day, a=1, b=2, c=1, d=2))
 
 
+def test_an_upsert_by_month_refuses_a_table_without_partitions(spark, tmp_path):
+    draft, rows = Draft(spark, tmp_path), sales(spark, JANUARY, a=1)
+    draft.append("sales", rows)
+    with pytest.raises(ValueError, match="not partitioned"):
+        upsert(draft, "sales", "name", rows, rows, [JANUARY])
+
+
 def test_upserts_of_new_keys_do_not_pile_up_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("ordergauge.changes.merge.MOST_FOLDERS", 2)
     draft = Draft(spark, tmp_path)
